@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from churnmill.functions import metrics
 from churnmill.functions.labels import is_churner, is_labelled, predicted_label
-from churnmill.functions.numbers import finite
 from churnmill.functions.values import position_in
 from churnmill.models.batches import fill_missing, logistic, staged_margins
 from churnmill.models.ensemble import Node, TreeModel
+from churnmill.operators.cleaning import as_number
 
 
 class _Inputs:
@@ -33,8 +33,8 @@ class _Inputs:
                 positions.setdefault(node.category, len(positions) + 1)
         self.text = {name: len(self.numeric) + index for index, name in enumerate(self.categories)}
 
-    def columns(self) -> list[Column]:
-        numbers = [finite(F.col(name).cast("double")) for name in self.numeric]
+    def columns(self, rows: DataFrame) -> list[Column]:
+        numbers = [as_number(rows, name) for name in self.numeric]
         codes = [position_in(list(known), F.col(name)) for name, known in self.categories.items()]
         # A model without any test still needs one column, to know how many rows a batch has.
         columns = [*numbers, *codes] or [F.lit(0)]
@@ -60,7 +60,7 @@ class _Inputs:
         return self.text[node.input_name], False, self.categories[node.input_name][node.category]
 
 
-def probabilities(models: Sequence[TreeModel]) -> Column:
+def probabilities(rows: DataFrame, models: Sequence[TreeModel]) -> Column:
     """A struct with each model's probability of churn, from a single trip to Python."""
     inputs = _Inputs(models)
     compiled = [inputs.compile(model) for model in models]
@@ -75,12 +75,12 @@ def probabilities(models: Sequence[TreeModel]) -> Column:
         return pa.StructArray.from_arrays(results, names)
 
     # Marked so only to stop the optimizer from copying the call into every filter on its result.
-    return walk_trees.asNondeterministic()(*inputs.columns())
+    return walk_trees.asNondeterministic()(*inputs.columns(rows))
 
 
 def score(rows: DataFrame, model: TreeModel) -> DataFrame:
     """Add ``probability`` and the predicted label as ``predictions`` to every row."""
-    scored = rows.withColumn("probability", probabilities([model])["model_0"])
+    scored = rows.withColumn("probability", probabilities(rows, [model])["model_0"])
     return scored.withColumn("predictions", predicted_label())
 
 
@@ -89,7 +89,7 @@ def score_with_each(rows: DataFrame, models: Mapping[int, TreeModel], keep: Sequ
     if not models:
         nothing = {"run_id": F.lit(None).cast("bigint"), "probability": F.lit(None).cast("double")}
         return rows.select(*keep).withColumns(nothing).limit(0)
-    wide = rows.select(*keep, probabilities(list(models.values())).alias("scores"))
+    wide = rows.select(*keep, probabilities(rows, list(models.values())).alias("scores"))
     scores = [
         F.struct(F.lit(run_id).cast("bigint").alias("run_id"), F.col("scores")[name].alias("probability"))
         for run_id, name in zip(models, wide.schema["scores"].dataType.names)
@@ -120,7 +120,7 @@ def loss_by_tree_count(rows: DataFrame, model: TreeModel, group: str) -> DataFra
             yield pa.record_batch(parts, ["group", "rows", "losses"])
 
     labelled = rows.where(is_labelled()).select(
-        F.col(group).cast("string"), is_churner().alias("churner"), *inputs.columns()
+        F.col(group).cast("string"), is_churner().alias("churner"), *inputs.columns(rows)
     )
     return (
         labelled.mapInArrow(sum_losses, "group string, rows bigint, losses array<double>")

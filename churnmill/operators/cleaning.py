@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions.numbers import finite, parse_decimal
@@ -18,17 +18,16 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(F.col(name)) for name in floating})
 
 
+def as_number(rows: DataFrame, name: str) -> Column:
+    """The column as a finite double or null, whether it holds text or numbers."""
+    if rows.schema[name].dataType.typeName() == "string":
+        return parse_decimal(F.col(name))
+    return finite(F.col(name).cast("double"))
+
+
 def coerce_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Make each column a finite double or null, whether it holds text or numbers."""
-    types = dict(rows.dtypes)
-    return rows.withColumns(
-        {
-            name: parse_decimal(F.col(name))
-            if types[name] == "string"
-            else finite(F.col(name).cast("double"))
-            for name in columns
-        }
-    )
+    """Replace each of the columns by ``as_number`` of it."""
+    return rows.withColumns({name: as_number(rows, name) for name in columns})
 
 
 def with_add_on_count(rows: DataFrame) -> DataFrame:

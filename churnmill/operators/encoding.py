@@ -19,8 +19,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from churnmill.functions.numbers import finite
 from churnmill.functions.values import position_in
+from churnmill.operators.cleaning import as_number
 from churnmill.operators.profile import typed_cells
 from churnmill.schema import ADD_ON_COUNT, MEASURES
 from churnmill.sources.datasets import local_frame
@@ -156,7 +156,7 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return F.concat(F.array().cast("array<int>"), *parts)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        numbers = F.array(*map(standardized, self.numeric_features()))
+        numbers = F.array(*(standardized(dataset, feature) for feature in self.numeric_features()))
         blocks = (self.indicators("binary"), numbers, self.indicators("categorical"))
         return dataset.withColumn("features", F.concat(*(b.cast("array<double>") for b in blocks)))
 
@@ -171,14 +171,14 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return cls([Feature(*row[1:]) for row in sorted(rows)])
 
 
-def filled(feature: Feature) -> Column:
+def filled(rows: DataFrame, feature: Feature) -> Column:
     """The number, or the fitted mean where it is null, NaN or infinite."""
-    return F.coalesce(finite(F.col(feature.column_name).try_cast("double")), F.lit(feature.mean))
+    return F.coalesce(as_number(rows, feature.column_name), F.lit(feature.mean))
 
 
-def standardized(feature: Feature) -> Column:
+def standardized(rows: DataFrame, feature: Feature) -> Column:
     """The filled number's distance from the fitted mean, in fitted deviations."""
-    return (filled(feature) - feature.mean) / feature.scale
+    return (filled(rows, feature) - feature.mean) / feature.scale
 
 
 def _one_hot(categories: Sequence[str | None], text: Column) -> Column:

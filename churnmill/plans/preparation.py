@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from churnmill.operators.cleaning import engineer_features
 from churnmill.operators.feed import merge_records
 from churnmill.operators.splits import label_split
-from churnmill.schema import CUSTOMER_COLUMNS, CUSTOMER_ID, ROW_ID, SPLIT
+from churnmill.schema import CUSTOMER_COLUMNS, CUSTOMER_ID, FEED_SCHEMA, ROW_ID, SPLIT
 from churnmill.sources.extracts import check_records, parse_records, read_lines
+from churnmill.sources.logs import Log
 from churnmill.sources.tables import Table
 from churnmill.sources.workspace import Workspace
 
 RAW_TABLE = "subscribers"
 TRAINING_TABLE = "training"
 QUARANTINE_TABLE = "quarantined_lines"
-UNIDENTIFIED_TABLE = "unidentified_records"
 
 TRAINING_DESCRIPTION = (
     "One row per landed customer record, with parsed charges, the number of optional services "
@@ -82,22 +82,20 @@ def prepare_training_table(
     return publish_training_table(workspace, raw.read(raw.version_for(request)), request, training_table)
 
 
-def merge_feed(
-    workspace: Workspace,
-    feed: DataFrame,
-    request: str,
-    raw_table: str = RAW_TABLE,
-    unidentified_table: str = UNIDENTIFIED_TABLE,
-) -> Table:
+def unidentified_records(workspace: Workspace) -> Log:
+    """The landed rows and feed events that could not be merged for want of a customer id."""
+    return workspace.log("unidentified_records", f"{ROW_ID} bigint, {FEED_SCHEMA}", [ROW_ID, "event_id"])
+
+
+def merge_feed(workspace: Workspace, feed: DataFrame, request: str, raw_table: str = RAW_TABLE) -> Table:
     """Upsert feed events into the raw table, leaving one current record per customer.
 
-    Records and events without a customer id can't be merged and are added to a table of their own.
+    What has no customer id is set aside in ``unidentified_records``.
     """
     table = workspace.table(raw_table)
     if not table.resume(request):
         stored = table.read()
-        everything = stored.unionByName(feed, allowMissingColumns=True)
-        strays = everything.where(F.isnull(CUSTOMER_ID)).select(ROW_ID, *feed.columns).distinct()
-        workspace.log(unidentified_table, strays.schema).append(strays, request)
+        strays = stored.unionByName(feed, allowMissingColumns=True).where(F.isnull(CUSTOMER_ID))
+        unidentified_records(workspace).append(strays.distinct(), f"{raw_table} {request}")
         table.overwrite(merge_records(stored, feed), request, replace_schema=True)
     return table

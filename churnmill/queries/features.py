@@ -72,7 +72,7 @@ def impute_and_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature with its gaps filled by the mean, and as a standard score."""
     rows, encoder = _fitted(spark, data_dir, ColumnRoles(numeric=CHURN_ROLES.numeric))
     columns = [
-        step(feature).alias(f"{feature.column_name}_{suffix}")
+        step(rows, feature).alias(f"{feature.column_name}_{suffix}")
         for feature in encoder.numeric_features()
         for suffix, step in (("filled", filled), ("z", standardized))
     ]

@@ -9,8 +9,9 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from churnmill.functions.numbers import is_blank, parse_decimal, parse_integer
@@ -37,40 +38,37 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """
     if _is_line_table(location):
         return spark.read.parquet(location)
-    return _number_lines(spark.read.option("recursiveFileLookup", True).text(location))
+    return numbered(_file_lines(spark.read, location))
 
 
 def stream_lines(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_lines`` as a stream. Lines of CSV files come without their header and unnumbered."""
+    """The lines at ``location`` as a stream. Pass each batch through ``numbered``."""
     if _is_line_table(location):
         return stream_parquet(spark, location, EXTRACT_LINES_SCHEMA, files_per_batch)
-    # With neither a separator that occurs nor quoting, the reader only drops each file's header.
-    files = stream_reader(spark, "line_text string", files_per_batch).option("recursiveFileLookup", True)
-    return files.csv(location, header=True, sep="\uffff", quote="").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.lit(None).cast("int").alias("line_no"),
-        "line_text",
-    )
+    return _file_lines(stream_reader(spark, "value string", files_per_batch), location)
 
 
 def _is_line_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines within each file and overall, while large files stay split over tasks.
+def _file_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    return reader.text(location, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Number lines fresh from files, per file and overall, while large files stay split over tasks.
 
     Ids rise by one within a split, so only each split's first id and length need to be ordered.
     """
+    if "line_no" in lines.columns:
+        return lines
     split = ["file_name", "offset"]
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    lines = materialize(lines.withColumn("id", F.monotonically_increasing_id()))
     splits = materialize(lines.groupBy(*split).agg(F.min("id").alias("first"), F.count("*").alias("size")))
     splits = scan_groups(splits, ["file_name"], [F.col("offset")], in_file=before(F.sum, "size"))
     splits = scan_groups(splits, [], list(map(F.col, split)), in_all=before(F.sum, "size"))
@@ -85,7 +83,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
 
 def _is_record() -> Column:
     """Every line but a file's header and the blank ones."""
-    return ~F.col("line_no").eqNullSafe(1) & ~is_blank(F.col("line_text"))
+    return (F.col("line_no") != 1) & ~is_blank(F.col("line_text"))
 
 
 def _fields() -> Column:

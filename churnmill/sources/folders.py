@@ -33,6 +33,11 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
+    def is_same(self, path: str) -> bool:
+        """Whether ``path`` is another spelling of this folder's."""
+        other = self._hadoop_path(path).toUri().getPath()
+        return other == self._files.makeQualified(self._at()).toUri().getPath()
+
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a pattern relative to this folder."""
         return [entry.getPath().toString() for entry in self._files.globStatus(self._at(pattern)) or []]
@@ -72,6 +77,11 @@ class Commits:
     def path(self, number: int) -> str:
         return f"{self.folder.path}/{self.name(number)}"
 
+    def is_commit(self, path: str) -> bool:
+        """Whether ``path`` is one of these subfolders."""
+        parent, separator, _ = path.rpartition(f"/{self.column}=")
+        return bool(separator) and self.folder.is_same(parent)
+
     def numbers(self, holding: str = "") -> list[int]:
         """The committed numbers in order, optionally only of folders that hold a certain file."""
         paths = self.folder.glob(f"{self.column}=*/{holding}".rstrip("/"))

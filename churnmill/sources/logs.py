@@ -32,7 +32,7 @@ class Log:
         fold_after: int = FOLD_AFTER,
     ):
         self.spark = spark
-        self.schema = as_struct(schema)
+        self.schema = as_struct(schema).toNullable()
         self.keys = list(keys)
         self._fold_after = fold_after
         self._commits = Commits(spark, path, _BATCH)

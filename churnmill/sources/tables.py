@@ -105,21 +105,25 @@ class Table:
             return
         spark, details = self.spark, self._details(versions[-1])
         schema, path = StructType.fromJson(details["schema"]), self._commits.path(versions[-1])
-        if spark.catalog.tableExists(self.name):
-            if spark.table(self.name).dtypes == self.read(versions[-1]).dtypes:
-                spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": path})
-            else:
-                self._unregister()
-        if not spark.catalog.tableExists(self.name):
+        is_listed = self._is_listed()
+        if is_listed and spark.table(self.name).schema.simpleString() == schema.simpleString():
+            spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": path})
+        else:
+            if is_listed:
+                # The entry is external, so dropping it removes the name and none of the files.
+                spark.sql(f"DROP TABLE {self.name}")
             spark.catalog.createTable(self.name, path, "parquet", schema)
         if details["description"]:
             spark.sql(f"COMMENT ON TABLE {self.name} IS :text", {"text": details["description"]})
 
-    def _unregister(self) -> None:
-        # Dropping a managed table would delete its files, and such a table is not one of ours.
-        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+    def _is_listed(self) -> bool:
+        """Whether the catalog has this table. A namesake that lives elsewhere is never touched."""
+        if not self.spark.catalog.tableExists(self.name):
+            return False
+        description = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0]
+        if not self._commits.is_commit(json.loads(description).get("location", "")):
             raise ValueError(f"The name {self.name} is taken by a table that lives elsewhere.")
-        self.spark.sql(f"DROP TABLE {self.name}")
+        return True
 
     def _details(self, version: int) -> dict:
         return json.loads(self._commits.folder.read_text(f"{self._commits.name(version)}/{_DETAILS}"))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from churnmill.functions.labels import is_churner
 from churnmill.operators.cleaning import engineer_features
-from churnmill.schema import ADD_ON_COUNT
-from churnmill.sources.extracts import parse_records
+from churnmill.schema import ADD_ON_COUNT, EXTRACT_LINES_SCHEMA
+from churnmill.sources.datasets import local_frame
+from churnmill.sources.extracts import numbered, parse_records
 from churnmill.sources.workspace import Workspace
 from churnmill.streaming.running import RunningStream, start
 
@@ -14,11 +15,17 @@ from churnmill.streaming.running import RunningStream, start
 def ingest_extracts(
     workspace: Workspace, lines: DataFrame, name: str = "streamed_features", interval: str | None = None
 ) -> RunningStream:
-    """Append the cleaned record of every line to a table. Spark's file sink makes that exactly once."""
-    records = engineer_features(parse_records(lines, ["file_name", "line_no"]))
-    path = workspace.path("streams", name)
-    query = start(records.writeStream.format("parquet").option("path", path), workspace, name, interval)
-    return RunningStream(query, lambda: workspace.spark.read.schema(records.schema).parquet(path))
+    """Append the cleaned record of every line from ``stream_lines`` to a table, exactly once."""
+
+    def clean(batch: DataFrame) -> DataFrame:
+        return engineer_features(parse_records(batch, ["file_name", "line_no"]))
+
+    table = workspace.log(name, clean(local_frame(workspace.spark, [], EXTRACT_LINES_SCHEMA)).schema)
+
+    def write(batch: DataFrame, request: str) -> None:
+        table.append(clean(numbered(batch)), request)
+
+    return RunningStream(start(lines, workspace, name, table, write, interval), table.read)
 
 
 def summarize_files(records: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from churnmill.operators.feed import EVENT_ORDER, daily_quality, first_deliverie
 from churnmill.operators.keyed import latest_per_key
 from churnmill.schema import CUSTOMER_ID, FEATURE_COLUMNS
 from churnmill.sources.workspace import Workspace
-from churnmill.streaming.running import RunningStream, keep_current, start, write_batches
+from churnmill.streaming.running import RunningStream, keep_current, start
 
 EVENT_PREDICTIONS = (
     "event_id bigint, event_time timestamp_ntz, customer_id string, model_version bigint, "
@@ -40,7 +40,7 @@ def score_events(
     def write(batch: DataFrame, request: str) -> None:
         table.append(_score_events(first_deliveries(batch, table.read()), deployment), request)
 
-    return RunningStream(start(write_batches(feed, table, write), workspace, name, interval), table.read)
+    return RunningStream(start(feed, workspace, name, table, write, interval), table.read)
 
 
 def keep_latest_predictions(
@@ -78,4 +78,4 @@ def watch_quality(
         mean = F.try_divide("monthly_charges_sum", charged)
         return days.read().withColumn("mean_monthly_charges", mean).drop("monthly_charges_sum")
 
-    return RunningStream(start(write_batches(watched, days, write), workspace, name, interval), read)
+    return RunningStream(start(watched, workspace, name, events, write, interval), read)

@@ -12,7 +12,7 @@ from churnmill.operators.keyed import lookup
 from churnmill.operators.monitoring import weekly_live_metrics
 from churnmill.operators.runs import BASELINE, experiment_leaders, finished_runs, validation_f1
 from churnmill.sources.workspace import Workspace
-from churnmill.streaming.running import RunningStream, keep_current, start, write_batches
+from churnmill.streaming.running import RunningStream, keep_current, start
 
 
 def track_live_metrics(
@@ -55,4 +55,4 @@ def keep_best_runs(
         rivals = lookup(candidates.read(), touched, ["experiment_id"], "left_semi")
         leaders.append(experiment_leaders(rivals), request)
 
-    return RunningStream(start(write_batches(f1, leaders, write), workspace, name, interval), leaders.read)
+    return RunningStream(start(f1, workspace, name, candidates, write, interval), leaders.read)

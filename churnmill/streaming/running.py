@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from churnmill.sources.logs import Log
 from churnmill.sources.workspace import Workspace
@@ -22,27 +22,29 @@ class RunningStream(NamedTuple):
         return self.read()
 
 
-def start(writer: DataStreamWriter, workspace: Workspace, name: str, interval: str | None) -> StreamingQuery:
-    """Run a batch every ``interval``, such as "1 minute". Without one, catch up and stop."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", workspace.path("checkpoints", name)).trigger(**trigger).start()
-
+def start(
+    stream: DataFrame,
+    workspace: Workspace,
+    name: str,
+    sink: Log,
+    write: Callable[[DataFrame, str], object],
+    interval: str | None,
+) -> StreamingQuery:
+    """Call ``write(rows, request)`` with each batch's new or updated rows, which it appends to ``sink``.
 
-def write_batches(stream: DataFrame, last: Log, write: Callable[[DataFrame, str], object]) -> DataStreamWriter:
-    """Call ``write(rows, request)`` for each batch's new or updated rows.
-
-    ``last`` is the log that ``write`` commits to last; a replayed batch that it has is skipped.
+    A batch runs every ``interval``, such as "1 minute". Without one, the stream catches up and stops.
     """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         request = f"batch {batch_id}"
-        if last.has(request):
-            # Stateful operators save their state only when their output is consumed.
+        if sink.has(request):
+            # The sink will skip a replayed batch, but state is saved only when the rows are consumed.
             rows.write.format("noop").mode("overwrite").save()
-        else:
-            write(rows, request)
+        write(rows, request)
 
-    return stream.writeStream.outputMode("update").foreachBatch(handle)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    return writer.option("checkpointLocation", workspace.path("checkpoints", name)).start()
 
 
 def keep_current(
@@ -50,4 +52,4 @@ def keep_current(
 ) -> RunningStream:
     """Upsert the groups of a streaming aggregation into a table whenever they change."""
     table = workspace.log(name, aggregate.schema, keys)
-    return RunningStream(start(write_batches(aggregate, table, table.append), workspace, name, interval), table.read)
+    return RunningStream(start(aggregate, workspace, name, table, table.append, interval), table.read)
