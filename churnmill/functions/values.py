@@ -20,12 +20,20 @@ def count_equal(columns: Iterable[str], value: object) -> Column:
     return reduce(operator.add, (F.col(name).eqNullSafe(value).cast("bigint") for name in columns))
 
 
+def text_array(texts: Sequence[str | None]) -> Column:
+    """A constant array as a single literal, so that the plan stays small however long it is."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def position_in(categories: Sequence[str | None], text: Column) -> Column:
     """The one-based position of ``text`` in ``categories``, or 0. Null matches a listed ``None``."""
-    # One folded literal keeps the plan the same size however many categories there are.
-    listed = F.from_json(F.lit(json.dumps(list(categories))), "array<string>")
     if_null = categories.index(None) + 1 if None in categories else 0
-    return F.coalesce(F.array_position(listed, text).cast("int"), F.lit(if_null))
+    return F.coalesce(F.array_position(text_array(categories), text), F.lit(if_null))
+
+
+def one_hot(categories: Sequence[str | None], text: Column, dtype: str) -> Column:
+    """An array with a 1 for the category that ``text`` equals and 0 for the others."""
+    return F.transform(text_array(categories), lambda category: category.eqNullSafe(text).cast(dtype))
 
 
 def random_bits(key: Sequence[str], seed: int, purpose: str) -> Column:

@@ -132,7 +132,7 @@ def _outlier_side() -> Column:
 def _whiskers(weighted: DataFrame, quartiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     inside = F.when(_outlier_side().isNull(), F.col("amount"))
     return (
-        lookup(weighted, quartiles, keys)
+        lookup(weighted, broadcast_if_small(quartiles), keys)
         .groupBy(*keys)
         .agg(
             F.sum("weight").alias("value_count"),
@@ -162,7 +162,7 @@ def approx_box_stats(rows: DataFrame, columns: Sequence[str], label: str) -> Dat
     values = _class_amounts(rows, columns, label)
     sketch = F.percentile_approx("amount", list(QUARTILES.values()), SKETCH_ACCURACY)
     quartiles = values.groupBy(*keys).agg(*(sketch[i].alias(name) for i, name in enumerate(QUARTILES)))
-    return _whiskers(values.withColumn("weight", F.lit(1)), broadcast_if_small(quartiles), keys)
+    return _whiskers(values.withColumn("weight", F.lit(1)), quartiles, keys)
 
 
 def box_outliers(

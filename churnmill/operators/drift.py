@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.operators.distributions import cut_points
-from churnmill.operators.keyed import lookup
+from churnmill.operators.feed import distinct_events
+from churnmill.operators.keyed import broadcast_if_small, lookup
 from churnmill.operators.ordered import before, scan_groups
 from churnmill.operators.profile import typed_cells
 from churnmill.schema import TABLE_VERSION
@@ -30,11 +31,11 @@ def feature_drift(history: DataFrame, columns: Sequence[str], numeric: Sequence[
     )
     numbers = counts.where(F.col("amount").isNotNull())
     deciles = cut_points(numbers, [TABLE_VERSION, "column_name"], DRIFT_BUCKETS)
+    deciles = broadcast_if_small(deciles.withColumnRenamed(TABLE_VERSION, "old_version"))
+    comparisons = broadcast_if_small(_comparisons(counts))
 
-    sides = lookup(counts.withColumnRenamed(TABLE_VERSION, "side"), _comparisons(counts), ["side"], "inner")
-    bucketed = lookup(
-        sides, deciles.withColumnRenamed(TABLE_VERSION, "old_version"), ["old_version", "column_name"]
-    )
+    sides = lookup(counts.withColumnRenamed(TABLE_VERSION, "side"), comparisons, ["side"], "inner")
+    bucketed = lookup(sides, deciles, ["old_version", "column_name"])
     cuts_below = F.size(F.filter("cuts", lambda cut: cut < F.col("amount")))
     decile = F.when(F.col("amount").isNotNull(), F.greatest(cuts_below, F.lit(0)))
     keys = [TABLE_VERSION, "column_name", "old_version"]
@@ -62,7 +63,7 @@ def _comparisons(counts: DataFrame) -> DataFrame:
 
 def unseen_categories(feed: DataFrame, fit_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Values in the feed that no fit row has, with how many events had them and when."""
-    events = feed.select("event_id", "event_time", *columns).dropDuplicates(["event_id"])
+    events = distinct_events(feed.select("event_id", "event_time", *columns))
     arrived = (
         events.unpivot("event_time", list(columns), "column_name", "category")
         .where(F.col("category").isNotNull())

@@ -19,7 +19,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from churnmill.functions.values import position_in
+from churnmill.functions.values import one_hot
 from churnmill.operators.cleaning import as_number
 from churnmill.operators.profile import typed_cells
 from churnmill.schema import ADD_ON_COUNT, MEASURES
@@ -150,15 +150,15 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         by_column = groupby(chosen, key=lambda feature: feature.column_name)
         return {name: [feature.category for feature in group] for name, group in by_column}
 
-    def indicators(self, block: str) -> Column:
-        """The block's zeros and ones as an ``array<int>``."""
-        parts = [_one_hot(listed, F.col(name)) for name, listed in self.categories(block).items()]
-        return F.concat(F.array().cast("array<int>"), *parts)
+    def indicators(self, block: str, dtype: str = "int") -> Column:
+        """The block's zeros and ones as an array."""
+        parts = [one_hot(listed, F.col(name), dtype) for name, listed in self.categories(block).items()]
+        return F.concat(F.array().cast(f"array<{dtype}>"), *parts)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         numbers = F.array(*(standardized(dataset, feature) for feature in self.numeric_features()))
-        blocks = (self.indicators("binary"), numbers, self.indicators("categorical"))
-        return dataset.withColumn("features", F.concat(*(b.cast("array<double>") for b in blocks)))
+        blocks = self.indicators("binary", "double"), numbers, self.indicators("categorical", "double")
+        return dataset.withColumn("features", F.concat(*blocks))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The state as a table with one row per position."""
@@ -179,11 +179,3 @@ def filled(rows: DataFrame, feature: Feature) -> Column:
 def standardized(rows: DataFrame, feature: Feature) -> Column:
     """The filled number's distance from the fitted mean, in fitted deviations."""
     return (filled(rows, feature) - feature.mean) / feature.scale
-
-
-def _one_hot(categories: Sequence[str | None], text: Column) -> Column:
-    """A window on a constant array with a single 1 in its middle, so the plan stays small."""
-    width = len(categories)
-    zeros = F.array_repeat(F.lit(0), width)
-    start = width + 2 - position_in(categories, text)
-    return F.slice(F.concat(zeros, F.array(F.lit(1)), zeros), start, width)

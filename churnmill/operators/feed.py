@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from churnmill.functions.numbers import finite, parse_decimal
 from churnmill.operators.cleaning import null_non_finite
+from churnmill.operators.keyed import broadcast_if_small, latest_per_key
 from churnmill.schema import CUSTOMER_COLUMNS, CUSTOMER_ID, ROW_ID
 
 # The later event wins; at equal times, the higher id.
@@ -19,7 +20,14 @@ def merge_records(stored: DataFrame, feed: DataFrame) -> DataFrame:
     for customers known only from the feed; their ``row_id`` is a hash of their id.
     """
     if "landed_row_id" not in stored.columns:
-        stored = stored.withColumn("landed_row_id", F.col(ROW_ID))
+        return _current_records(stored.withColumn("landed_row_id", F.col(ROW_ID)), feed)
+    # An earlier result has one row per customer already, so only those in the feed are shuffled.
+    touched = broadcast_if_small(feed.select(CUSTOMER_ID).distinct())
+    merged = _current_records(stored.join(touched, CUSTOMER_ID, "left_semi"), feed)
+    return merged.unionByName(stored.join(touched, CUSTOMER_ID, "left_anti"))
+
+
+def _current_records(stored: DataFrame, feed: DataFrame) -> DataFrame:
     candidates = stored.unionByName(feed, allowMissingColumns=True)
     record = F.struct(*CUSTOMER_COLUMNS[1:], *EVENT_ORDER)
     current = (
@@ -45,6 +53,11 @@ def merge_records(stored: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def distinct_events(feed: DataFrame) -> DataFrame:
+    """One copy of every event."""
+    return latest_per_key(feed, ["event_id"], ["event_time"])
+
+
 def first_deliveries(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The events of ``batch`` that are not in ``stored`` yet, once each.
 
@@ -54,7 +67,7 @@ def first_deliveries(batch: DataFrame, stored: DataFrame) -> DataFrame:
     earliest, latest = batch.agg(F.min("event_time"), F.max("event_time")).first()
     bounds = (F.lit(str(time)).try_cast("timestamp_ntz") for time in (earliest, latest))
     seen = stored.where(F.col("event_time").between(*bounds)).select("event_id")
-    return batch.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
+    return distinct_events(batch).join(seen, "event_id", "left_anti")
 
 
 def daily_quality(events: DataFrame) -> DataFrame:

@@ -11,14 +11,16 @@ BROADCAST_ROWS = 20_000
 BROADCAST_BYTES = 8 << 20
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is highest in ``order``, where null is lowest.
 
-    This is an aggregation, so every task reduces a key to one row before the shuffle.
+    Every task reduces a key to one row before the shuffle. Of a stream, that row is the state.
     """
+    if not rows.isStreaming:
+        return top_per_key(rows, keys, list(map(F.desc, order)), 1, "_rank").drop("_rank")
     others = [name for name in rows.columns if name not in keys]
     winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(rows.columns)
+    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
 
 
 def top_per_key(
@@ -26,7 +28,8 @@ def top_per_key(
 ) -> DataFrame:
     """The first ``count`` rows of every key, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every task before the shuffle, so a hot key never meets in one.
+    Spark's window group limit cuts each key to ``count`` rows in every task before the shuffle, so
+    the rows of a hot key never meet.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)

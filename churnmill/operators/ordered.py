@@ -1,7 +1,7 @@
 """Running sums, maxima and minima within ordered groups of any size.
 
-A window function sorts each group in a single task. ``scan_groups`` uses one only after checking
-that no group is larger than a task's fair share. Otherwise it cuts the rows into ordered slices,
+A window function sorts each group in a single task. ``scan_groups`` uses one only for groups that
+it has measured to be no larger than a task's fair share. It cuts larger ones into ordered slices,
 scans each slice on its own, and adds what the other slices of the same group contribute.
 """
 
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnmill.operators.keyed import lookup
+from churnmill.operators.keyed import broadcast_if_small, lookup
 from churnmill.session import materialize
 
 # Groups up to this many rows are never worth slicing. The setting overrides the default.
@@ -71,26 +71,37 @@ def scan_groups(
     input of the aggregation that produced ``rows``, to measure the groups on.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if not _has_hot_group(rows if sized_by is None else sized_by, keys, tasks):
-        return rows.withColumns({name: _windowed(s, keys, order) for name, s in scans.items()})
+    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    floor = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_HOT_GROUP_ROWS)))
+    if not total or largest <= max(floor, total / tasks):
+        return _scan_whole(rows, keys, order, scans)
+    if not keys:
+        return _scan_sliced(rows, keys, order, scans, tasks)
+    # Each hot group exceeds a task's share, so there are fewer of them than tasks.
+    hot = broadcast_if_small(sizes.where(F.col("count") > max(floor, total / tasks)).drop("count"))
+    ordinary = _scan_whole(lookup(rows, hot, keys, "left_anti"), keys, order, scans)
+    return ordinary.unionByName(_scan_sliced(lookup(rows, hot, keys, "left_semi"), keys, order, scans, tasks))
+
+
+def _scan_whole(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], scans: dict[str, Scan]) -> DataFrame:
+    return rows.withColumns({name: _windowed(scan, keys, order) for name, scan in scans.items()})
+
 
+def _scan_sliced(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], scans: dict[str, Scan], tasks: int
+) -> DataFrame:
     # Range bounds come from a sample, so the slice numbers are frozen before they are used twice.
     ranged = rows.repartitionByRange(tasks * _SLICES_PER_TASK, *keys, *order)
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
     cell = [*keys, _SLICE]
-    scanned = sliced.withColumns({name: _windowed(s, cell, order) for name, s in scans.items()})
     # Only a slice's first and last group can reach into another: at most two rows per slice.
-    carried = lookup(scanned, F.broadcast(_carry_over(sliced, keys, scans)), cell)
+    carry = F.broadcast(_carry_over(sliced, keys, scans))
+    carried = lookup(_scan_whole(sliced, cell, order, scans), carry, cell)
     merged = {name: _merge(scan, F.col(name), F.col(_carry(name))) for name, scan in scans.items()}
     return carried.withColumns(merged).drop(_SLICE, *map(_carry, scans))
 
 
-def _has_hot_group(rows: DataFrame, keys: Sequence[str], tasks: int) -> bool:
-    floor = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_HOT_GROUP_ROWS)))
-    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    return bool(total) and largest > max(floor, total / tasks)
-
-
 def _windowed(scan: Scan, keys: Sequence[str], order: Sequence[Column]) -> Column:
     # "After" is "before" in reverse: Spark evaluates a shrinking frame in quadratic time.
     direction = [column.desc() for column in order] if scan.span == "after" else order
@@ -112,8 +123,7 @@ def _carry_over(sliced: DataFrame, keys: Sequence[str], scans: dict[str, Scan])
     for name, scan in scans.items():
         span = "before" if scan.span == "so_far" else scan.span
         across[_carry(name)] = Scan(scan.aggregate, _carry(name), span)
-    columns = {name: _windowed(scan, keys, [F.col(_SLICE)]) for name, scan in across.items()}
-    return totals.withColumns(columns).where(F.col("_slices") > 1).drop("_slices")
+    return _scan_whole(totals, keys, [F.col(_SLICE)], across).where(F.col("_slices") > 1).drop("_slices")
 
 
 def _merge(scan: Scan, own: Column, carried: Column) -> Column:

@@ -87,9 +87,12 @@ def _is_record() -> Column:
 
 
 def _fields() -> Column:
+    """The line's fields without their quoting. Empty ones are null."""
     line = F.col("line_text")
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
+    fields = F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
+    # Spelled out per column, this would make the generated method too long for the JVM to compile.
+    return F.transform(fields, lambda field: F.when(field != "", F.replace(field, F.lit('""'), F.lit('"'))))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -99,8 +102,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 def _text(index: int) -> Column:
     """A field's text, or null if it is empty or the line is too short."""
-    field = F.get("_fields", index)
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    return F.get("_fields", index)
 
 
 def _typed(index: int, field: StructField) -> Column:
@@ -141,19 +143,19 @@ def check_records(lines: DataFrame, schema: StructType = CUSTOMER_SCHEMA) -> Dat
 def infer_types(lines: DataFrame, columns: Sequence[str] = tuple(CUSTOMER_SCHEMA.names)) -> DataFrame:
     """Per file and column, how many fields are filled and the narrowest type that fits them all."""
     # Headers and blank lines stay in as empty records, so that every file shows every column.
-    padding = F.array_repeat(F.lit(""), len(columns))
+    padding = F.array_repeat(F.lit(None).cast("string"), len(columns))
     fields = F.when(_is_record(), F.slice(F.concat(_fields(), padding), 1, len(columns)))
     cells = lines.select("file_name", F.posexplode(F.coalesce(fields, padding)).alias("index", "text"))
     text = F.col("text")
     width = (
-        F.when(text == "", None)
+        F.when(text.isNull(), None)
         .when(parse_decimal(text).isNull(), INFERRED_TYPES.index("string"))
         .when(parse_integer(text, "int").isNotNull(), INFERRED_TYPES.index("int"))
         .when(parse_integer(text, "bigint").isNotNull(), INFERRED_TYPES.index("bigint"))
         .otherwise(INFERRED_TYPES.index("double"))
     )
     widest = cells.groupBy("file_name", "index").agg(
-        F.count_if(text != "").alias("filled_count"), F.max(width).alias("width")
+        F.count(text).alias("filled_count"), F.max(width).alias("width")
     )
     inferred = F.get(F.lit(list(INFERRED_TYPES)), F.col("width"))
     return widest.select(

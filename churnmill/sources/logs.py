@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnmill.operators.keyed import latest_per_key
@@ -67,7 +66,7 @@ class Log:
             return local_frame(self.spark, [], self.schema)
         rows = self._read(batches)
         if self.keys and len(batches) > 1:
-            rows = latest_per_key(rows, self.keys, [F.col(_BATCH)])
+            rows = latest_per_key(rows, self.keys, [_BATCH])
         return rows.drop(_BATCH)
 
     def _live_batches(self) -> list[int]:
