@@ -37,10 +37,9 @@ def label_status(label: Column) -> Column:
     )
 
 
-def is_flagged(probability: Column | str = "probability") -> Column:
+def is_flagged(probability: str = "probability") -> Column:
     """True if the customer is predicted to leave. A probability of exactly one half is not."""
-    column = F.col(probability) if isinstance(probability, str) else probability
-    return column > DECISION_THRESHOLD
+    return F.col(probability) > DECISION_THRESHOLD
 
 
 def predicted_label() -> Column:

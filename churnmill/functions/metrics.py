@@ -24,6 +24,12 @@ def is_judged() -> Column:
     return is_labelled() & has_probability()
 
 
+def probability_bin(bins: int) -> Column:
+    """The probability's ``bin_no`` among equal-width bins, each closed on the right."""
+    # Comparing with the edges is exact, which multiplying by the number of bins is not.
+    return sum((F.col("probability") > edge / bins).cast("int") for edge in range(1, bins)).alias("bin_no")
+
+
 def confusion_counts() -> list[Column]:
     """The aggregates tn, fp, fn and tp over the rows that can be judged."""
     churner, flagged = is_churner(), is_flagged()
@@ -65,10 +71,9 @@ def confusion_rates() -> dict[str, Column]:
     }
 
 
-def likelihood() -> Column:
+def likelihood(probability: str = "probability") -> Column:
     """The probability that was given to the true class."""
-    probability = F.col("probability")
-    return F.when(is_churner(), probability).otherwise(1 - probability)
+    return F.when(is_churner(), F.col(probability)).otherwise(1 - F.col(probability))
 
 
 def surprise(likelihood_of_truth: Column) -> Column:

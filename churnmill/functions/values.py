@@ -49,6 +49,11 @@ def random_share(key: Sequence[str], seed: int, purpose: str) -> Column:
     return F.shiftrightunsigned(random_bits(key, seed, purpose), 11) / float(2**53)
 
 
+def utc_now() -> Column:
+    """The time of the query in UTC without a zone, which is how the logs keep time."""
+    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+
+
 def row_hash(columns: Iterable[str]) -> Column:
     """A hash of the values that, unlike a plain ``xxhash64``, notices where the nulls are."""
     return F.xxhash64(*(part for name in columns for part in (F.isnull(name), name)))

@@ -7,7 +7,7 @@ category tests. Every learner produces this form, and every scoring job reads it
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -80,6 +80,24 @@ class TreeModel:
             trees[node.tree_no][node.node_no] = node
         return [trees[tree_no] for tree_no in sorted(trees)]
 
+    def fill_values(self) -> dict[str, float]:
+        """What stands in for a missing number, by input."""
+        return {entry.input_name: entry.fill_value for entry in self.inputs if entry.fill_value is not None}
+
+    def without(self, input_name: str) -> "TreeModel":
+        """The model as it behaves when that input is missing from every record."""
+        fill_value = self.fill_values().get(input_name)
+
+        def bypass(tree: dict[int, Node], node: Node) -> Node:
+            """The first node from here on that is not a test of the input, in this node's place."""
+            reached = node
+            while reached.leaf_value is None and reached.input_name == input_name:
+                passes = reached.category is None if reached.threshold is None else fill_value <= reached.threshold
+                reached = tree[reached.yes_node if passes else reached.no_node]
+            return reached._replace(node_no=node.node_no)
+
+        return replace(self, nodes=[bypass(tree, node) for tree in self.trees() for node in tree.values()])
+
     def check_signature(self, rows: DataFrame) -> None:
         """Raise ``SignatureMismatch`` unless ``rows`` has every input. Other columns don't matter."""
         types = dict(rows.dtypes)

@@ -42,8 +42,8 @@ class _Inputs:
 
     def compile(self, model: TreeModel) -> tuple[list, float, list]:
         """The model as the batch functions take it: fill values, base margin and trees."""
-        fill_values = {entry.input_name: entry.fill_value for entry in model.inputs}
-        fills = [fill_values.get(name) or 0.0 for name in self.numeric] + [0] * (len(self.text) + 1)
+        fill_values = model.fill_values()
+        fills = [fill_values.get(name, 0.0) for name in self.numeric] + [0] * (len(self.text) + 1)
         return fills, model.base_margin, [self._tree(nodes) for nodes in model.trees()]
 
     def _tree(self, nodes: dict[int, Node]) -> tuple[list, np.ndarray]:

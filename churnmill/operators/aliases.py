@@ -6,6 +6,7 @@ An alias is a log of assignments. The highest ``event_seq`` wins, whatever the c
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnmill.functions.values import utc_now
 from churnmill.operators.keyed import latest_per_key, lookup
 from churnmill.operators.ordered import after, before, position, scan_groups
 from churnmill.schema import CHALLENGER, CHAMPION, SPLIT, TABLE_VERSION
@@ -74,7 +75,7 @@ def assign_alias(chosen: DataFrame, alias: str, events: DataFrame) -> DataFrame:
         "model_name",
         F.lit(alias).alias("model_alias"),
         "model_version",
-        F.localtimestamp().alias("set_at"),
+        utc_now().alias("set_at"),
     )
 
 

@@ -131,7 +131,7 @@ def summarize(sweep: DataFrame, keys: Sequence[str] = RUN_AND_SET) -> DataFrame:
     Select the columns that you need; the optimizer drops the work for the others.
     """
     yes, no, threshold = F.col("yes"), F.col("no"), F.col("threshold")
-    flagged = is_flagged(threshold).cast("int")
+    flagged = is_flagged("threshold").cast("int")
     cells = (no * (1 - flagged), no * flagged, yes * (1 - flagged), yes * flagged)
     surprise = yes * metrics.surprise(threshold) + no * metrics.surprise(1 - threshold)
     summary = sweep.groupBy(*keys).agg(

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnmill.functions.labels import is_flagged
+from churnmill.functions.metrics import has_probability, probability_bin
 from churnmill.operators.distributions import cut_points
 from churnmill.operators.feed import distinct_events
 from churnmill.operators.keyed import broadcast_if_small, lookup
@@ -41,16 +43,22 @@ def feature_drift(history: DataFrame, columns: Sequence[str], numeric: Sequence[
     keys = [TABLE_VERSION, "column_name", "old_version"]
     is_new = F.col("side") == F.col(TABLE_VERSION)
     buckets = bucketed.groupBy(*keys, "category", decile).agg(
-        (F.sum(F.when(is_new, F.col("weight")).otherwise(0)) + _SMOOTHING).alias("new"),
-        (F.sum(F.when(is_new, 0).otherwise(F.col("weight"))) + _SMOOTHING).alias("old"),
-    )
-    # The differences of the shares sum to 0, so the two totals drop out of the logarithm and the
-    # index needs no second pass.
-    log_ratio = F.log(F.col("new") / F.col("old"))
-    psi = F.sum(F.col("new") * log_ratio) / F.sum("new") - F.sum(F.col("old") * log_ratio) / F.sum("old")
-    return buckets.groupBy(*keys).agg(
-        F.count("*").alias("bucket_count"), F.greatest(psi, F.lit(0.0)).alias("psi")
+        F.sum(F.when(is_new, F.col("weight")).otherwise(0)).alias("new"),
+        F.sum(F.when(is_new, 0).otherwise(F.col("weight"))).alias("old"),
     )
+    return buckets.groupBy(*keys).agg(F.count("*").alias("bucket_count"), _stability_index())
+
+
+def _stability_index() -> Column:
+    """The aggregate ``psi`` over buckets with ``new`` and ``old`` row counts.
+
+    The differences of the shares sum to 0, so the two totals drop out of the logarithm and the
+    index needs no second pass.
+    """
+    new, old = F.col("new") + _SMOOTHING, F.col("old") + _SMOOTHING
+    log_ratio = F.log(new / old)
+    psi = F.sum(new * log_ratio) / F.sum(new) - F.sum(old * log_ratio) / F.sum(old)
+    return F.greatest(psi, F.lit(0.0)).alias("psi")
 
 
 def _comparisons(counts: DataFrame) -> DataFrame:
@@ -61,6 +69,32 @@ def _comparisons(counts: DataFrame) -> DataFrame:
     return paired.withColumn("side", F.explode(F.array(TABLE_VERSION, "old_version")))
 
 
+def score_drift(scores: DataFrame) -> DataFrame:
+    """Per run with both, how far its live scores have moved from its val scores.
+
+    This needs no outcomes, so it warns long before anyone knows who really left.
+    """
+    is_live = F.col("eval_set") == "live"
+    buckets = (
+        scores.where(F.col("eval_set").isin("val", "live") & has_probability())
+        .groupBy("run_id", probability_bin(DRIFT_BUCKETS))
+        .agg(
+            F.count_if(~is_live).alias("old"),
+            F.count_if(is_live).alias("new"),
+            F.count_if(~is_live & is_flagged()).alias("old_flagged"),
+            F.count_if(is_live & is_flagged()).alias("new_flagged"),
+        )
+    )
+    drift = buckets.groupBy("run_id").agg(
+        F.sum("old").alias("val_rows"),
+        F.sum("new").alias("live_rows"),
+        F.try_divide(F.sum("old_flagged"), F.sum("old")).alias("val_flagged_share"),
+        F.try_divide(F.sum("new_flagged"), F.sum("new")).alias("live_flagged_share"),
+        _stability_index(),
+    )
+    return drift.where((F.col("val_rows") > 0) & (F.col("live_rows") > 0))
+
+
 def unseen_categories(feed: DataFrame, fit_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Values in the feed that no fit row has, with how many events had them and when."""
     events = distinct_events(feed.select("event_id", "event_time", *columns))

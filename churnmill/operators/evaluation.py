@@ -59,10 +59,8 @@ def log_loss(scores: DataFrame, keys: Sequence[str] = RUN_AND_SET) -> DataFrame:
 def calibration_curve(
     scores: DataFrame, keys: Sequence[str] = RUN_AND_SET, bins: int = CALIBRATION_BINS
 ) -> DataFrame:
-    """Predicted against observed churn in equal-width bins, each closed on the right."""
-    # Comparing with the edges is exact, whereas 0.3 · 10 rounds into the next bin.
-    bin_no = sum((F.col("probability") > edge / bins).cast("int") for edge in range(1, bins))
-    return judged(scores).groupBy(*keys, bin_no.alias("bin_no")).agg(
+    """Predicted against observed churn in equal-width bins."""
+    return judged(scores).groupBy(*keys, metrics.probability_bin(bins)).agg(
         F.count("*").alias("row_count"),
         F.avg("probability").alias("mean_probability"),
         F.avg(is_churner().cast("double")).alias("churn_rate"),

@@ -64,8 +64,9 @@ def first_deliveries(batch: DataFrame, stored: DataFrame) -> DataFrame:
     Copies of an event share its time, so only the stored events within the batch's time range are
     read, and only their ids. Unlike a watermark, this is exact however late a copy comes.
     """
-    earliest, latest = batch.agg(F.min("event_time"), F.max("event_time")).first()
-    bounds = (F.lit(str(time)).try_cast("timestamp_ntz") for time in (earliest, latest))
+    # As text, the two times pass through Python without being shifted to its time zone.
+    span = batch.agg(F.min("event_time").cast("string"), F.max("event_time").cast("string")).first()
+    bounds = (F.lit(time).cast("timestamp_ntz") for time in span)
     seen = stored.where(F.col("event_time").between(*bounds)).select("event_id")
     return distinct_events(batch).join(seen, "event_id", "left_anti")
 

@@ -65,7 +65,7 @@ class Lifecycle:
 
     def train(self) -> None:
         """Train and record a run on the latest version."""
-        history = self.registry.workspace.table(self.training_table).history()
+        history = self.registry.workspace.table(self.training_table).history(last=1)
         training.train_model(
             self.registry, history, self.request, self.run_name, self.settings, self.experiment_name
         )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions.numbers import is_blank
+from churnmill.functions.values import utc_now
 from churnmill.operators.aliases import VERSION_KEY, assign_alias
 from churnmill.operators.gates import next_versions
 from churnmill.operators.keyed import lookup
@@ -55,7 +56,7 @@ def _register(registry: Registry, chosen: DataFrame, request: str) -> DataFrame:
     has_none = F.coalesce(is_blank(F.col("description")), F.lit(True))
     models = new.select("model_name").join(registry.read("registered_models"), "model_name", "left")
     details = {
-        "model_versions": new.withColumn("created_at", F.localtimestamp()),
+        "model_versions": new.withColumn("created_at", utc_now()),
         "version_tags": new.select(
             *VERSION_KEY, F.lit("f1_score").alias("tag_name"), F.col("f1_tag").cast("string").alias("tag_value")
         ),

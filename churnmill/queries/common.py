@@ -35,6 +35,11 @@ def train_side(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(SPLIT) == "train")
 
 
+def held_back_side(rows: DataFrame) -> DataFrame:
+    """The rows that nothing may learn from."""
+    return rows.where(F.col(SPLIT) == "test")
+
+
 def inherited_registry(spark: SparkSession, data_dir: str) -> Registry:
     """A scratch registry that starts out with the data folder's runs, models and aliases."""
     return Registry(Workspace.scratch(spark), inherited=data_dir)

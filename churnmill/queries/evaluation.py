@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmill.functions.metrics import Costs
-from churnmill.operators import curves, evaluation
+from churnmill.operators import curves, drift, evaluation
 from churnmill.operators.evaluation import RUN_AND_SET
 from churnmill.plans.evaluation import evaluate_scores
 from churnmill.queries.common import REQUEST
@@ -58,6 +58,11 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.metrics_by_segment(_scores(spark, data_dir, "test"), customers, "contract")
 
 
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each run's live scores have moved from those on its validation rows."""
+    return drift.score_drift(_scores(spark, data_dir))
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of the ROC curve."""
     return curves.roc_curve(_sweep(spark, data_dir))

@@ -64,6 +64,23 @@ SELECT *, {F1} AS f1_score FROM (
     FROM judged LEFT JOIN contracts USING (customer_id) WHERE eval_set = 'test' GROUP BY ALL
 )"""
 
+SCORE_DRIFT = f"""
+WITH usable AS (
+    SELECT *, len([k FOR k IN range(1, 10) IF k / 10 < probability]) AS bin_no
+    FROM score_log WHERE eval_set IN ('val', 'live') AND probability BETWEEN 0 AND 1
+), bins AS (
+    SELECT run_id, {tally("eval_set = 'live'")} + 0.5e0 AS live, {tally("eval_set = 'val'")} + 0.5e0 AS val
+    FROM usable GROUP BY run_id, bin_no
+), shares AS (
+    SELECT run_id, live / sum(live) OVER run AS p, val / sum(val) OVER run AS q
+    FROM bins WINDOW run AS (PARTITION BY run_id)
+)
+SELECT run_id, {tally("eval_set = 'val'")} AS val_rows, {tally("eval_set = 'live'")} AS live_rows,
+    {tally("eval_set = 'val' AND probability > 0.5")} / val_rows AS val_flagged_share,
+    {tally("eval_set = 'live' AND probability > 0.5")} / live_rows AS live_flagged_share,
+    (SELECT sum((p - q) * ln(p / q)) FROM shares WHERE shares.run_id = usable.run_id) AS psi
+FROM usable GROUP BY run_id HAVING val_rows > 0 AND live_rows > 0"""
+
 ROC_CURVE = f"""
 WITH {_RANKED}, usable AS (FROM points WHERE positives > 0 AND negatives > 0)
 SELECT run_id, eval_set, point_no, threshold, flagged_no / negatives AS fpr, flagged_yes / positives AS tpr

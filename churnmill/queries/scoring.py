@@ -2,19 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnmill.models import diagnostics
 from churnmill.models.ensemble import signature_report
 from churnmill.models.loading import deployed
 from churnmill.models.scoring import loss_by_tree_count
+from churnmill.operators.encoding import CHURN_ROLES
 from churnmill.operators.versions import at_version, last_two_versions
 from churnmill.plans import promotion, scoring
 from churnmill.queries.common import (
     REQUEST,
     current_version,
     empty_without_model,
+    held_back_side,
     inherited_registry,
     named_view,
 )
-from churnmill.schema import CHAMPION, CUSTOMER_ID, LABEL, PRODUCTION_MODEL, ROW_ID, SPLIT
+from churnmill.schema import CHALLENGER, CHAMPION, CUSTOMER_ID, LABEL, PRODUCTION_MODEL, ROW_ID, SPLIT
 from churnmill.sources.datasets import read_table, read_tables
 
 
@@ -66,6 +69,27 @@ def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss_by_tree_count(current_version(spark, data_dir), champion.model, SPLIT)
 
 
+@empty_without_model(
+    "input_name string, example_count bigint, log_loss double, log_loss_increase double, changed_decisions bigint"
+)
+def input_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse the Champion would do on the test rows if each input stopped arriving."""
+    champion = deployed(inherited_registry(spark, data_dir), PRODUCTION_MODEL, CHAMPION)
+    tested = held_back_side(current_version(spark, data_dir))
+    return diagnostics.input_reliance(tested, champion.model, CHURN_ROLES.columns)
+
+
+@empty_without_model(
+    "both_right bigint, only_challenger_right bigint, only_champion_right bigint, both_wrong bigint, "
+    "z_score double, is_significant boolean"
+)
+def challenger_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether Challenger and Champion differ on the test rows by more than chance would explain."""
+    registry = inherited_registry(spark, data_dir)
+    models = (deployed(registry, PRODUCTION_MODEL, alias).model for alias in (CHALLENGER, CHAMPION))
+    return diagnostics.paired_errors(held_back_side(current_version(spark, data_dir)), *models)
+
+
 def model_signature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the latest version has the inputs that each saved model expects, and their gaps."""
     return signature_report(read_table(spark, data_dir, "saved_models"), current_version(spark, data_dir))

@@ -1,5 +1,6 @@
 """The results of ``queries.scoring`` in DuckDB SQL."""
 
+from churnmill.operators.encoding import CHURN_ROLES
 from churnmill.queries.common_sql import (
     ADD_ON_COUNT,
     ALIASES,
@@ -7,12 +8,15 @@ from churnmill.queries.common_sql import (
     CONFUSION,
     CURRENT,
     F1,
+    LIKELIHOOD,
     LOG_LOSS,
     PREDICTION,
     RECENT_CUSTOMERS,
     SCORED,
     finite,
+    listed,
     prepared,
+    ratio,
     stacked,
     tally,
 )
@@ -91,3 +95,34 @@ WITH RECURSIVE {CURRENT}, {CHAMPION_MODEL}, records AS (
 )
 SELECT split, tree_count, count(*) AS example_count, {LOG_LOSS} AS log_loss
 FROM stages JOIN records USING (id) GROUP BY ALL"""
+
+_BLANKED = listed(f"CASE WHEN blanked <> '{name}' THEN {name} END AS {name}" for name in CHURN_ROLES.columns)
+_SURPRISE = f"-ln(greatest({LIKELIHOOD}, 1e-15))"
+
+INPUT_RELIANCE = f"""
+WITH RECURSIVE {CURRENT}, {CHAMPION_MODEL}, records AS (
+    SELECT row_id || blanked AS id, * REPLACE ({_BLANKED})
+    FROM current_rows, unnest({["", *CHURN_ROLES.columns]}) AS variants(blanked)
+    WHERE split = 'test' AND churn IN ('Yes', 'No')
+), {SCORED}, outcomes AS (SELECT row_id, blanked, {_SURPRISE} AS loss, probability > 0.5 AS flagged FROM scored)
+SELECT v.blanked AS input_name, count(*) AS example_count, avg(v.loss) AS log_loss,
+    avg(v.loss - intact.loss) AS log_loss_increase, {tally("v.flagged <> intact.flagged")} AS changed_decisions
+FROM outcomes v JOIN outcomes intact USING (row_id) WHERE v.blanked <> '' AND intact.blanked = '' GROUP BY ALL"""
+
+CHALLENGER_SIGNIFICANCE = f"""
+WITH RECURSIVE {CURRENT}, {ALIASES}, sides AS (
+    SELECT model_alias, run_id FROM aliases SEMI JOIN saved_models USING (run_id)
+    WHERE model_name = '{PRODUCTION_MODEL}' AND model_alias IN ('Challenger', 'Champion')
+), models AS (FROM saved_models SEMI JOIN sides USING (run_id)
+), records AS (SELECT row_id AS id, * FROM current_rows WHERE split = 'test' AND churn IN ('Yes', 'No')
+), {SCORED}, paired AS (
+    SELECT id, bool_or({PREDICTION} = churn) FILTER (model_alias = 'Challenger') AS a,
+        bool_or({PREDICTION} = churn) FILTER (model_alias = 'Champion') AS b
+    FROM scored JOIN sides USING (run_id) GROUP BY id
+)
+SELECT {tally("a AND b")} AS both_right, {tally("a AND NOT b")} AS only_challenger_right,
+    {tally("NOT a AND b")} AS only_champion_right, {tally("NOT a AND NOT b")} AS both_wrong,
+    {ratio("only_challenger_right - only_champion_right", "sqrt(only_challenger_right + only_champion_right)")}
+        AS z_score,
+    abs(z_score) > 1.96 AS is_significant
+FROM paired HAVING (SELECT count(*) FROM sides) = 2"""

@@ -86,7 +86,8 @@ WITH pairs AS (
     FROM (SELECT DISTINCT table_version FROM training_versions) QUALIFY old_version IS NOT NULL
 ), numbers AS ({_NUMBER_CELLS}
 ), cuts AS (
-    SELECT table_version AS old_version, column_name, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS cuts
+    SELECT table_version AS old_version, column_name,
+        [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS cuts
     FROM (SELECT table_version, column_name, list(amount ORDER BY amount) AS sorted
           FROM numbers WHERE amount IS NOT NULL GROUP BY ALL)
 ), placed AS (

@@ -91,19 +91,26 @@ class Commits:
         """The number under which the request was committed, if it was."""
         return next(iter(self.numbers(_marker(request))), None)
 
-    def commit(self, request: str, write: Callable[[Folder], None], number: int | None = None) -> int:
+    def commit(self, request: str, write: Callable[[Folder], None]) -> int:
         """Let ``write`` fill a new folder and publish it, unless the request is committed already."""
         committed = self.find(request)
         if committed is not None:
             return committed
-        staging = f"_staging/{uuid.uuid4().hex}"
-        folder = Folder(self.folder.spark, f"{self.folder.path}/{staging}")
-        write(folder)
-        folder.write_text(_marker(request), request)
+        staged = self.stage()
+        write(staged)
+        return self.publish(staged, request)
+
+    def stage(self) -> Folder:
+        """A fresh path that readers don't look at."""
+        return Folder(self.folder.spark, f"{self.folder.path}/_staging/{uuid.uuid4().hex}")
+
+    def publish(self, staged: Folder, request: str, number: int | None = None) -> int:
+        """Move a finished staging folder into place, by default under the next number."""
+        staged.write_text(_marker(request), request)
         with _RENAME_LOCK:
             if number is None:
                 number = max(self.numbers(), default=-1) + 1
-            self.folder.rename(staging, self.name(number))
+            self.folder.rename(staged.path.removeprefix(f"{self.folder.path}/"), self.name(number))
         return number
 
 

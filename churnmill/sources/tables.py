@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnmill.operators.versions import UnknownVersion, at_version
+from churnmill.operators.versions import UnknownVersion
 from churnmill.schema import TABLE_VERSION
 from churnmill.sources.folders import Commits, Folder
 
@@ -52,14 +52,13 @@ class Table:
             version = versions[-1]
         if version not in versions:
             raise UnknownVersion(f"{self.name} has no version {version}; it has {versions}.")
-        schema = StructType.fromJson(self._details(version)["schema"])
-        return self.spark.read.schema(schema).parquet(self._commits.path(version))
+        return self._read(version)
 
-    def history(self) -> DataFrame:
-        """All versions with their ``table_version``. Columns that a version lacks are null."""
+    def history(self, last: int | None = None) -> DataFrame:
+        """All versions, or the ``last`` few, with their ``table_version``. Absent columns are null."""
         snapshots = [
-            self.read(version).withColumn(TABLE_VERSION, F.lit(version).cast("bigint"))
-            for version in self.versions()
+            self._read(version).withColumn(TABLE_VERSION, F.lit(version).cast("bigint"))
+            for version in self.versions()[-last if last else 0 :]
         ]
         if not snapshots:
             raise UnknownVersion(f"{self.name} has no versions.")
@@ -81,21 +80,25 @@ class Table:
             return self.version_for(request)
         versions = self.versions()
         if versions:
-            current = self.read(versions[-1]).dtypes
+            current = self._read(versions[-1]).dtypes
             if not replace_schema and current != rows.dtypes:
                 raise SchemaChange(f"{self.name} has the columns {current}, not {rows.dtypes}.")
             description = description or self._details(versions[-1])["description"]
-        version = self._commits.commit(request, partial(_write_version, rows, description))
+        staged = self._commits.stage()
+        rows.write.parquet(staged.path)
+        _describe(staged, rows.schema, description)
+        version = self._commits.publish(staged, request)
         self.register()
         return version
 
     def import_history(self, history: DataFrame, description: str | None = None) -> None:
-        """Take over versions that were kept elsewhere, under their own numbers."""
-        numbers = history.select(TABLE_VERSION).distinct().orderBy(TABLE_VERSION)
-        for (version,) in numbers.collect():
-            rows = at_version(history, version).drop(TABLE_VERSION)
-            write = partial(_write_version, rows, description)
-            self._commits.commit(f"import {version}", write, version)
+        """Take over versions that were kept elsewhere, under their own numbers, in one pass."""
+        staged = Commits(self.spark, self._commits.stage().path, TABLE_VERSION)
+        history.write.partitionBy(TABLE_VERSION).parquet(staged.folder.path)
+        for version in sorted(set(staged.numbers()) - set(self.versions())):
+            folder = Folder(self.spark, staged.path(version))
+            _describe(folder, history.drop(TABLE_VERSION).schema, description)
+            self._commits.publish(folder, f"import {version}", version)
         self.register()
 
     def register(self) -> None:
@@ -125,11 +128,13 @@ class Table:
             raise ValueError(f"The name {self.name} is taken by a table that lives elsewhere.")
         return True
 
+    def _read(self, version: int) -> DataFrame:
+        schema = StructType.fromJson(self._details(version)["schema"])
+        return self.spark.read.schema(schema).parquet(self._commits.path(version))
+
     def _details(self, version: int) -> dict:
         return json.loads(self._commits.folder.read_text(f"{self._commits.name(version)}/{_DETAILS}"))
 
 
-def _write_version(rows: DataFrame, description: str | None, folder: Folder) -> None:
-    rows.write.parquet(folder.path)
-    details = {"schema": rows.schema.jsonValue(), "description": description}
-    folder.write_text(_DETAILS, json.dumps(details))
+def _describe(version: Folder, schema: StructType, description: str | None) -> None:
+    version.write_text(_DETAILS, json.dumps({"schema": schema.jsonValue(), "description": description}))

@@ -16,11 +16,13 @@ import pyarrow.parquet as pq
 
 from churnmill.schema import ADD_ON_COUNT, CUSTOMER_COLUMNS, FEATURE_COLUMNS, MEASURES, PRODUCTION_MODEL
 
-ODD_TEXT = [None, None, "", " ", "yes", " Yes", "Chèque", "Chèque", "\U0001f4b3", "Ｚ", 'a "b", c\\']
+ODD_TEXT = [None, None, "", " ", "yes", " Yes", "Ch\u00e8que", "Che\u0300que", "\U0001f4b3", "\uff3a", 'a "b", c\\']
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -0.0, -12.5, 9000.0]
 ODD_AMOUNTS = [None, "", " ", "n/a", "12,50", "1_000", "12d", "NaN", "1e999", " 7.50 ", "750e-2", ".5", "2.", "\t3"]
 ODD_PROBABILITIES = [None, math.nan, math.inf, -0.1, 1.5, 0.0, -0.0, 1.0, 0.5, 0.5, 0.3, 0.1, 1e-20]
 MODELS = [PRODUCTION_MODEL, "a", "b", "c", "d", "e", "f", "g", "lonely"]
+RUN_IDS = range(1, 41)
+EXPERIMENT_IDS = range(-2, 10)
 
 _TEXT, _LONG, _DOUBLE, _TIME = pa.string(), pa.int64(), pa.float64(), pa.timestamp("us")
 _INPUT = pa.struct({"input_name": _TEXT, "input_type": _TEXT, "fill_value": _DOUBLE})
@@ -125,87 +127,127 @@ class _Maker(random.Random):
         self.shuffle(nodes)
         return {"run_id": run_id, "base_margin": -0.4, "inputs": inputs, "nodes": nodes}
 
+    def description(self):
+        borderline = [None, "", "x" * 20, " " * 21, "\U0001f4b3" * 20, "e\u0301" * 11]
+        return self.mostly("described well enough", borderline, 0.5)
 
-def tables(seed: int = 7) -> dict[str, list[dict]]:
-    """The rows of all twelve tables."""
-    make = _Maker(seed)
-    run_ids, experiment_ids = range(1, 41), range(-2, 10)
-    header = ",".join(CUSTOMER_COLUMNS)
-
-    files = {"big.csv": 120, "b.csv": 60, "c.csv": 3, "header only.csv": 0}
-    lines = [(f, n + 1, make.csv_line() if n else "﻿" + header) for f in files for n in range(files[f] + 1)]
-
-    steady = [make.prepared_customer() | {"customer_id": f"S{n}", "split": "train"} for n in range(20)]
-    snapshots = [
-        {"table_version": version} | record
-        for version, size in ((2, 30), (9, 80), (10, 120))
-        for record in steady + [make.prepared_customer() | {"split": make.choice("train train test Test".split())} for _ in range(size)]
-    ]
-    events = [{"event_id": n, "event_time": make.time()} | make.customer() for n in range(150)]
-
-    def description():
-        return make.choice([None, "", "x" * 20, " " * 21, "\U0001f4b3" * 20, "é" * 11] + ["described well enough"] * 5)
-
-    versions = [
-        {"model_name": name, "model_version": number, "description": description(), "created_at": make.time()}
-        | {"run_id": number if name == PRODUCTION_MODEL else make.mostly(make.hot(run_ids), [None, 999], 0.1)}
-        for name in MODELS[:-1]
-        for number in range(1, 25 if name == "a" else 7)
-        if name == PRODUCTION_MODEL or make.random() < 0.85
-    ]
-    assignments = [
-        (make.hot(MODELS[1:-1]), make.choice(["Champion", "Challenger", "Challenger", "champion"]), make.randrange(1, 8))
-        for _ in range(70)
-    ] + [(PRODUCTION_MODEL, *event) for event in (("Champion", 4), ("Champion", 1), ("Challenger", 2))]
-
-    def parameter():
-        return make.mostly({"param_name": make.choice(["rate", "depth", None]), "param_value": make.choice(["0.1", "0.10", None])}, [None], 0.1)
-
-    rows = {
-        "subscribers": [{"row_id": 3 * n - 5} | make.customer() for n in range(200)],
-        "extract_lines": [dict(zip(SCHEMAS["extract_lines"], (n, *line))) for n, line in enumerate(lines)],
-        "training_versions": [{"row_id": n} | record for n, record in enumerate(snapshots)],
-        "subscriber_feed": events + [make.hot(events) for _ in range(150)],
-        "score_log": [
-            {"run_id": make.hot(range(1, 30)), "eval_set": make.choice(["training", "val", "test", "test", "live", "live", "Test"])}
-            | {"customer_id": make.customer_id(), "churn": make.label(), "scored_at": make.time()}
-            | {"probability": make.mostly(round(make.random(), 2), ODD_PROBABILITIES)}
+    def tied_time(self):
+        return self.choice([datetime(2025, 1, 15), self.time()])
+
+    def subscribers(self):
+        return [{"row_id": 3 * n - 5} | self.customer() for n in range(200)]
+
+    def extract_lines(self):
+        sizes = {"big.csv": 120, "b.csv": 60, "c.csv": 3, "header only.csv": 0}
+        header = "\ufeff" + ",".join(CUSTOMER_COLUMNS)
+        places = [(name, no) for name, size in sizes.items() for no in range(1, size + 2)]
+        return [
+            {"line_id": n, "file_name": name, "line_no": no, "line_text": header if no == 1 else self.csv_line()}
+            for n, (name, no) in enumerate(places)
+        ]
+
+    def training_versions(self):
+        steady = [self.prepared_customer() | {"customer_id": f"S{n}", "split": "train"} for n in range(20)]
+        rows = []
+        for version, size in ((2, 30), (9, 80), (10, 120)):
+            splits = self.choices(["train", "train", "test", "Test"], k=size)
+            for record in steady + [self.prepared_customer() | {"split": split} for split in splits]:
+                rows.append({"row_id": len(rows), "table_version": version} | record)
+        return rows
+
+    def subscriber_feed(self):
+        events = [{"event_id": n, "event_time": self.time()} | self.customer() for n in range(150)]
+        return events + [self.hot(events) for _ in range(150)]
+
+    def score_log(self):
+        return [
+            {
+                "run_id": self.hot(range(1, 30)),
+                "eval_set": self.choice(["training", "val", "test", "test", "live", "live", "Test"]),
+                "customer_id": self.customer_id(),
+                "churn": self.label(),
+                "probability": self.mostly(round(self.random(), 2), ODD_PROBABILITIES),
+                "scored_at": self.time(),
+            }
             for _ in range(1500)
-        ],
-        "experiments": [
-            {"experiment_id": n, "experiment_name": make.choice(["/x/a_b", "/x/a-b", "/x/a_b%", "/X/a", "/y\U0001f4b3z", ""])}
-            | {"last_update_time": make.choice([None, datetime(2025, 1, 1), make.time()])}
-            for n in experiment_ids
-        ],
-        "runs": [
-            {"run_id": n, "experiment_id": make.hot(experiment_ids), "table_version": make.choice([None, 2, 5, 9, 10, 11])}
-            | {"run_name": make.mostly("baseline", [None, "Baseline", "tuned"])}
-            | {"run_status": make.mostly("FINISHED", ["FAILED", "RUNNING"])}
-            | {"start_time": make.choice([datetime(2025, 1, 1), make.time()]), "end_time": None}
-            | {"params": make.mostly([parameter() for _ in range(4)], [None, []])}
-            for n in run_ids
-        ],
-        "run_metrics": [
-            {"run_id": make.hot(range(1, 45)), "logged_at": make.choice([datetime(2025, 2, 1), make.time()])}
-            | {"metric_name": make.mostly("val_f1_score", ["training_f1_score", "val_roc_auc", "val.f1_score"], 0.5)}
-            | {"metric_value": make.mostly(make.choice([0.5, 0.6, 0.03125, make.random()]), [math.nan, math.inf])}
+        ]
+
+    def experiments(self):
+        names = ["/x/a_b", "/x/a-b", "/x/a_b%", "/X/a", "/y\U0001f4b3z", ""]
+        return [
+            {
+                "experiment_id": n,
+                "experiment_name": self.choice(names),
+                "last_update_time": self.mostly(self.tied_time(), [None]),
+            }
+            for n in EXPERIMENT_IDS
+        ]
+
+    def runs(self):
+        entries = [{"param_name": n, "param_value": v} for n in ("rate", "depth", None) for v in ("0.1", "0.10", None)]
+        return [
+            {
+                "run_id": n,
+                "experiment_id": self.hot(EXPERIMENT_IDS),
+                "run_name": self.mostly("baseline", [None, "Baseline", "tuned"]),
+                "run_status": self.mostly("FINISHED", ["FAILED", "RUNNING"]),
+                "start_time": self.tied_time(),
+                "table_version": self.choice([None, 2, 5, 9, 10, 11]),
+                "params": self.mostly(self.choices([None, *entries], k=4), [None, []]),
+            }
+            for n in RUN_IDS
+        ]
+
+    def run_metrics(self):
+        return [
+            {
+                "run_id": self.hot(range(1, 45)),
+                "metric_name": self.mostly("val_f1_score", ["training_f1_score", "val_roc_auc", "val.f1_score"], 0.5),
+                "metric_value": self.mostly(self.choice([0.5, 0.6, 0.03125, self.random()]), [math.nan, math.inf]),
+                "logged_at": self.tied_time(),
+            }
             for _ in range(250)
-        ],
-        "registered_models": [
-            {"model_name": name, "experiment_prefix": prefix, "description": description()}
-            for name, prefix in zip(MODELS, ["/x/a_b", "/x/a_b", "/x/a_b%", "", None, "/x/a%", "/y\U0001f4b3", "/X", "/x/a-"])
-        ],
-        "model_versions": versions,
-        "alias_events": [
-            {"event_seq": 2 * n, "model_name": name, "model_alias": alias, "model_version": number, "set_at": make.time()}
-            for n, (name, alias, number) in enumerate(assignments)
-        ],
-        "saved_models": [
-            make.saved_model(1, 12, tenure="bigint"),
-            make.saved_model(2, 5, total_charges="int"),
-            make.saved_model(3, 0, region="string"),
-        ],
-    }
+        ]
+
+    def registered_models(self):
+        prefixes = ["/x/a_b", "/x/a_b", "/x/a_b%", "", None, "/x/a%", "/y\U0001f4b3", "/X", "/x/a-"]
+        return [
+            {"model_name": name, "experiment_prefix": prefix, "description": self.description()}
+            for name, prefix in zip(MODELS, prefixes)
+        ]
+
+    def model_versions(self):
+        return [
+            {
+                "model_name": name,
+                "model_version": number,
+                "run_id": number if name == PRODUCTION_MODEL else self.mostly(self.hot(RUN_IDS), [None, 999], 0.1),
+                "description": self.description(),
+                "created_at": self.time(),
+            }
+            for name in MODELS[:-1]
+            for number in range(1, 25 if name == "a" else 7)
+            if name == PRODUCTION_MODEL or self.random() < 0.85
+        ]
+
+    def alias_events(self):
+        aliases = ["Champion", "Challenger", "Challenger", "champion"]
+        events = [(self.hot(MODELS[1:-1]), self.choice(aliases), self.randrange(1, 8)) for _ in range(70)]
+        events += [(PRODUCTION_MODEL, *event) for event in (("Champion", 4), ("Champion", 1), ("Challenger", 2))]
+        return [dict(zip(SCHEMAS["alias_events"], (2 * n, *event, self.time()))) for n, event in enumerate(events)]
+
+    def saved_models(self):
+        return [
+            self.saved_model(1, 12, tenure="bigint"),
+            self.saved_model(2, 5, total_charges="int"),
+            self.saved_model(3, 0, region="string"),
+        ]
+
+
+def tables(seed: int = 7) -> dict[str, list[dict]]:
+    """The rows of all twelve tables, in no useful order."""
+    make = _Maker(seed)
+    rows = {name: getattr(make, name)() for name in SCHEMAS}
     for table in rows.values():
         make.shuffle(table)
     return rows

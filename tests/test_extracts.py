@@ -65,7 +65,8 @@ def test_the_first_fault_is_the_reason(lines):
         '"",b,c': "no_id",
         " ,b,c": None,
     }
-    assert sorted_rows(check_records(lines(reasons), THREE_TEXTS), "line_id", "reason") == list(enumerate(reasons.values()))
+    checked = check_records(lines(reasons), THREE_TEXTS)
+    assert sorted_rows(checked, "line_id", "reason") == list(enumerate(reasons.values()))
 
 
 def test_a_broken_line_is_still_one_record(lines):
@@ -75,9 +76,10 @@ def test_a_broken_line_is_still_one_record(lines):
 def test_files_are_numbered_across_splits(spark, csv_folder, configured):
     with configured({"spark.sql.files.maxPartitionBytes": "2000"}):
         numbered = sorted_rows(read_lines(spark, csv_folder))
-    expected = sorted((line["file_name"], line["line_no"], line["line_text"]) for line in awkward.tables()["extract_lines"])
+    written = awkward.tables()["extract_lines"]
+    expected = sorted((line["file_name"], line["line_no"], line["line_text"]) for line in written)
     assert [line_id for line_id, *_ in numbered] == list(range(1, len(expected) + 1))
-    assert [(no, text) for _, _, no, text in numbered] == [(no, text.lstrip("﻿")) for _, no, text in expected]
+    assert [(no, text) for _, _, no, text in numbered] == [(no, text.lstrip("\ufeff")) for _, no, text in expected]
 
 
 def test_files_land_like_their_lines(workspace, csv_folder, awkward_dir):

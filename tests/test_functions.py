@@ -26,8 +26,8 @@ def test_decimals_convert(evaluate):
 
 
 def test_lookalikes_of_decimals_do_not(evaluate):
-    texts = ["1,000", "1_000", "12d", "1f", "$5", "0x1F", "NaN", "Infinity", "1e999", "١٢٣", ".", "-", "1e", "\t1", "1\n"]
-    texts += ["1 2", "9" * 50_000 + "x"]
+    texts = ["1,000", "1_000", "12d", "1f", "$5", "0x1F", "NaN", "Infinity", "1e999", "١٢٣", ".", "-", "1e"]
+    texts += ["\t1", "1\n", "1 2", "9" * 50_000 + "x"]
     assert evaluate(parse_decimal, texts) == [None] * len(texts)
 
 

@@ -155,7 +155,8 @@ def test_mllib_trees_score_the_same_in_the_stored_form(frame, customers):
 
 def test_settings_that_a_learner_cannot_follow_are_named():
     assert BASELINE_SETTINGS.unhonoured() == ["subsample"]
-    assert {"lambda_l1", "lambda_l2", "num_leaves", "path_smooth"} < set(replace(BASELINE_SETTINGS, learner=MLLIB).unhonoured())
+    with_mllib = replace(BASELINE_SETTINGS, learner=MLLIB)
+    assert set(with_mllib.unhonoured()) > {"lambda_l1", "lambda_l2", "num_leaves", "path_smooth"}
     with pytest.raises(ValueError, match="learning_rate"):
         BoostingSettings(learning_rate=0)
 
@@ -171,9 +172,9 @@ def test_the_rules_of_a_walk(frame):
     ]
     model = TreeModel(1.0, [Input("charge", "double", 4.0), Input("plan", "string")], nodes)
     rows = frame("charge double, plan string", (5.0, None), (5.5, "Plus"), (math.inf, "new"), (None, ""), (1.0, "plus"))
-    high = 1 / (1 + math.exp(-2))
+    flagged = (1 / (1 + math.exp(-2)), "Yes")
     scored = score(rows, model)
-    assert [row[2:] for row in scored.collect()] == [(high, "Yes"), (0.5, "No"), (high, "Yes"), (high, "Yes"), (0, "No")]
+    assert [row[2:] for row in scored.collect()] == [flagged, (0.5, "No"), flagged, flagged, (0, "No")]
     plan = plan_of(scored.where("probability > 0.1"))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 

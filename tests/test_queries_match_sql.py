@@ -59,6 +59,7 @@ STATEMENTS = {
     evaluation.calibration_curve: evaluation_sql.CALIBRATION_CURVE,
     evaluation.business_value: evaluation_sql.BUSINESS_VALUE,
     evaluation.metrics_by_segment: evaluation_sql.METRICS_BY_SEGMENT,
+    evaluation.score_drift: evaluation_sql.SCORE_DRIFT,
     evaluation.roc_curve: evaluation_sql.ROC_CURVE,
     evaluation.pr_curve: evaluation_sql.PR_CURVE,
     evaluation.lift_curve: evaluation_sql.LIFT_CURVE,
@@ -87,6 +88,8 @@ STATEMENTS = {
     scoring.compare_model_value: scoring_sql.COMPARE_MODEL_VALUE,
     scoring.backtest_saved_models: scoring_sql.BACKTEST_SAVED_MODELS,
     scoring.boosting_loss_curve: scoring_sql.BOOSTING_LOSS_CURVE,
+    scoring.input_reliance: scoring_sql.INPUT_RELIANCE,
+    scoring.challenger_significance: scoring_sql.CHALLENGER_SIGNIFICANCE,
     scoring.model_signature_check: scoring_sql.MODEL_SIGNATURE_CHECK,
     streams.stream_ingest_extracts: streams_sql.STREAM_INGEST_EXTRACTS,
     streams.stream_score_feed: streams_sql.STREAM_SCORE_FEED,
@@ -118,6 +121,8 @@ NEEDING_A_CHAMPION = [
     scoring.churn_dashboard,
     scoring.compare_model_value,
     scoring.boosting_loss_curve,
+    scoring.input_reliance,
+    scoring.challenger_significance,
     streams.stream_score_feed,
     streams.stream_latest_predictions,
 ]

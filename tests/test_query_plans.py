@@ -45,6 +45,7 @@ def test_joins_are_by_equality(query, spark, sample_dir):
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, configured):
     with configured({"spark.sql.maxMetadataStringLength": "1000"}):
-        values, holdout = (plan_of(query(spark, sample_dir)) for query in (evaluation.business_value, features.exact_holdout))
+        values = plan_of(evaluation.business_value(spark, sample_dir))
+        holdout = plan_of(features.exact_holdout(spark, sample_dir))
     assert "EqualTo(eval_set,test)" in values and "scored_at" not in values
     assert "EqualTo(table_version," in holdout and "EqualTo(split,train)" in holdout and "tenure" not in holdout

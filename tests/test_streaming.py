@@ -75,13 +75,13 @@ def test_extracts_are_ingested_once(deliver, workspace, awkward_dir):
 
 
 def test_each_event_is_scored_once(deliver, workspace, champion, awkward_dir):
-    scored = deliver("subscriber_feed", lambda events: feed.score_events(workspace, events, champion), "event_predictions")
+    scored = deliver("subscriber_feed", lambda rows: feed.score_events(workspace, rows, champion), "event_predictions")
     assert_matches_sql(scored, streams_sql.STREAM_SCORE_FEED, awkward_dir)
 
 
 def test_a_late_event_displaces_no_newer_prediction(deliver, workspace, champion, awkward_dir):
     latest = deliver(
-        "subscriber_feed", lambda events: feed.keep_latest_predictions(workspace, events, champion), "latest_predictions"
+        "subscriber_feed", lambda rows: feed.keep_latest_predictions(workspace, rows, champion), "latest_predictions"
     )
     assert_matches_sql(latest.drop("model_version"), streams_sql.STREAM_LATEST_PREDICTIONS, awkward_dir)
 

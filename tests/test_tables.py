@@ -52,9 +52,9 @@ def test_a_schema_changes_only_on_request(spark, workspace, frame):
 def test_a_failed_write_is_never_seen(spark, workspace):
     table = workspace.table("things")
     table.overwrite(spark.range(3), "first")
-    failing = spark.range(100, numPartitions=4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("no")))
+    failing = spark.range(100, numPartitions=4).selectExpr("if(id < 99, id, raise_error('no')) AS id")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        table.overwrite(failing.toDF("id"), "second")
+        table.overwrite(failing, "second")
     assert table.versions() == [0] and spark.table(table.name).count() == 3
 
 
@@ -141,16 +141,16 @@ def test_the_feed_merges_alike_in_any_batches(spark, workspace, awkward_dir):
     assert_matches_sql(merged, ingestion_sql.MERGE_SUBSCRIBER_FEED, awkward_dir)
     assert preparation.publish_training_table(workspace, raw.read(), "next").read().count() == merged.count()
 
-    strays = preparation.unidentified_records(workspace).read()
-    assert strays.count() == feed.where("customer_id is null").distinct().count() + raw.read(0).where("customer_id is null").count()
+    strays = sum(rows.where("customer_id is null").distinct().count() for rows in (feed, raw.read(0)))
+    assert preparation.unidentified_records(workspace).read().count() == strays
 
 
 def test_exploration_delivers_the_plot_tables(spark, workspace, awkward_dir):
     explore(workspace, named_view(spark, awkward_dir, "subscribers"), "first")
     assert_matches_sql(workspace.table("profile_boxes").read(), profiling_sql.BOX_STATS, awkward_dir)
     assert_matches_sql(workspace.table("profile_density").read(), profiling_sql.DENSITY_BY_CLASS, awkward_dir)
-    outliers = workspace.table("profile_outliers").read().select("row_id", "measure", "customer_id", "churn", "amount", "side")
-    assert_matches_sql(outliers, profiling_sql.BOX_OUTLIERS, awkward_dir)
+    columns = ["row_id", "measure", "customer_id", "churn", "amount", "side"]
+    assert_matches_sql(workspace.table("profile_outliers").read().select(columns), profiling_sql.BOX_OUTLIERS, awkward_dir)
 
 
 def test_evaluation_delivers_the_plot_tables(spark, workspace, awkward_dir):

@@ -51,7 +51,8 @@ def quality(scores):
 def test_the_baseline_generalizes(spark, sample_dir):
     scores = queries.train_churn_model(spark, sample_dir)
     train_rows = training.train_rows(current_version(spark, sample_dir))
-    assert sorted_rows(scores, "row_id", "table_version", "churn") == sorted_rows(train_rows, "row_id", "table_version", "churn")
+    kept = ("row_id", "table_version", "churn")
+    assert sorted_rows(scores, *kept) == sorted_rows(train_rows, *kept)
     held_out = quality(scores.where("eval_set = 'val'"))
     assert held_out.example_count == math.ceil(train_rows.count() / 5) and held_out.roc_auc >= 0.78
 
@@ -59,7 +60,8 @@ def test_the_baseline_generalizes(spark, sample_dir):
 @pytest.mark.parametrize("query", [queries.train_boosted_trees, queries.leafwise_regularized_trees])
 def test_final_models_beat_the_base_rate_on_test_rows(spark, sample_dir, query):
     scores = query(spark, sample_dir)
-    assert sorted_rows(scores, "row_id") == sorted_rows(current_version(spark, sample_dir).where("split = 'test'"), "row_id")
+    test_rows = current_version(spark, sample_dir).where("split = 'test'")
+    assert sorted_rows(scores, "row_id", "churn") == sorted_rows(test_rows, "row_id", "churn")
     result = quality(scores)
     rate = result.positives / result.example_count
     assert result.roc_auc >= 0.78 and result.log_loss < -rate * math.log(rate) - (1 - rate) * math.log(1 - rate)
@@ -87,7 +89,8 @@ def test_a_retrained_model_is_promoted_only_on_merit(spark, sample_dir):
     assert outcome.challenger_version == versions.agg(F.max("model_version")).first()[0] + 1
     assert outcome.challenger_f1 == pytest.approx(2 * outcome.tp / (2 * outcome.tp + outcome.fp + outcome.fn))
     assert outcome.challenger_f1 >= 0.45 and outcome.promoted == (outcome.challenger_f1 >= outcome.champion_f1)
-    assert outcome.new_champion_version == (outcome.challenger_version if outcome.promoted else outcome.champion_version)
+    winner = outcome.challenger_version if outcome.promoted else outcome.champion_version
+    assert outcome.new_champion_version == winner
 
 
 def test_the_life_cycle_ends_with_a_champions_scores(spark, sample_dir):
@@ -108,8 +111,8 @@ def test_a_stopped_run_is_not_finished_and_resumes_without_refitting(registry, h
     assert set(statuses) == {"RUNNING"} and len(fits) == 1
 
     (run,) = registry.read("runs").collect()
-    assert (run.run_status, run.table_version, run.table_rows, run.unhonoured_params) == ("FINISHED", 10, 140, ["subsample"])
-    assert dict(run.params)["n_estimators"] == "2"
+    assert (run.run_status, run.table_version, run.table_rows) == ("FINISHED", 10, 140)
+    assert dict(run.params)["n_estimators"] == "2" and run.unhonoured_params == ["subsample"]
     assert sorted_rows(registry.read("experiments"), "experiment_id") == [(run.experiment_id,)]
 
     metrics = sorted_rows(registry.read("run_metrics"), "metric_name", "metric_value")
@@ -130,7 +133,7 @@ def test_held_out_and_test_rows_teach_the_model_nothing(spark, history):
         return load_run_model(registry, run_id), experiment.scores(run_id)
 
     model, scores = model_from(history)
-    is_unseen = ~F.col("row_id").isin([row_id for (row_id,) in sorted_rows(scores.where("eval_set = 'training'"), "row_id")])
+    is_unseen = ~F.col("row_id").isin([row.row_id for row in scores.where("eval_set = 'training'").collect()])
     changes = {"tenure": F.lit(5), "contract": F.lit("new"), "churn": F.when(F.col("churn").isin("Yes", "No"), "Yes")}
     tampered = history.withColumns({name: F.when(is_unseen, v).otherwise(F.col(name)) for name, v in changes.items()})
     assert model_from(tampered)[0] == model
@@ -172,8 +175,8 @@ def test_stages_run_alone_resume_and_repeat_for_a_new_request(spark, workspace,
     assert monday.run() == [] and len(fits) == 1
 
     changes = json.dumps({"n_estimators": 2})
-    main(["lifecycle", "--workspace", workspace.root, "--database", workspace.database, "--request", "tuesday"]
-         + ["--extracts", extracts, "--settings", changes])
+    place = ["--workspace", workspace.root, "--database", workspace.database]
+    main(["lifecycle", *place, "--request", "tuesday", "--extracts", extracts, "--settings", changes])
     assert fits[-1] == replace(BASELINE_SETTINGS, n_estimators=2)
     assert sorted_rows(registry.read("runs"), "table_version") == [(0,), (1,)]
     assert sorted_rows(registry.read("alias_events"), "event_seq", "model_alias", "model_version") == [
