@@ -61,13 +61,12 @@ def distinct_events(feed: DataFrame) -> DataFrame:
 def first_deliveries(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The events of ``batch`` that are not in ``stored`` yet, once each.
 
-    Copies of an event share its time, so only the stored events within the batch's time range are
-    read, and only their ids. Unlike a watermark, this is exact however late a copy comes.
+    Unlike a watermark, this is exact however late a copy comes. Only stored ids within the batch's
+    range are read, so while ids grow with time, old files are skipped by their statistics. A range
+    of times would not do: Spark doesn't prune Parquet by timestamps without a zone.
     """
-    # As text, the two times pass through Python without being shifted to its time zone.
-    span = batch.agg(F.min("event_time").cast("string"), F.max("event_time").cast("string")).first()
-    bounds = (F.lit(time).cast("timestamp_ntz") for time in span)
-    seen = stored.where(F.col("event_time").between(*bounds)).select("event_id")
+    lowest, highest = batch.agg(F.min("event_id"), F.max("event_id")).first()
+    seen = stored.where(F.col("event_id").between(lowest, highest)).select("event_id")
     return distinct_events(batch).join(seen, "event_id", "left_anti")
 
 

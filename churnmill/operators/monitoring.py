@@ -37,20 +37,40 @@ def retention_targets(champions: DataFrame, scores: DataFrame, count: int = TARG
     )
 
 
+def _by_size(pairs: DataFrame, scores: DataFrame) -> DataFrame:
+    """The pairs of runs that both have scores, also as ``smaller_run_id`` and ``larger_run_id``."""
+    sizes = scores.groupBy("run_id").agg(F.struct(F.count("*"), "run_id"))
+    sized = pairs
+    for side, run_id in zip(("one", "other"), pairs.columns):
+        sized = lookup(sized, sizes.toDF(run_id, side), [run_id], "inner")
+    return sized.select(
+        *pairs.columns,
+        F.least("one", "other")["run_id"].alias("smaller_run_id"),
+        F.greatest("one", "other")["run_id"].alias("larger_run_id"),
+    )
+
+
 def challenger_disagreement(contests: DataFrame, scores: DataFrame) -> DataFrame:
     """Per model, how its Challenger's and Champion's decisions differ on shared test customers.
 
-    Each distinct pair of runs is compared once, however many models have it.
+    Each distinct pair of runs is compared once, however many models have it. The smaller run's
+    customers are looked up in the larger run, so a huge run is not repeated for each of its rivals.
     """
     run_ids = ["challenger_run_id", "champion_run_id"]
     contests = materialize(contests.select("model_name", *run_ids).dropna())
     involved = contests.select(F.explode(F.array(*run_ids)).alias("run_id"))
-    highest = _customer_scores(scores, "test", involved).groupBy("run_id", CUSTOMER_ID).max("probability")
-
-    pairs = broadcast_if_small(contests.select(*run_ids).distinct())
-    compared = lookup(
-        highest.toDF("challenger_run_id", CUSTOMER_ID, "challenger"), pairs, run_ids[:1], "inner"
-    ).join(highest.toDF("champion_run_id", CUSTOMER_ID, "champion"), ["champion_run_id", CUSTOMER_ID])
+    tested = _customer_scores(scores, "test", involved)
+    highest = tested.groupBy("run_id", CUSTOMER_ID).max("probability")
+
+    pairs = broadcast_if_small(_by_size(contests.select(*run_ids).distinct(), tested))
+    smaller, larger = (highest.toDF(f"{size}_run_id", CUSTOMER_ID, size) for size in ("smaller", "larger"))
+    sought = lookup(smaller, pairs, ["smaller_run_id"], "inner")
+    compared = lookup(sought, larger, ["larger_run_id", CUSTOMER_ID], "inner").withColumns(
+        {
+            side: F.when(F.col(run_id) == F.col("smaller_run_id"), F.col("smaller")).otherwise(F.col("larger"))
+            for side, run_id in zip(("challenger", "champion"), run_ids)
+        }
+    )
     challenger, champion = is_flagged("challenger"), is_flagged("champion")
     counts = {
         "shared_customers": F.lit(True),

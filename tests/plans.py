@@ -13,3 +13,14 @@ def plan_of(frame: DataFrame, run: bool = False) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         frame.explain()
     return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def rows_put_out(frame: DataFrame, operator: str) -> list[int]:
+    """Run the query, which must not be adaptive, and count the rows from each operator of that kind."""
+    frame.collect()
+    counts, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes.extend(map(node.children().apply, range(node.children().size())))
+        if operator in node.nodeName():
+            counts.append(node.metrics().apply("numOutputRows").value())
+    return counts

@@ -2,6 +2,7 @@
 
 import pytest
 
+from churnmill.operators.ordered import HOT_GROUP_SETTING
 from churnmill.queries import (
     evaluation,
     evaluation_sql,
@@ -21,6 +22,7 @@ from churnmill.queries import (
     versions_sql,
 )
 from tests import awkward
+from tests.cases import each, side_by_side
 from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
@@ -143,27 +145,39 @@ LISTING_THEIR_OWN_ROWS = [
 ]
 
 
-def each(queries):
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
-
-
 def check(query, spark, data_dir):
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
 
 
+@pytest.fixture(scope="module")
+def checks_on_the_sample(request, spark, sample_dir):
+    return side_by_side(request, lambda query: check(query, spark, sample_dir))
+
+
 @each(STATEMENTS)
-def test_on_the_sample(query, spark, sample_dir):
-    check(query, spark, sample_dir)
+def test_on_the_sample(query, checks_on_the_sample):
+    checks_on_the_sample[query].result()
+
+
+@pytest.fixture(scope="module")
+def checks_on_awkward_rows(request, spark, awkward_dir):
+    return side_by_side(request, lambda query: check(query, spark, awkward_dir))
 
 
 @each(STATEMENTS)
-def test_on_awkward_rows(query, spark, awkward_dir):
-    check(query, spark, awkward_dir)
+def test_on_awkward_rows(query, checks_on_awkward_rows):
+    checks_on_awkward_rows[query].result()
+
+
+@pytest.fixture(scope="module")
+def checks_with_slicing(request, spark, awkward_dir, configured):
+    with configured({HOT_GROUP_SETTING: "0"}):
+        return side_by_side(request, lambda query: check(query, spark, awkward_dir))
 
 
 @each(ORDERING)
-def test_with_hot_groups_sliced(query, spark, awkward_dir, always_slicing):
-    check(query, spark, awkward_dir)
+def test_with_hot_groups_sliced(query, checks_with_slicing):
+    checks_with_slicing[query].result()
 
 
 @each(NEEDING_A_CHAMPION)

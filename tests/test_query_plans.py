@@ -1,43 +1,49 @@
 """The plans are ones that would also do for very large tables."""
 
-import pytest
-
 from churnmill.queries import evaluation, features, profiling, registry, versions
+from tests.cases import each
 from tests.plans import plan_of
 
-
-def each(*queries):
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
-
-
-@each(
+ROW_BY_ROW = [
     features.feature_table,
     features.random_split_label,
     features.exact_holdout,
     features.assemble_features,
     profiling.box_outliers,
     profiling.head_rows,
-)
-def test_rows_stay_where_they_are_and_in_the_jvm(query, spark, sample_dir):
-    plan = plan_of(query(spark, sample_dir))
-    assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
-    assert "Python" not in plan
-
+]
 
-@each(
+AGGREGATING = [
     evaluation.confusion_matrix,
     evaluation.calibration_curve,
     evaluation.approx_roc_curve,
     profiling.null_counts,
     profiling.approx_distinct_counts,
     versions.table_version_diff,
-)
+]
+
+JOINING = [
+    registry.latest_experiment,
+    registry.live_score_audit,
+    registry.challenger_disagreement,
+    versions.split_leakage,
+]
+
+
+@each(ROW_BY_ROW)
+def test_rows_stay_where_they_are_and_in_the_jvm(query, spark, sample_dir):
+    plan = plan_of(query(spark, sample_dir))
+    assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
+    assert "Python" not in plan
+
+
+@each(AGGREGATING)
 def test_one_shuffle_of_partial_aggregates_is_enough(query, spark, sample_dir):
     above, shuffle, below = plan_of(query(spark, sample_dir)).partition("Exchange")
     assert shuffle and "Exchange" not in below and "partial_" in below
 
 
-@each(registry.latest_experiment, registry.live_score_audit, registry.challenger_disagreement, versions.split_leakage)
+@each(JOINING)
 def test_joins_are_by_equality(query, spark, sample_dir):
     plan = plan_of(query(spark, sample_dir))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan

@@ -5,13 +5,15 @@ from pyspark.errors import StreamingQueryException
 
 from churnmill import schema
 from churnmill.models.loading import deployed
+from churnmill.operators.feed import first_deliveries
 from churnmill.queries import streams_sql
 from churnmill.sources.datasets import read_table, stream_parquet
 from churnmill.sources.folders import Folder
 from churnmill.sources.registry import Registry
 from churnmill.streaming import extracts, feed, registry
 from tests import awkward
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, sorted_rows
+from tests.plans import rows_put_out
 
 SCHEMAS = {
     "extract_lines": schema.EXTRACT_LINES_SCHEMA,
@@ -79,6 +81,20 @@ def test_each_event_is_scored_once(deliver, workspace, champion, awkward_dir):
     assert_matches_sql(scored, streams_sql.STREAM_SCORE_FEED, awkward_dir)
 
 
+def test_recognizing_repeats_does_not_read_old_batches(spark, workspace, configured):
+    def events(first, end):
+        numbered = spark.range(first, end, numPartitions=1).toDF("event_id")
+        return numbered.selectExpr("event_id", "timestamp_seconds(event_id)::timestamp_ntz AS event_time")
+
+    stored = workspace.log("events", events(0, 1).schema)
+    for first in (0, 1000, 2000):
+        stored.append(events(first, first + 1000), str(first))
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        fresh = first_deliveries(events(2990, 3002), stored.read())
+        assert rows_put_out(fresh, "Scan parquet") == [1000]
+    assert sorted_rows(fresh, "event_id") == [(3000,), (3001,)]
+
+
 def test_a_late_event_displaces_no_newer_prediction(deliver, workspace, champion, awkward_dir):
     latest = deliver(
         "subscriber_feed", lambda rows: feed.keep_latest_predictions(workspace, rows, champion), "latest_predictions"

@@ -20,6 +20,7 @@ from churnmill.schema import PRODUCTION_MODEL
 from churnmill.sources.datasets import read_table, table_path
 from churnmill.sources.registry import Registry
 from churnmill.sources.workspace import Workspace
+from tests.cases import each, side_by_side
 from tests.comparing import sorted_rows
 from tests.stopping import run_with_stops
 
@@ -44,12 +45,19 @@ def fits(monkeypatch):
     return fitted
 
 
+@pytest.fixture(scope="module")
+def trained(request, spark, sample_dir):
+    """What the training queries return for the sample."""
+    return side_by_side(request, lambda query: query(spark, sample_dir))
+
+
 def quality(scores):
     return curves.summarize(curves.threshold_sweep(scores, []), []).first()
 
 
-def test_the_baseline_generalizes(spark, sample_dir):
-    scores = queries.train_churn_model(spark, sample_dir)
+@each([queries.train_churn_model])
+def test_the_baseline_generalizes(query, trained, spark, sample_dir):
+    scores = trained[query].result()
     train_rows = training.train_rows(current_version(spark, sample_dir))
     kept = ("row_id", "table_version", "churn")
     assert sorted_rows(scores, *kept) == sorted_rows(train_rows, *kept)
@@ -57,9 +65,9 @@ def test_the_baseline_generalizes(spark, sample_dir):
     assert held_out.example_count == math.ceil(train_rows.count() / 5) and held_out.roc_auc >= 0.78
 
 
-@pytest.mark.parametrize("query", [queries.train_boosted_trees, queries.leafwise_regularized_trees])
-def test_final_models_beat_the_base_rate_on_test_rows(spark, sample_dir, query):
-    scores = query(spark, sample_dir)
+@each([queries.train_boosted_trees, queries.leafwise_regularized_trees])
+def test_final_models_beat_the_base_rate_on_test_rows(query, trained, spark, sample_dir):
+    scores = trained[query].result()
     test_rows = current_version(spark, sample_dir).where("split = 'test'")
     assert sorted_rows(scores, "row_id", "churn") == sorted_rows(test_rows, "row_id", "churn")
     result = quality(scores)
@@ -67,24 +75,27 @@ def test_final_models_beat_the_base_rate_on_test_rows(spark, sample_dir, query):
     assert result.roc_auc >= 0.78 and result.log_loss < -rate * math.log(rate) - (1 - rate) * math.log(1 - rate)
 
 
-def test_trials_share_one_holdout(spark, sample_dir):
-    trials = queries.training_trials(spark, sample_dir).collect()
+@each([queries.training_trials])
+def test_trials_share_one_holdout(query, trained):
+    trials = trained[query].result().collect()
     assert len(trials) == 6 and len({(t.eval_set, t.example_count, t.tp + t.fn) for t in trials}) == 2
     for trial in trials:
         assert trial.tn + trial.fp + trial.fn + trial.tp == trial.example_count and trial.roc_auc >= 0.75
         assert trial.eval_set != "val" or trial.loss == -trial.f1_score
 
 
-def test_tuning_reports_its_best_trial(spark, sample_dir):
-    trials = sorted(queries.tune_hyperparameters(spark, sample_dir).collect())
+@each([queries.tune_hyperparameters])
+def test_tuning_reports_its_best_trial(query, trained):
+    trials = sorted(trained[query].result().collect())
     assert [trial.trial_no for trial in trials] == [1, 2, 3, 4, 5, 6] and trials[0][2:5] == (20, 3, 0.1)
     (best,) = [trial for trial in trials if trial.is_best]
     assert best.loss == trials[-1].best_loss == min(trial.loss for trial in trials) <= -0.45
     assert best.loss == pytest.approx(-2 * best.tp / (2 * best.tp + best.fp + best.fn))
 
 
-def test_a_retrained_model_is_promoted_only_on_merit(spark, sample_dir):
-    (outcome,) = queries.retrain_and_challenge(spark, sample_dir).collect()
+@each([queries.retrain_and_challenge])
+def test_a_retrained_model_is_promoted_only_on_merit(query, trained, spark, sample_dir):
+    (outcome,) = trained[query].result().collect()
     versions = read_table(spark, sample_dir, "model_versions").where(F.col("model_name") == PRODUCTION_MODEL)
     assert outcome.challenger_version == versions.agg(F.max("model_version")).first()[0] + 1
     assert outcome.challenger_f1 == pytest.approx(2 * outcome.tp / (2 * outcome.tp + outcome.fp + outcome.fn))
@@ -93,8 +104,9 @@ def test_a_retrained_model_is_promoted_only_on_merit(spark, sample_dir):
     assert outcome.new_champion_version == winner
 
 
-def test_the_life_cycle_ends_with_a_champions_scores(spark, sample_dir):
-    scores = queries.churn_lifecycle_end_to_end(spark, sample_dir)
+@each([queries.churn_lifecycle_end_to_end])
+def test_the_life_cycle_ends_with_a_champions_scores(query, trained, spark, sample_dir):
+    scores = trained[query].result()
     records = read_table(spark, sample_dir, "extract_lines").where("line_no > 1 and trim(line_text) != ''")
     assert sorted_rows(scores.groupBy("model_version", "model_alias").count()) == [(1, "Champion", records.count())]
     assert quality(scores.where("split = 'test'")).roc_auc >= 0.78
@@ -150,6 +162,12 @@ def test_a_missing_table_version_is_refused(registry, history):
         experiment.run("baseline", TINY)
 
 
+def test_an_existing_experiment_keeps_its_id_even_if_that_is_zero(registry, history):
+    registry.record("experiments", [(0, training.EXPERIMENT, None)], "earlier")
+    with training.Experiment(registry, history, "today"):
+        assert sorted_rows(registry.read("experiments"), "experiment_id") == [(0,)]
+
+
 def test_a_search_continues_from_its_finished_trials(registry, history, fits):
     first = replace(TINY, n_estimators=5)
     with training.Experiment(registry, history, "today") as experiment:
