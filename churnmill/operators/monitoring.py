@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnmill.functions import metrics
 from churnmill.functions.labels import is_flagged
 from churnmill.functions.numbers import finite
-from churnmill.operators.keyed import broadcast_if_small, latest_per_key, lookup, top_per_key
+from churnmill.operators.keyed import broadcast_if_small, latest_per_key, lookup, small_copy, top_per_key
 from churnmill.operators.ordered import scan_groups, so_far
 from churnmill.schema import CUSTOMER_ID
 from churnmill.session import materialize
@@ -16,19 +16,22 @@ from churnmill.session import materialize
 TARGET_COUNT = 100
 
 
-def _customer_scores(scores: DataFrame, eval_set: str, runs: DataFrame) -> DataFrame:
-    """The usable scores that the given runs gave to identified customers, whatever the outcome."""
-    usable = (F.col("eval_set") == eval_set) & F.col(CUSTOMER_ID).isNotNull() & metrics.has_probability()
-    wanted = broadcast_if_small(runs.select("run_id").distinct())
-    return lookup(scores.where(usable), wanted, ["run_id"], "left_semi")
+def _customer_scores(scores: DataFrame, eval_set: str) -> DataFrame:
+    """The usable scores of identified customers, whatever the outcome."""
+    return scores.where((F.col("eval_set") == eval_set) & F.col(CUSTOMER_ID).isNotNull() & metrics.has_probability())
+
+
+def _spare_other_runs(scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """Drop the scores of runs that a later join would drop, if that can be done without a shuffle."""
+    wanted = small_copy(runs.select("run_id").distinct())
+    return scores if wanted is None else scores.join(wanted, "run_id", "left_semi")
 
 
 def retention_targets(champions: DataFrame, scores: DataFrame, count: int = TARGET_COUNT) -> DataFrame:
     """Per model, the flagged customers whom its Champion's latest live score rates highest."""
     champions = materialize(champions)
-    live = _customer_scores(scores, "live", champions).select(
-        "run_id", CUSTOMER_ID, "probability", "scored_at"
-    )
+    live = _customer_scores(scores, "live").select("run_id", CUSTOMER_ID, "probability", "scored_at")
+    live = _spare_other_runs(live, champions)
     current = latest_per_key(live, ["run_id", CUSTOMER_ID], ["scored_at", "probability"])
     order = [F.desc("probability"), F.asc(CUSTOMER_ID)]
     targets = top_per_key(current.where(is_flagged()), ["run_id"], order, count, "target_rank")
@@ -59,7 +62,7 @@ def challenger_disagreement(contests: DataFrame, scores: DataFrame) -> DataFrame
     run_ids = ["challenger_run_id", "champion_run_id"]
     contests = materialize(contests.select("model_name", *run_ids).dropna())
     involved = contests.select(F.explode(F.array(*run_ids)).alias("run_id"))
-    tested = _customer_scores(scores, "test", involved)
+    tested = _spare_other_runs(_customer_scores(scores, "test"), involved)
     highest = tested.groupBy("run_id", CUSTOMER_ID).max("probability")
 
     pairs = broadcast_if_small(_by_size(contests.select(*run_ids).distinct(), tested))

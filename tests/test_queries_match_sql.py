@@ -2,6 +2,7 @@
 
 import pytest
 
+from churnmill.operators import keyed
 from churnmill.operators.ordered import HOT_GROUP_SETTING
 from churnmill.queries import (
     evaluation,
@@ -117,6 +118,14 @@ ORDERING = [
     registry.live_score_audit,
 ]
 
+BROADCASTING = [
+    versions.feature_drift,
+    profiling.box_stats,
+    profiling.box_outliers,
+    registry.challenger_disagreement,
+    registry.retention_targets,
+]
+
 NEEDING_A_CHAMPION = [
     scoring.score_with_champion,
     scoring.refresh_predictions,
@@ -180,6 +189,13 @@ def test_with_hot_groups_sliced(query, checks_with_slicing):
     checks_with_slicing[query].result()
 
 
+@each(BROADCASTING)
+def test_when_nothing_is_small_enough_to_broadcast(query, spark, awkward_dir, configured, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", 0)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_GROUP_SETTING: "0"}):
+        check(query, spark, awkward_dir)
+
+
 @each(NEEDING_A_CHAMPION)
 def test_when_the_champions_model_is_gone(query, spark, tmp_path):
     rows = awkward.tables()
