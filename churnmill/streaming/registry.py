@@ -5,7 +5,6 @@ combined before the shuffle, and arrival order doesn't matter.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from churnmill.operators.aliases import standings
 from churnmill.operators.keyed import lookup

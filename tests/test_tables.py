@@ -150,7 +150,8 @@ def test_exploration_delivers_the_plot_tables(spark, workspace, awkward_dir):
     assert_matches_sql(workspace.table("profile_boxes").read(), profiling_sql.BOX_STATS, awkward_dir)
     assert_matches_sql(workspace.table("profile_density").read(), profiling_sql.DENSITY_BY_CLASS, awkward_dir)
     columns = ["row_id", "measure", "customer_id", "churn", "amount", "side"]
-    assert_matches_sql(workspace.table("profile_outliers").read().select(columns), profiling_sql.BOX_OUTLIERS, awkward_dir)
+    outliers = workspace.table("profile_outliers").read().select(columns)
+    assert_matches_sql(outliers, profiling_sql.BOX_OUTLIERS, awkward_dir)
 
 
 def test_evaluation_delivers_the_plot_tables(spark, workspace, awkward_dir):
