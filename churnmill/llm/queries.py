@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnmill.llm import jaccard, packing, quality, repeats, tokens, url_filter, warc
+from churnmill.llm import extraction, jaccard, licenses, packing, quality, repeats, tokens, toxicity, url_filter, warc
 from churnmill.llm.decontamination import ContainmentSearch
 from churnmill.session import scratch_path
 from churnmill.sources.datasets import local_frame, read_table
@@ -16,6 +16,23 @@ URL_RULES = (
 )
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts, comments and other surroundings."""
+    return extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence family that each document states, or ``unknown``, with the notices found."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of ``labels``; ``held_out`` marks the other fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, with repeated payloads as revisits, and list what reading the archives finds."""
     archives = warc.write_archives(read_table(spark, data_dir, "pages"), scratch_path(spark), min_revisit_bytes=0)
