@@ -5,8 +5,10 @@ up. So Spark first forms groups of documents that could be similar, by a prefix
 pair, and a signature tree then joins each group:
 
 1. Equal shingle sets are reduced to one representative.
-2. All shingles are put in one order, rare ones first. Two similar sets share one of their first few.
-3. The holders of such a shingle join the group of their smallest id, its *leader*.
+2. A set is dealt by hash into parts of two or three shingles, which unlike single shingles are hardly
+   ever shared by chance. With all parts in one order, rare ones first, two similar sets share one of
+   their first few.
+3. The holders of such a part join the group of their smallest id, its *leader*.
 4. Each group is joined in *cells* of bounded weight, which return spanning links, not all pairs.
 5. Connected components turn the links into classes.
 """
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from churnmill.llm.components import connected_components
 from churnmill.llm.scratch import Scratch
 from churnmill.llm.signature_tree import SignatureJoin
-from churnmill.llm.texts import Words, distinct, slices, utf8, window_hashes
+from churnmill.llm.texts import Words, distinct, mix, slices, utf8, window_hashes
 from churnmill.operators.keyed import latest_per_key, lookup, top_per_key
 from churnmill.session import materialize
 
@@ -35,6 +37,9 @@ COMMON_SHINGLES = 500_000
 MEMBER_WEIGHT = 500
 CHUNK_WEIGHT = 400_000
 
+# Smaller sets, and any under a lower threshold, would have too many empty parts to choose from.
+_MIN_DEALT_SIZE, _MIN_DEALT_PERCENT = 32, 75
+_RARE, _MOST_RARITY = 400, 4095
 _CELL = ["leader", "row", "column"]
 
 
@@ -67,7 +72,7 @@ def near_duplicate_classes(
         firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"))
         copies = lookup(linkable.select("doc_id", "digest"), firsts, ["digest"], "inner")
         copies = scratch.table(copies.where(F.col("doc_id") != F.col("first")))
-        members = _groups(linkable.join(copies, ["doc_id", "digest"], "left_anti"), percent, scratch)
+        members = _groups(linkable.join(copies, ["doc_id", "digest"], "left_anti"), scratch)
         links = _link_groups(members, texts, partial(_join_cells, width=width, percent=percent), chunk_weight, scratch)
         roots = connected_components(links.union(copies.select("doc_id", "first")), scratch)
         classes = sets.join(roots, F.col("doc_id") == F.col("node"), "left")
@@ -90,32 +95,55 @@ def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", **option
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
-    """Each text's distinct shingle hashes, ascending.
-
-    The top six bits fall with the shingle's length, so long shingles, which are rarely shared by
-    chance, come first.
-    """
+    """Each text's distinct shingle hashes, ascending."""
     words = Words.of(texts)
     hashes = words.hashes()
-    letters = np.concatenate(([0], np.cumsum(words.ends - words.starts)))
+    windows = window_hashes(hashes, width)
+    return [
+        distinct(windows[first : end - width + 1]) if end - first >= width else window_hashes(hashes[first:end], end - first or 1)
+        for first, end in itertools.pairwise(words.bounds.tolist())
+    ]
+
+
+def set_prefix(tokens: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
+    """Signatures of which any similar set has at least one too. ``rarity`` may depend on the token alone.
+
+    A pair is compared in as many parts as its smaller set asks for, so a set near a boundary is dealt
+    in both ways. Each token that only one of the two has spoils one part at most.
+    """
+    size = len(tokens)
+    fewest, most = _part_count(-(-percent * size // 100), percent), _part_count(size, percent)
+    prefixes = [] if fewest else [_rarest(tokens, rarity, (100 - percent) * size // 100 + 1)]
+    count = fewest or _part_count(_MIN_DEALT_SIZE, percent)
+    while 0 < count <= most:
+        part = (tokens & np.uint64(count - 1)).view(np.int64)
+        sums = mix(np.arange(count, 2 * count, dtype=np.uint64))
+        np.add.at(sums, part, tokens)
+        spoiled = min(_most_differences(size, percent), count // 2 - 1)
+        prefixes.append(_rarest(mix(sums), np.bincount(part, rarity, count), spoiled + 1))
+        count *= 2
+    return np.concatenate(prefixes).view(np.int64)
+
+
+def _most_differences(size: int, percent: int) -> int:
+    return (100 - percent) * size // percent
+
+
+def _part_count(size: int, percent: int) -> int:
+    """A power of two with room for twice the prefix, or 0 if the set's tokens are taken singly."""
+    if size < _MIN_DEALT_SIZE or percent < _MIN_DEALT_PERCENT:
+        return 0
+    return 2 << _most_differences(size, percent).bit_length()
 
-    def shingles(first: int, end: int, width: int) -> np.ndarray:
-        plain = window_hashes(hashes[first:end], width)
-        lengths = letters[first + width : first + width + len(plain)] - letters[first : first + len(plain)]
-        return (63 - np.minimum(lengths, 63)).astype(np.uint64) << np.uint64(58) | plain >> np.uint64(6)
 
-    windows = shingles(0, len(hashes), width)
-    sets = []
-    for first, end in itertools.pairwise(words.bounds.tolist()):
-        if end - first >= width:
-            sets.append(distinct(windows[first : end - width + 1]))
-        else:
-            sets.append(shingles(first, end, max(end - first, 1)))
-    return sets
+def _rarest(hashes: np.ndarray, rarity: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` signatures in the order of falling rarity, which their top bits hold."""
+    ranks = (_MOST_RARITY - np.minimum(rarity, _MOST_RARITY)).astype(np.uint64)
+    return np.sort(ranks << np.uint64(52) | hashes >> np.uint64(12))[:count]
 
 
 def _common_shingles(texts: DataFrame, width: int, scratch: Scratch) -> Broadcast:
-    """At most ``COMMON_SHINGLES`` hashes, ascending, with levels that rise with their frequency."""
+    """At most ``COMMON_SHINGLES`` hashes, ascending, each with a rarity that falls with its frequency."""
     sightings = texts.select("text").mapInArrow(partial(_repeated_shingles, width=width), "token long, holders long")
     level = F.least(F.floor(4 * F.log2(F.sum("holders"))), F.lit(255)).alias("level")
     levels = scratch.table(sightings.groupBy("token").agg(level))
@@ -127,8 +155,8 @@ def _common_shingles(texts: DataFrame, width: int, scratch: Scratch) -> Broadcas
     # The highest possible hash ends the list, so that every search stays inside it.
     tokens = np.append(common["token"].to_numpy().view(np.uint64), np.iinfo(np.uint64).max)
     order = np.argsort(tokens)
-    ranks = np.append(common["level"].to_numpy(), 0).astype(np.uint8)
-    return texts.sparkSession.sparkContext.broadcast((tokens[order], ranks[order]))
+    rarities = np.append(64 - common["level"].to_numpy() // 4, _RARE).astype(np.int16)
+    return texts.sparkSession.sparkContext.broadcast((tokens[order], rarities[order]))
 
 
 def _repeated_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -142,28 +170,29 @@ def _repeated_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterato
 def _describe(
     batches: Iterator[pa.RecordBatch], width: int, percent: int, common: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """Each set's digest, size and prefix: so many shingles that a similar set can't lack them all."""
-    common_tokens, levels = common.value
+    """Each set's digest, size and prefix."""
+    common_tokens, rarities = common.value
     for rows, texts in slices(batches):
         sets, prefixes = shingle_sets(texts, width), []
         for tokens in sets:
             nearest = np.searchsorted(common_tokens, tokens)
-            order = np.argsort(levels[nearest] * (common_tokens[nearest] == tokens), kind="stable")
-            prefixes.append(tokens[order[: (100 - percent) * len(tokens) // 100 + 1]].view(np.int64))
+            prefixes.append(set_prefix(tokens, np.where(common_tokens[nearest] == tokens, rarities[nearest], _RARE), percent))
         digests = pa.array([xxhash.xxh3_128_digest(tokens.tobytes()) for tokens in sets], pa.binary())
         columns = [rows["doc_id"], digests, pa.array(map(len, sets), pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))]
         yield pa.record_batch(columns, ["doc_id", "digest", "size", "prefix"])
 
 
-def _groups(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+def _groups(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """``leader``, ``doc_id`` and ``weight``, such that any two similar sets have a leader in common."""
-    entries = sets.select("doc_id", "size", F.posexplode("prefix").alias("position", "token"))
-    # The smaller set of a pair has their first common shingle within a shorter prefix still.
-    early = (100 + percent) * F.col("position") <= (100 - percent) * F.col("size")
-    holders = entries.groupBy("token").agg(F.min(F.when(early, F.col("doc_id"))).alias("leader"), F.count("*").alias("n"))
-    leaders = scratch.table(holders.where((F.col("n") > 1) & F.col("leader").isNotNull()).drop("n"))
-    members = entries.drop("position").join(leaders, "token").groupBy("leader", "doc_id")
-    return scratch.table(members.agg((F.max("size") + MEMBER_WEIGHT).alias("weight")))
+    entries = sets.select("doc_id", F.explode("prefix").alias("part"))
+    holders = entries.groupBy("part").agg(F.min("doc_id").alias("holder"), F.count("*").alias("n"))
+    firsts = scratch.table(holders.where(F.col("n") > 1).drop("n"))
+    followers = scratch.table(entries.join(firsts, "part").select("holder", "doc_id").distinct())
+    # Near copies have several first holders, who follow one another. Their groups become one.
+    leaders = followers.groupBy("doc_id").agg(F.min("holder").alias("leader")).withColumnRenamed("doc_id", "holder")
+    members = lookup(followers, leaders, ["holder"], "inner").select("leader", "doc_id").distinct()
+    weights = sets.groupBy("doc_id").agg(F.sum(F.col("size") + MEMBER_WEIGHT).alias("weight"))
+    return scratch.table(members.join(weights, "doc_id"))
 
 
 def _link_groups(members: DataFrame, texts: DataFrame, join_cells, chunk_weight: int, scratch: Scratch) -> DataFrame:
@@ -173,6 +202,7 @@ def _link_groups(members: DataFrame, texts: DataFrame, join_cells, chunk_weight:
     cost connects nearly all of a crowd of near copies. Only the members that remain outside the
     group's largest component are then compared with every chunk.
     """
+    texts = scratch.table(texts.join(members.select("doc_id"), "doc_id", "left_semi"))
 
     def links_in(cells: DataFrame) -> DataFrame:
         filled = cells.join(texts, "doc_id").repartition(*_CELL).sortWithinPartitions(*_CELL)

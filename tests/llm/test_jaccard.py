@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnmill.llm.components import connected_components
-from churnmill.llm.jaccard import drop_near_duplicates, near_duplicate_classes
+from churnmill.llm.jaccard import drop_near_duplicates, near_duplicate_classes, set_prefix
 from churnmill.llm.scratch import Scratch
 from churnmill.llm.signature_tree import SignatureJoin
 from tests.llm.corpora import DOCS, ODD_TEXTS, edited, prose, words_of
@@ -49,6 +49,19 @@ def test_classes_are_those_of_all_pairs(frame, width, percent, chunk_weight):
     assert Counter(map(tuple, found.collect())) == by_all_pairs(rows, width, percent)
 
 
+@pytest.mark.parametrize("percent", [40, 75, 80, 85, 100])
+def test_sets_that_are_barely_similar_share_a_signature(percent):
+    rng = np.random.default_rng(percent)
+    for union in [*range(1, 400), 5000]:
+        tokens = rng.integers(0, 2**64, union, np.uint64)
+        shared = -(-percent * union // 100)
+        # What the sets don't share is rarest, and so crowds out what they do.
+        rarity = np.where(np.arange(union) < shared, rng.integers(1, 64, union), 400)
+        for split in (shared, (shared + union) // 2):
+            one, other = np.arange(split), np.r_[:shared, split:union]
+            assert set(set_prefix(tokens[one], rarity[one], percent)) & set(set_prefix(tokens[other], rarity[other], percent))
+
+
 def test_the_threshold_itself_links(frame):
     words = [f"w{n}" for n in range(20)]
     docs = frame(DOCS, (1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:])))
