@@ -5,8 +5,10 @@ licence". It is fitted on a bounded set of labelled paragraphs; the scan itself
 """
 
 import functools
+import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -38,7 +40,7 @@ class LicenseModel:
     features: list[str]
     weights: np.ndarray
     intercepts: np.ndarray
-    templates: list[tuple[str, frozenset[str]]]
+    templates: list[tuple[str, dict[str, float]]]
 
 
 def scan_licenses(
@@ -48,14 +50,15 @@ def scan_licenses(
     id_column: str = "doc_id",
     text_column: str = "text",
     min_probability: float = 0.5,
-    min_similarity: float = 0.7,
+    min_similarity: float = 0.6,
 ) -> DataFrame:
     """Per row: ``doc_id``, its most probable ``license``, that one's ``probability``, and all ``notices``.
 
     A paragraph is a notice if the classifier gives a family at least ``min_probability``, and it has at
-    least ``min_similarity`` of the n-grams of one of that family's templates. A document without one,
-    or with a null text, is ``unknown`` with a null probability. Of equally probable notices the first
-    wins. Ids may be null or repeated; each row is returned.
+    least ``min_similarity`` of one of that family's templates, whose n-grams count for more the fewer
+    families use them. A document without one, or with a null text, is ``unknown`` with a null
+    probability. Of equally probable notices the first wins. Ids may be null or repeated; each row is
+    returned.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
     judged = _classify_paragraphs(rows, model or default_model())
@@ -88,7 +91,7 @@ def _classify_paragraphs(rows: DataFrame, model: LicenseModel) -> DataFrame:
     ngrams = F.array_distinct(F.flatten(F.array_compact(F.transform(words, around))))
     # The outer explode keeps the optimizer from computing the n-grams again in a filter of its own.
     seen = split.select(*_ROW, "paragraph", F.explode_outer(ngrams).alias("feature"))
-    shares = [[(feature in template) / len(template) for _, template in model.templates] for feature in model.features]
+    shares = [[template.get(feature, 0.0) for _, template in model.templates] for feature in model.features]
     table = zip(model.features, model.weights.tolist(), shares)
     known = local_frame(rows.sparkSession, table, "feature string, weights array<double>, shares array<double>")
     # The model has at most ``max_features`` rows. Repeated rows must not count their features twice.
@@ -156,7 +159,16 @@ def train_licenses(
 
     sharpening, offset = minimize(calibrate, np.zeros(2))
     weights *= 1 + sharpening
-    return LicenseModel(classes, features, weights[:-1], weights[-1] + offset * unknown, known)
+    return LicenseModel(classes, features, weights[:-1], weights[-1] + offset * unknown, _weighted(known))
+
+
+def _weighted(templates: list[tuple[str, frozenset[str]]]) -> list[tuple[str, dict[str, float]]]:
+    """Divide 1 among each template's features, inversely to the number of families that have them."""
+    families = Counter(name for _, name in {(family, name) for family, found in templates for name in found})
+    totals = [math.fsum(1 / families[name] for name in found) for _, found in templates]
+    return [
+        (family, {name: 1 / families[name] / total for name in found}) for (family, found), total in zip(templates, totals)
+    ]
 
 
 def notice_variants(per_text: int = 30, seed: int = 0) -> Iterable[tuple[str, str]]:
