@@ -1,7 +1,10 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
+import codecs
 import json
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -15,8 +18,15 @@ from tokenizers import Tokenizer
 
 from churnmill.llm.texts import ramps, slices, utf8
 
-_CACHED_CHUNKS = 300_000
+_SLICE_BYTES = 4 << 20
+_CACHED_CHUNKS = 600_000
 _LONGEST_CACHED = 64
+# A word of Latin letters in UTF-8, which the byte-level pre-tokenizer leaves in one piece.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+_UNSAFE_TOKEN = re.compile(r"[ \n]|[A-Za-z][!-@]|^\w+$")
+# Byte-level vocabularies spell the bytes that don't print with the characters from U+0100 on.
+_SPELLING = {byte: 256 + at for at, byte in enumerate((*range(0x21), *range(0x7F, 0xA1), 0xAD))}
+_ALPHABET = "".join(chr(_SPELLING.get(byte, byte)) for byte in range(256))
 
 
 def default_tokenizer() -> str:
@@ -49,7 +59,8 @@ class Encoder:
     """Encodes many texts at once, asking the tokenizer only about chunks that it has not seen lately.
 
     Byte-level BPE never merges across the places where its pre-tokenizer splits, so a text can be cut
-    at some of them without changing its ids. Other kinds of tokenizer get whole texts.
+    at some of them without changing its ids. A chunk that is a plain word goes straight to the merges.
+    Other kinds of tokenizer get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -70,33 +81,35 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = chunks.dictionary_encode()
-        encoded = pa.array(self._look_up(coded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary()).take(coded.indices)
+        encoded = pa.array(self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(coded.indices)
         _, offsets, ids = encoded.buffers()
         bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)].tolist()
         return [ids[start:end].to_pybytes() if end > start else b"" for start, end in zip(bounds, bounds[1:])]
 
-    def _look_up(self, chunks: np.ndarray) -> list[bytes]:
+    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
         if len(self._known) > _CACHED_CHUNKS:
             self._known.clear()
         encoded = list(map(self._known.get, chunks))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(unknown, self._ask(chunks[unknown])):
-            encoded[place] = ids
-            if len(chunks[place]) <= _LONGEST_CACHED:
-                self._known[chunks[place]] = ids
+        merge = self._tokenizer.model.tokenize
+        for place in [place for place, ids in enumerate(encoded) if ids is None]:
+            chunk = chunks[place]
+            if _PLAIN_WORD.fullmatch(chunk):
+                ids = [token.id for token in merge(codecs.charmap_decode(chunk, None, _ALPHABET)[0])]
+                encoded[place] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                (encoded[place],) = self._ask([chunk])
+            if len(chunk) <= _LONGEST_CACHED:
+                self._known[chunk] = encoded[place]
         return encoded
 
-    def _ask(self, texts) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(texts), 2048):
-            some = [text.decode(errors="replace") for text in texts[first : first + 2048]]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded += [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
-        return encoded
+    def _ask(self, texts: list[bytes]) -> list[bytes]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
 
 
 def _splits_at_words(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, with no added token that a cut could go through."""
+    """Whether this is plain byte-level BPE, with no added token that is a word or that a cut could go through."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
@@ -105,19 +118,23 @@ def _splits_at_words(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition["model"].get("dropout")
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
+            token["lstrip"] or token["rstrip"] or token["single_word"] or _UNSAFE_TOKEN.search(token["content"])
             for token in definition.get("added_tokens", ())
         )
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """True at a space or line feed after a visible character, and at a stop or comma after a letter."""
+    """True before a space or line feed that follows a visible character, after such a line feed if a
+    letter follows it, and between a letter and a digit or one of the marks up to ``@``.
+    """
     ends = np.zeros(len(data), bool)
     here, last, lead = data[2:], data[1:-1], data[:-2]
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
-    letter = (last | 0x20) - np.uint8(ord("a")) < 26
-    ends[2:] = visible & ((here == ord(" ")) | (here == ord("\n"))) | letter & ((here == ord(".")) | (here == ord(",")))
+    line_end = visible & (here == ord("\n"))
+    ends[2:] = line_end | visible & (here == ord(" ")) | is_letter[1:-1] & (here > 0x20) & (here <= ord("@"))
+    ends[3:] |= line_end[:-1] & is_letter[3:]
     return ends
 
 
@@ -127,7 +144,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], holder: Broadcast, capacity: int,
     if "encoder" not in holder.value:
         holder.value["encoder"] = Encoder(holder.value["json"])
     encoder, end = holder.value["encoder"], end_id.to_bytes(4, "little")
-    for rows, texts in slices(batches):
+    for rows, texts in slices(batches, _SLICE_BYTES):
         documents = [ids + end for ids in encoder.encode(texts)]
         sizes = np.array([len(ids) // 4 for ids in documents])
         counts = -(-sizes // capacity)
