@@ -1,6 +1,8 @@
 """The text label, its numeric form, and the decision that a probability leads to."""
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.schema import LABEL, NEGATIVE, POSITIVE
@@ -8,14 +10,48 @@ from churnmill.schema import LABEL, NEGATIVE, POSITIVE
 DECISION_THRESHOLD = 0.5
 
 
+@dataclass(frozen=True)
+class Target:
+    """What a classifier predicts: the label column, its two classes, and the column for the score.
+
+    The score is the probability of the positive class. Classes are compared with the label as text.
+    """
+
+    label: str = LABEL
+    positive: str = POSITIVE
+    negative: str = NEGATIVE
+    score: str = "probability"
+
+    def is_labelled(self) -> Column:
+        """True where the label is exactly one of the two classes."""
+        return F.col(self.label).cast("string").isin(self.positive, self.negative)
+
+    def is_positive(self) -> Column:
+        return F.col(self.label).cast("string") == self.positive
+
+    def predicted(self) -> Column:
+        """The class that the score leads to."""
+        return F.when(is_flagged(self.score), self.positive).when(~is_flagged(self.score), self.negative)
+
+    def as_churn(self, scores: DataFrame) -> DataFrame:
+        """Scored rows as the metrics and the score log take them: with Yes or No and a probability."""
+        if self == CHURN:
+            return scores
+        outcome = F.when(self.is_positive(), POSITIVE).when(self.is_labelled(), NEGATIVE)
+        return scores.withColumns({LABEL: outcome, "probability": F.col(self.score)})
+
+
+CHURN = Target()
+
+
 def is_labelled() -> Column:
     """True where the outcome is known to be exactly Yes or No."""
-    return F.col(LABEL).isin(POSITIVE, NEGATIVE)
+    return CHURN.is_labelled()
 
 
 def is_churner() -> Column:
     """True where the outcome is exactly Yes."""
-    return F.col(LABEL) == POSITIVE
+    return CHURN.is_positive()
 
 
 def encode_label(label: Column) -> Column:
@@ -44,4 +80,4 @@ def is_flagged(probability: str = "probability") -> Column:
 
 def predicted_label() -> Column:
     """Yes or No, from the ``probability`` column."""
-    return decode_label(is_flagged().cast("int"))
+    return CHURN.predicted()

@@ -28,12 +28,14 @@ def text_array(texts: Sequence[str | None]) -> Column:
 def position_in(categories: Sequence[str | None], text: Column) -> Column:
     """The one-based position of ``text`` in ``categories``, or 0. Null matches a listed ``None``."""
     if_null = categories.index(None) + 1 if None in categories else 0
-    return F.coalesce(F.array_position(text_array(categories), text), F.lit(if_null))
+    return F.coalesce(F.array_position(text_array(categories), text.cast("string")), F.lit(if_null))
 
 
-def one_hot(categories: Sequence[str | None], text: Column, dtype: str) -> Column:
-    """An array with a 1 for the category that ``text`` equals and 0 for the others."""
-    return F.transform(text_array(categories), lambda category: category.eqNullSafe(text).cast(dtype))
+def one_hot(position: Column, size: int, dtype: str) -> Column:
+    """An array of ``size`` zeros with a 1 at the one-based ``position``, unless that is 0."""
+    zero, place = F.lit(0).cast(dtype), position.cast("int")
+    marked = F.array_repeat(F.lit(1).cast(dtype), F.least(place, F.lit(1)))
+    return F.concat(F.array_repeat(zero, place - 1), marked, F.array_repeat(zero, size - place))
 
 
 def random_bits(key: Sequence[str], seed: int, purpose: str) -> Column:

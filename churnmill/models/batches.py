@@ -59,15 +59,15 @@ def fill_missing(columns, fills):
     return np.stack([column.fill_null(fill).to_numpy() for column, fill in zip(columns, fills)])
 
 
-def make_blocks(arrow_batches, cuts, dtype, base_margin):
-    """Yield (bins, labels, margins) from batches of a label, numbers to cut, and category codes."""
+def make_blocks(arrow_batches, cuts, dtype):
+    """Yield (bins, labels) from batches of a label, numbers to cut, and category codes."""
     for group in _groups_of_rows(arrow_batches):
         labels, *columns = (
             np.concatenate([part.to_numpy(zero_copy_only=False) for part in parts])
             for parts in zip(*(batch.columns for batch in group))
         )
         columns[: len(cuts)] = map(np.searchsorted, cuts, columns)
-        yield np.array(columns, dtype), labels, np.full(len(labels), base_margin)
+        yield np.array(columns, dtype), labels
 
 
 def _groups_of_rows(arrow_batches):
@@ -87,7 +87,7 @@ def gradient_histograms(block, splits, slots, columns, bin_counts):
     ``slots`` maps each node of the partly grown tree to a histogram, or to -1 if it needs none.
     The bins of the given ``columns`` lie one after the other.
     """
-    bins, labels, margins = block
+    (bins, labels), margins = block
     slot = slots.take(route(bins, splits, {}))
     rows = np.flatnonzero(slot >= 0)
     slot, probability = slot[rows], logistic(margins[rows])
@@ -102,8 +102,13 @@ def gradient_histograms(block, splits, slots, columns, bin_counts):
     return np.concatenate(parts, axis=2)
 
 
+def first_margins(block, base_margin):
+    """The margins of a block's rows before any tree."""
+    return np.full(len(block[1]), base_margin)
+
+
 def add_tree(block, tree):
-    """The block with one more tree in its margins."""
-    bins, labels, margins = block
+    """The margins of a block, which is paired with its earlier ones, after one more tree."""
+    (bins, _), margins = block
     splits, values = tree
-    return bins, labels, margins + values.take(route(bins, splits, {}))
+    return margins + values.take(route(bins, splits, {}))

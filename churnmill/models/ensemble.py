@@ -7,12 +7,13 @@ category tests. Every learner produces this form, and every scoring job reads it
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnmill.functions.labels import CHURN, Target
 from churnmill.functions.numbers import finite
 from churnmill.operators.encoding import Feature
 from churnmill.operators.keyed import lookup
@@ -27,7 +28,8 @@ SAVED_MODEL_SCHEMA = """
         yes_node: int, no_node: int, leaf_value: double>>,
     preprocessing array<struct<
         block: string, column_name: string, category: string, mean: double, scale: double>>,
-    input_example string
+    input_example string,
+    target struct<label: string, positive: string, negative: string, score: string>
 """
 
 # Besides its own type, an int column can serve these input types.
@@ -49,8 +51,8 @@ class Input(NamedTuple):
 class Node(NamedTuple):
     """A leaf, or a test that sends a record to ``yes_node`` or ``no_node``. Node 0 is the root.
 
-    With a threshold the test is "at most"; without, it is equality with the category, where a null
-    category asks whether the text is missing.
+    With a threshold the test is "at most"; without, it is equality with the category, which null text
+    never passes.
     """
 
     tree_no: int
@@ -65,13 +67,14 @@ class Node(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeModel:
-    """The probability of churn is the logistic of ``base_margin`` plus each tree's leaf value."""
+    """The probability of the positive class is the logistic of ``base_margin`` plus each tree's leaf value."""
 
     base_margin: float
     inputs: Sequence[Input]
     nodes: Sequence[Node]
     preprocessing: Sequence[Feature] = ()
     input_example: str | None = None
+    target: Target = CHURN
 
     def trees(self) -> list[dict[int, Node]]:
         """The trees in order, each as its nodes by number."""
@@ -92,7 +95,7 @@ class TreeModel:
             """The first node from here on that is not a test of the input, in this node's place."""
             reached = node
             while reached.leaf_value is None and reached.input_name == input_name:
-                passes = reached.category is None if reached.threshold is None else fill_value <= reached.threshold
+                passes = reached.threshold is not None and fill_value <= reached.threshold
                 reached = tree[reached.yes_node if passes else reached.no_node]
             return reached._replace(node_no=node.node_no)
 
@@ -113,17 +116,18 @@ class TreeModel:
     def to_row(self, run_id: int) -> tuple:
         """The model as a row of ``SAVED_MODEL_SCHEMA``."""
         parts = (list(self.inputs), list(self.nodes), list(self.preprocessing))
-        return (run_id, self.base_margin, *parts, self.input_example)
+        return (run_id, self.base_margin, *parts, self.input_example, astuple(self.target))
 
     @classmethod
     def from_record(cls, record: dict) -> "TreeModel":
-        """The model in a row of ``saved_models``, whose last two columns are optional."""
+        """The model in a row of ``saved_models``, whose last three columns are optional."""
         return cls(
             record["base_margin"],
             [Input(**entry) for entry in record["inputs"]],
             [Node(**entry) for entry in record["nodes"]],
             [Feature(**entry) for entry in record.get("preprocessing") or ()],
             record.get("input_example"),
+            Target(**record.get("target") or {}),
         )
 
 

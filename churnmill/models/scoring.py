@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions import metrics
-from churnmill.functions.labels import is_churner, is_labelled, predicted_label
+from churnmill.functions.labels import is_churner, is_labelled
 from churnmill.functions.values import position_in
-from churnmill.models.batches import fill_missing, logistic, staged_margins
+from churnmill.models import shapley
+from churnmill.models.batches import fill_missing, logistic, route, staged_margins
 from churnmill.models.ensemble import Node, TreeModel
 from churnmill.operators.cleaning import as_number
 
+# An effect smaller than this is rounding noise.
+_NEGLIGIBLE_EFFECT = 1e-9
+
 
 class _Inputs:
     """The columns that some models test, as doubles: numbers as they are and text as positions."""
@@ -26,11 +30,12 @@ class _Inputs:
     def __init__(self, models: Sequence[TreeModel]):
         tests = [node for model in models for node in model.nodes if node.leaf_value is None]
         self.numeric = list(dict.fromkeys(n.input_name for n in tests if n.threshold is not None))
-        self.categories: dict[str, dict[str | None, int]] = {}
+        self.categories: dict[str, dict[str, int]] = {}
         for node in tests:
             if node.threshold is None:
                 positions = self.categories.setdefault(node.input_name, {})
-                positions.setdefault(node.category, len(positions) + 1)
+                if node.category is not None:
+                    positions.setdefault(node.category, len(positions) + 1)
         self.text = {name: len(self.numeric) + index for index, name in enumerate(self.categories)}
 
     def columns(self, rows: DataFrame) -> list[Column]:
@@ -57,7 +62,8 @@ class _Inputs:
     def _test(self, node: Node) -> tuple[int, bool, float]:
         if node.threshold is not None:
             return self.numeric.index(node.input_name), True, node.threshold
-        return self.text[node.input_name], False, self.categories[node.input_name][node.category]
+        # Nothing passes a test without a category, not even null text.
+        return self.text[node.input_name], False, self.categories[node.input_name].get(node.category, -1)
 
 
 def probabilities(rows: DataFrame, models: Sequence[TreeModel]) -> Column:
@@ -79,9 +85,9 @@ def probabilities(rows: DataFrame, models: Sequence[TreeModel]) -> Column:
 
 
 def score(rows: DataFrame, model: TreeModel) -> DataFrame:
-    """Add ``probability`` and the predicted label as ``predictions`` to every row."""
-    scored = rows.withColumn("probability", probabilities(rows, [model])["model_0"])
-    return scored.withColumn("predictions", predicted_label())
+    """Add the model's score, by default as ``probability``, and its class as ``predictions`` to every row."""
+    scored = rows.withColumn(model.target.score, probabilities(rows, [model])["model_0"])
+    return scored.withColumn("predictions", model.target.predicted())
 
 
 def score_with_each(rows: DataFrame, models: Mapping[int, TreeModel], keep: Sequence[str]) -> DataFrame:
@@ -128,3 +134,52 @@ def loss_by_tree_count(rows: DataFrame, model: TreeModel, group: str) -> DataFra
         .groupBy(group, "tree_count")
         .agg(F.sum("rows").alias("example_count"), (F.sum("loss") / F.sum("rows")).alias("log_loss"))
     )
+
+
+def explain(rows: DataFrame, model: TreeModel, background: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, ``probability``, ``base_value`` and a ``<name>_effect`` for each of ``names``.
+
+    An effect is the input's exact Shapley value for the log-odds, where an unknown input follows the
+    ``background`` rows. The base value and the effects of all inputs add up to the log-odds.
+    """
+    inputs = _Inputs([model])
+    fills, base_margin, trees = inputs.compile(model)
+    shares = list(map(shapley.branch_shares, (splits for splits, _ in trees), _leaf_counts(background, inputs, model)))
+    base_value = base_margin + sum(shapley.expected_value(*tree, share) for tree, share in zip(trees, shares))
+    tested, add_effects = np.array([*inputs.numeric, *inputs.text], object), shapley.add_effects
+    fields = ["probability", *(f"{name}_effect" for name in names)]
+
+    @F.arrow_udf(", ".join(f"`{field}` double" for field in fields))
+    def attribute(*columns: pa.Array) -> pa.Array:
+        matrix = fill_missing(columns, fills)
+        effects = np.zeros((len(tested), matrix.shape[1]))
+        for tree, share in zip(trees, shares):
+            add_effects(effects, matrix, *tree, share)
+        *_, margins = staged_margins(matrix, base_margin, trees)
+        effects[np.abs(effects) < _NEGLIGIBLE_EFFECT] = 0
+        return pa.StructArray.from_arrays([logistic(margins), *(effects[tested == name].sum(axis=0) for name in names)], fields)
+
+    explained = rows.select(*keep, attribute.asNondeterministic()(*inputs.columns(rows)).alias("_parts"))
+    probability, *effects = (F.col("_parts")[field].alias(field) for field in fields)
+    return explained.select(*keep, probability, F.lit(float(base_value)).alias("base_value"), *effects)
+
+
+def _leaf_counts(rows: DataFrame, inputs: _Inputs, model: TreeModel) -> list[np.ndarray]:
+    """Per tree, how many of the rows end in each node. Every task reports its sums, not its rows."""
+    fills, _, trees = inputs.compile(model)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros(len(values), np.int64) for _, values in trees]
+        for batch in batches:
+            matrix, outcomes = fill_missing(batch.columns, fills), {}
+            for total, (splits, _) in zip(totals, trees):
+                total += np.bincount(route(matrix, splits, outcomes), minlength=len(total))
+        for tree, total in enumerate(totals):
+            nodes = np.flatnonzero(total)
+            yield pa.record_batch([np.full(len(nodes), tree), nodes, total[nodes]], ["tree", "node", "rows"])
+
+    partial_counts = rows.select(inputs.columns(rows)).mapInArrow(count, "tree bigint, node bigint, rows bigint")
+    counts = [np.zeros(len(values)) for _, values in trees]
+    for tree, node, total in partial_counts.groupBy("tree", "node").sum("rows").collect():
+        counts[tree][node] = total
+    return counts

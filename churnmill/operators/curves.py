@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmill.functions import metrics
-from churnmill.functions.labels import is_churner, is_flagged
+from churnmill.functions.labels import CHURN, Target, is_churner, is_flagged
 from churnmill.functions.metrics import CONFUSION_CELLS, Costs
 from churnmill.operators.evaluation import RUN_AND_SET, judged
 from churnmill.operators.keyed import broadcast_if_small, lookup
@@ -35,19 +35,18 @@ _CHURNER_QUANTILES = 100
 _CURVE_SKETCH_ACCURACY = 1000
 
 
-def threshold_sweep(scores: DataFrame, keys: Sequence[str] = RUN_AND_SET) -> DataFrame:
+def threshold_sweep(scores: DataFrame, keys: Sequence[str] = RUN_AND_SET, target: Target = CHURN) -> DataFrame:
     """One row per group and distinct probability, as ``threshold``, numbered from the highest.
 
     ``yes`` and ``no`` count the rows at the threshold, ``flagged_yes`` and ``flagged_no`` those at
     or above it, and ``positives`` and ``negatives`` the whole group's.
     """
-    usable = judged(scores)
+    usable = judged(target.as_churn(scores))
     ties = usable.groupBy(*keys, F.col("probability").alias("threshold")).agg(*_class_counts())
     return scan_groups(
         ties,
         keys,
         [-F.col("threshold")],
-        sized_by=usable,
         point_no=position(),
         flagged_yes=so_far(F.sum, "yes"),
         flagged_no=so_far(F.sum, "no"),
@@ -173,7 +172,6 @@ def best_thresholds(scores: DataFrame, costs: Costs = Costs()) -> DataFrame:
         ties,
         ["run_id"],
         [-F.col("threshold")],
-        sized_by=usable,
         val_gain=so_far(F.sum, gain("val")),
         test_gain=so_far(F.sum, gain("test")),
         val_flagged=so_far(F.sum, val_rows),

@@ -232,12 +232,14 @@ def density_by_class(
     height = F.exp(-0.5 * F.pow((grid_value - F.col("centre")) / bandwidth, 2))
     area = F.col("value_count") * bandwidth * math.sqrt(2 * math.pi)
     density = F.sum(F.col("weight") * height / area)
+    # The binned curve promises an error relative to its peak, which one huge outlier can make tiny.
+    floor = 0.0 if bins_per_bandwidth else _NEGLIGIBLE_DENSITY
     return (
         kernels.withColumn("point_no", F.explode(F.sequence(first, last)))
         .groupBy(label, "point_no")
         .agg(
             F.max(bandwidth).alias("bandwidth"),
             F.max(grid_value).alias("grid_value"),
-            F.when(density < _NEGLIGIBLE_DENSITY, 0.0).otherwise(density).alias("density"),
+            F.when(density < floor, 0.0).otherwise(density).alias("density"),
         )
     )

@@ -5,32 +5,33 @@ column's first category, *numeric* holds mean-imputed, standardized numbers, and
 one indicator per category. A value that the fit rows lacked gives zeros.
 """
 
-import json
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from churnmill.functions.values import one_hot
+from churnmill.functions.values import one_hot, position_in
 from churnmill.operators.cleaning import as_number
+from churnmill.operators.keyed import lookup
+from churnmill.operators.ordered import position, scan_groups
 from churnmill.operators.profile import typed_cells
 from churnmill.schema import ADD_ON_COUNT, MEASURES
 from churnmill.sources.datasets import local_frame
 
-# Every encoded row is as long as the vocabulary, so beyond this the encoding itself is a mistake.
-MAX_FEATURES = 100_000
+# Up to so many categories of a column are searched one by one; more are looked up by a join.
+LITERAL_CATEGORIES = 200
 
 STATE_SCHEMA = (
     "feature_no int, block string, column_name string, category string, mean double, scale double"
 )
+_COUNTED_SCHEMA = f"{STATE_SCHEMA}, row_count bigint"
+_MOMENTS = ("average", "variance", "lowest", "highest")
 
 
 @dataclass(frozen=True)
@@ -75,100 +76,156 @@ class Feature(NamedTuple):
 
 
 class FeatureEncoder(Estimator):
-    """Learns categories, means and scales in one pass. Fits into an MLlib ``Pipeline``."""
+    """Learns categories, means and scales in one pass, however many there are. Fits into an MLlib ``Pipeline``."""
 
-    def __init__(self, roles: ColumnRoles = CHURN_ROLES, max_features: int = MAX_FEATURES):
+    def __init__(self, roles: ColumnRoles = CHURN_ROLES):
         super().__init__()
         self.roles = roles
-        self.max_features = max_features
 
     def _fit(self, dataset: DataFrame) -> "FeatureEncoderModel":
-        found = defaultdict(list)
-        for row in self._statistics(dataset):
-            found[row.column_name].append(row)
-
-        def categories(name: str) -> list[str | None]:
-            return sorted((row.category for row in found[name]), key=lambda c: (c is None, c))
-
-        roles = self.roles
-        return FeatureEncoderModel(
-            [Feature("binary", name, c) for name in roles.binary for c in categories(name)[1:]]
-            + [_numeric_feature(name, found[name]) for name in roles.numeric]
-            + [Feature("categorical", name, c) for name in roles.categorical for c in categories(name)]
+        roles, spark = self.roles, dataset.sparkSession
+        statistics = _statistics(dataset, roles)
+        ranked = scan_groups(statistics, ["column_name"], [F.isnull("category"), F.col("category")], rank=position())
+        summaries = ranked.groupBy("column_name").agg(F.count("*").alias("size"), *(F.max(n).alias(n) for n in _MOMENTS))
+        found = {row.column_name: row for row in summaries.collect()}
+        numbers, texts, width = [], [], 0
+        for block in ("binary", "numeric", "categorical"):
+            for name in getattr(roles, block):
+                if block == "numeric":
+                    numbers.append((width, *_numeric_feature(name, found.get(name)), None))
+                    width += 1
+                elif name in found:
+                    skipped = int(block == "binary")
+                    texts.append((name, block, skipped, width - skipped - 1))
+                    width += found[name].size - skipped
+        # One row per text column.
+        blocks = F.broadcast(local_frame(spark, texts, "column_name string, block string, skipped int, base int"))
+        indicators = ranked.join(blocks, "column_name").where(F.col("rank") > F.col("skipped")).select(
+            (F.col("base") + F.col("rank")).cast("int").alias("feature_no"), "block", "column_name", "category", "row_count"
         )
-
-    def _statistics(self, rows: DataFrame) -> list[Row]:
-        """One row per category of each text column, and one per numeric column."""
-        statistics = (
-            typed_cells(rows, self.roles.columns, self.roles.numeric)
-            .groupBy("column_name", "category")
-            .agg(
-                F.avg("amount").alias("mean"),
-                # Filled-in values sit on the mean: they add rows but no squared distance.
-                (F.var_pop("amount") * F.count("amount") / F.count("*")).alias("variance"),
-                F.min("amount").alias("lowest"),
-                F.max("amount").alias("highest"),
-            )
-            .take(self.max_features + 1)
+        return FeatureEncoderModel(local_frame(spark, numbers, _COUNTED_SCHEMA).unionByName(indicators, True))
+
+
+def _statistics(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
+    """One row per category of each text column, and one per numeric column."""
+    return (
+        typed_cells(rows, roles.columns, roles.numeric)
+        .groupBy("column_name", "category")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg("amount").alias("average"),
+            # Filled-in values sit on the mean: they add rows but no squared distance.
+            (F.var_pop("amount") * F.count("amount") / F.count("*")).alias("variance"),
+            F.min("amount").alias("lowest"),
+            F.max("amount").alias("highest"),
         )
-        if len(statistics) > self.max_features:
-            raise ValueError(
-                f"The columns have more than {self.max_features} categories, too many for a dense "
-                "vector. Find the culprit with approx_distinct_counts."
-            )
-        return statistics
+    )
 
 
-def _numeric_feature(name: str, statistics: list[Row]) -> Feature:
-    if not statistics or statistics[0].mean is None:
+def _numeric_feature(name: str, row: Row | None) -> Feature:
+    if row is None or row.average is None:
         return Feature("numeric", name, mean=0.0, scale=1.0)
-    (row,) = statistics
     if row.lowest == row.highest:
         return Feature("numeric", name, mean=row.lowest, scale=1.0)
-    return Feature("numeric", name, mean=row.mean, scale=math.sqrt(row.variance) or 1.0)
+    return Feature("numeric", name, mean=row.average, scale=math.sqrt(row.variance) or 1.0)
+
 
+class _TextColumn(NamedTuple):
+    """A column's indicators: where they start, how many they are, and their categories if those are few."""
+
+    block: str
+    name: str
+    first: int
+    size: int
+    categories: list[str | None] | None
 
-class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Fitted preprocessing. ``transform`` adds ``features`` with built-in expressions only."""
 
-    state = Param(Params._dummy(), "state", "The features in order, as JSON.", TypeConverters.toString)
+class FeatureEncoderModel(Model, MLReadable, MLWritable):
+    """Fitted preprocessing. ``transform`` adds ``features`` with built-in expressions only.
 
-    def __init__(self, features: Sequence[Feature] = ()):
+    The ``state`` is a table with a row per feature, so its size is not limited by the driver. A short
+    vocabulary goes into the plan as a literal, and a long one is joined.
+    """
+
+    def __init__(self, state: DataFrame):
         super().__init__()
-        self._set(state=json.dumps(list(features)))
+        self.state = state
 
     @property
     def features(self) -> list[Feature]:
-        return [Feature(*entry) for entry in json.loads(self.getOrDefault(self.state))]
+        """The whole state, in order, on the driver. See ``splittable`` for a way to shorten it first."""
+        return _listed(self.state)
 
     def numeric_features(self) -> list[Feature]:
-        return [feature for feature in self.features if feature.block == "numeric"]
-
-    def categories(self, *blocks: str) -> dict[str, list[str | None]]:
-        """Per text column of the given blocks, the categories that have an indicator."""
-        chosen = (feature for feature in self.features if feature.block in blocks)
-        by_column = groupby(chosen, key=lambda feature: feature.column_name)
-        return {name: [feature.category for feature in group] for name, group in by_column}
-
-    def indicators(self, block: str, dtype: str = "int") -> Column:
-        """The block's zeros and ones as an array."""
-        parts = [one_hot(listed, F.col(name), dtype) for name, listed in self.categories(block).items()]
-        return F.concat(F.array().cast(f"array<{dtype}>"), *parts)
+        return [Feature("numeric", row.column_name, None, row.mean, row.scale) for row in self._columns if row.block == "numeric"]
+
+    def splittable(self, min_rows: int) -> "FeatureEncoderModel":
+        """Only the numbers, and the categories other than null that at least ``min_rows`` fit rows had."""
+        is_frequent = F.col("category").isNotNull() & (F.col("row_count") >= min_rows)
+        kept = _listed(self.state.where((F.col("block") == "numeric") | is_frequent))
+        return FeatureEncoderModel(local_frame(self.state.sparkSession, [(no, *f) for no, f in enumerate(kept)], STATE_SCHEMA))
+
+    def with_indicators(self, rows: DataFrame, block: str, name: str, dtype: str = "int") -> DataFrame:
+        """Add the block's zeros and ones as the array ``name``."""
+        parts, helpers = [F.array().cast(f"array<{dtype}>")], []
+        for column in (column for column in self._text_columns if column.block == block):
+            text = F.col(column.name).cast("string")
+            if column.categories is None:
+                helpers.append(f"_position_{len(helpers)}")
+                vocabulary = self.state.where(F.col("column_name") == column.name)
+                places = vocabulary.select(F.col("category").alias("_text"), (F.col("feature_no") - column.first + 1).alias(helpers[-1]))
+                rows = lookup(rows.withColumn("_text", text), places, ["_text"]).drop("_text")
+                place = F.coalesce(helpers[-1], F.lit(0))
+            else:
+                place = position_in(column.categories, text)
+            parts.append(one_hot(place, column.size, dtype))
+        return rows.withColumn(name, F.concat(*parts)).drop(*helpers)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         numbers = F.array(*(standardized(dataset, feature) for feature in self.numeric_features()))
-        blocks = self.indicators("binary", "double"), numbers, self.indicators("categorical", "double")
-        return dataset.withColumn("features", F.concat(*blocks))
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The state as a table with one row per position."""
-        return local_frame(spark, [(no, *f) for no, f in enumerate(self.features)], STATE_SCHEMA)
+        for block in ("binary", "categorical"):
+            dataset = self.with_indicators(dataset, block, f"_{block}", "double")
+        return dataset.withColumn("features", F.concat("_binary", numbers, "_categorical")).drop("_binary", "_categorical")
+
+    @cached_property
+    def _columns(self) -> list[Row]:
+        """One row per encoded column, in order."""
+        figures = F.min("feature_no").alias("first"), F.count("*").alias("size"), *(F.max(n).alias(n) for n in ("mean", "scale"))
+        return sorted(self.state.groupBy("block", "column_name").agg(*figures).collect(), key=lambda row: row.first)
+
+    @cached_property
+    def _text_columns(self) -> list[_TextColumn]:
+        texts = [row for row in self._columns if row.block != "numeric"]
+        short = {row.column_name: [] for row in texts if row.size <= LITERAL_CATEGORIES}
+        for feature in _listed(self.state.where(F.col("column_name").isin(list(short)))):
+            short[feature.column_name].append(feature.category)
+        return [_TextColumn(row.block, row.column_name, row.first, row.size, short.get(row.column_name)) for row in texts]
+
+    def to_frame(self) -> DataFrame:
+        """The state as a table with one row per position. The constructor takes it back."""
+        return self.state.select("feature_no", *Feature._fields)
+
+    def write(self) -> MLWriter:
+        return _Writer(self)
 
     @classmethod
-    def from_frame(cls, state: DataFrame) -> "FeatureEncoderModel":
-        """The inverse of ``to_frame``."""
-        rows = state.select("feature_no", *Feature._fields).take(MAX_FEATURES)
-        return cls([Feature(*row[1:]) for row in sorted(rows)])
+    def read(cls) -> MLReader:
+        return _Reader()
+
+
+def _listed(state: DataFrame) -> list[Feature]:
+    return [Feature(*row[1:]) for row in sorted(state.select("feature_no", *Feature._fields).collect())]
+
+
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.state.write.parquet(f"{path}/state")
+
+
+class _Reader(MLReader):
+    def load(self, path: str) -> FeatureEncoderModel:
+        return FeatureEncoderModel(self.sparkSession.read.parquet(f"{path}/state"))
 
 
 def filled(rows: DataFrame, feature: Feature) -> Column:

@@ -1,6 +1,7 @@
 """Metrics that need no ordering: one pre-aggregated shuffle over ``churn`` and ``probability``.
 
-Rows whose outcome is unknown or whose probability isn't in [0, 1] are skipped.
+Rows whose outcome is unknown or whose probability isn't in [0, 1] are skipped. A ``target`` names
+other columns and classes to take the place of these.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions import metrics
-from churnmill.functions.labels import is_churner
+from churnmill.functions.labels import CHURN, Target, is_churner
 from churnmill.functions.metrics import CONFUSION_CELLS, Costs
 from churnmill.operators.keyed import latest_per_key, lookup
 from churnmill.schema import CUSTOMER_ID, ROW_ID
@@ -30,14 +31,14 @@ def confusion_counts(scores: DataFrame, keys: Sequence[str], *more: Column) -> D
     return judged(scores).groupBy(*keys).agg(*metrics.confusion_counts(), *more)
 
 
-def confusion_matrix(scores: DataFrame, keys: Sequence[str] = RUN_AND_SET) -> DataFrame:
+def confusion_matrix(scores: DataFrame, keys: Sequence[str] = RUN_AND_SET, target: Target = CHURN) -> DataFrame:
     """The four counts, and each as a share of its true class."""
-    return confusion_counts(scores, keys).withColumns(metrics.confusion_rates())
+    return confusion_counts(target.as_churn(scores), keys).withColumns(metrics.confusion_rates())
 
 
-def classification_metrics(scores: DataFrame, keys: Sequence[str] = RUN_AND_SET) -> DataFrame:
-    """Accuracy, and precision, recall and F1 of the churn class."""
-    counts = confusion_counts(scores, keys)
+def classification_metrics(scores: DataFrame, keys: Sequence[str] = RUN_AND_SET, target: Target = CHURN) -> DataFrame:
+    """Accuracy, and precision, recall and F1 of the positive class."""
+    counts = confusion_counts(target.as_churn(scores), keys)
     columns = {"example_count": metrics.example_count(), **metrics.decision_scores()}
     return counts.withColumns(columns).drop(*CONFUSION_CELLS)
 
@@ -47,9 +48,9 @@ def mean_log_loss() -> Column:
     return F.avg(metrics.surprise(metrics.likelihood())).alias("log_loss")
 
 
-def log_loss(scores: DataFrame, keys: Sequence[str] = RUN_AND_SET) -> DataFrame:
+def log_loss(scores: DataFrame, keys: Sequence[str] = RUN_AND_SET, target: Target = CHURN) -> DataFrame:
     """The mean negative log-likelihood, and how many likelihoods had to be clipped."""
-    return judged(scores).groupBy(*keys).agg(
+    return judged(target.as_churn(scores)).groupBy(*keys).agg(
         F.count("*").alias("example_count"),
         mean_log_loss(),
         F.count_if(metrics.likelihood() < metrics.MIN_LIKELIHOOD).alias("clipped_count"),
@@ -57,21 +58,21 @@ def log_loss(scores: DataFrame, keys: Sequence[str] = RUN_AND_SET) -> DataFrame:
 
 
 def calibration_curve(
-    scores: DataFrame, keys: Sequence[str] = RUN_AND_SET, bins: int = CALIBRATION_BINS
+    scores: DataFrame, keys: Sequence[str] = RUN_AND_SET, bins: int = CALIBRATION_BINS, target: Target = CHURN
 ) -> DataFrame:
     """Predicted against observed churn in equal-width bins."""
-    return judged(scores).groupBy(*keys, metrics.probability_bin(bins)).agg(
+    return judged(target.as_churn(scores)).groupBy(*keys, metrics.probability_bin(bins)).agg(
         F.count("*").alias("row_count"),
         F.avg("probability").alias("mean_probability"),
         F.avg(is_churner().cast("double")).alias("churn_rate"),
     )
 
 
-def business_value(scores: DataFrame, keys: Sequence[str], costs: Costs = Costs()) -> DataFrame:
+def business_value(scores: DataFrame, keys: Sequence[str], costs: Costs = Costs(), target: Target = CHURN) -> DataFrame:
     """The four counts with their ``dollar_value`` and ``net_value``."""
     cells = F.col("tp"), F.col("fp"), F.col("fn")
     values = {"dollar_value": costs.dollar_value(*cells), "net_value": costs.net_value(*cells)}
-    return confusion_counts(scores, keys).withColumns(values)
+    return confusion_counts(target.as_churn(scores), keys).withColumns(values)
 
 
 def metric_records(summary: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -1,56 +1,56 @@
 """Applying the feed of changed and new customer records."""
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions.numbers import finite, parse_decimal
 from churnmill.operators.cleaning import null_non_finite
-from churnmill.operators.keyed import broadcast_if_small, latest_per_key
-from churnmill.schema import CUSTOMER_COLUMNS, CUSTOMER_ID, ROW_ID
+from churnmill.operators.keyed import latest_per_key
+from churnmill.schema import CUSTOMER_COLUMNS, CUSTOMER_ID, EXTRACT_LINES_SCHEMA, ROW_ID
+from churnmill.sources.datasets import local_frame
 
 # The later event wins; at equal times, the higher id.
 EVENT_ORDER = ("event_time", "event_id")
+EXTRACT_ORDER = ("file_name", "line_no", "line_id")
+
+
+def latest_events(feed: DataFrame) -> DataFrame:
+    """The winning event of every customer. Any batches of a feed, in any order, reduce to the same."""
+    return latest_per_key(feed.where(F.col(CUSTOMER_ID).isNotNull()), [CUSTOMER_ID], EVENT_ORDER)
 
 
-def merge_records(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """One current record per customer: their latest event, or else their last landed row.
+def current_records(raw: DataFrame, extracts: DataFrame | None, events: DataFrame) -> DataFrame:
+    """One whole record per customer, from its ``source``: the feed, else the extracts, else the raw table.
 
-    ``stored`` is the landed table or an earlier result. Results remember the winning event, so the
-    feed can be applied in any batches, in any order and more than once. ``landed_row_id`` is null
-    for customers known only from the feed; their ``row_id`` is a hash of their id.
+    The last of each counts: by ``EVENT_ORDER``, by ``EXTRACT_ORDER``, and by ``row_id``. A customer keeps
+    their highest ``row_id``; a newcomer's is a hash of their id. Every task reduces a customer to one
+    candidate before the shuffle.
     """
-    if "landed_row_id" not in stored.columns:
-        return _current_records(stored.withColumn("landed_row_id", F.col(ROW_ID)), feed)
-    # An earlier result has one row per customer already, so only those in the feed are shuffled.
-    touched = broadcast_if_small(feed.select(CUSTOMER_ID).distinct())
-    merged = _current_records(stored.join(touched, CUSTOMER_ID, "left_semi"), feed)
-    return merged.unionByName(stored.join(touched, CUSTOMER_ID, "left_anti"))
-
-
-def _current_records(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    candidates = stored.unionByName(feed, allowMissingColumns=True)
-    record = F.struct(*CUSTOMER_COLUMNS[1:], *EVENT_ORDER)
-    current = (
-        null_non_finite(candidates)
-        .where(F.col(CUSTOMER_ID).isNotNull())
-        .groupBy(CUSTOMER_ID)
-        .agg(
-            F.max_by(record, F.struct(*EVENT_ORDER, "landed_row_id")).alias("record"),
-            F.max("landed_row_id").alias("landed_row_id"),
-        )
-    )
-    action = (
-        F.when(F.isnull("landed_row_id"), "inserted")
-        .when(F.isnull("record.event_id"), "kept")
-        .otherwise("updated")
-    )
-    return current.select(
-        F.coalesce("landed_row_id", F.xxhash64(CUSTOMER_ID)).alias(ROW_ID),
-        CUSTOMER_ID,
-        "record.*",
-        "landed_row_id",
-        action.alias("merge_action"),
+    if extracts is None:
+        extracts = local_frame(raw.sparkSession, [], EXTRACT_LINES_SCHEMA).select(*EXTRACT_ORDER)
+    sources = {"raw": raw.select(ROW_ID, *CUSTOMER_COLUMNS), "extract": extracts, "feed": events}
+    ranked = [
+        rows.withColumns({"source": F.lit(name), "rank": F.lit(rank)}) for rank, (name, rows) in enumerate(sources.items())
+    ]
+    candidates = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ranked)
+    order = F.struct("rank", *EVENT_ORDER, *EXTRACT_ORDER, ROW_ID)
+    winners = null_non_finite(candidates).where(F.col(CUSTOMER_ID).isNotNull()).groupBy(CUSTOMER_ID).agg(
+        F.max_by(F.struct(*CUSTOMER_COLUMNS[1:], "source"), order).alias("record"),
+        F.coalesce(F.max(ROW_ID), _newcomer_id()).alias(ROW_ID),
     )
+    return winners.select(ROW_ID, CUSTOMER_ID, "record.*")
+
+
+def with_merge_actions(merged: DataFrame, events: DataFrame) -> DataFrame:
+    """Add to current records what the feed did to each, ``merge_action``, and the winning ``event_id``."""
+    action = F.when(F.isnull("event_id"), "kept").when(F.col(ROW_ID) == _newcomer_id(), "inserted").otherwise("updated")
+    return merged.join(events.select(CUSTOMER_ID, "event_id"), CUSTOMER_ID, "left").withColumn("merge_action", action)
+
+
+def _newcomer_id() -> Column:
+    return F.xxhash64(CUSTOMER_ID)
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
@@ -61,13 +61,14 @@ def distinct_events(feed: DataFrame) -> DataFrame:
 def first_deliveries(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The events of ``batch`` that are not in ``stored`` yet, once each.
 
-    Unlike a watermark, this is exact however late a copy comes. Only stored ids within the batch's
-    range are read, so while ids grow with time, old files are skipped by their statistics. A range
-    of times would not do: Spark doesn't prune Parquet by timestamps without a zone.
+    Unlike a watermark, this is exact however late a copy comes. A copy has its original's time, so only
+    stored ids on the batch's days and within its range are read; other files are skipped by their
+    statistics. That takes a stored ``event_date``: Spark doesn't prune by timestamps without a zone.
     """
-    lowest, highest = batch.agg(F.min("event_id"), F.max("event_id")).first()
-    seen = stored.where(F.col("event_id").between(lowest, highest)).select("event_id")
-    return distinct_events(batch).join(seen, "event_id", "left_anti")
+    dated = batch.withColumn("event_date", F.col("event_time").cast("date"))
+    days, lowest, highest = dated.agg(F.collect_set("event_date"), F.min("event_id"), F.max("event_id")).first()
+    seen = stored.where(F.col("event_date").isin(days) & F.col("event_id").between(lowest, highest))
+    return distinct_events(dated).join(seen.select("event_id"), "event_id", "left_anti")
 
 
 def daily_quality(events: DataFrame) -> DataFrame:

@@ -128,7 +128,6 @@ def replay_promotions(versions: DataFrame, run_metrics: DataFrame) -> DataFrame:
         scored,
         ["model_name"],
         [F.col("model_version")],
-        sized_by=versions,
         champion=so_far(F.max, F.when(is_eligible, F.struct("val_f1", "model_version"))),
     )
     return replayed.select(

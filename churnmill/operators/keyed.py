@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnmill.session import materialize
+
 BROADCAST_ROWS = 20_000
 BROADCAST_BYTES = 8 << 20
 
@@ -48,19 +50,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def small_copy(table: DataFrame) -> DataFrame | None:
-    """``table`` computed and marked for broadcast, or ``None`` if it proves too large for that."""
-    head = table.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return None
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark ``table`` for broadcast if it proves to be small; otherwise return it as it is.
+    """``table``, computed once, and marked for broadcast if it proves to be small.
 
     Spark overestimates what an aggregation of a large table returns, and would shuffle the other
     side of the join before finding out. Measuring first saves that shuffle.
     """
-    copy = small_copy(table)
-    return table if copy is None else copy
+    stored = materialize(table)
+    head = stored.limit(BROADCAST_ROWS + 1).toArrow()
+    return stored if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES else F.broadcast(stored)

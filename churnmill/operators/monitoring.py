@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnmill.functions import metrics
 from churnmill.functions.labels import is_flagged
 from churnmill.functions.numbers import finite
-from churnmill.operators.keyed import broadcast_if_small, latest_per_key, lookup, small_copy, top_per_key
+from churnmill.operators.keyed import broadcast_if_small, latest_per_key, lookup, top_per_key
 from churnmill.operators.ordered import scan_groups, so_far
 from churnmill.schema import CUSTOMER_ID
 from churnmill.session import materialize
@@ -22,9 +22,8 @@ def _customer_scores(scores: DataFrame, eval_set: str) -> DataFrame:
 
 
 def _spare_other_runs(scores: DataFrame, runs: DataFrame) -> DataFrame:
-    """Drop the scores of runs that a later join would drop, if that can be done without a shuffle."""
-    wanted = small_copy(runs.select("run_id").distinct())
-    return scores if wanted is None else scores.join(wanted, "run_id", "left_semi")
+    """Drop the scores of runs that a later join would drop, before anything else is done with them."""
+    return scores.join(broadcast_if_small(runs.select("run_id").distinct()), "run_id", "left_semi")
 
 
 def retention_targets(champions: DataFrame, scores: DataFrame, count: int = TARGET_COUNT) -> DataFrame:
@@ -63,9 +62,9 @@ def challenger_disagreement(contests: DataFrame, scores: DataFrame) -> DataFrame
     contests = materialize(contests.select("model_name", *run_ids).dropna())
     involved = contests.select(F.explode(F.array(*run_ids)).alias("run_id"))
     tested = _spare_other_runs(_customer_scores(scores, "test"), involved)
-    highest = tested.groupBy("run_id", CUSTOMER_ID).max("probability")
+    highest = materialize(tested.groupBy("run_id", CUSTOMER_ID).max("probability"))
 
-    pairs = broadcast_if_small(_by_size(contests.select(*run_ids).distinct(), tested))
+    pairs = broadcast_if_small(_by_size(contests.select(*run_ids).distinct(), highest))
     smaller, larger = (highest.toDF(f"{size}_run_id", CUSTOMER_ID, size) for size in ("smaller", "larger"))
     sought = lookup(smaller, pairs, ["smaller_run_id"], "inner")
     compared = lookup(sought, larger, ["larger_run_id", CUSTOMER_ID], "inner").withColumns(
@@ -105,13 +104,11 @@ def live_score_audit(reigns: DataFrame, scores: DataFrame) -> DataFrame:
         F.lit(0).alias("scored"),
         F.when(F.col("edge") == "valid_from", 1).otherwise(-1).alias("opened"),
     )
-    timeline = live.unionByName(materialize(changes))
+    timeline = live.unionByName(changes)
     moments = timeline.groupBy("run_id", "moment").agg(
         F.sum("scored").alias("scored"), F.sum("opened").alias("opened")
     )
-    swept = scan_groups(
-        moments, ["run_id"], [F.col("moment")], sized_by=timeline, open_reigns=so_far(F.sum, "opened")
-    )
+    swept = scan_groups(moments, ["run_id"], [F.col("moment")], open_reigns=so_far(F.sum, "opened"))
     is_approved = F.col("open_reigns") > 0
     return swept.where(F.col("scored") > 0).groupBy("run_id").agg(
         F.sum("scored").alias("live_rows"),

@@ -18,6 +18,9 @@ from churnmill.session import materialize
 HOT_GROUP_SETTING = "spark.churnmill.hotGroupRows"
 _HOT_GROUP_ROWS = 100_000
 
+# However few shuffle partitions the session has, a task's share is never more than this.
+_MOST_TASK_ROWS = 20_000_000
+
 _SLICE = "_slice"
 _SLICES_PER_TASK = 4
 
@@ -58,22 +61,17 @@ def position() -> Scan:
     return so_far(F.sum, F.lit(1))
 
 
-def scan_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    sized_by: DataFrame | None = None,
-    **scans: Scan,
-) -> DataFrame:
+def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], **scans: Scan) -> DataFrame:
     """Add one column per scan. ``order`` is ascending and must have no ties within a group.
 
-    ``sized_by`` may give cheaper rows with the same keys and groups at least as large, such as the
-    input of the aggregation that produced ``rows``, to measure the groups on.
+    ``rows`` are computed once, and then measured and scanned from the stored copy.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
+    rows = materialize(rows)
+    sizes = rows.groupBy(*keys).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     floor = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_HOT_GROUP_ROWS)))
+    tasks = max(tasks, (total or 0) // _MOST_TASK_ROWS + 1)
     if not total or largest <= max(floor, total / tasks):
         return _scan_whole(rows, keys, order, scans)
     if not keys:
@@ -96,7 +94,7 @@ def _scan_sliced(
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
     cell = [*keys, _SLICE]
     # Only a slice's first and last group can reach into another: at most two rows per slice.
-    carry = F.broadcast(_carry_over(sliced, keys, scans))
+    carry = broadcast_if_small(_carry_over(sliced, keys, scans))
     carried = lookup(_scan_whole(sliced, cell, order, scans), carry, cell)
     merged = {name: _merge(scan, F.col(name), F.col(_carry(name))) for name, scan in scans.items()}
     return carried.withColumns(merged).drop(_SLICE, *map(_carry, scans))

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from churnmill.functions.labels import is_churner, is_labelled
 from churnmill.functions.values import random_bits, random_share
 from churnmill.operators.keyed import lookup
 from churnmill.schema import CUSTOMER_ID, ROW_ID, SEED, SPLIT, TABLE_VERSION
+from churnmill.session import concurrently
 
 TRAIN_SHARE = 0.8
 HOLDOUT_SHARE = Fraction(1, 5)
@@ -39,6 +41,15 @@ def hold_out(
     return rows.withColumn("eval_set", F.when(is_val, "val").otherwise("training"))
 
 
+def deal_folds(rows: DataFrame, folds: int, key: Sequence[str] = (ROW_ID,), seed: int = SEED) -> DataFrame:
+    """Add ``fold_no``, from 1. Fold sizes differ by one at most, larger first, if ``key`` is unique."""
+    draw, count = random_bits(key, seed, "folds"), rows.count()
+    ends = [fold * (count // folds) + min(fold, count % folds) for fold in range(1, folds)]
+    searches = [partial(_quantile_draw, rows, draw, Fraction(end, count or 1)) for end in ends]
+    limits = concurrently(rows.sparkSession, searches)
+    return rows.withColumn("fold_no", sum(((draw > limit).cast("int") for limit in limits), F.lit(1)))
+
+
 def _quantile_draw(rows: DataFrame, draw: Column, share: Fraction) -> int:
     """The draw at rank ⌈share·n⌉, found by zooming in on a histogram instead of sorting."""
     draws = rows.select(draw.alias("draw"))

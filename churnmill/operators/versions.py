@@ -53,7 +53,7 @@ def fingerprint_versions(history: DataFrame) -> DataFrame:
     checksum = F.sum(row_hash(content).cast("decimal(28, 0)"))
     return history.groupBy(TABLE_VERSION).agg(
         F.count("*").alias("row_count"),
-        F.count_if(F.col(SPLIT) == "train").alias("train_rows"),
+        F.count_if(F.col(SPLIT) == "train" if SPLIT in content else F.lit(True)).alias("train_rows"),
         F.sha2(F.concat_ws(":", F.count("*"), checksum), 256).alias("digest"),
     )
 

@@ -1,15 +1,20 @@
 """From delivered extracts and the feed to the raw table and the published training table."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.operators.cleaning import engineer_features
-from churnmill.operators.feed import merge_records
+from churnmill.operators.feed import EXTRACT_ORDER, current_records, latest_events
 from churnmill.operators.splits import label_split
 from churnmill.schema import CUSTOMER_COLUMNS, CUSTOMER_ID, FEED_SCHEMA, ROW_ID, SPLIT
+from churnmill.session import materialize
+from churnmill.sources.datasets import local_frame
 from churnmill.sources.extracts import check_records, parse_records, read_lines
+from churnmill.sources.headers import file_headers, header_mismatches, records_by_header
 from churnmill.sources.logs import Log
 from churnmill.sources.tables import Table
 from churnmill.sources.workspace import Workspace
@@ -17,6 +22,7 @@ from churnmill.sources.workspace import Workspace
 RAW_TABLE = "subscribers"
 TRAINING_TABLE = "training"
 QUARANTINE_TABLE = "quarantined_lines"
+MISMATCH_TABLE = "header_mismatches"
 
 TRAINING_DESCRIPTION = (
     "One row per landed customer record, with parsed charges, the number of optional services "
@@ -27,14 +33,25 @@ logger = logging.getLogger(__name__)
 
 
 def land_extracts(workspace: Workspace, location: str, request: str, raw_table: str = RAW_TABLE) -> Table:
-    """Replace the raw table's rows with every record of the extracts; its schema must not change."""
+    """Replace the raw table's rows with every record of the extracts; its schema must not change.
+
+    Once a feed has been merged into the table, the feed's records are applied on top of those landed.
+    """
     table = workspace.table(raw_table)
     if not table.resume(request):
         lines = read_lines(workspace.spark, location)
-        table.overwrite(parse_records(lines, [F.col("line_id").alias(ROW_ID)]), request)
+        _store(workspace, raw_table, parse_records(lines, [F.col("line_id").alias(ROW_ID)]), request)
     return table
 
 
+def _store(workspace: Workspace, raw_table: str, landed: DataFrame, request: str) -> None:
+    winners = feed_winners(workspace, raw_table)
+    if winners.versions():
+        _set_aside(workspace, [landed], f"{raw_table} {request}")
+        landed = current_records(landed, None, winners.read()).drop("source")
+    workspace.table(raw_table).overwrite(landed, request)
+
+
 def land_valid_extracts(
     workspace: Workspace,
     location: str,
@@ -49,17 +66,41 @@ def land_valid_extracts(
         checked, is_good = check_records(lines), F.isnull("reason")
         bad.overwrite(checked.where(~is_good).select(*lines.columns, "reason"), request)
         records = checked.where(is_good).select(F.col("line_id").alias(ROW_ID), *CUSTOMER_COLUMNS)
-        good.overwrite(records, request)
+        _store(workspace, raw_table, records, request)
     return good, bad
 
 
+def land_by_header(
+    workspace: Workspace, location: str, request: str, raw_table: str = RAW_TABLE, mismatch_table: str = MISMATCH_TABLE
+) -> tuple[Table, Table]:
+    """Replace the raw table's rows with those of CSV files that have any columns, in any order.
+
+    Fields are matched by header name and types are inferred; ``SchemaChange`` is raised if the table has
+    other columns or types. The second table lists the files whose header is absent or unusual.
+    """
+    table, report = workspace.table(raw_table), workspace.table(mismatch_table)
+    if not (report.resume(request) and table.resume(request)):
+        lines = read_lines(workspace.spark, location)
+        headers = file_headers(lines)
+        report.overwrite(header_mismatches(headers), request)
+        table.overwrite(records_by_header(lines, headers), request)
+    return table, report
+
+
 def publish_training_table(
-    workspace: Workspace, raw: DataFrame, request: str, training_table: str = TRAINING_TABLE
+    workspace: Workspace,
+    raw: DataFrame,
+    request: str,
+    training_table: str = TRAINING_TABLE,
+    description: str | None = None,
 ) -> Table:
-    """Clean and split raw records and publish them as the training table's next version."""
+    """Clean and split raw records and publish them as the training table's next version.
+
+    The table keeps its description unless a new one is given.
+    """
     table = workspace.table(training_table)
     prepared = label_split(engineer_features(raw.select(ROW_ID, *CUSTOMER_COLUMNS)))
-    version = table.overwrite(prepared, request, replace_schema=True, description=TRAINING_DESCRIPTION)
+    version = table.overwrite(prepared, request, replace_schema=True, description=description)
     logger.info("Version %d of %s has the shares %s.", version, table.name, split_shares(table.read(version)))
     return table
 
@@ -77,9 +118,13 @@ def prepare_training_table(
     raw_table: str = RAW_TABLE,
     training_table: str = TRAINING_TABLE,
 ) -> Table:
-    """Land the extracts and publish the training table from them. No record is shuffled."""
+    """Land the extracts and publish the training table from them, describing it if nobody has.
+
+    No record is shuffled, unless there is a merged feed to apply.
+    """
     raw = land_extracts(workspace, location, request, raw_table)
-    return publish_training_table(workspace, raw.read(raw.version_for(request)), request, training_table)
+    description = workspace.table(training_table).description() or TRAINING_DESCRIPTION
+    return publish_training_table(workspace, raw.read(raw.version_for(request)), request, training_table, description)
 
 
 def unidentified_records(workspace: Workspace) -> Log:
@@ -87,6 +132,27 @@ def unidentified_records(workspace: Workspace) -> Log:
     return workspace.log("unidentified_records", f"{ROW_ID} bigint, {FEED_SCHEMA}", [ROW_ID, "event_id"])
 
 
+def feed_winners(workspace: Workspace, raw_table: str = RAW_TABLE) -> Table:
+    """Each customer's latest event. It is kept apart from the raw table, whose schema never changes."""
+    return workspace.table(f"{raw_table}_feed")
+
+
+def _set_aside(workspace: Workspace, sources: Sequence[DataFrame], request: str) -> None:
+    log = unidentified_records(workspace)
+    strays = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources).where(F.isnull(CUSTOMER_ID))
+    log.append(strays.to(log.schema).distinct(), request)
+
+
+def _winning_events(workspace: Workspace, feed: DataFrame | None, request: str, raw_table: str) -> DataFrame:
+    """The stored winners, after the events of ``feed`` have competed with them."""
+    winners = feed_winners(workspace, raw_table)
+    stored = winners.read() if winners.versions() else local_frame(workspace.spark, [], FEED_SCHEMA)
+    if feed is None:
+        return stored
+    winners.overwrite(latest_events(stored.unionByName(feed.to(stored.schema))).select(stored.columns), request)
+    return winners.read()
+
+
 def merge_feed(workspace: Workspace, feed: DataFrame, request: str, raw_table: str = RAW_TABLE) -> Table:
     """Upsert feed events into the raw table, leaving one current record per customer.
 
@@ -95,7 +161,43 @@ def merge_feed(workspace: Workspace, feed: DataFrame, request: str, raw_table: s
     table = workspace.table(raw_table)
     if not table.resume(request):
         stored = table.read()
-        strays = stored.unionByName(feed, allowMissingColumns=True).where(F.isnull(CUSTOMER_ID))
-        unidentified_records(workspace).append(strays.distinct(), f"{raw_table} {request}")
-        table.overwrite(merge_records(stored, feed), request, replace_schema=True)
+        _set_aside(workspace, [stored, feed], f"{raw_table} {request}")
+        events = _winning_events(workspace, feed, request, raw_table)
+        table.overwrite(current_records(stored, None, events).select(stored.columns), request)
     return table
+
+
+def refresh_training_table(
+    workspace: Workspace,
+    request: str,
+    location: str | None = None,
+    feed: DataFrame | None = None,
+    raw_table: str = RAW_TABLE,
+    training_table: str = TRAINING_TABLE,
+) -> Table:
+    """Upsert new extracts and feed events into the raw table, and publish the next training version.
+
+    A version has one row per customer, with the ``source`` of the record and the ``previous_split``.
+    Known customers keep their side, so no model is ever tested on somebody it has learned from; one who
+    had rows on both sides stays in train. Applying the same deliveries again changes nothing, so a
+    stopped refresh can simply be run again.
+    """
+    raw, training = workspace.table(raw_table), workspace.table(training_table)
+    if training.resume(request):
+        return training
+    stored, extracts = raw.read(), None
+    deliveries = [stored] if feed is None else [stored, feed]
+    if location:
+        extracts = parse_records(read_lines(workspace.spark, location), EXTRACT_ORDER)
+        deliveries.append(extracts.withColumnRenamed("line_id", ROW_ID))
+    _set_aside(workspace, deliveries, f"{raw_table} {request}")
+    current = materialize(current_records(stored, extracts, _winning_events(workspace, feed, request, raw_table)))
+    raw.overwrite(current.select(stored.columns), request)
+
+    earlier = training.read() if training.versions() else local_frame(workspace.spark, [], "customer_id string, split string")
+    sides = earlier.groupBy(CUSTOMER_ID).agg(F.max(SPLIT).alias("previous_split"))
+    drawn = label_split(engineer_features(current), key=[CUSTOMER_ID])
+    kept = drawn.join(sides, CUSTOMER_ID, "left").withColumn(SPLIT, F.coalesce("previous_split", SPLIT))
+    description = training.description() or TRAINING_DESCRIPTION
+    training.overwrite(kept.select(*drawn.columns, "previous_split"), request, replace_schema=True, description=description)
+    return training

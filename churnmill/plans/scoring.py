@@ -5,7 +5,6 @@ there is no model to score with, it raises before writing anything, and earlier
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +13,15 @@ from churnmill.functions.labels import is_labelled
 from churnmill.functions.metrics import CONFUSION_CELLS, f1_score
 from churnmill.functions.values import row_hash
 from churnmill.models.loading import deployed, model_batches
-from churnmill.models.scoring import score, score_with_each
+from churnmill.models.scoring import explain, score, score_with_each
 from churnmill.operators.cleaning import engineer_features, null_non_finite, with_add_on_count
 from churnmill.operators.evaluation import confusion_counts, mean_log_loss
 from churnmill.operators.keyed import latest_per_key
 from churnmill.operators.monitoring import revenue_at_risk
 from churnmill.operators.versions import pin_latest
 from churnmill.schema import (
+    ADD_ON_COUNT,
+    ADD_ONS,
     CHAMPION,
     CUSTOMER_ID,
     FEATURE_COLUMNS,
@@ -30,13 +31,14 @@ from churnmill.schema import (
     SPLIT,
     TABLE_VERSION,
 )
-from churnmill.session import materialize
+from churnmill.session import materialize, scratch_path
 from churnmill.sources.datasets import local_frame
 from churnmill.sources.registry import Registry
 from churnmill.sources.tables import Table
 
 PREDICTIONS_TABLE = "predictions"
 CUSTOMER_PREDICTIONS_TABLE = "customer_predictions"
+EXPLANATIONS_TABLE = "explanations"
 DASHBOARD_TABLE = "churn_dashboard"
 DASHBOARD_SEGMENTS = ("contract", "internet_service")
 
@@ -63,15 +65,42 @@ def score_table(
     if target.resume(request):
         return target
     version, _, model = deployed(registry, model_name, alias)
-    rows = with_add_on_count(registry.spark.table(source_table))
+    rows = _model_inputs(registry.spark.table(source_table))
     model.check_signature(rows)
-    if TABLE_VERSION in rows.columns:
-        rows = pin_latest(rows)
     origin = {"model_version": F.lit(version).cast("bigint"), "model_alias": F.lit(alias)}
     target.overwrite(score(rows.withColumns(origin), model), request, replace_schema=True)
     return target
 
 
+def explain_table(
+    registry: Registry,
+    source_table: str,
+    request: str,
+    model_name: str = PRODUCTION_MODEL,
+    alias: str = CHAMPION,
+    target_table: str = EXPLANATIONS_TABLE,
+    inputs: Sequence[str] = (*FEATURE_COLUMNS, ADD_ON_COUNT),
+) -> Table:
+    """Replace the explanations: each row's probability, and what each of ``inputs`` adds to its log-odds.
+
+    Like ``score_table`` it reads the latest version of a catalog table. That version's train rows are
+    the background against which an input counts as unknown.
+    """
+    target = registry.workspace.table(target_table)
+    if not target.resume(request):
+        model = deployed(registry, model_name, alias).model
+        rows = _model_inputs(registry.spark.table(source_table))
+        explained = explain(rows, model, rows.where(F.col(SPLIT) == "train"), inputs, keep=[ROW_ID, CUSTOMER_ID])
+        target.overwrite(explained, request, replace_schema=True)
+    return target
+
+
+def _model_inputs(table: DataFrame) -> DataFrame:
+    """The table's latest version, with the add-on count if the columns to derive it from are there."""
+    rows = pin_latest(table) if TABLE_VERSION in table.columns else table
+    return with_add_on_count(rows) if {(name, "string") for name in ADD_ONS} <= set(rows.dtypes) else rows
+
+
 def refresh_predictions(
     registry: Registry,
     version_rows: DataFrame,
@@ -131,10 +160,13 @@ def feed_dashboard(
 def backtest(saved_models: DataFrame, history: DataFrame) -> DataFrame:
     """Every saved model's counts, F1 and log loss on the test rows of every table version.
 
-    One scan serves as many models as fit a batch, and only their partial sums are shuffled.
+    One scan serves as many models as fit a batch, and only their partial sums are shuffled. A batch's
+    counts are stored before the next is loaded, so the driver never holds more than one.
     """
     tested = with_add_on_count(history.where((F.col(SPLIT) == "test") & is_labelled()))
-    scores = [score_with_each(tested, models, [TABLE_VERSION, LABEL]) for models in model_batches(saved_models)]
-    keys = ["run_id", TABLE_VERSION]
-    counts = confusion_counts(reduce(DataFrame.union, scores), keys, mean_log_loss())
-    return counts.select(*keys, *CONFUSION_CELLS, f1_score(), "log_loss")
+    keys, path = ["run_id", TABLE_VERSION], scratch_path(history.sparkSession)
+    for models in model_batches(saved_models):
+        counts = confusion_counts(score_with_each(tested, models, [TABLE_VERSION, LABEL]), keys, mean_log_loss())
+        counts.write.mode("append").parquet(path)
+    stored = history.sparkSession.read.schema(counts.schema).parquet(path)
+    return stored.select(*keys, *CONFUSION_CELLS, f1_score(), "log_loss")

@@ -3,7 +3,8 @@
 import functools
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +46,15 @@ def inherited_registry(spark: SparkSession, data_dir: str) -> Registry:
     return Registry(Workspace.scratch(spark), inherited=data_dir)
 
 
-def named_view(spark: SparkSession, data_dir: str, table: str) -> str:
-    """A name under which jobs that read catalog tables find a table of the data folder."""
+@contextmanager
+def named_view(spark: SparkSession, data_dir: str, table: str) -> Iterator[str]:
+    """For a while, a name under which jobs that read catalog tables find a table of the data folder."""
     name = f"{table}_{uuid.uuid4().hex}"
     read_table(spark, data_dir, table).createTempView(name)
-    return name
+    try:
+        yield name
+    finally:
+        spark.catalog.dropTempView(name)
 
 
 def empty_without_model(schema: str) -> Callable[[Query], Query]:

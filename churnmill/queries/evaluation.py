@@ -95,7 +95,8 @@ def best_threshold_by_value(spark: SparkSession, data_dir: str, costs: Costs = C
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All summary metrics, from the job that also writes confusion matrices and curves."""
-    return evaluate_scores(Workspace.scratch(spark), _scores(spark, data_dir), REQUEST).read()
+    with Workspace.scratch(spark) as workspace:
+        return evaluate_scores(workspace, _scores(spark, data_dir), REQUEST).read()
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,14 +57,14 @@ def _fitted(spark: SparkSession, data_dir: str, roles: ColumnRoles) -> tuple[Dat
 def encode_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators of the two-valued columns, without each column's first category."""
     rows, encoder = _fitted(spark, data_dir, ColumnRoles(binary=CHURN_ROLES.binary))
-    return rows.select(ROW_ID, encoder.indicators("binary").alias("indicators"))
+    return encoder.with_indicators(rows, "binary", "indicators").select(ROW_ID, "indicators")
 
 
 def encode_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators of the categorical columns, and how many of a row's values were never seen."""
     columns = CHURN_ROLES.categorical
     rows, encoder = _fitted(spark, data_dir, ColumnRoles(categorical=columns))
-    encoded = rows.select(ROW_ID, encoder.indicators("categorical").alias("indicators"))
+    encoded = encoder.with_indicators(rows, "categorical", "indicators").select(ROW_ID, "indicators")
     return encoded.withColumn("unseen_count", len(columns) - F.size(F.array_remove("indicators", 0)))
 
 
@@ -88,9 +88,10 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each position of the feature vector means, as saved to a table and read back."""
     _, encoder = _fitted(spark, data_dir, CHURN_ROLES)
-    table = Workspace.scratch(spark).table("preprocessor")
-    table.overwrite(encoder.to_frame(spark).coalesce(1), REQUEST)
-    return table.read()
+    with Workspace.scratch(spark) as workspace:
+        table = workspace.table("preprocessor")
+        table.overwrite(encoder.to_frame(), REQUEST)
+        return table.read()
 
 
 def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnmill.operators.feed import with_merge_actions
 from churnmill.plans import preparation
 from churnmill.queries.common import REQUEST
-from churnmill.schema import CUSTOMER_COLUMNS, ROW_ID
+from churnmill.schema import ADD_ON_COUNT, CUSTOMER_COLUMNS, ROW_ID, SPLIT
 from churnmill.sources.datasets import read_table, table_path
-from churnmill.sources.extracts import infer_types
+from churnmill.sources.extracts import infer_types, read_lines
+from churnmill.sources.headers import describe_columns, file_headers
 from churnmill.sources.workspace import Workspace
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracts' records, landed as the typed raw table and read back by its name."""
+    with Workspace.scratch(spark) as workspace:
+        raw = preparation.land_extracts(workspace, table_path(data_dir, "extract_lines"), REQUEST)
+        return spark.table(raw.name).drop(ROW_ID)
+
+
+def csv_ingest_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the table that results from landing the extracts by their headers, without a schema."""
     extracts = table_path(data_dir, "extract_lines")
-    raw = preparation.land_extracts(Workspace.scratch(spark), extracts, REQUEST)
-    return spark.table(raw.name).drop(ROW_ID)
+    with Workspace.scratch(spark) as workspace:
+        raw, _ = preparation.land_by_header(workspace, extracts, REQUEST)
+        return describe_columns(spark.table(raw.name), file_headers(read_lines(spark, extracts)))
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,21 +34,32 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that were set aside while landing only valid records, each with its reason."""
-    extracts = table_path(data_dir, "extract_lines")
-    _, quarantine = preparation.land_valid_extracts(Workspace.scratch(spark), extracts, REQUEST)
-    return quarantine.read()
+    with Workspace.scratch(spark) as workspace:
+        _, quarantine = preparation.land_valid_extracts(workspace, table_path(data_dir, "extract_lines"), REQUEST)
+        return quarantine.read()
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table as published from the extracts: cleaned, with features, and split."""
-    extracts = table_path(data_dir, "extract_lines")
-    training = preparation.prepare_training_table(Workspace.scratch(spark), extracts, REQUEST)
-    return spark.table(training.name).drop(ROW_ID)
+    with Workspace.scratch(spark) as workspace:
+        training = preparation.prepare_training_table(workspace, table_path(data_dir, "extract_lines"), REQUEST)
+        return spark.table(training.name).drop(ROW_ID)
 
 
 def merge_subscriber_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the feed is merged in: one current record per customer."""
-    workspace = Workspace.scratch(spark)
-    workspace.table(preparation.RAW_TABLE).overwrite(read_table(spark, data_dir, "subscribers"), "land")
-    merged = preparation.merge_feed(workspace, read_table(spark, data_dir, "subscriber_feed"), REQUEST)
-    return merged.read().select(*CUSTOMER_COLUMNS, "merge_action", "event_id")
+    with Workspace.scratch(spark) as workspace:
+        workspace.table(preparation.RAW_TABLE).overwrite(read_table(spark, data_dir, "subscribers"), "land")
+        merged = preparation.merge_feed(workspace, read_table(spark, data_dir, "subscriber_feed"), REQUEST)
+        actions = with_merge_actions(merged.read(), preparation.feed_winners(workspace).read())
+    return actions.select(*CUSTOMER_COLUMNS, "merge_action", "event_id")
+
+
+def refresh_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table's second version, after the extracts and the feed are added to the first."""
+    extracts, feed = table_path(data_dir, "extract_lines"), read_table(spark, data_dir, "subscriber_feed")
+    with Workspace.scratch(spark) as workspace:
+        workspace.table(preparation.RAW_TABLE).overwrite(read_table(spark, data_dir, "subscribers"), "land")
+        preparation.refresh_training_table(workspace, "first")
+        training = preparation.refresh_training_table(workspace, REQUEST, extracts, feed)
+        return spark.table(training.name).select(*CUSTOMER_COLUMNS, ADD_ON_COUNT, "source", SPLIT, "previous_split")

@@ -66,3 +66,23 @@ WITH landed AS (
     UNION ALL SELECT {CUSTOMER}, 'inserted', event_id FROM fed ANTI JOIN landed USING (customer_id)
 )
 SELECT * REPLACE ({finite("monthly_charges")} AS monthly_charges) FROM merged"""
+
+# The source and one field of every customer's current record. The split is random and so is left out.
+REFRESHED_SOURCES = f"""
+WITH {SPLIT_LINES},
+candidates AS (
+    SELECT customer_id, payment_method, 'feed' AS source, 3 AS precedence,
+        row_number() OVER (ORDER BY event_time, event_id) AS arrival
+    FROM subscriber_feed
+    UNION ALL
+    SELECT nullif(fields[1], ''), nullif(fields[18], ''), 'extract', 2,
+        row_number() OVER (ORDER BY file_name, line_no, line_id)
+    FROM split_lines
+    UNION ALL
+    SELECT customer_id, payment_method, 'raw', 1, row_id FROM subscribers
+)
+SELECT customer_id, payment_method, source
+FROM candidates
+WHERE customer_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY precedence DESC, arrival DESC) = 1
+"""

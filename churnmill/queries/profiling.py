@@ -29,7 +29,8 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report of missing values, numeric summaries, class balance and figures by class."""
-    return explore(Workspace.scratch(spark), named_view(spark, data_dir, "subscribers"), REQUEST).read()
+    with Workspace.scratch(spark) as workspace, named_view(spark, data_dir, "subscribers") as source:
+        return explore(workspace, source, REQUEST).read()
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:

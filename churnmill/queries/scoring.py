@@ -17,7 +17,17 @@ from churnmill.queries.common import (
     inherited_registry,
     named_view,
 )
-from churnmill.schema import CHALLENGER, CHAMPION, CUSTOMER_ID, LABEL, PRODUCTION_MODEL, ROW_ID, SPLIT
+from churnmill.schema import (
+    ADD_ON_COUNT,
+    CHALLENGER,
+    CHAMPION,
+    CUSTOMER_ID,
+    FEATURE_COLUMNS,
+    LABEL,
+    PRODUCTION_MODEL,
+    ROW_ID,
+    SPLIT,
+)
 from churnmill.sources.datasets import read_table, read_tables
 
 
@@ -27,8 +37,9 @@ from churnmill.sources.datasets import read_table, read_tables
 )
 def score_with_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Champion's prediction for every row of the latest version, as saved for dashboards."""
-    source = named_view(spark, data_dir, "training_versions")
-    predictions = scoring.score_table(inherited_registry(spark, data_dir), source, REQUEST).read()
+    registry = inherited_registry(spark, data_dir)
+    with registry.workspace, named_view(spark, data_dir, "training_versions") as source:
+        predictions = scoring.score_table(registry, source, REQUEST).read()
     return predictions.select(ROW_ID, CUSTOMER_ID, SPLIT, LABEL, "model_version", "probability", "predictions")
 
 
@@ -36,8 +47,9 @@ def score_with_champion(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The previous version's predictions, brought up to the latest by scoring only what changed."""
     registry, history = inherited_registry(spark, data_dir), read_table(spark, data_dir, "training_versions")
-    for version in last_two_versions(history):
-        table = scoring.refresh_predictions(registry, at_version(history, version), f"version {version}")
+    with registry.workspace:
+        for version in last_two_versions(history):
+            table = scoring.refresh_predictions(registry, at_version(history, version), f"version {version}")
     return table.read().select(CUSTOMER_ID, "refresh_action", "probability", "predictions")
 
 
@@ -47,8 +59,20 @@ def refresh_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def churn_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted churners and monthly revenue at risk, by contract and internet service."""
-    raw = read_table(spark, data_dir, "subscribers")
-    return scoring.feed_dashboard(inherited_registry(spark, data_dir), raw, REQUEST).read()
+    registry = inherited_registry(spark, data_dir)
+    with registry.workspace:
+        return scoring.feed_dashboard(registry, read_table(spark, data_dir, "subscribers"), REQUEST).read()
+
+
+@empty_without_model(
+    "row_id bigint, customer_id string, probability double, base_value double, "
+    + ", ".join(f"{name}_effect double" for name in (*FEATURE_COLUMNS, ADD_ON_COUNT))
+)
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the Champion rates each current customer as it does: the log-odds, divided among its inputs."""
+    registry = inherited_registry(spark, data_dir)
+    with registry.workspace, named_view(spark, data_dir, "training_versions") as source:
+        return scoring.explain_table(registry, source, REQUEST).read()
 
 
 def compare_model_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,10 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_table_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table's history after the prepared raw table is published on top of it."""
-    workspace = Workspace.scratch(spark)
-    workspace.table(preparation.TRAINING_TABLE).import_history(_history(spark, data_dir))
-    table = preparation.publish_training_table(workspace, read_table(spark, data_dir, "subscribers"), REQUEST)
+    with Workspace.scratch(spark) as workspace:
+        table = workspace.table(preparation.TRAINING_TABLE)
+        table.import_history(_history(spark, data_dir), preparation.TRAINING_DESCRIPTION)
+        preparation.publish_training_table(workspace, read_table(spark, data_dir, "subscribers"), REQUEST)
     return table.history().groupBy(TABLE_VERSION).agg(
         F.count("*").alias("row_count"),
         F.count_if(is_churner()).alias("churners"),

@@ -6,6 +6,7 @@ came from, how many fields it had, or whether its quotes were sound.
 """
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -18,8 +19,8 @@ from churnmill.functions.numbers import is_blank, parse_decimal, parse_integer
 from churnmill.operators.keyed import broadcast_if_small, lookup
 from churnmill.operators.ordered import before, scan_groups
 from churnmill.schema import CUSTOMER_SCHEMA, EXTRACT_LINES_SCHEMA
-from churnmill.session import materialize
 from churnmill.sources.datasets import stream_parquet, stream_reader
+from churnmill.sources.folders import Folder
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _SOUND_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
@@ -34,61 +35,74 @@ INFERRED_TYPES = ("int", "bigint", "double", "string")
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """``line_id``, ``file_name``, ``line_no`` and ``line_text`` of the extracts at ``location``.
 
-    That is a folder or pattern of CSV files, or a ``.parquet`` table of such lines.
+    That is a folder or pattern of CSV files, or a ``.parquet`` table of such lines. A file is named by
+    its path below the folder.
     """
     if _is_line_table(location):
         return spark.read.parquet(location)
-    return numbered(_file_lines(spark.read, location))
+    return numbered(_file_lines(spark, spark.read, location))
 
 
 def stream_lines(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines at ``location`` as a stream. Pass each batch through ``numbered``."""
     if _is_line_table(location):
         return stream_parquet(spark, location, EXTRACT_LINES_SCHEMA, files_per_batch)
-    return _file_lines(stream_reader(spark, "value string", files_per_batch), location)
+    return _file_lines(spark, stream_reader(spark, "value string", files_per_batch), location)
 
 
 def _is_line_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _file_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+def _file_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    # The folder is what precedes the first name with a wildcard. A lone file is named by itself.
+    folder = Folder(spark, re.sub(r"/[^/]*[*?\[{].*", "", location))
     return reader.text(location, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
+        F.lit(folder.depth() - folder.is_file()).alias("folder_depth"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("line_text"),
     )
 
 
+def _file_name() -> Column:
+    """The path below the folder, from the file's percent-encoded URI."""
+    names = F.split(F.regexp_replace("path", "^[^/]*(?://[^/]*)?/", ""), "/")
+    below = F.array_join(F.slice(names, F.col("folder_depth") + 1, F.size(names)), "/")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
+
 def numbered(lines: DataFrame) -> DataFrame:
-    """Number lines fresh from files, per file and overall, while large files stay split over tasks.
+    """Number lines fresh from files, while large files stay split over tasks and no text is stored.
 
-    Ids rise by one within a split, so only each split's first id and length need to be ordered.
+    A first pass only counts the lines of each split. A ``line_id`` is a hash of the file's name plus the
+    line's number, so it rises within a file and is the same whatever other files arrive.
     """
     if "line_no" in lines.columns:
         return lines
-    split = ["file_name", "offset"]
-    lines = materialize(lines.withColumn("id", F.monotonically_increasing_id()))
-    splits = materialize(lines.groupBy(*split).agg(F.min("id").alias("first"), F.count("*").alias("size")))
-    splits = scan_groups(splits, ["file_name"], [F.col("offset")], in_file=before(F.sum, "size"))
-    splits = scan_groups(splits, [], list(map(F.col, split)), in_all=before(F.sum, "size"))
+    split = ["path", "folder_depth", "offset"]
+    lines = lines.withColumn("id", F.monotonically_increasing_id())
+    splits = lines.groupBy(*split).agg(F.min("id").alias("first"), F.count("*").alias("size"))
+    splits = scan_groups(splits, ["path"], [F.col("offset")], earlier=before(F.sum, "size"))
+    splits = splits.withColumn("file_name", _file_name())
     in_split = F.col("id") - F.col("first") + 1
+    recut = F.raise_error("The files were split differently in two passes; set spark.sql.files.minPartitionNum.")
+    line_no = F.when(in_split.between(1, F.col("size")), F.col("earlier") + in_split).otherwise(recut)
     return lookup(lines, broadcast_if_small(splits.fillna(0)), split).select(
-        (F.col("in_all") + in_split).alias("line_id"),
+        (F.shiftrightunsigned(F.xxhash64("file_name"), 2) + line_no).alias("line_id"),
         "file_name",
-        (F.col("in_file") + in_split).cast("int").alias("line_no"),
+        line_no.cast("int").alias("line_no"),
         "line_text",
     )
 
 
-def _is_record() -> Column:
+def is_record() -> Column:
     """Every line but a file's header and the blank ones."""
     return (F.col("line_no") != 1) & ~is_blank(F.col("line_text"))
 
 
-def _fields() -> Column:
+def split_fields(line: Column) -> Column:
     """The line's fields without their quoting. Empty ones are null."""
-    line = F.col("line_text")
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
     fields = F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
     # Spelled out per column, this would make the generated method too long for the JVM to compile.
@@ -97,7 +111,7 @@ def _fields() -> Column:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     # As a generator's output, the split is computed once and not again in every later filter.
-    return lines.where(_is_record()).withColumn("_fields", F.explode(F.array(_fields())))
+    return lines.where(is_record()).withColumn("_fields", F.explode(F.array(split_fields(F.col("line_text")))))
 
 
 def _text(index: int) -> Column:
@@ -140,22 +154,25 @@ def check_records(lines: DataFrame, schema: StructType = CUSTOMER_SCHEMA) -> Dat
     return parse_records(lines, [*lines.columns, reason.alias("reason")], schema)
 
 
-def infer_types(lines: DataFrame, columns: Sequence[str] = tuple(CUSTOMER_SCHEMA.names)) -> DataFrame:
-    """Per file and column, how many fields are filled and the narrowest type that fits them all."""
-    # Headers and blank lines stay in as empty records, so that every file shows every column.
-    padding = F.array_repeat(F.lit(None).cast("string"), len(columns))
-    fields = F.when(_is_record(), F.slice(F.concat(_fields(), padding), 1, len(columns)))
-    cells = lines.select("file_name", F.posexplode(F.coalesce(fields, padding)).alias("index", "text"))
-    text = F.col("text")
-    width = (
+def narrowest_type(text: Column) -> Column:
+    """The position in ``INFERRED_TYPES`` of the first type that fits a field; null for null."""
+    return (
         F.when(text.isNull(), None)
         .when(parse_decimal(text).isNull(), INFERRED_TYPES.index("string"))
         .when(parse_integer(text, "int").isNotNull(), INFERRED_TYPES.index("int"))
         .when(parse_integer(text, "bigint").isNotNull(), INFERRED_TYPES.index("bigint"))
         .otherwise(INFERRED_TYPES.index("double"))
     )
+
+
+def infer_types(lines: DataFrame, columns: Sequence[str] = tuple(CUSTOMER_SCHEMA.names)) -> DataFrame:
+    """Per file and column, how many fields are filled and the narrowest type that fits them all."""
+    # Headers and blank lines stay in as empty records, so that every file shows every column.
+    padding = F.array_repeat(F.lit(None).cast("string"), len(columns))
+    fields = F.when(is_record(), F.slice(F.concat(split_fields(F.col("line_text")), padding), 1, len(columns)))
+    cells = lines.select("file_name", F.posexplode(F.coalesce(fields, padding)).alias("index", "text"))
     widest = cells.groupBy("file_name", "index").agg(
-        F.count(text).alias("filled_count"), F.max(width).alias("width")
+        F.count("text").alias("filled_count"), F.max(narrowest_type(F.col("text"))).alias("width")
     )
     inferred = F.get(F.lit(list(INFERRED_TYPES)), F.col("width"))
     return widest.select(

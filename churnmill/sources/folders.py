@@ -33,6 +33,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
+    def depth(self) -> int:
+        """How many names the absolute path has."""
+        return self._files.makeQualified(self._at()).depth()
+
     def is_same(self, path: str) -> bool:
         """Whether ``path`` is another spelling of this folder's."""
         other = self._hadoop_path(path).toUri().getPath()

@@ -31,6 +31,8 @@ SCHEMAS = {
     ),
     "roc_points": f"{_CURVE_POINT}, fpr double, tpr double",
     "pr_points": f"{_CURVE_POINT}, precision_score double, recall_score double",
+    "lift_points": f"{_CURVE_POINT}, flagged_share double, lift double",
+    "calibration_bins": f"{_RUN_AND_SET}, bin_no int, row_count bigint, mean_probability double, churn_rate double",
     "saved_models": SAVED_MODEL_SCHEMA,
     "registered_models": "model_name string, experiment_prefix string, description string",
     "model_versions": f"{_VERSION}, run_id bigint, description string, created_at timestamp_ntz",

@@ -38,6 +38,12 @@ class Table:
         """The version that the request published, if it got that far."""
         return self._commits.find(request)
 
+    def description(self) -> str | None:
+        """What the catalog says about the table, or else what its latest version does."""
+        versions = self.versions()
+        listed = self.spark.catalog.getTable(self.name).description if self._listed_location() else None
+        return listed or (self._details(versions[-1])["description"] if versions else None)
+
     def resume(self, request: str) -> bool:
         """Whether the request has published already. If so, the catalog is brought up to date."""
         is_published = self.version_for(request) is not None
@@ -83,7 +89,7 @@ class Table:
             current = self._read(versions[-1]).dtypes
             if not replace_schema and current != rows.dtypes:
                 raise SchemaChange(f"{self.name} has the columns {current}, not {rows.dtypes}.")
-            description = description or self._details(versions[-1])["description"]
+            description = description or self.description()
         staged = self._commits.stage()
         rows.write.parquet(staged.path)
         _describe(staged, rows.schema, description)
@@ -102,31 +108,39 @@ class Table:
         self.register()
 
     def register(self) -> None:
-        """Point the catalog entry at the latest version, creating the entry if need be."""
+        """Point the catalog entry at the latest version, creating the entry if need be.
+
+        The entry is changed in place, also when columns are appended. Only for other changes of schema,
+        which Spark can't make to a Parquet table, is it absent for a moment.
+        """
         versions = self.versions()
         if not versions:
             return
         spark, details = self.spark, self._details(versions[-1])
         schema, path = StructType.fromJson(details["schema"]), self._commits.path(versions[-1])
-        is_listed = self._is_listed()
-        if is_listed and spark.table(self.name).schema.simpleString() == schema.simpleString():
+        location = self._listed_location()
+        is_listed, is_current = bool(location), location.endswith(f"/{self._commits.name(versions[-1])}")
+        listed = spark.table(self.name).dtypes if is_listed else []
+        if is_listed and listed == [(field.name, field.dataType.simpleString()) for field in schema][: len(listed)]:
+            if added := schema[len(listed) :]:
+                spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
             spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": path})
         else:
             if is_listed:
                 # The entry is external, so dropping it removes the name and none of the files.
                 spark.sql(f"DROP TABLE {self.name}")
             spark.catalog.createTable(self.name, path, "parquet", schema)
-        if details["description"]:
+        if details["description"] and not (is_current and spark.catalog.getTable(self.name).description):
             spark.sql(f"COMMENT ON TABLE {self.name} IS :text", {"text": details["description"]})
 
-    def _is_listed(self) -> bool:
-        """Whether the catalog has this table. A namesake that lives elsewhere is never touched."""
+    def _listed_location(self) -> str:
+        """Where the catalog has this table, if at all. A namesake that lives elsewhere is never touched."""
         if not self.spark.catalog.tableExists(self.name):
-            return False
-        description = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0]
-        if not self._commits.is_commit(json.loads(description).get("location", "")):
+            return ""
+        location = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0]).get("location", "")
+        if not self._commits.is_commit(location):
             raise ValueError(f"The name {self.name} is taken by a table that lives elsewhere.")
-        return True
+        return location
 
     def _read(self, version: int) -> DataFrame:
         schema = StructType.fromJson(self._details(version)["schema"])

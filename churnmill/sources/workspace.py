@@ -25,14 +25,15 @@ class Workspace:
         self.root = root.rstrip("/")
         self.database = _checked(database)
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Workspace":
+    @staticmethod
+    def scratch(spark: SparkSession) -> "ScratchWorkspace":
         """A new, empty workspace in the session's shared folder."""
-        return cls(spark, scratch_path(spark), f"scratch_{uuid.uuid4().hex}")
+        return ScratchWorkspace(spark, scratch_path(spark), f"scratch_{uuid.uuid4().hex}")
 
     def table(self, name: str) -> Table:
         """The versioned table of that name, which need not exist yet."""
-        location = {"path": f"{self.root}/tables"}
+        # The database's own folder stays empty, so that dropping the database deletes no table.
+        location = {"path": f"{self.root}/databases/{self.database}"}
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :path", location)
         return Table(self.spark, f"{self.database}.{_checked(name)}", f"{self.root}/tables/{name}")
 
@@ -45,6 +46,16 @@ class Workspace:
         return f"{self.root}/{kind}/{_checked(name)}"
 
 
+class ScratchWorkspace(Workspace):
+    """As a context manager, it takes its names out of the catalog at the end. Rows read from it stay valid."""
+
+    def __enter__(self) -> "ScratchWorkspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
+
+
 def _checked(name: str) -> str:
     if not _IDENTIFIER.fullmatch(name):
         raise ValueError(f"{name!r} is not a name of letters, digits and underscores.")

@@ -6,6 +6,7 @@ would have to hold every id for ever, and all copies of an event would queue up
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from churnmill.models.loading import Deployment
 from churnmill.models.scoring import score
@@ -18,7 +19,7 @@ from churnmill.streaming.running import RunningStream, keep_current, start
 
 EVENT_PREDICTIONS = (
     "event_id bigint, event_time timestamp_ntz, customer_id string, model_version bigint, "
-    "probability double, predictions string"
+    "probability double, predictions string, event_date date"
 )
 
 
@@ -40,7 +41,7 @@ def score_events(
     def write(batch: DataFrame, request: str) -> None:
         table.append(_score_events(first_deliveries(batch, table.read()), deployment), request)
 
-    return RunningStream(start(feed, workspace, name, table, write, interval), table.read)
+    return RunningStream(start(feed, workspace, name, table, write, interval), lambda: table.read().drop("event_date"))
 
 
 def keep_latest_predictions(
@@ -62,7 +63,7 @@ def watch_quality(
 ) -> RunningStream:
     """Keep daily counts of missing values and the mean charge, correcting days that get late events."""
     watched = feed.select(*EVENT_ORDER, CUSTOMER_ID, "tenure", "monthly_charges", "total_charges")
-    events = workspace.log(f"{name}_events", watched.schema)
+    events = workspace.log(f"{name}_events", StructType([*watched.schema, StructField("event_date", DateType())]))
     days = workspace.log(name, daily_quality(watched).schema, ["event_date"])
 
     def write(batch: DataFrame, request: str) -> None:

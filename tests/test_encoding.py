@@ -4,7 +4,11 @@ import math
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import functions as F
 
+from churnmill.models.settings import BoostingSettings
+from churnmill.models.trainer import Trainer
+from churnmill.operators import encoding
 from churnmill.operators.encoding import ColumnRoles, FeatureEncoder, FeatureEncoderModel
 from churnmill.queries.common import current_version, train_side
 from tests.comparing import sorted_rows
@@ -43,16 +47,32 @@ def test_numbers_held_as_text_are_parsed_alike_when_fitting_and_applying(encode)
     assert encode(ColumnRoles(numeric=["x"]), "string", ["1", " 3 "], ["3", "12d", " "]) == [[1], [0], [0]]
 
 
-def test_too_many_categories_are_refused_not_dropped(spark):
-    with pytest.raises(ValueError, match="more than 10"):
-        FeatureEncoder(ColumnRoles(categorical=["id"]), max_features=10).fit(spark.range(11))
+def test_a_huge_vocabulary_is_encoded_whole_and_stays_away_from_the_learner(spark, tmp_path):
+    size = 100_050
+    rows = spark.range(size + 100).selectExpr(f"format_string('%06d', least(id, {size - 1})) AS x", f"if(id < {size}, 'No', 'Yes') AS churn")
+    roles = ColumnRoles(categorical=["x"])
+    FeatureEncoder(roles).fit(rows).to_frame().write.parquet(str(tmp_path / "state"))
+    encoder = FeatureEncoderModel(spark.read.parquet(str(tmp_path / "state")))
+    encoded = encoder.transform(rows.where("x IN ('000000', '100020')"))
+    assert sorted_rows(encoded.select(F.size("features"), F.array_position("features", 1.0))) == [(size, 1), (size, 100_021)]
+    with Trainer(rows, roles) as trainer:
+        model = trainer.fit(BoostingSettings(n_estimators=1))
+    assert [feature.category for feature in model.preprocessing] == [model.nodes[0].category] == ["100049"]
+
+
+def test_a_joined_vocabulary_encodes_like_a_literal_one(spark, awkward_dir, monkeypatch):
+    rows = current_version(spark, awkward_dir)
+    state = FeatureEncoder().fit(train_side(rows)).state
+    literal = sorted_rows(FeatureEncoderModel(state).transform(rows), "row_id", "features")
+    monkeypatch.setattr(encoding, "LITERAL_CATEGORIES", 6)
+    assert sorted_rows(FeatureEncoderModel(state).transform(rows), "row_id", "features") == literal
 
 
 def test_the_state_survives_a_table_and_a_saved_pipeline(spark, awkward_dir, tmp_path):
     rows = current_version(spark, awkward_dir)
     pipeline = Pipeline(stages=[FeatureEncoder()]).fit(train_side(rows))
     (encoder,) = pipeline.stages
-    assert FeatureEncoderModel.from_frame(encoder.to_frame(spark).repartition(3)).features == encoder.features
+    assert FeatureEncoderModel(encoder.to_frame().repartition(3)).features == encoder.features
 
     pipeline.save(str(tmp_path / "pipeline"))
     reloaded = PipelineModel.load(str(tmp_path / "pipeline")).transform(rows)

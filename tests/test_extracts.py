@@ -4,15 +4,18 @@ import csv
 import io
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
-from churnmill.plans.preparation import land_extracts, land_valid_extracts
+from churnmill.plans.preparation import land_by_header, land_extracts, land_valid_extracts, prepare_training_table
 from churnmill.queries import ingestion_sql, streams_sql
 from churnmill.schema import EXTRACT_LINES_SCHEMA
 from churnmill.sources.datasets import table_path
 from churnmill.sources.extracts import check_records, parse_records, read_lines, stream_lines
+from churnmill.sources.headers import describe_columns, file_headers, header_mismatches, records_by_header
+from churnmill.sources.tables import SchemaChange
 from churnmill.streaming.extracts import ingest_extracts, summarize_files
 from tests import awkward
 from tests.comparing import assert_matches_sql, run_sql, sorted_rows
@@ -75,11 +78,52 @@ def test_a_broken_line_is_still_one_record(lines):
 
 def test_files_are_numbered_across_splits(spark, csv_folder, configured):
     with configured({"spark.sql.files.maxPartitionBytes": "2000"}):
-        numbered = sorted_rows(read_lines(spark, csv_folder))
+        numbered = sorted_rows(read_lines(spark, csv_folder), "file_name", "line_no", "line_text", "line_id")
     written = awkward.tables()["extract_lines"]
     expected = sorted((line["file_name"], line["line_no"], line["line_text"]) for line in written)
-    assert [line_id for line_id, *_ in numbered] == list(range(1, len(expected) + 1))
-    assert [(no, text) for _, _, no, text in numbered] == [(no, text.lstrip("\ufeff")) for _, no, text in expected]
+    assert [line[:3] for line in numbered] == [(f"day/{name}", no, text.lstrip("\ufeff")) for name, no, text in expected]
+    assert len({line_id for *_, line_id in numbered}) == len(expected)
+    assert sorted_rows(read_lines(spark, f"{csv_folder}/d*/*.csv"), "file_name", "line_no", "line_text", "line_id") == numbered
+
+
+def test_a_new_file_moves_no_row_between_train_and_test(workspace, csv_folder):
+    before = sorted_rows(prepare_training_table(workspace, csv_folder, "monday").read(), "row_id", "split")
+    Path(csv_folder, "0 first.csv").write_text("header\nA\nB\nC\n")
+    after = sorted_rows(prepare_training_table(workspace, csv_folder, "tuesday").read(), "row_id", "split")
+    assert set(before) < set(after) and len(after) == len(before) + 3
+
+
+def test_fields_are_matched_by_header_name(spark, workspace, tmp_path):
+    files = {
+        "a.csv": "id,Amount,note\n1,2,x\n\nid,Amount,note\n2,-0.0,\n",
+        "b.csv": '\ufeffid, amount ,note\n3,0,"",surplus\n',
+        "c.csv": "note,,amount,id,note,big.one\n7,skipped,2.0, 4 ,second,5000000000\n",
+        "d.csv": "id\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    table, report = land_by_header(workspace, str(tmp_path), "first")
+    assert sorted_rows(spark.table(table.name), "id", "amount", "note") == [(1, 2, "x"), (2, 0, None), (3, 0, None), (4, 2, "7")]
+    assert sorted_rows(describe_columns(table.read(), file_headers(read_lines(spark, str(tmp_path))))) == [
+        ("amount", "double", 3, 4, 4, 2),
+        ("big.one", "bigint", 1, 4, 1, 1),
+        ("id", "int", 4, 4, 4, 4),
+        ("note", "string", 3, 4, 2, 2),
+    ]
+    assert sorted_rows(report.read()) == [
+        ("c.csv", True, [], ["big.one"], ["note"], ["note", "id"]),
+        ("d.csv", True, ["amount", "note"], [], [], []),
+    ]
+    (tmp_path / "e.csv").write_text("id\nnot a number\n")
+    with pytest.raises(SchemaChange):
+        land_by_header(workspace, str(tmp_path), "second")
+
+
+def test_a_file_without_a_header_is_reported_and_not_landed(lines):
+    headerless = lines(["a,b"])
+    headers = file_headers(headerless)
+    assert sorted_rows(header_mismatches(headers), "file_name", "has_header") == [("f", False)]
+    assert describe_columns(records_by_header(headerless, headers), headers).collect() == []
 
 
 def test_files_land_like_their_lines(workspace, csv_folder, awkward_dir):

@@ -1,7 +1,9 @@
 """Scoring and the two learners, against plain Python versions of the same rules."""
 
+import itertools
 import math
 import random
+import weakref
 from dataclasses import replace
 
 import pytest
@@ -12,11 +14,12 @@ from pyspark.sql import functions as F
 from churnmill.models import leafwise
 from churnmill.models.ensemble import Input, Node, SignatureMismatch, TreeModel
 from churnmill.models.loading import model_batches
-from churnmill.models.scoring import score
+from churnmill.models.scoring import explain, score
 from churnmill.models.search import SEARCH_SPACE, propose
 from churnmill.models.settings import BASELINE_SETTINGS, MLLIB, BoostingSettings
 from churnmill.models.trainer import Trainer
 from churnmill.operators.encoding import ColumnRoles, FeatureEncoder
+from churnmill.plans import scoring
 from churnmill.sources.datasets import read_table
 from tests.comparing import sorted_rows
 from tests.plans import plan_of
@@ -61,7 +64,7 @@ def boost_by_the_book(customers, settings):
     rows = [(months, charge if charge in known else mean, plan) for _, months, charge, plan, _ in customers]
     labels = [row[-1] == "Yes" for row in customers]
     tests = [lambda row, c=c, x=x: row[c] <= x for c in (0, 1) for x in sorted({row[c] for row in rows})]
-    tests += [lambda row, plan=plan: row[2] == plan for plan in ("", "basic", "plus", None)]
+    tests += [lambda row, plan=plan: row[2] == plan for plan in ("", "basic", "plus")]
     margins = [math.log(sum(labels) / (len(labels) - sum(labels)))] * len(rows)
 
     def sums(members):
@@ -127,6 +130,62 @@ def test_the_model_depends_on_neither_partitions_nor_lost_caches(spark, frame, c
     assert fit(rows.repartition(7), settings).nodes == in_one_task.nodes
 
 
+@pytest.mark.parametrize("learner", ["leafwise", MLLIB])
+def test_null_text_scores_like_text_never_seen(frame, customers, learner):
+    model = fit(frame(SCHEMA, *customers), BoostingSettings(n_estimators=3, max_depth=3, learner=learner))
+    assert all(node.category is not None for node in model.nodes if node.input_name == "plan")
+    rows = frame(SCHEMA, (1, 3, 12.0, None, None), (2, 3, 12.0, "unseen", None))
+    assert len(set(sorted_rows(score(rows, model), "probability"))) == 1
+
+
+def test_effects_are_the_shapley_values_of_all_coalitions(frame, customers):
+    rows, names = frame(SCHEMA, *customers), ["months", "charge", "plan", "id"]
+    model = fit(rows, replace(PENALIZED, num_leaves=14, max_depth=6))
+    fills = model.fill_values()
+    records = [dict(zip(rows.columns, row)) for row in customers]
+    records = [r | {"charge": r["charge"] if r["charge"] and r["charge"] > 0 else fills["charge"]} for r in records]
+
+    def passes(node, record):
+        value = record[node.input_name]
+        return value == node.category if node.threshold is None else value <= node.threshold
+
+    def expected(tree, node, record, known, background):
+        if node.leaf_value is not None:
+            return node.leaf_value
+        sides = [[other for other in background if passes(node, other) == side] for side in (True, False)]
+        share = passes(node, record) if node.input_name in known else len(sides[0]) / len(background) if background else 0.5
+        yes, no = (expected(tree, tree[n], record, known, side) for n, side in zip((node.yes_node, node.no_node), sides))
+        return share * yes + (1 - share) * no
+
+    # So few background rows leave some branches without any.
+    explained = explain(rows.where("id < 25"), model, rows.where("id >= 390"), names, keep=["id"])
+    for number, probability, base_value, *effects in explained.collect():
+        worth = {
+            frozenset(known): sum(expected(tree, tree[0], records[number], known, records[390:]) for tree in model.trees())
+            for size in range(5)
+            for known in itertools.combinations(names, size)
+        }
+        for name, effect in zip(names, effects):
+            orders = [frozenset(order[: order.index(name)]) for order in itertools.permutations(names)]
+            assert effect == pytest.approx(sum(worth[s | {name}] - worth[s] for s in orders) / 24, abs=1e-9)
+        assert base_value + sum(effects) == pytest.approx(math.log(probability / (1 - probability)))
+
+
+def test_a_backtest_lets_go_of_each_batch_of_models(spark, awkward_dir, monkeypatch):
+    loaded = []
+
+    def watched(saved_models):
+        for batch in model_batches(saved_models):
+            assert sum(model() is not None for model in loaded) <= 1
+            loaded.extend(map(weakref.ref, batch.values()))
+            yield batch
+
+    monkeypatch.setattr("churnmill.models.loading._NODES_PER_FETCH", 1)
+    monkeypatch.setattr(scoring, "model_batches", watched)
+    counts = scoring.backtest(*(read_table(spark, awkward_dir, name) for name in ("saved_models", "training_versions")))
+    assert "Python" not in plan_of(counts) and counts.select("run_id").distinct().count() == 3
+
+
 def test_training_leaves_nothing_cached(spark, frame, customers):
     fit(frame(SCHEMA, *customers), replace(PENALIZED, n_estimators=3, max_depth=1))
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
@@ -144,7 +203,7 @@ def test_too_little_to_learn_from_still_gives_a_model(frame, customers, learner,
 def test_mllib_trees_score_the_same_in_the_stored_form(frame, customers):
     rows = frame(SCHEMA, *customers).coalesce(1)
     settings = BoostingSettings(n_estimators=3, max_depth=3, max_bin=64, learner=MLLIB)
-    vectors = FeatureEncoder(ROLES).fit(rows).transform(rows).select(
+    vectors = FeatureEncoder(ROLES).fit(rows).splittable(20).transform(rows).select(
         "id", array_to_vector("features").alias("features"), (F.col("churn") == "Yes").cast("int").alias("label")
     )
     native = GBTClassifier(maxIter=3, maxDepth=3, maxBins=64, minInstancesPerNode=20, seed=42).fit(vectors)

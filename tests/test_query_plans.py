@@ -1,6 +1,9 @@
 """The plans are ones that would also do for very large tables."""
 
+from churnmill.operators import curves, keyed
+from churnmill.operators.ordered import HOT_GROUP_SETTING
 from churnmill.queries import evaluation, features, profiling, registry, versions
+from churnmill.sources.datasets import read_table
 from tests.cases import each
 from tests.plans import plan_of
 
@@ -55,3 +58,22 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, configured):
         holdout = plan_of(features.exact_holdout(spark, sample_dir))
     assert "EqualTo(eval_set,test)" in values and "scored_at" not in values
     assert "EqualTo(table_version," in holdout and "EqualTo(split,train)" in holdout and "tenure" not in holdout
+
+
+def test_scores_are_prefiltered_however_many_runs_are_champions(spark, sample_dir, configured, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", 0)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "LeftSemi" in plan_of(registry.retention_targets(spark, sample_dir))
+
+
+def test_a_log_with_a_hot_run_is_computed_once(spark, sample_dir, configured):
+    scores, seen = read_table(spark, sample_dir, "score_log"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    with configured({HOT_GROUP_SETTING: "0", "spark.sql.shuffle.partitions": "64"}):
+        curves.summarize(curves.threshold_sweep(scores.mapInArrow(counted, scores.schema))).collect()
+    assert seen.value == scores.count()

@@ -81,10 +81,12 @@ def test_each_event_is_scored_once(deliver, workspace, champion, awkward_dir):
     assert_matches_sql(scored, streams_sql.STREAM_SCORE_FEED, awkward_dir)
 
 
-def test_recognizing_repeats_does_not_read_old_batches(spark, workspace, configured):
+def test_recognizing_repeats_reads_only_the_days_of_the_batch(spark, workspace, configured):
     def events(first, end):
+        """A thousand events a day."""
         numbered = spark.range(first, end, numPartitions=1).toDF("event_id")
-        return numbered.selectExpr("event_id", "timestamp_seconds(event_id)::timestamp_ntz AS event_time")
+        timed = numbered.selectExpr("event_id", "timestamp_seconds(86.4 * event_id)::timestamp_ntz AS event_time")
+        return timed.selectExpr("*", "date(event_time) AS event_date")
 
     stored = workspace.log("events", events(0, 1).schema)
     for first in (0, 1000, 2000):
@@ -92,7 +94,9 @@ def test_recognizing_repeats_does_not_read_old_batches(spark, workspace, configu
     with configured({"spark.sql.adaptive.enabled": "false"}):
         fresh = first_deliveries(events(2990, 3002), stored.read())
         assert rows_put_out(fresh, "Scan parquet") == [1000]
-    assert sorted_rows(fresh, "event_id") == [(3000,), (3001,)]
+        with_late_copy = first_deliveries(events(2990, 3002).union(events(5, 6)), stored.read())
+        assert rows_put_out(with_late_copy, "Scan parquet") == [2000]
+    assert sorted_rows(fresh, "event_id") == sorted_rows(with_late_copy, "event_id") == [(3000,), (3001,)]
 
 
 def test_a_late_event_displaces_no_newer_prediction(deliver, workspace, champion, awkward_dir):

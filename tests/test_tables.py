@@ -5,11 +5,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from churnmill.operators.feed import with_merge_actions
 from churnmill.operators.versions import UnknownVersion, fingerprint_versions
 from churnmill.plans import preparation
 from churnmill.plans.evaluation import evaluate_scores
 from churnmill.plans.exploration import explore
-from churnmill.queries import evaluation_sql, ingestion_sql, profiling_sql, versions
+from churnmill.queries import evaluation_sql, ingestion, ingestion_sql, profiling_sql, scoring, versions
 from churnmill.queries.common import named_view
 from churnmill.schema import CUSTOMER_COLUMNS
 from churnmill.session import shared_folder
@@ -137,7 +138,8 @@ def test_the_feed_merges_alike_in_any_batches(spark, workspace, awkward_dir):
     raw.overwrite(read_table(spark, awkward_dir, "subscribers"), "land")
     for name, batch in (("late", "event_id >= 70"), ("early", "event_id < 70"), ("again", "event_id < 100")):
         run_with_stops(lambda: preparation.merge_feed(workspace, feed.where(batch), name))
-    merged = raw.read().select(*CUSTOMER_COLUMNS, "merge_action", "event_id")
+    actions = with_merge_actions(raw.read(), preparation.feed_winners(workspace).read())
+    merged = actions.select(*CUSTOMER_COLUMNS, "merge_action", "event_id")
     assert_matches_sql(merged, ingestion_sql.MERGE_SUBSCRIBER_FEED, awkward_dir)
     assert preparation.publish_training_table(workspace, raw.read(), "next").read().count() == merged.count()
 
@@ -145,8 +147,66 @@ def test_the_feed_merges_alike_in_any_batches(spark, workspace, awkward_dir):
     assert preparation.unidentified_records(workspace).read().count() == strays
 
 
+def test_preparing_again_keeps_what_the_feed_changed(spark, workspace, awkward_dir):
+    extracts, feed = table_path(awkward_dir, "extract_lines"), read_table(spark, awkward_dir, "subscriber_feed")
+    preparation.land_extracts(workspace, extracts, "land")
+    for day, batch in enumerate(("event_id < 70", "event_id >= 70")):
+        preparation.merge_feed(workspace, feed.where(batch), f"merge {day}")
+        training = preparation.prepare_training_table(workspace, extracts, f"prepare {day}").read()
+    events = sorted_rows(feed.where("customer_id IS NOT NULL"), "event_time", "event_id", "customer_id", "payment_method")
+    published = sorted_rows(training, "customer_id", "payment_method")
+    assert len(dict(published)) == len(published) and dict(event[2:] for event in events).items() <= set(published)
+
+
+def test_a_refresh_upserts_keeps_the_split_and_survives_stops(spark, workspace, awkward_dir):
+    stored, feed = (read_table(spark, awkward_dir, name) for name in ("subscribers", "subscriber_feed"))
+    workspace.table("subscribers").overwrite(stored, "land")
+    first = preparation.publish_training_table(workspace, stored, "first", description="Owned by finance").read()
+    extracts = table_path(awkward_dir, "extract_lines")
+    assert run_with_stops(lambda: preparation.refresh_training_table(workspace, "next", extracts, feed.where("event_id < 30"))) == 3
+    table = workspace.table("training")
+    assert table.versions() == [0, 1] and table.description() == "Owned by finance"
+    sides = dict(sorted_rows(first, "customer_id", "split"))
+    for row in table.read().collect():
+        assert row.previous_split == sides.get(row.customer_id) and row.previous_split in (None, row.split)
+    assert workspace.table("subscribers").read().count() == table.read().select("customer_id").dropna().distinct().count()
+
+
+def test_the_refreshed_records_are_the_last_of_the_best_source(spark, awkward_dir):
+    refreshed = ingestion.refresh_training_table(spark, awkward_dir)
+    assert_matches_sql(refreshed.select("customer_id", "payment_method", "source"), ingestion_sql.REFRESHED_SOURCES, awkward_dir)
+
+
+def test_a_description_set_in_the_catalog_survives_publishing(spark, workspace, awkward_dir):
+    extracts = table_path(awkward_dir, "extract_lines")
+    table = preparation.prepare_training_table(workspace, extracts, "monday")
+    spark.sql(f"COMMENT ON TABLE {table.name} IS 'Owned by finance'")
+    preparation.prepare_training_table(workspace, extracts, "monday")
+    preparation.publish_training_table(workspace, read_table(spark, awkward_dir, "subscribers"), "tuesday")
+    preparation.prepare_training_table(workspace, extracts, "wednesday")
+    assert spark.catalog.getTable(table.name).description == "Owned by finance"
+
+
+def test_appending_a_column_never_drops_the_catalog_entry(spark, workspace, frame):
+    table = workspace.table("things")
+    table.overwrite(frame("x int", (1,)), "first")
+    spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES (mark = 'kept')")
+    table.overwrite(frame("x int, y string", (2, "b")), "second", replace_schema=True)
+    assert spark.sql(f"SHOW TBLPROPERTIES {table.name} ('mark')").first().value == "kept"
+
+
+def test_queries_leave_no_names_in_the_catalog(spark, awkward_dir):
+    def names():
+        return [entry.name for entry in (*spark.catalog.listDatabases(), *spark.catalog.listTables())]
+
+    before = names()
+    results = [query(spark, awkward_dir) for query in (ingestion.csv_ingest, scoring.score_with_champion)]
+    assert names() == before and all(result.count() for result in results)
+
+
 def test_exploration_delivers_the_plot_tables(spark, workspace, awkward_dir):
-    explore(workspace, named_view(spark, awkward_dir, "subscribers"), "first")
+    with named_view(spark, awkward_dir, "subscribers") as source:
+        explore(workspace, source, "first")
     assert_matches_sql(workspace.table("profile_boxes").read(), profiling_sql.BOX_STATS, awkward_dir)
     assert_matches_sql(workspace.table("profile_density").read(), profiling_sql.DENSITY_BY_CLASS, awkward_dir)
     columns = ["row_id", "measure", "customer_id", "churn", "amount", "side"]
@@ -160,5 +220,7 @@ def test_evaluation_delivers_the_plot_tables(spark, workspace, awkward_dir):
         ("confusion_matrices", evaluation_sql.CONFUSION_MATRIX),
         ("roc_points", evaluation_sql.ROC_CURVE),
         ("pr_points", evaluation_sql.PR_CURVE),
+        ("lift_points", evaluation_sql.LIFT_CURVE),
+        ("calibration_bins", evaluation_sql.CALIBRATION_CURVE),
     ):
         assert_matches_sql(workspace.table(f"evaluation_{name}").read(), sql, awkward_dir)

@@ -2,16 +2,19 @@
 
 import json
 import math
+import statistics
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from churnmill.__main__ import main
+from churnmill.functions.labels import Target
 from churnmill.models.loading import load_run_model
 from churnmill.models.settings import BASELINE_SETTINGS, BoostingSettings
 from churnmill.models.trainer import Trainer
 from churnmill.operators import curves
+from churnmill.operators.encoding import ColumnRoles
 from churnmill.operators.versions import UnknownVersion
 from churnmill.plans import lifecycle, training
 from churnmill.queries import training as queries
@@ -151,6 +154,38 @@ def test_held_out_and_test_rows_teach_the_model_nothing(spark, history):
     assert model_from(tampered)[0] == model
 
 
+@each([queries.train_any_label])
+def test_another_label_is_learned_from_other_columns(query, trained):
+    rows = trained[query].result()
+    held_out = rows.where("eval_set = 'val'")
+    assert held_out.count() == math.ceil(rows.count() / 5)
+    assert 0.86 < curves.summarize(curves.threshold_sweep(held_out, [], queries.LONG_CONTRACT), []).first().roc_auc < 0.97
+    assert rows.where((F.col("score") > 0.5) != (F.col("predictions") == "Biennial")).isEmpty()
+
+
+def test_any_table_gets_a_complete_run(spark, registry):
+    parts = spark.range(200).selectExpr("string(id) AS row_id", "id % 10 AS churn", "if(id < 190, int(id % 10 > 6), 2) AS broken")
+    target = Target("broken", "1", "0", "risk")
+    settings = replace(TINY, learning_rate=1.0)
+    run_id, table = training.train_classifier(registry, parts, "first", ["row_id"], target, ColumnRoles(numeric=["churn"]), settings)
+    assert table.read().columns == ["row_id", "broken", "eval_set", "risk", "predictions"]
+    assert table.read().where("predictions = string(broken)").count() == table.read().count() == 190
+    assert load_run_model(registry, run_id).target == target
+    assert dict(sorted_rows(registry.read("run_metrics"), "metric_name", "metric_value"))["loss"] == -1
+    for name in ("confusion_matrices", "roc_points", "pr_points", "lift_points", "calibration_bins"):
+        assert sorted_rows(registry.read(name).select("eval_set").distinct()) == [("training",), ("val",)]
+
+
+def test_folds_share_out_all_rows_evenly(spark, awkward_dir):
+    folds = queries.cross_validated_f1(spark, awkward_dir, 4, replace(TINY, learning_rate=1.0)).orderBy("fold_no").collect()
+    total = training.train_rows(current_version(spark, awkward_dir)).count()
+    assert [fold.val_count for fold in folds] == [len(range(start, total, 4)) for start in range(4)]
+    scores = [2 * fold.tp / (2 * fold.tp + fold.fp + fold.fn) for fold in folds]
+    assert [fold.f1_score for fold in folds] == pytest.approx(scores)
+    assert folds[0].trusted_gap == pytest.approx(1.96 * math.sqrt(2) * statistics.stdev(scores))
+    assert queries.cross_validated_f1(spark, awkward_dir, total + 1).collect() == []
+
+
 def test_a_run_that_breaks_is_recorded_as_failed(registry, history):
     with pytest.raises(Exception, match="contract"):
         training.train_model(registry, history.drop("contract"), "today", settings=TINY)
