@@ -72,7 +72,7 @@ def near_duplicate_classes(
         firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"))
         copies = lookup(linkable.select("doc_id", "digest"), firsts, ["digest"], "inner")
         copies = scratch.table(copies.where(F.col("doc_id") != F.col("first")))
-        members = _groups(linkable.join(copies, ["doc_id", "digest"], "left_anti"), scratch)
+        members = _groups(linkable, copies, scratch)
         links = _link_groups(members, texts, partial(_join_cells, width=width, percent=percent), chunk_weight, scratch)
         roots = connected_components(links.union(copies.select("doc_id", "first")), scratch)
         classes = sets.join(roots, F.col("doc_id") == F.col("node"), "left")
@@ -182,8 +182,11 @@ def _describe(
         yield pa.record_batch(columns, ["doc_id", "digest", "size", "prefix"])
 
 
-def _groups(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """``leader``, ``doc_id`` and ``weight``, such that any two similar sets have a leader in common."""
+def _groups(sets: DataFrame, copies: DataFrame, scratch: Scratch) -> DataFrame:
+    """``leader``, ``doc_id`` and ``weight``, such that any two similar sets have a leader in common.
+
+    The ``copies`` are taken out at the end, when the rows are light, and so are groups of one.
+    """
     entries = sets.select("doc_id", F.explode("prefix").alias("part"))
     holders = entries.groupBy("part").agg(F.min("doc_id").alias("holder"), F.count("*").alias("n"))
     firsts = scratch.table(holders.where(F.col("n") > 1).drop("n"))
@@ -191,8 +194,11 @@ def _groups(sets: DataFrame, scratch: Scratch) -> DataFrame:
     # Near copies have several first holders, who follow one another. Their groups become one.
     leaders = followers.groupBy("doc_id").agg(F.min("holder").alias("leader")).withColumnRenamed("doc_id", "holder")
     members = lookup(followers, leaders, ["holder"], "inner").select("leader", "doc_id").distinct()
-    weights = sets.groupBy("doc_id").agg(F.sum(F.col("size") + MEMBER_WEIGHT).alias("weight"))
-    return scratch.table(members.join(weights, "doc_id"))
+    originals = sets.drop("prefix").join(copies, ["doc_id", "digest"], "left_anti")
+    weights = originals.groupBy("doc_id").agg(F.sum(F.col("size") + MEMBER_WEIGHT).alias("weight"))
+    members = scratch.table(members.join(weights, "doc_id"))
+    company = members.groupBy("leader").count().where(F.col("count") > 1).select("leader")
+    return scratch.table(lookup(members, company, ["leader"], "left_semi"))
 
 
 def _link_groups(members: DataFrame, texts: DataFrame, join_cells, chunk_weight: int, scratch: Scratch) -> DataFrame:
@@ -202,7 +208,8 @@ def _link_groups(members: DataFrame, texts: DataFrame, join_cells, chunk_weight:
     cost connects nearly all of a crowd of near copies. Only the members that remain outside the
     group's largest component are then compared with every chunk.
     """
-    texts = scratch.table(texts.join(members.select("doc_id"), "doc_id", "left_semi"))
+    # The members grow with the corpus, so they are never broadcast and the plan is the same at any size.
+    texts = scratch.table(texts.join(members.select("doc_id").hint("merge"), "doc_id", "left_semi"))
 
     def links_in(cells: DataFrame) -> DataFrame:
         filled = cells.join(texts, "doc_id").repartition(*_CELL).sortWithinPartitions(*_CELL)
