@@ -74,7 +74,8 @@ class ContainmentSearch:
         spark = rows.sparkSession
         schema = "doc_id long, text_hash long, item_id long, containment double"
         with Scratch(spark) as scratch:
-            items = scratch.table(self.items.select(F.col("item_id").cast("long"), utf8("text").alias("text")).distinct())
+            items = self.items.select(F.col("item_id").cast("long"), utf8("text").alias("text"))
+            items = scratch.table(items.distinct())
             blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // self.block_bytes + 1
             found = None
             for block in range(blocks):
@@ -83,7 +84,8 @@ class ContainmentSearch:
                 hits = scratch.table(rows.select(*_ROW, "text").mapInArrow(partial(_search, index=index), schema))
                 index.destroy()
                 found = hits if found is None else found.union(hits)
-            return materialize(scratch.table(found.groupBy(*_ROW, "item_id").agg(F.max("containment").alias("containment"))))
+            best = found.groupBy(*_ROW, "item_id").agg(F.max("containment").alias("containment"))
+            return materialize(scratch.table(best))
 
     def _index(self, items: pa.Table) -> list["_Sketches"]:
         """One set of sketches per shingle width; there are several only if some items are very short."""

@@ -27,7 +27,9 @@ def extract_main_text(
     html, and a page without an article, give an empty text. Ids and urls are passed on as they are, null
     or repeated. Nothing is shuffled.
     """
-    rows = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), utf8(html_column).alias("text"))
+    rows = pages.select(
+        F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), utf8(html_column).alias("text")
+    )
     extract = functools.partial(_extract, model=model or default_model())
     schema = rows.withColumn("text", F.col("text").cast("string")).schema
     return rows.mapInArrow(extract, schema).withColumn("n_chars", F.length("text").cast("long"))
@@ -43,7 +45,8 @@ def train_extractor(
     pairs = labelled.select(F.col(html_column).alias("html"), F.col(text_column).alias("text")).dropna()
     hashes = pairs.select(F.xxhash64("html").alias("hash")).distinct().orderBy("hash").limit(max_pages)
     chosen = pairs.withColumn("hash", F.xxhash64("html")).join(F.broadcast(hashes), "hash")
-    return train_on_pages(chosen.groupBy("hash").agg(F.min("html"), F.min("text")).orderBy("hash").drop("hash").collect())
+    examples = chosen.groupBy("hash").agg(F.min("html"), F.min("text"))
+    return train_on_pages(examples.orderBy("hash").drop("hash").collect())
 
 
 def train_on_pages(pages: Iterable[tuple[str, str]]) -> ChainModel:

@@ -27,6 +27,7 @@ _ENDED_BY = {
     "head": {"body"},
 }
 _WITHIN_PARAGRAPH = frozenset("button label picture audio video object canvas".split())
+_HEADERS = ("header", "named frame")
 _LANDMARKS = frozenset(
     "article main nav header footer aside form button menu dialog figure blockquote table ul ol head".split()
 )
@@ -200,7 +201,7 @@ def _describe(blocks: list[Block]) -> None:
             f"child of {holder.tag}",
             *element.context,
             *(f"outside {region}" for region in regions if region not in element.context),
-            *(f"{element.tag} in article {part}" for part in ("header", "named frame") if {part, *regions[:1]} <= element.context),
+            *(f"{element.tag} in inner {part}" for part in _HEADERS if {part, *regions[:1]} <= element.context),
             *(f"{cue} at size {size}" for cue in cues),
             f"size {size}",
             f"links {bisect(_SHARE_STEPS, block.link_share)}",

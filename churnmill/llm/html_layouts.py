@@ -19,6 +19,8 @@ _PARTS = {
     "comments": ("section", "comments comment-list discussion replies post-comments", ()),
 }
 _CONTENT_NAMES = "content post entry-content article-body story main-content".split()
+_OTHER_BLOCKS = "h2 h3 ul ol blockquote pre table figure section".split()
+_MISLEADING_ENDS = [" copyright.", " cookies.", " comment.", " subscribe.", " all rights reserved."]
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo an er in ol us".split()
 
 
@@ -75,9 +77,11 @@ class _Page:
             inner = rng.choice(["<h2>Comments</h2>", "<h3>3 comments</h3>", "<h3>Leave a reply</h3>", ""])
             for _ in range(rng.randint(1, 6)):
                 author = rng.choice(["", f"<div>{self._words(1, 2)} says:</div>", f"<b>{self._words(1, 2)}</b>"])
-                inner += self._wrap(rng.choice(["article", "div"]), ["comment"], f"{author}<p>{self._sentences(4, 150)}</p>")
+                remark = f"{author}<p>{self._sentences(4, 150)}</p>"
+                inner += self._wrap(rng.choice(["article", "div"]), ["comment"], remark)
         elif part in ("sidebar", "footer", "share"):
-            inner = rng.choice(["", f"<h3>{self._words(1, 3)}</h3>"]) + rng.choice([prose, self._links(), prose + self._links()])
+            heading = rng.choice(["", f"<h3>{self._words(1, 3)}</h3>"])
+            inner = heading + rng.choice([prose, self._links(), prose + self._links()])
         else:
             inner = prose
         if part == "notice" and rng.random() < 0.3:
@@ -98,7 +102,7 @@ class _Page:
             head = self._wrap("header", ["entry-header"], head + self._some(0.5, "share", inside=True))
         body, paragraph = "", rng.choice(["p"] * 7 + ["div"])
         for _ in range(rng.choice([0, 1, 1, 2, 3, 5, 8, 14]) or int(not head)):
-            kind = rng.choice([paragraph] * 14 + ["h2", "h3", "ul", "ol", "blockquote", "pre", "table", "figure", "section"])
+            kind = rng.choice([paragraph] * 14 + _OTHER_BLOCKS)
             if kind in ("h2", "h3"):
                 body += self._kept(kind, self._words(1, 8))
             elif kind in ("ul", "ol", "table", "figure", "section"):
@@ -106,7 +110,7 @@ class _Page:
                 items = "".join(self._kept(item, self._sentences(1, 30)) for _ in range(rng.randint(1, 4)))
                 body += f"<{kind}>{f'<tr>{items}</tr>' if kind == 'table' else items}</{kind}>"
             else:
-                cue = rng.choice([""] * 20 + [" copyright.", " cookies.", " comment.", " subscribe.", " all rights reserved."])
+                cue = rng.choice([""] * 20 + _MISLEADING_ENDS)
                 body += self._kept(kind, self._sentences(1, 250) + cue)
             body += self._some(0.03, "advert", "sidebar", "form", "share", "notice", "menu", inside=True)
         if rng.random() < 0.25:

@@ -100,7 +100,9 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     hashes = words.hashes()
     windows = window_hashes(hashes, width)
     return [
-        distinct(windows[first : end - width + 1]) if end - first >= width else window_hashes(hashes[first:end], end - first or 1)
+        distinct(windows[first : end - width + 1])
+        if end - first >= width
+        else window_hashes(hashes[first:end], end - first or 1)
         for first, end in itertools.pairwise(words.bounds.tolist())
     ]
 
@@ -176,9 +178,11 @@ def _describe(
         sets, prefixes = shingle_sets(texts, width), []
         for tokens in sets:
             nearest = np.searchsorted(common_tokens, tokens)
-            prefixes.append(set_prefix(tokens, np.where(common_tokens[nearest] == tokens, rarities[nearest], _RARE), percent))
+            rarity = np.where(common_tokens[nearest] == tokens, rarities[nearest], _RARE)
+            prefixes.append(set_prefix(tokens, rarity, percent))
         digests = pa.array([xxhash.xxh3_128_digest(tokens.tobytes()) for tokens in sets], pa.binary())
-        columns = [rows["doc_id"], digests, pa.array(map(len, sets), pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))]
+        sizes = pa.array(map(len, sets), pa.int64())
+        columns = [rows["doc_id"], digests, sizes, pa.array(prefixes, pa.list_(pa.int64()))]
         yield pa.record_batch(columns, ["doc_id", "digest", "size", "prefix"])
 
 
@@ -236,7 +240,8 @@ def _link_groups(members: DataFrame, texts: DataFrame, join_cells, chunk_weight:
     largest = latest_per_key(parts, ["leader"], ["weight", "label"]).select("leader", F.col("label").alias("main"))
     outside = F.col("label") != F.col("main")
     plans = parts.join(largest, "leader").groupBy("leader", "main").agg(
-        chunks(F.when(outside, F.col("weight"))).alias("outer"), chunks(F.when(~outside, F.col("weight"))).alias("inner")
+        chunks(F.when(outside, F.col("weight"))).alias("outer"),
+        chunks(F.when(~outside, F.col("weight"))).alias("inner"),
     )
     plans = scratch.table(plans.where(F.col("outer").isNotNull()))
     if plans.isEmpty():

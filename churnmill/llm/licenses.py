@@ -60,12 +60,14 @@ def scan_licenses(
     probability. Of equally probable notices the first wins. Ids may be null or repeated; each row is
     returned.
     """
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
+    text = F.col(text_column)
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     judged = _classify_paragraphs(rows, model or default_model())
     confirmed = judged.where((F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity))
     notice = F.struct("paragraph", "family", "probability", "similarity")
     with Scratch(docs.sparkSession) as scratch:
-        found = materialize(scratch.table(confirmed.groupBy(*_ROW).agg(F.sort_array(F.collect_list(notice)).alias("notices"))))
+        found = confirmed.groupBy(*_ROW).agg(F.sort_array(F.collect_list(notice)).alias("notices"))
+        found = materialize(scratch.table(found))
     chances = F.col("notices.probability")
     best = F.element_at("notices", F.array_position(chances, F.array_max(chances)).cast("int"))
     return lookup(rows.select(*_ROW), found, _ROW).select(
@@ -136,9 +138,9 @@ def train_licenses(
     examples = random.Random(0).sample(examples, min(len(examples), max_examples))
     classes, present = [UNKNOWN, *templates], [features_of(paragraph) for paragraph, _ in examples]
     known = [(family, features_of(text)) for family, texts in templates.items() for text in texts]
-    names, counts = np.unique([name for found in (*present, *(found for _, found in known)) for name in found], return_counts=True)
+    counts = Counter(name for found in (*present, *(found for _, found in known)) for name in found)
     in_templates = frozenset().union(*(found for _, found in known))
-    ranked = sorted(zip(names.tolist(), counts.tolist()), key=lambda entry: (entry[0] not in in_templates, -entry[1]))
+    ranked = sorted(counts.items(), key=lambda entry: (entry[0] not in in_templates, -entry[1], entry[0]))
     features = sorted(name for name, count in ranked[:max_features] if count >= 8 or name in in_templates)
     number = {name: at for at, name in enumerate(features)}
     matrix = np.zeros((len(examples), len(features) + 1), np.float32)
@@ -167,7 +169,8 @@ def _weighted(templates: list[tuple[str, frozenset[str]]]) -> list[tuple[str, di
     families = Counter(name for _, name in {(family, name) for family, found in templates for name in found})
     totals = [math.fsum(1 / families[name] for name in found) for _, found in templates]
     return [
-        (family, {name: 1 / families[name] / total for name in found}) for (family, found), total in zip(templates, totals)
+        (family, {name: 1 / families[name] / total for name in found})
+        for (family, found), total in zip(templates, totals)
     ]
 
 
@@ -175,12 +178,12 @@ def notice_variants(per_text: int = 30, seed: int = 0) -> Iterable[tuple[str, st
     """Labelled paragraphs: the notices reworded and set among other sentences, and texts that are none."""
     rng = random.Random(seed)
     words = sorted({word for texts in NOTICES.values() for text in texts for word in re.findall(r"\w+", text.lower())})
-    openings = ("", "", "This work is ", "This software is ", "Copyright 2020 Example Ltd. ", "Content is ", "The code is ")
+    openings = ("", "", "This work is ", "This software is ", "Copyright 2020 Example. ", "Content is ", "Code is ")
     verbs = ("Licensed under", "Released under", "Distributed under", "Available under", "Published under")
 
     def reworded(text: str) -> str:
         text = re.sub("|".join(verbs), lambda _: rng.choice(verbs), text, flags=re.I)
-        text = re.sub(r"\b\d\.\d\b|(?<=ersion )\d", lambda found: rng.choice([found[0], found[0], "2.0", "3.0", ""]), text)
+        text = re.sub(r"\b\d\.\d\b|(?<=ersion )\d", lambda old: rng.choice([old[0], old[0], "2.0", "3.0", ""]), text)
         return f"{rng.choice(openings)}{text}. {rng.choice(LOOK_ALIKES) if rng.random() < 0.1 else ''}"
 
     for family, texts in NOTICES.items():

@@ -47,7 +47,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     rows = stored.select("length", F.xxhash64("doc_id", "piece").alias("hash"), F.struct("*").alias("row"))
     # Both tables that are broadcast here are bounded by the capacity: the plan splits at most two
     # runs of sequences per length.
-    plan = local_frame(spark, plan_packing(histogram, capacity), ", ".join(f"{name} long" for name in Placement._fields))
+    schema = ", ".join(f"{name} long" for name in Placement._fields)
+    plan = local_frame(spark, plan_packing(histogram, capacity), schema)
     place = F.col("rank") - F.col("first_rank")
     placed = _ranked(rows, histogram).join(F.broadcast(plan), "length").where((place >= 0) & (place < F.col("count")))
     return placed.select(
@@ -74,12 +75,14 @@ def _ranked(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shard_rows = min(sum(histogram.values()) // (8 * tasks) + 1, _MOST_ROWS_PER_SHARD)
-    shards = local_frame(spark, ((length, -(-n // shard_rows)) for length, n in histogram.items()), "length long, shards long")
+    shard_counts = [(length, -(-count // shard_rows)) for length, count in histogram.items()]
+    shards = local_frame(spark, shard_counts, "length long, shards long")
     sharded = rows.join(F.broadcast(shards), "length").withColumn("shard", F.pmod("hash", "shards"))
     sizes = sharded.groupBy("length", "shard").count()
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     within = F.row_number().over(Window.partitionBy("length", "shard").orderBy("hash")) - 1
-    numbered = sharded.withColumn("within", within).join(sizes.select("length", "shard", earlier.alias("earlier")), ["length", "shard"])
+    offsets = sizes.select("length", "shard", earlier.alias("earlier"))
+    numbered = sharded.withColumn("within", within).join(offsets, ["length", "shard"])
     return numbered.select("length", "row", (F.col("earlier") + F.col("within")).alias("rank"))
 
 
@@ -143,7 +146,8 @@ class _Plan:
     def _place(self, run: range, gap: int, length: int, each: int) -> int:
         if run:
             count = each * len(run)
-            self.placements.append(Placement(length, self._placed[length], count, run.start, each, self._capacity - gap))
+            offset = self._capacity - gap
+            self.placements.append(Placement(length, self._placed[length], count, run.start, each, offset))
             self._placed[length] += count
         return gap - each * length
 

@@ -131,6 +131,7 @@ def _measure(rows: DataFrame) -> DataFrame:
     )
     starts = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW + 1, F.lit(0)))
     hashed = F.transform(starts, lambda word, at: F.xxhash64(word, *(words[at + i] for i in range(1, _WINDOW))))
+    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
@@ -138,10 +139,11 @@ def _measure(rows: DataFrame) -> DataFrame:
         "n_capitals": F.regexp_count(text, F.lit("[A-Z]")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": F.when(F.size(F.array_distinct(windows)) < F.size(windows), _covered_words(windows)).otherwise(0),
+        "n_repeat_words": F.when(has_repeats, _covered_words(windows)).otherwise(0),
     }
     keys = [name for name in rows.columns if name != "text"]
-    return split.withColumn("windows", hashed).select(*keys, *(count.cast("long").alias(name) for name, count in counts.items()))
+    measures = (count.cast("long").alias(name) for name, count in counts.items())
+    return split.withColumn("windows", hashed).select(*keys, *measures)
 
 
 def _covered_words(windows: Column) -> Column:
@@ -153,7 +155,8 @@ def _covered_words(windows: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1)["hash"] == window["hash"]) | (F.get(ordered, at + 1)["hash"] == window["hash"])
+            previous, following = (F.get(ordered, at + step)["hash"] for step in (-1, 1))
+            return (previous == window["hash"]) | (following == window["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

@@ -36,7 +36,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, with repeated payloads as revisits, and list what reading the archives finds."""
     archives = warc.write_archives(read_table(spark, data_dir, "pages"), scratch_path(spark), min_revisit_bytes=0)
-    return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    records = warc.read_archives(archives)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

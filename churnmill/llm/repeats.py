@@ -90,7 +90,8 @@ def _repeated_spans(texts: DataFrame, length: int, max_bucket: int, scratch: Scr
     contested = shared.where("mixed")
     example = [F.first(name).alias(name) for name in (*_ROW, "start", "length", "anchor")]
     kinds = contested.groupBy(*_PIECE).agg(F.count("*").alias("copies"), *example)
-    wanted = kinds.groupBy(*_ROW).agg(F.collect_list(F.struct(*_PIECE, "copies", "anchor", "start", "length")).alias("wanted"))
+    request = F.struct(*_PIECE, "copies", "anchor", "start", "length")
+    wanted = kinds.groupBy(*_ROW).agg(F.collect_list(request).alias("wanted"))
     schema = "bucket long, digest long, copies long, anchor int, text binary"
     # A repeated row delivers its pieces again, which is harmless: they have several copies anyway.
     holders = lookup(texts, scratch.table(wanted), _ROW, "inner")
@@ -278,4 +279,5 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             readable.append(None if missing else "".join(part.decode(errors="ignore") for part in parts))
         sizes = pa.array(map(len, texts), pa.int64())
         cut = [pa.array(removed, _SPANS), pa.array(kept, pa.binary()), pa.array(readable, pa.string())]
-        yield pa.record_batch([rows["doc_id"], sizes, *cut, rows["rest"]], ["doc_id", "n_bytes", "spans", "kept", "text", "rest"])
+        names = ["doc_id", "n_bytes", "spans", "kept", "text", "rest"]
+        yield pa.record_batch([rows["doc_id"], sizes, *cut, rows["rest"]], names)

@@ -81,7 +81,8 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = chunks.dictionary_encode()
-        encoded = pa.array(self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(coded.indices)
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._look_up(different), pa.large_binary()).take(coded.indices)
         _, offsets, ids = encoded.buffers()
         bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)].tolist()
         return [ids[start:end].to_pybytes() if end > start else b"" for start, end in zip(bounds, bounds[1:])]
@@ -138,7 +139,9 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return ends
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], holder: Broadcast, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
+def _pieces(
+    batches: Iterator[pa.RecordBatch], holder: Broadcast, capacity: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
     # A task has one core. The encoder stays in the broadcast value, which a worker keeps between tasks.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     if "encoder" not in holder.value:

@@ -108,7 +108,8 @@ def _threat(state: Token | str, token: Token):
 def clause_grammar() -> Transducer:
     """The five transducers composed into one, which reads the kinds of words."""
     grammar = Transducer.of(None, lambda state, kind: (state, Token(kind), 1.0), _KINDS)
-    for start, step in ((0, _negation), ((False, False), _reported_speech), (False, _target), (None, _insult), ("start", _threat)):
+    starts = {_negation: 0, _reported_speech: (False, False), _target: False, _insult: None, _threat: "start"}
+    for step, start in starts.items():
         grammar = grammar.compose(Transducer.of(start, step, grammar.outputs))
     return grammar
 
@@ -135,7 +136,8 @@ class Tokens(NamedTuple):
             texts = [text.replace(mark, plain) if mark[0] in text else text for text in texts]
         words, data = Words.of(texts, _WORD_BYTES), b"\n".join([b"", *texts, b""])
         edges = np.concatenate(([0], np.column_stack((words.starts, words.ends)).ravel(), [len(data)]))
-        parts = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
         coded = parts.dictionary_encode()
         return cls(coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy(), 2 * words.bounds)
 

@@ -70,9 +70,11 @@ def train_toxicity(
     lexicon always looks better on its own texts.
     """
     known = labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).cast("int").alias("label"))
-    known = known.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = known.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    texts = docs.select(F.col(id_column).alias("doc_id"), utf8(text_column).alias("text")).join(F.broadcast(sample), "doc_id")
+    texts = docs.select(F.col(id_column).alias("doc_id"), utf8(text_column).alias("text"))
+    texts = texts.join(F.broadcast(sample), "doc_id")
     with Scratch(docs.sparkSession) as scratch:
         examples = latest_per_key(texts.withColumn("hash", F.xxhash64("text")), ["hash"], ["label"])
         examples = scratch.table(examples.select(F.pmod("hash", F.lit(_FOLDS)).alias("fold"), "label", "text"))
@@ -82,9 +84,12 @@ def train_toxicity(
         if not sizes.sum(axis=0).all():
             return ToxicityModel()
         entries, counts = _candidates(examples, sizes.sum(axis=0), max_entries)
-        lexicons = [_lexicon(entries, counts.sum(axis=1) - counts[:, fold], sizes.sum(axis=0) - sizes[fold]) for fold in range(_FOLDS)]
+        lexicons = [
+            _lexicon(entries, counts.sum(axis=1) - counts[:, fold], sizes.sum(axis=0) - sizes[fold])
+            for fold in range(_FOLDS)
+        ]
         summarize = partial(_summaries, matchers=[Matcher(lexicon) for lexicon in lexicons])
-        summaries = examples.mapInArrow(summarize, "label int, summary array<double>").orderBy("label", "summary").collect()
+        summaries = sorted(examples.mapInArrow(summarize, "label int, summary array<double>").collect())
     return ToxicityModel(_lexicon(entries, counts.sum(axis=1), sizes.sum(axis=0)), _fit(summaries))
 
 
@@ -98,7 +103,9 @@ def _candidates(examples: DataFrame, sizes: np.ndarray, limit: int) -> tuple[lis
     sightings = examples.mapInArrow(_sightings, "fold int, label int, entry string, texts long")
     cells = F.array(*(holders(label, fold) for fold in range(_FOLDS) for label in (0, 1)))
     counted = sightings.groupBy("entry").agg(holders(0).alias("clean"), holders(1).alias("toxic"), cells.alias("cells"))
-    leaning = counted.where((F.col("toxic") > 2) & (F.col("toxic") / sizes[1] > _MIN_ODDS_RATIO / 3 * F.col("clean") / sizes[0]))
+    # An entry may be weaker overall than in some folds, so this limit is looser than the lexicon's.
+    is_leaning = F.col("toxic") / sizes[1] > _MIN_ODDS_RATIO / 3 * F.col("clean") / sizes[0]
+    leaning = counted.where((F.col("toxic") > 2) & is_leaning)
     rows = leaning.orderBy(F.desc("toxic"), "entry").limit(limit).collect()
     return [row.entry for row in rows], np.array([row.cells for row in rows], float).reshape(-1, _FOLDS, 2)
 
@@ -157,7 +164,8 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = entries.indices.to_numpy()[np.repeat(firsts[words], fans) + ramps(fans)]
         texts = np.bincount(distinct(np.repeat(owners, fans) * size + held) % size, minlength=size)
         group = [np.full(size, value, np.int32) for value in (fold, label)]
-        yield pa.record_batch([*group, entries.dictionary, texts], ["fold", "label", "entry", "texts"]).filter(texts > 0)
+        counted = pa.record_batch([*group, entries.dictionary, texts], ["fold", "label", "entry", "texts"])
+        yield counted.filter(texts > 0)
 
 
 def _summaries(batches: Iterator[pa.RecordBatch], matchers: list[Matcher]) -> Iterator[pa.RecordBatch]:
@@ -166,9 +174,12 @@ def _summaries(batches: Iterator[pa.RecordBatch], matchers: list[Matcher]) -> It
         yield pa.record_batch([np.full(len(summaries), label, np.int32), pa.array(summaries)], ["label", "summary"])
 
 
-def _score(batches: Iterator[pa.RecordBatch], matcher: Matcher, coefficients: tuple[float, ...]) -> Iterator[pa.RecordBatch]:
+def _score(
+    batches: Iterator[pa.RecordBatch], matcher: Matcher, coefficients: tuple[float, ...]
+) -> Iterator[pa.RecordBatch]:
     for rows, texts in slices(batches):
         tokens = Tokens.of(texts)
         clauses = matcher.clauses(tokens)
         margins = (np.array(list(map(_summary, clauses, np.diff(tokens.bounds) // 2))) * coefficients).sum(axis=1)
-        yield pa.record_batch([rows["doc_id"], _sigmoid(margins), pa.array(clauses, _CLAUSES)], ["doc_id", "score", "clauses"])
+        columns = [rows["doc_id"], _sigmoid(margins), pa.array(clauses, _CLAUSES)]
+        yield pa.record_batch(columns, ["doc_id", "score", "clauses"])

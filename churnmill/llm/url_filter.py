@@ -101,7 +101,8 @@ def judge_hosts(hosts: DataFrame, edges: DataFrame, propagation: Propagation, sc
     reverse = edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
     trust = personalised_pagerank(hosts.where(trusted), edges, propagation, scratch)
     distrust = personalised_pagerank(hosts.where(blocked), reverse, propagation, scratch)
-    scored = hosts.join(trust.toDF("host", "trust"), "host", "left").join(distrust.toDF("host", "distrust"), "host", "left")
+    scored = hosts.join(trust.toDF("host", "trust"), "host", "left")
+    scored = scored.join(distrust.toDF("host", "distrust"), "host", "left")
     suspect = ~trusted & (F.col("distrust") >= propagation.min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.when(blocked | suspect, "block").otherwise("allow")
     return scored.fillna(0.0, ["trust", "distrust"]).withColumn("host_verdict", verdict)
@@ -127,8 +128,9 @@ def personalised_pagerank(seeds: DataFrame, edges: DataFrame, propagation: Propa
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """The rules for each host's domains, as structs that sort by precedence."""
     name = F.concat(_lower(F.col("host")), F.col("path"))
-    rule = F.struct(F.length(name).alias("length"), F.length("host").alias("depth"), "verdict", "path", name.alias("rule"))
-    listed = rules.select("host", "path", "verdict").dropna().select(_lower(F.col("host")).alias("domain"), rule.alias("rule"))
+    precedence = F.length(name).alias("length"), F.length("host").alias("depth"), F.col("verdict")
+    rule = F.struct(*precedence, "path", name.alias("rule")).alias("rule")
+    listed = rules.dropna(subset=["host", "path", "verdict"]).select(_lower(F.col("host")).alias("domain"), rule)
     fitting = hosts.select("host", F.explode(_domains(F.col("host"))).alias("domain")).join(listed, "domain")
     return fitting.groupBy("host").agg(F.collect_set("rule").alias("rules"))
 

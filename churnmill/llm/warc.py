@@ -34,6 +34,7 @@ _READ_BYTES = 1 << 16
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = zlib.MAX_WBITS | 16
 _GZIP_START = b"\x1f\x8b\x08"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _NO_URL = "about:blank"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 _PAGE_URN = re.compile(r"<urn:page:(-?\d+):")
@@ -113,7 +114,7 @@ def base32_digest(content: bytes, algorithm: str = "sha1") -> str:
 def encode_record(page_id: int | None, url: str | None, payload: bytes, original: int | None, date: str) -> bytes:
     """The gzip member of a page: a revisit if ``original`` is another page, else a response."""
     digest, revisit = base32_digest(payload), original is not None and original != page_id
-    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    block = _HTTP_HEAD % len(payload)
     block += b"" if revisit else payload
     headers = {
         "WARC-Type": "revisit" if revisit else "response",

@@ -49,16 +49,20 @@ def test_viterbi_and_the_likelihood_agree_with_enumeration():
         paths = {size: list(itertools.product([False, True], repeat=size)) for size in (5, 1)}
         assert model.decode(positions) == list(max(paths[5], key=score))
         value, gradient = likelihood(parameters)
-        assert value == pytest.approx(sum(np.logaddexp.reduce([*map(score, paths[n])]) - score(labels[:n]) for n in paths))
-        assert gradient == pytest.approx([(likelihood(parameters + 1e-6 * step)[0] - value) / 1e-6 for step in np.eye(7)], abs=1e-4)
+        assert value == pytest.approx(
+            sum(np.logaddexp.reduce([*map(score, paths[n])]) - score(labels[:n]) for n in paths)
+        )
+        assert gradient == pytest.approx(
+            [(likelihood(parameters + 1e-6 * step)[0] - value) / 1e-6 for step in np.eye(7)], abs=1e-4
+        )
 
 
 # The pages are made up for the test.
 @pytest.mark.parametrize(
     "page",
     [
-        f"<header><h1>The Town Crier</h1></header><main><article>{BODY}</article><section id=comments>{REMARK}</section>"
-        f"</main><aside>{REMARK}</aside><footer>{REMARK}",
+        f"<header><h1>The Town Crier</h1></header><main><article>{BODY}</article>"
+        f"<section id=comments>{REMARK}</section></main><aside>{REMARK}</aside><footer>{REMARK}",
         f"<div id=cookieBar>{REMARK}</div><div class='post has-sidebar'>{BODY}</div><div class=sidebar>{REMARK}</div>",
         f"<article>{BODY}<form>{REMARK}</form><div class=comment>{REMARK}</div></article>",
         f"<div><a href=/>Home</a> <a href=/n>News</a></div><div>{BODY}</div><div><h3>2 comments</h3>{REMARK}</div>",

@@ -59,7 +59,9 @@ def test_sets_that_are_barely_similar_share_a_signature(percent):
         rarity = np.where(np.arange(union) < shared, rng.integers(1, 64, union), 400)
         for split in (shared, (shared + union) // 2):
             one, other = np.arange(split), np.r_[:shared, split:union]
-            assert set(set_prefix(tokens[one], rarity[one], percent)) & set(set_prefix(tokens[other], rarity[other], percent))
+            assert set(set_prefix(tokens[one], rarity[one], percent)) & set(
+                set_prefix(tokens[other], rarity[other], percent)
+            )
 
 
 def test_the_threshold_itself_links(frame):

@@ -34,15 +34,20 @@ def test_notices_are_found_anywhere_and_look_alikes_are_not(frame):
         *((text, UNKNOWN) for text in ODD_TEXTS),
     ]
     rows = [*enumerate(text for text, _ in cases), (2, cases[2][0]), (None, cases[4][0])]
-    found = scan_licenses(frame(DOCS, *rows).withColumn("words", F.lit("clash"))).orderBy(F.asc_nulls_last("doc_id")).collect()
+    found = scan_licenses(
+        frame(DOCS, *rows).withColumn("words", F.lit("clash"))
+    ).orderBy(F.asc_nulls_last("doc_id")).collect()
     assert [row.license for row in found] == [family for _, family in [*cases[:3], *cases[2:], cases[4]]]
     assert found[0].notices[0].paragraph == 1 and found[-2].notices == []
     assert abs(found[2].probability - probabilities(cases[2][0])["CC-BY-SA"]) < 1e-6
 
 
 def test_every_notice_of_the_sample_is_found_and_nothing_else(spark, sample_dir):
-    marks = {"MIT License": "MIT", "Apache Lic": "Apache", "GNU Gen": "GPL", "CC BY-NC": "CC-BY-NC", "rights reserved.": "proprietary"}
-    found = license_findings(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id").collect()
+    marks = {"MIT License": "MIT", "Apache License": "Apache", "GNU General": "GPL", "CC BY-NC": "CC-BY-NC"}
+    marks["All rights reserved."] = "proprietary"
+    found = license_findings(spark, sample_dir).join(
+        spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id"
+    ).collect()
     stated = [{family for mark, family in marks.items() if mark in row.text} for row in found]
     assert any(stated) and [{notice.family for notice in row.notices} for row in found] == stated
 

@@ -15,7 +15,7 @@ from churnmill.llm.queries import packed_pieces
 from churnmill.llm.tokens import Encoder, default_tokenizer, token_pieces
 from tests.llm.corpora import DOCS, ODD_TEXTS, prose
 
-PARTS = [" ", "  ", "\n", "\t", ".", ",", "'", "'s", "a", "Zoo", "é", "×", "1", "\u00a0", "\u2003", "\x85", "日", "<|endoftext|>"]
+PARTS = [*" \n\t.,'!<aé×1\u00a0\u2003\x85日", "  ", "'s", "Zoo", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -63,9 +63,13 @@ def test_the_plan_packs_as_placing_the_pieces_one_by_one_would(histogram):
 
 def test_sequences_hold_every_document_whole_and_without_gaps(frame, tokenizer):
     rng = random.Random(2)
-    rows = [*enumerate([*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, *(prose(rng, rng.randrange(60)) for _ in range(200))])]
+    rows = [
+        *enumerate([*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, *(prose(rng, rng.randrange(60)) for _ in range(200))])
+    ]
     rows += [rows[9], (None, "no id")]
-    packed = pack(token_pieces(frame(DOCS, *rows), capacity=64).withColumns({"offset": F.lit(-1), "rank": F.lit(0)}), 64)
+    packed = pack(
+        token_pieces(frame(DOCS, *rows), capacity=64).withColumns({"offset": F.lit(-1), "rank": F.lit(0)}), 64
+    )
     expected = Counter()
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]

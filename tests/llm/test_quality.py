@@ -22,7 +22,9 @@ def measures(text):
 
 def test_measures_match_their_definitions(frame):
     rng = random.Random(3)
-    texts = [*ODD_TEXTS, "a\n \na\n \na \n#<b>|", "go " * 8, "go " * 9, prose(rng, 30_000, 2), prose(rng, 19), prose(rng, 20)]
+    texts = [
+        *ODD_TEXTS, "a\n \na\n \na \n#<b>|", "go " * 8, "go " * 9, prose(rng, 30_000, 2), prose(rng, 19), prose(rng, 20)
+    ]
     texts += [prose(rng, rng.randrange(120), rng.choice([1, 2, 50])).replace("w1 ", "w1\n") for _ in range(60)]
     rows = [*((doc_id, text, None) for doc_id, text in enumerate(texts)), (1, "again", "a"), (None, "no id", "a")]
     found = judge_documents(frame(SOURCED, *rows).withColumn("words", F.lit(1))).collect()
@@ -33,12 +35,16 @@ def test_measures_match_their_definitions(frame):
 def test_a_large_bad_host_is_rejected_and_a_tiny_one_gets_the_benefit_of_the_doubt(frame):
     rng = random.Random(4)
     records = {"farm": (10, 90), "tiny": (1, 2), None: (1, 30)} | {f"site{n}": (27, 3) for n in range(12)}
-    texts = [(prose(rng, 40 if n < good else 3), host) for host, (good, bad) in records.items() for n in range(good + bad)]
+    texts = [
+        (prose(rng, 40 if n < good else 3), host) for host, (good, bad) in records.items() for n in range(good + bad)
+    ]
     docs = frame(SOURCED, *((doc_id, *row) for doc_id, row in enumerate(texts)))
     assert {row.host for row in judge_documents(docs).where("host_rejected").collect()} == {"farm"}
     kept = keep_good_documents(docs)
     assert kept.columns == docs.columns
-    assert Counter(row.source for row in kept.collect()) == {host: good for host, (good, _) in records.items() if host != "farm"}
+    assert Counter(row.source for row in kept.collect()) == {
+        host: good for host, (good, _) in records.items() if host != "farm"
+    }
 
 
 def test_verdicts_agree_with_the_labels(spark, sample_dir):

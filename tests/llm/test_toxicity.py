@@ -30,13 +30,17 @@ def test_composition_equals_running_one_transducer_after_the_other():
     delay = Transducer.of(0, lambda state, bit: (bit, state, 0.5 + state), [0, 1])
     bits = random.Random(0).choices([0, 1], k=50)
     middle = list(parity.run(bits))
-    apart = [(output, weight * factor) for (_, weight), (output, factor) in zip(middle, delay.run(bit for bit, _ in middle))]
+    apart = [
+        (output, weight * factor) for (_, weight), (output, factor) in zip(middle, delay.run(bit for bit, _ in middle))
+    ]
     assert list(parity.compose(delay).run(bits)) == apart
 
 
 def test_clauses_are_matched_with_their_context():
     found = Matcher({}).clauses(Tokens.of([b"", *(text.encode() for text, _, _ in SENTENCES), b"", b'"']))
-    assert [[clause.pattern for clause in clauses] for clauses in found] == [[], *(case[1] for case in SENTENCES), [], []]
+    assert [
+        [clause.pattern for clause in clauses] for clauses in found
+    ] == [[], *(case[1] for case in SENTENCES), [], []]
 
 
 def test_context_decides_without_any_labels_and_odd_rows_score(frame):

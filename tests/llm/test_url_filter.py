@@ -25,7 +25,9 @@ def test_hosts_paths_and_the_longest_rule(frame):
     ]
     rows = [(n, case[0], None) for n, case in enumerate(cases)]
     rules = frame(RULE_SCHEMA, *URL_RULES, URL_RULES[0], (None, "/", "block"))
-    found = judge_urls(frame(PAGES, *rows, rows[-1]).withColumn("host", F.lit("clash")), rules).orderBy("page_id").collect()
+    found = judge_urls(
+        frame(PAGES, *rows, rows[-1]).withColumn("host", F.lit("clash")), rules
+    ).orderBy("page_id").collect()
     assert [tuple(row[1:5]) for row in found] == [case[1:] for case in [*cases, cases[-1]]]
 
 
@@ -50,8 +52,12 @@ def test_pagerank_solves_its_linear_system(spark, frame):
         walk[target, source] = 0.5 / sum(source == other for other, _ in edges)
     with Scratch(spark) as scratch:
         graph = frame("source int, target int", *edges)
-        scores = dict(personalised_pagerank(frame("host int", (0,)), graph, Propagation(damping=0.5), scratch).collect())
-    assert [scores.get(host, 0) for host in range(5)] == pytest.approx(np.linalg.solve(np.eye(5) - walk, np.eye(5)[0]), abs=0.005)
+        scores = dict(
+            personalised_pagerank(frame("host int", (0,)), graph, Propagation(damping=0.5), scratch).collect()
+        )
+    assert [scores.get(host, 0) for host in range(5)] == pytest.approx(
+        np.linalg.solve(np.eye(5) - walk, np.eye(5)[0]), abs=0.005
+    )
 
 
 def test_an_empty_table_gives_no_rows(frame):

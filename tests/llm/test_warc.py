@@ -27,7 +27,9 @@ def test_pages_come_back_with_revisits_for_equal_payloads(frame, tmp_path):
     pages = frame(PAGES, *rows).withColumn("original", F.lit("clash"))
     found = read_archives(write_archives(pages, str(tmp_path), archive_bytes=700)).collect()
     refers = {5: -3, 8: 7, None: -3}
-    assert Counter((r.page_id, r.record_type, r.refers_to, r.payload_bytes, r.payload_digest) for r in found) == Counter(
+    assert Counter(
+        (r.page_id, r.record_type, r.refers_to, r.payload_bytes, r.payload_digest) for r in found
+    ) == Counter(
         (n, "revisit" if n in refers else "response", refers.get(n), len((html or "").encode()), digest(html))
         for n, _, html in rows
     )
