@@ -136,7 +136,9 @@ def loss_by_tree_count(rows: DataFrame, model: TreeModel, group: str) -> DataFra
     )
 
 
-def explain(rows: DataFrame, model: TreeModel, background: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def explain(
+    rows: DataFrame, model: TreeModel, background: DataFrame, names: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
     """The ``keep`` columns, ``probability``, ``base_value`` and a ``<name>_effect`` for each of ``names``.
 
     An effect is the input's exact Shapley value for the log-odds, where an unknown input follows the
@@ -157,7 +159,8 @@ def explain(rows: DataFrame, model: TreeModel, background: DataFrame, names: Seq
             add_effects(effects, matrix, *tree, share)
         *_, margins = staged_margins(matrix, base_margin, trees)
         effects[np.abs(effects) < _NEGLIGIBLE_EFFECT] = 0
-        return pa.StructArray.from_arrays([logistic(margins), *(effects[tested == name].sum(axis=0) for name in names)], fields)
+        by_name = (effects[tested == name].sum(axis=0) for name in names)
+        return pa.StructArray.from_arrays([logistic(margins), *by_name], fields)
 
     explained = rows.select(*keep, attribute.asNondeterministic()(*inputs.columns(rows)).alias("_parts"))
     probability, *effects = (F.col("_parts")[field].alias(field) for field in fields)

@@ -15,6 +15,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# At a branch, rows are of three kinds: off the input's path already, leaving it here, and staying on it.
+_FOLLOWS_BEFORE, _FOLLOWS_AFTER = np.array([[0], [1], [1]]), np.array([[0], [0], [1]])
+
 
 def branch_shares(splits, reached):
     """For each node, its share of its parent's background rows; half if the parent has none.
@@ -44,9 +47,9 @@ def add_effects(effects, matrix, splits, values, shares):
     points, weights = np.polynomial.legendre.leggauss((max(map(len, players.values()), default=1) + 1) // 2)
     known, weights = (points + 1) / 2, weights / 2
 
-    def factors(share):
-        """An input's factor at each point, for a row that has left its path and for one still on it."""
-        return np.stack([share * (1 - known), share * (1 - known) + known])
+    def factors(share, follows):
+        """An input's factor for each kind of row, at each point."""
+        return share * (1 - known) + follows * known
 
     def divided(numerator, denominator):
         return np.divide(numerator, denominator, out=np.zeros_like(denominator), where=denominator > 0)
@@ -58,13 +61,13 @@ def add_effects(effects, matrix, splits, values, shares):
         (column, is_threshold, bound), *sides = children[node]
         passes = matrix[column] <= bound if is_threshold else matrix[column] == bound
         share, followed = paths.get(column, (1.0, np.ones(len(passes), bool)))
-        # Rows are of three kinds: off this input's path before, leaving it here, and staying on it.
-        old, total = factors(share)[[0, 1, 1]], 0
+        old, total = factors(share, _FOLLOWS_BEFORE), 0
         for child, goes in zip(sides, (passes, ~passes)):
             narrower, follows = share * shares[child], followed & goes
-            new, kind = factors(narrower)[[0, 0, 1]], followed.astype(np.intp) + follows
+            new, kind = factors(narrower, _FOLLOWS_AFTER), followed.astype(np.intp) + follows
             below = walk(child, weight * divided(new, old).T[:, kind], paths | {column: (narrower, follows)})
-            change = divided(np.array([[0], [0], [1]]) - narrower, new) - divided(np.array([[0], [1], [1]]) - share, old)
+            # A leaf is credited at the last test of the input above it, so each test takes back the one before.
+            change = divided(_FOLLOWS_AFTER - narrower, new) - divided(_FOLLOWS_BEFORE - share, old)
             effects[column] += np.choose(kind, (change * weights) @ below)
             total = total + below
         return total

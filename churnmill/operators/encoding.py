@@ -86,7 +86,8 @@ class FeatureEncoder(Estimator):
         roles, spark = self.roles, dataset.sparkSession
         statistics = _statistics(dataset, roles)
         ranked = scan_groups(statistics, ["column_name"], [F.isnull("category"), F.col("category")], rank=position())
-        summaries = ranked.groupBy("column_name").agg(F.count("*").alias("size"), *(F.max(n).alias(n) for n in _MOMENTS))
+        moments = (F.max(name).alias(name) for name in _MOMENTS)
+        summaries = ranked.groupBy("column_name").agg(F.count("*").alias("size"), *moments)
         found = {row.column_name: row for row in summaries.collect()}
         numbers, texts, width = [], [], 0
         for block in ("binary", "numeric", "categorical"):
@@ -100,8 +101,9 @@ class FeatureEncoder(Estimator):
                     width += found[name].size - skipped
         # One row per text column.
         blocks = F.broadcast(local_frame(spark, texts, "column_name string, block string, skipped int, base int"))
+        feature_no = (F.col("base") + F.col("rank")).cast("int").alias("feature_no")
         indicators = ranked.join(blocks, "column_name").where(F.col("rank") > F.col("skipped")).select(
-            (F.col("base") + F.col("rank")).cast("int").alias("feature_no"), "block", "column_name", "category", "row_count"
+            feature_no, "block", "column_name", "category", "row_count"
         )
         return FeatureEncoderModel(local_frame(spark, numbers, _COUNTED_SCHEMA).unionByName(indicators, True))
 
@@ -157,13 +159,15 @@ class FeatureEncoderModel(Model, MLReadable, MLWritable):
         return _listed(self.state)
 
     def numeric_features(self) -> list[Feature]:
-        return [Feature("numeric", row.column_name, None, row.mean, row.scale) for row in self._columns if row.block == "numeric"]
+        numbers = (row for row in self._columns if row.block == "numeric")
+        return [Feature("numeric", row.column_name, None, row.mean, row.scale) for row in numbers]
 
     def splittable(self, min_rows: int) -> "FeatureEncoderModel":
         """Only the numbers, and the categories other than null that at least ``min_rows`` fit rows had."""
         is_frequent = F.col("category").isNotNull() & (F.col("row_count") >= min_rows)
         kept = _listed(self.state.where((F.col("block") == "numeric") | is_frequent))
-        return FeatureEncoderModel(local_frame(self.state.sparkSession, [(no, *f) for no, f in enumerate(kept)], STATE_SCHEMA))
+        numbered = [(feature_no, *feature) for feature_no, feature in enumerate(kept)]
+        return FeatureEncoderModel(local_frame(self.state.sparkSession, numbered, STATE_SCHEMA))
 
     def with_indicators(self, rows: DataFrame, block: str, name: str, dtype: str = "int") -> DataFrame:
         """Add the block's zeros and ones as the array ``name``."""
@@ -173,7 +177,8 @@ class FeatureEncoderModel(Model, MLReadable, MLWritable):
             if column.categories is None:
                 helpers.append(f"_position_{len(helpers)}")
                 vocabulary = self.state.where(F.col("column_name") == column.name)
-                places = vocabulary.select(F.col("category").alias("_text"), (F.col("feature_no") - column.first + 1).alias(helpers[-1]))
+                places = vocabulary.select("category", F.col("feature_no") - column.first + 1)
+                places = places.toDF("_text", helpers[-1])
                 rows = lookup(rows.withColumn("_text", text), places, ["_text"]).drop("_text")
                 place = F.coalesce(helpers[-1], F.lit(0))
             else:
@@ -185,12 +190,14 @@ class FeatureEncoderModel(Model, MLReadable, MLWritable):
         numbers = F.array(*(standardized(dataset, feature) for feature in self.numeric_features()))
         for block in ("binary", "categorical"):
             dataset = self.with_indicators(dataset, block, f"_{block}", "double")
-        return dataset.withColumn("features", F.concat("_binary", numbers, "_categorical")).drop("_binary", "_categorical")
+        features = F.concat("_binary", numbers, "_categorical")
+        return dataset.withColumn("features", features).drop("_binary", "_categorical")
 
     @cached_property
     def _columns(self) -> list[Row]:
         """One row per encoded column, in order."""
-        figures = F.min("feature_no").alias("first"), F.count("*").alias("size"), *(F.max(n).alias(n) for n in ("mean", "scale"))
+        figures = [F.min("feature_no").alias("first"), F.count("*").alias("size")]
+        figures += [F.max(name).alias(name) for name in ("mean", "scale")]
         return sorted(self.state.groupBy("block", "column_name").agg(*figures).collect(), key=lambda row: row.first)
 
     @cached_property
@@ -199,7 +206,9 @@ class FeatureEncoderModel(Model, MLReadable, MLWritable):
         short = {row.column_name: [] for row in texts if row.size <= LITERAL_CATEGORIES}
         for feature in _listed(self.state.where(F.col("column_name").isin(list(short)))):
             short[feature.column_name].append(feature.category)
-        return [_TextColumn(row.block, row.column_name, row.first, row.size, short.get(row.column_name)) for row in texts]
+        return [
+            _TextColumn(row.block, row.column_name, row.first, row.size, short.get(row.column_name)) for row in texts
+        ]
 
     def to_frame(self) -> DataFrame:
         """The state as a table with one row per position. The constructor takes it back."""

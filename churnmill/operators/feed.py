@@ -32,7 +32,8 @@ def current_records(raw: DataFrame, extracts: DataFrame | None, events: DataFram
         extracts = local_frame(raw.sparkSession, [], EXTRACT_LINES_SCHEMA).select(*EXTRACT_ORDER)
     sources = {"raw": raw.select(ROW_ID, *CUSTOMER_COLUMNS), "extract": extracts, "feed": events}
     ranked = [
-        rows.withColumns({"source": F.lit(name), "rank": F.lit(rank)}) for rank, (name, rows) in enumerate(sources.items())
+        rows.withColumns({"source": F.lit(name), "rank": F.lit(rank)})
+        for rank, (name, rows) in enumerate(sources.items())
     ]
     candidates = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ranked)
     order = F.struct("rank", *EVENT_ORDER, *EXTRACT_ORDER, ROW_ID)

@@ -194,10 +194,12 @@ def refresh_training_table(
     current = materialize(current_records(stored, extracts, _winning_events(workspace, feed, request, raw_table)))
     raw.overwrite(current.select(stored.columns), request)
 
-    earlier = training.read() if training.versions() else local_frame(workspace.spark, [], "customer_id string, split string")
+    nobody = local_frame(workspace.spark, [], "customer_id string, split string")
+    earlier = training.read() if training.versions() else nobody
     sides = earlier.groupBy(CUSTOMER_ID).agg(F.max(SPLIT).alias("previous_split"))
     drawn = label_split(engineer_features(current), key=[CUSTOMER_ID])
     kept = drawn.join(sides, CUSTOMER_ID, "left").withColumn(SPLIT, F.coalesce("previous_split", SPLIT))
     description = training.description() or TRAINING_DESCRIPTION
-    training.overwrite(kept.select(*drawn.columns, "previous_split"), request, replace_schema=True, description=description)
+    version = kept.select(*drawn.columns, "previous_split")
+    training.overwrite(version, request, replace_schema=True, description=description)
     return training

@@ -51,15 +51,18 @@ def records_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     name, the first field counts. The lines are read twice, to infer and to convert, and stay in place.
     """
     names = [name for (name,) in _file_counts(headers).select("column_name").orderBy("column_name").collect()]
-    places = F.transform(F.lit(names).cast("array<string>"), lambda name: F.array_position("names", name).cast("int") - 1)
+    listed = F.lit(names).cast("array<string>")
+    places = F.transform(listed, lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = broadcast_if_small(headers.dropna().select("file_name", "header", places.alias("places")))
-    records = lines.where(is_record()).join(layouts, "file_name").where(_without_mark(F.col("line_text")) != F.col("header"))
+    records = lines.where(is_record()).join(layouts, "file_name")
+    records = records.where(_without_mark(F.col("line_text")) != F.col("header"))
     # As a generator's output, the split is computed once and not again for every column.
     split = records.select("places", F.explode(F.array(split_fields(F.col("line_text")))).alias("fields"))
     rows = split.select(F.explode(F.array(F.transform("places", lambda place: F.get("fields", place)))).alias("texts"))
     cells = rows.select(F.posexplode("texts").alias("index", "text"))
     widths = dict(cells.groupBy("index").agg(F.max(narrowest_type(F.col("text"))).alias("width")).dropna().collect())
-    columns = [_converted(F.col("texts")[at], INFERRED_TYPES[widths.get(at, -1)]).alias(name) for at, name in enumerate(names)]
+    types = [INFERRED_TYPES[widths.get(at, -1)] for at in range(len(names))]
+    columns = [_converted(F.col("texts")[at], types[at]).alias(name) for at, name in enumerate(names)]
     return rows.select(columns or [F.lit(None).cast("string").alias(_PLACEHOLDER)])
 
 
@@ -67,7 +70,9 @@ def describe_columns(table: DataFrame, headers: DataFrame) -> DataFrame:
     """Per column of a landed table: its type, the headers that name it, and counts of rows and values."""
     values = [F.col("`{}`".format(name.replace("`", "``"))) for name in table.columns]
     # Adding zero makes -0.0 the same value as 0.0.
-    texts = [(value + 0.0 if dtype == "double" else value).cast("string") for value, (_, dtype) in zip(values, table.dtypes)]
+    texts = [
+        (value + 0.0 if dtype == "double" else value).cast("string") for value, (_, dtype) in zip(values, table.dtypes)
+    ]
     tallies = table.select(F.posexplode(F.array(*texts)).alias("index", "value")).groupBy("index", "value").count()
     counts = tallies.groupBy("index").agg(
         F.sum("count").alias("row_count"),

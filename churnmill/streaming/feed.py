@@ -19,7 +19,7 @@ from churnmill.streaming.running import RunningStream, keep_current, start
 
 EVENT_PREDICTIONS = (
     "event_id bigint, event_time timestamp_ntz, customer_id string, model_version bigint, "
-    "probability double, predictions string, event_date date"
+    "probability double, predictions string"
 )
 
 
@@ -36,7 +36,7 @@ def score_events(
     interval: str | None = None,
 ) -> RunningStream:
     """Append one prediction per event. Restart the stream to switch to another model."""
-    table = workspace.log(name, EVENT_PREDICTIONS)
+    table = workspace.log(name, f"{EVENT_PREDICTIONS}, event_date date")
 
     def write(batch: DataFrame, request: str) -> None:
         table.append(_score_events(first_deliveries(batch, table.read()), deployment), request)

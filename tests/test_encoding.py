@@ -49,12 +49,16 @@ def test_numbers_held_as_text_are_parsed_alike_when_fitting_and_applying(encode)
 
 def test_a_huge_vocabulary_is_encoded_whole_and_stays_away_from_the_learner(spark, tmp_path):
     size = 100_050
-    rows = spark.range(size + 100).selectExpr(f"format_string('%06d', least(id, {size - 1})) AS x", f"if(id < {size}, 'No', 'Yes') AS churn")
+    rows = spark.range(size + 100).selectExpr(
+        f"format_string('%06d', least(id, {size - 1})) AS x", f"if(id < {size}, 'No', 'Yes') AS churn"
+    )
     roles = ColumnRoles(categorical=["x"])
     FeatureEncoder(roles).fit(rows).to_frame().write.parquet(str(tmp_path / "state"))
     encoder = FeatureEncoderModel(spark.read.parquet(str(tmp_path / "state")))
     encoded = encoder.transform(rows.where("x IN ('000000', '100020')"))
-    assert sorted_rows(encoded.select(F.size("features"), F.array_position("features", 1.0))) == [(size, 1), (size, 100_021)]
+    assert sorted_rows(
+        encoded.select(F.size("features"), F.array_position("features", 1.0))
+    ) == [(size, 1), (size, 100_021)]
     with Trainer(rows, roles) as trainer:
         model = trainer.fit(BoostingSettings(n_estimators=1))
     assert [feature.category for feature in model.preprocessing] == [model.nodes[0].category] == ["100049"]

@@ -81,9 +81,13 @@ def test_files_are_numbered_across_splits(spark, csv_folder, configured):
         numbered = sorted_rows(read_lines(spark, csv_folder), "file_name", "line_no", "line_text", "line_id")
     written = awkward.tables()["extract_lines"]
     expected = sorted((line["file_name"], line["line_no"], line["line_text"]) for line in written)
-    assert [line[:3] for line in numbered] == [(f"day/{name}", no, text.lstrip("\ufeff")) for name, no, text in expected]
+    assert [line[:3] for line in numbered] == [
+        (f"day/{name}", no, text.lstrip("\ufeff")) for name, no, text in expected
+    ]
     assert len({line_id for *_, line_id in numbered}) == len(expected)
-    assert sorted_rows(read_lines(spark, f"{csv_folder}/d*/*.csv"), "file_name", "line_no", "line_text", "line_id") == numbered
+    assert sorted_rows(
+        read_lines(spark, f"{csv_folder}/d*/*.csv"), "file_name", "line_no", "line_text", "line_id"
+    ) == numbered
 
 
 def test_a_new_file_moves_no_row_between_train_and_test(workspace, csv_folder):
@@ -103,7 +107,9 @@ def test_fields_are_matched_by_header_name(spark, workspace, tmp_path):
     for name, text in files.items():
         (tmp_path / name).write_text(text)
     table, report = land_by_header(workspace, str(tmp_path), "first")
-    assert sorted_rows(spark.table(table.name), "id", "amount", "note") == [(1, 2, "x"), (2, 0, None), (3, 0, None), (4, 2, "7")]
+    assert sorted_rows(spark.table(table.name), "id", "amount", "note") == [
+        (1, 2, "x"), (2, 0, None), (3, 0, None), (4, 2, "7")
+    ]
     assert sorted_rows(describe_columns(table.read(), file_headers(read_lines(spark, str(tmp_path))))) == [
         ("amount", "double", 3, 4, 4, 2),
         ("big.one", "bigint", 1, 4, 1, 1),

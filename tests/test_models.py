@@ -153,15 +153,20 @@ def test_effects_are_the_shapley_values_of_all_coalitions(frame, customers):
         if node.leaf_value is not None:
             return node.leaf_value
         sides = [[other for other in background if passes(node, other) == side] for side in (True, False)]
-        share = passes(node, record) if node.input_name in known else len(sides[0]) / len(background) if background else 0.5
-        yes, no = (expected(tree, tree[n], record, known, side) for n, side in zip((node.yes_node, node.no_node), sides))
+        share = len(sides[0]) / len(background) if background else 0.5
+        share = passes(node, record) if node.input_name in known else share
+        yes, no = (
+            expected(tree, tree[n], record, known, side) for n, side in zip((node.yes_node, node.no_node), sides)
+        )
         return share * yes + (1 - share) * no
 
     # So few background rows leave some branches without any.
     explained = explain(rows.where("id < 25"), model, rows.where("id >= 390"), names, keep=["id"])
     for number, probability, base_value, *effects in explained.collect():
         worth = {
-            frozenset(known): sum(expected(tree, tree[0], records[number], known, records[390:]) for tree in model.trees())
+            frozenset(known): sum(
+                expected(tree, tree[0], records[number], known, records[390:]) for tree in model.trees()
+            )
             for size in range(5)
             for known in itertools.combinations(names, size)
         }

@@ -153,7 +153,9 @@ def test_preparing_again_keeps_what_the_feed_changed(spark, workspace, awkward_d
     for day, batch in enumerate(("event_id < 70", "event_id >= 70")):
         preparation.merge_feed(workspace, feed.where(batch), f"merge {day}")
         training = preparation.prepare_training_table(workspace, extracts, f"prepare {day}").read()
-    events = sorted_rows(feed.where("customer_id IS NOT NULL"), "event_time", "event_id", "customer_id", "payment_method")
+    events = sorted_rows(
+        feed.where("customer_id IS NOT NULL"), "event_time", "event_id", "customer_id", "payment_method"
+    )
     published = sorted_rows(training, "customer_id", "payment_method")
     assert len(dict(published)) == len(published) and dict(event[2:] for event in events).items() <= set(published)
 
@@ -163,18 +165,24 @@ def test_a_refresh_upserts_keeps_the_split_and_survives_stops(spark, workspace,
     workspace.table("subscribers").overwrite(stored, "land")
     first = preparation.publish_training_table(workspace, stored, "first", description="Owned by finance").read()
     extracts = table_path(awkward_dir, "extract_lines")
-    assert run_with_stops(lambda: preparation.refresh_training_table(workspace, "next", extracts, feed.where("event_id < 30"))) == 3
+    assert run_with_stops(
+        lambda: preparation.refresh_training_table(workspace, "next", extracts, feed.where("event_id < 30"))
+    ) == 3
     table = workspace.table("training")
     assert table.versions() == [0, 1] and table.description() == "Owned by finance"
     sides = dict(sorted_rows(first, "customer_id", "split"))
     for row in table.read().collect():
         assert row.previous_split == sides.get(row.customer_id) and row.previous_split in (None, row.split)
-    assert workspace.table("subscribers").read().count() == table.read().select("customer_id").dropna().distinct().count()
+    assert workspace.table(
+        "subscribers"
+    ).read().count() == table.read().select("customer_id").dropna().distinct().count()
 
 
 def test_the_refreshed_records_are_the_last_of_the_best_source(spark, awkward_dir):
     refreshed = ingestion.refresh_training_table(spark, awkward_dir)
-    assert_matches_sql(refreshed.select("customer_id", "payment_method", "source"), ingestion_sql.REFRESHED_SOURCES, awkward_dir)
+    assert_matches_sql(
+        refreshed.select("customer_id", "payment_method", "source"), ingestion_sql.REFRESHED_SOURCES, awkward_dir
+    )
 
 
 def test_a_description_set_in_the_catalog_survives_publishing(spark, workspace, awkward_dir):

@@ -159,15 +159,21 @@ def test_another_label_is_learned_from_other_columns(query, trained):
     rows = trained[query].result()
     held_out = rows.where("eval_set = 'val'")
     assert held_out.count() == math.ceil(rows.count() / 5)
-    assert 0.86 < curves.summarize(curves.threshold_sweep(held_out, [], queries.LONG_CONTRACT), []).first().roc_auc < 0.97
+    assert 0.86 < curves.summarize(
+        curves.threshold_sweep(held_out, [], queries.LONG_CONTRACT), []
+    ).first().roc_auc < 0.97
     assert rows.where((F.col("score") > 0.5) != (F.col("predictions") == "Biennial")).isEmpty()
 
 
 def test_any_table_gets_a_complete_run(spark, registry):
-    parts = spark.range(200).selectExpr("string(id) AS row_id", "id % 10 AS churn", "if(id < 190, int(id % 10 > 6), 2) AS broken")
+    parts = spark.range(200).selectExpr(
+        "string(id) AS row_id", "id % 10 AS churn", "if(id < 190, int(id % 10 > 6), 2) AS broken"
+    )
     target = Target("broken", "1", "0", "risk")
     settings = replace(TINY, learning_rate=1.0)
-    run_id, table = training.train_classifier(registry, parts, "first", ["row_id"], target, ColumnRoles(numeric=["churn"]), settings)
+    run_id, table = training.train_classifier(
+        registry, parts, "first", ["row_id"], target, ColumnRoles(numeric=["churn"]), settings
+    )
     assert table.read().columns == ["row_id", "broken", "eval_set", "risk", "predictions"]
     assert table.read().where("predictions = string(broken)").count() == table.read().count() == 190
     assert load_run_model(registry, run_id).target == target
@@ -177,7 +183,9 @@ def test_any_table_gets_a_complete_run(spark, registry):
 
 
 def test_folds_share_out_all_rows_evenly(spark, awkward_dir):
-    folds = queries.cross_validated_f1(spark, awkward_dir, 4, replace(TINY, learning_rate=1.0)).orderBy("fold_no").collect()
+    folds = queries.cross_validated_f1(
+        spark, awkward_dir, 4, replace(TINY, learning_rate=1.0)
+    ).orderBy("fold_no").collect()
     total = training.train_rows(current_version(spark, awkward_dir)).count()
     assert [fold.val_count for fold in folds] == [len(range(start, total, 4)) for start in range(4)]
     scores = [2 * fold.tp / (2 * fold.tp + fold.fp + fold.fn) for fold in folds]

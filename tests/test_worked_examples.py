@@ -49,7 +49,8 @@ def folder(tmp_path_factory):
             "run_id metric_name metric_value logged_at",
             *[(10, "val_f1_score", value, day(n)) for value, n in ((0.9, 1), (0.5, 2), (math.nan, 3))],
             *[(11, "val_f1_score", value, day(2)) for value in (0.7, 0.6)],
-            *[(13, "val_f1_score", 0.99, day(4)), (14, "val_f1_score", 0.7, day(5)), (10, "training_f1_score", 0.75, day(1))],
+            *[(13, "val_f1_score", 0.99, day(4)), (14, "val_f1_score", 0.7, day(5))],
+            (10, "training_f1_score", 0.75, day(1)),
         ),
         "model_versions": table(
             "model_name model_version run_id description",
@@ -77,7 +78,9 @@ def folder(tmp_path_factory):
 
 
 ANSWERS = [
-    (registry.latest_experiment, "model_name match_count experiment_id", [("all", 4, 3), ("m", 3, 1), ("none", 0, None)]),
+    (registry.latest_experiment, "model_name match_count experiment_id", [
+        ("all", 4, 3), ("m", 3, 1), ("none", 0, None)
+    ]),
     (registry.best_run, "run_rank run_id val_f1", [(1, 11, 0.7), (2, 10, 0.5), (3, 12, None)]),
     (
         registry.parameter_effects,
@@ -111,7 +114,9 @@ ANSWERS = [
         [(10, 3, 2, day(1), day(4)), (11, 1, 0, None, None)],
     ),
     (registry.retention_targets, "target_rank customer_id probability", [(1, "b", 0.8), (2, "c", 0.8)]),
-    (versions.split_leakage, "table_version test_customers leaked_customers leaked_share", [(1, 2, 1, 0.5), (3, 2, 0, 0)]),
+    (versions.split_leakage, "table_version test_customers leaked_customers leaked_share", [
+        (1, 2, 1, 0.5), (3, 2, 0, 0)
+    ]),
 ]
 
 
@@ -156,5 +161,7 @@ def test_one_huge_outlier_does_not_flatten_the_binned_density(frame):
     values = [*map(float, range(999)), 1e15]
     curve = density_by_class(frame("x double, c string", *((v, "a") for v in values)), "x", "c", ["a"], 64).collect()
     width = curve[0].bandwidth
-    exact = [sum(math.exp(-(((p.grid_value - v) / width) ** 2) / 2) for v in values) / (1000 * width * math.tau**0.5) for p in curve]
+    exact = [sum(
+        math.exp(-(((p.grid_value - v) / width) ** 2) / 2) for v in values
+    ) / (1000 * width * math.tau**0.5) for p in curve]
     assert [point.density for point in curve] == pytest.approx(exact, abs=0.01 * max(exact))
