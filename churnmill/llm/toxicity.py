@@ -21,8 +21,9 @@ from churnmill.llm.toxic_grammar import Clause, Matcher, Tokens, entries_of, nor
 from churnmill.operators.keyed import latest_per_key
 
 _FOLDS = 4
-# An entry needs this log-likelihood ratio against the share of toxic texts, and at least these odds.
-_MIN_EVIDENCE = 7.0
+# Evidence is the log-likelihood ratio against the share of toxic texts. An entry needs the first
+# amount to count at all and the second to count fully, and at least these odds.
+_MIN_EVIDENCE, _FULL_EVIDENCE = 3.5, 8.0
 _MIN_ODDS_RATIO = 12.0
 # Without labels: one insult aimed at someone, or one threat, makes a text toxic. See ``_summary``.
 _PRIOR = (-4.0, 2.2, 0.0, 0.0, 0.0)
@@ -105,13 +106,13 @@ def _candidates(examples: DataFrame, sizes: np.ndarray, limit: int) -> tuple[lis
     counted = sightings.groupBy("entry").agg(holders(0).alias("clean"), holders(1).alias("toxic"), cells.alias("cells"))
     # An entry may be weaker overall than in some folds, so this limit is looser than the lexicon's.
     is_leaning = F.col("toxic") / sizes[1] > _MIN_ODDS_RATIO / 3 * F.col("clean") / sizes[0]
-    leaning = counted.where((F.col("toxic") > 2) & is_leaning)
+    leaning = counted.where((F.col("toxic") > 1) & is_leaning)
     rows = leaning.orderBy(F.desc("toxic"), "entry").limit(limit).collect()
     return [row.entry for row in rows], np.array([row.cells for row in rows], float).reshape(-1, _FOLDS, 2)
 
 
 def _lexicon(entries: list[str], counts: np.ndarray, sizes: np.ndarray) -> dict[str, float]:
-    """The entries that are clearly more frequent in toxic texts, weighted by the log of their odds ratio."""
+    """The entries that are more frequent in toxic texts, weighted by the log of their odds ratio."""
     if not sizes.all():
         return {}
     shares = sizes / sizes.sum()
@@ -120,7 +121,7 @@ def _lexicon(entries: list[str], counts: np.ndarray, sizes: np.ndarray) -> dict[
     clean, toxic = ((counts + shares) / sizes).T
     ratios = toxic / clean
     chosen = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (ratios >= _MIN_ODDS_RATIO))
-    return {entries[at]: math.log(ratios[at]) for at in chosen}
+    return {entries[at]: math.log(ratios[at]) * min(float(evidence[at]) / _FULL_EVIDENCE, 1) ** 2 for at in chosen}
 
 
 def _summary(clauses: list[Clause], words: int) -> list[float]:
