@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +39,8 @@ class ContainmentSearch:
     words must occur whole. Null and wordless texts match nothing, on either side. Ids may be null or
     repeated.
 
-    Items are indexed in blocks of about ``block_bytes`` of text, which bounds what the driver holds and
-    broadcasts at a time. The documents are read once per block.
+    Items are indexed in blocks of about ``block_bytes`` of text, which bounds what is collected and
+    broadcast at a time. The documents are read once per block.
     """
 
     items: DataFrame
@@ -80,7 +80,8 @@ class ContainmentSearch:
             found = None
             for block in range(blocks):
                 part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-                index = spark.sparkContext.broadcast(self._index(part))
+                # A plain pickle would name the index's class, which executors need not be able to import.
+                index = spark.sparkContext.broadcast(cloudpickle.dumps(self._index(part)))
                 hits = scratch.table(rows.select(*_ROW, "text").mapInArrow(partial(_search, index=index), schema))
                 index.destroy()
                 found = hits if found is None else found.union(hits)
@@ -158,10 +159,11 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def _search(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
+    by_width = cloudpickle.loads(index.value)
     for rows, texts in slices(batches):
         words = Words.of(texts, AT_PUNCTUATION)
         hashes = words.hashes()
-        found = [match for sketches in index.value for match in sketches.search(hashes, words.bounds)]
+        found = [match for sketches in by_width for match in sketches.search(hashes, words.bounds)]
         if found:
             numbers, item_ids, shares = zip(*found)
             columns = [*rows.select(_ROW).take(list(numbers)).columns, pa.array(item_ids, pa.int64()), pa.array(shares)]

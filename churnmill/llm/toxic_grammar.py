@@ -5,7 +5,6 @@ what is aimed at someone, and match insults and threats. "You are an idiot" so s
 "you are not an idiot" and "she said that he was an idiot".
 """
 
-import functools
 import re
 import string
 from collections.abc import Iterator
@@ -104,7 +103,6 @@ def _threat(state: Token | str, token: Token):
     return "intent" if token.kind == "intent" or isinstance(state, Token) else state, token, 1.0
 
 
-@functools.cache
 def clause_grammar() -> Transducer:
     """The five transducers composed into one, which reads the kinds of words."""
     grammar = Transducer.of(None, lambda state, kind: (state, Token(kind), 1.0), _KINDS)
