@@ -145,7 +145,7 @@ class _TextColumn(NamedTuple):
 class FeatureEncoderModel(Model, MLReadable, MLWritable):
     """Fitted preprocessing. ``transform`` adds ``features`` with built-in expressions only.
 
-    The ``state`` is a table with a row per feature, so its size is not limited by the driver. A short
+    The ``state`` is a table with a row per feature, so it need not fit in one process. A short
     vocabulary goes into the plan as a literal, and a long one is joined.
     """
 
@@ -155,7 +155,7 @@ class FeatureEncoderModel(Model, MLReadable, MLWritable):
 
     @property
     def features(self) -> list[Feature]:
-        """The whole state, in order, on the driver. See ``splittable`` for a way to shorten it first."""
+        """The whole state, collected in order. See ``splittable`` for a way to shorten it first."""
         return _listed(self.state)
 
     def numeric_features(self) -> list[Feature]:

@@ -161,7 +161,7 @@ def backtest(saved_models: DataFrame, history: DataFrame) -> DataFrame:
     """Every saved model's counts, F1 and log loss on the test rows of every table version.
 
     One scan serves as many models as fit a batch, and only their partial sums are shuffled. A batch's
-    counts are stored before the next is loaded, so the driver never holds more than one.
+    counts are stored before the next is loaded, so the job never holds them all.
     """
     tested = with_add_on_count(history.where((F.col(SPLIT) == "test") & is_labelled()))
     keys, path = ["run_id", TABLE_VERSION], scratch_path(history.sparkSession)

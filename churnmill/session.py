@@ -1,5 +1,6 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -30,9 +31,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("churnmill")
     if master:
         builder = builder.master(master)
+    if master and _is_local(master) and os.name == "posix":
+        # This shortens every Python task, but on a cluster the sockets' paths can get too long.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -42,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(context.master):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="churnmill-")
         context.setCheckpointDir(folder)

@@ -96,7 +96,7 @@ def numbered(lines: DataFrame) -> DataFrame:
     )
 
 
-def is_record() -> Column:
+def _is_record() -> Column:
     """Every line but a file's header and the blank ones."""
     return (F.col("line_no") != 1) & ~is_blank(F.col("line_text"))
 
@@ -111,7 +111,7 @@ def split_fields(line: Column) -> Column:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     # As a generator's output, the split is computed once and not again in every later filter.
-    return lines.where(is_record()).withColumn("_fields", F.explode(F.array(split_fields(F.col("line_text")))))
+    return lines.where(_is_record()).withColumn("_fields", F.explode(F.array(split_fields(F.col("line_text")))))
 
 
 def _text(index: int) -> Column:
@@ -169,7 +169,7 @@ def infer_types(lines: DataFrame, columns: Sequence[str] = tuple(CUSTOMER_SCHEMA
     """Per file and column, how many fields are filled and the narrowest type that fits them all."""
     # Headers and blank lines stay in as empty records, so that every file shows every column.
     padding = F.array_repeat(F.lit(None).cast("string"), len(columns))
-    fields = F.when(is_record(), F.slice(F.concat(split_fields(F.col("line_text")), padding), 1, len(columns)))
+    fields = F.when(_is_record(), F.slice(F.concat(split_fields(F.col("line_text")), padding), 1, len(columns)))
     cells = lines.select("file_name", F.posexplode(F.coalesce(fields, padding)).alias("index", "text"))
     widest = cells.groupBy("file_name", "index").agg(
         F.count("text").alias("filled_count"), F.max(narrowest_type(F.col("text"))).alias("width")

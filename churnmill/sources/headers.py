@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.functions.numbers import parse_decimal, parse_integer
+from churnmill.functions.numbers import is_blank, parse_decimal, parse_integer
 from churnmill.operators.keyed import broadcast_if_small, lookup
 from churnmill.session import materialize
 from churnmill.sources.datasets import local_frame
-from churnmill.sources.extracts import INFERRED_TYPES, is_record, narrowest_type, split_fields
+from churnmill.sources.extracts import INFERRED_TYPES, narrowest_type, split_fields
 
 # A table needs a column even if no header names one. No header can, since names are lower-cased.
 _PLACEHOLDER = "Unnamed"
@@ -54,7 +54,7 @@ def records_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     listed = F.lit(names).cast("array<string>")
     places = F.transform(listed, lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = broadcast_if_small(headers.dropna().select("file_name", "header", places.alias("places")))
-    records = lines.where(is_record()).join(layouts, "file_name")
+    records = lines.where(~is_blank(F.col("line_text"))).join(layouts, "file_name")
     records = records.where(_without_mark(F.col("line_text")) != F.col("header"))
     # As a generator's output, the split is computed once and not again for every column.
     split = records.select("places", F.explode(F.array(split_fields(F.col("line_text")))).alias("fields"))
