@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from churnmill.llm.components import connected_components
 from churnmill.llm.jaccard import drop_near_duplicates, near_duplicate_classes, set_prefix
+from churnmill.llm.queries import near_duplicates
 from churnmill.llm.scratch import Scratch
 from churnmill.llm.signature_tree import SignatureJoin
 from tests.llm.corpora import DOCS, ODD_TEXTS, edited, prose, words_of
@@ -22,7 +23,8 @@ def by_all_pairs(rows, width, percent):
     sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
     root = {doc_id: doc_id for doc_id, _ in rows}
     for (one, a), (other, b) in itertools.combinations(sets, 2):
-        if None not in (one, other) and a and 100 * len(a & b) >= percent * len(a | b):
+        overlap = len(a & b)
+        if None not in (one, other) and a and 100 * overlap >= percent * (len(a) + len(b) - overlap):
             low, high = sorted((root[one], root[other]))
             root = {doc_id: low if label == high else label for doc_id, label in root.items()}
     return Counter((doc_id, len(found), root[doc_id]) for doc_id, found in sets)
@@ -64,6 +66,11 @@ def test_sets_that_are_barely_similar_share_a_signature(percent):
             )
 
 
+def test_the_sample_query_finds_the_classes_of_all_pairs(spark, sample_dir):
+    rows = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect()
+    assert Counter(map(tuple, near_duplicates(spark, sample_dir).collect())) == by_all_pairs(rows, 4, 85)
+
+
 def test_the_threshold_itself_links(frame):
     words = [f"w{n}" for n in range(20)]
     docs = frame(DOCS, (1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:])))
