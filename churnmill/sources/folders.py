@@ -91,6 +91,11 @@ class Commits:
         paths = self.folder.glob(f"{self.column}=*/{holding}".rstrip("/"))
         return sorted(int(path.rpartition(f"/{self.column}=")[2].partition("/")[0]) for path in paths)
 
+    def notes(self, prefix: str) -> dict[int, str]:
+        """For the commits that hold a file named with ``prefix``, the rest of its name."""
+        paths = (path.rpartition(f"/{self.column}=")[2] for path in self.folder.glob(f"{self.column}=*/{prefix}*"))
+        return {int(number): rest for number, _, rest in (path.partition(f"/{prefix}") for path in paths)}
+
     def find(self, request: str) -> int | None:
         """The number under which the request was committed, if it was."""
         return next(iter(self.numbers(_marker(request))), None)

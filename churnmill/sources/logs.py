@@ -1,6 +1,8 @@
 """Parquet tables that grow batch by batch, so that a write costs what it adds and no more."""
 
 from collections.abc import Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,15 +13,28 @@ from churnmill.sources.folders import Commits, Folder
 
 _BATCH = "batch_no"
 _COMPLETE = "_complete"
+_MERGES = "_merges-"
 
 # A keyed log folds its batches into one after this many, which bounds the work of reading it.
 FOLD_AFTER = 32
 
 
+class _Batch(NamedTuple):
+    """A folder that stands for the batches from ``first`` on, and how many merges deep it is."""
+
+    number: int
+    first: int
+    level: int
+
+
 class Log:
     """A table that is appended to, exactly once per request.
 
     With ``keys`` it is an upsert table: a row replaces those with its key in earlier batches.
+
+    With ``sorted_by`` instead, which needs a single writer, every ``fold_after`` batches are merged into
+    one in that order, and so in turn are the merged ones. Reading then opens a number of folders that
+    grows with the logarithm of the log's age.
     """
 
     def __init__(
@@ -29,11 +44,12 @@ class Log:
         schema: StructType | str,
         keys: Sequence[str] = (),
         fold_after: int = FOLD_AFTER,
+        sorted_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.schema = as_struct(schema).toNullable()
         self.keys = list(keys)
-        self._fold_after = fold_after
+        self._fold_after, self._sorted_by = fold_after, list(sorted_by)
         self._commits = Commits(spark, path, _BATCH)
 
     def has(self, request: str) -> bool:
@@ -50,6 +66,8 @@ class Log:
         number = self._commits.commit(request, lambda folder: conformed.write.parquet(folder.path))
         if self.keys and len(self._live_batches()) > self._fold_after:
             self._commits.commit(f"fold after {request}", self._write_folded)
+        if self._sorted_by:
+            self._merge_recent_batches()
         return self._read([number]).drop(_BATCH)
 
     def batch(self, request: str) -> DataFrame:
@@ -70,9 +88,31 @@ class Log:
         return rows.drop(_BATCH)
 
     def _live_batches(self) -> list[int]:
-        start = max(self._commits.numbers(_COMPLETE), default=0) if self.keys else 0
+        if not self.keys:
+            return [batch.number for batch in self._unmerged()]
+        start = max(self._commits.numbers(_COMPLETE), default=0)
         return [number for number in self._commits.numbers() if number >= start]
 
+    def _unmerged(self) -> list[_Batch]:
+        """The batches that no later one has taken in."""
+        merges, live = self._commits.notes(_MERGES), []
+        for number in reversed(self._commits.numbers()):
+            if not live or number < live[-1].first:
+                live.append(_Batch(number, *map(int, merges.get(number, f"{number}-0").split("-"))))
+        return live[::-1]
+
+    def _merge_recent_batches(self) -> None:
+        while True:
+            live = self._unmerged()
+            peers = list(takewhile(lambda batch: batch.level == live[-1].level, reversed(live)))
+            if len(peers) < self._fold_after:
+                return
+            rows = self._read([batch.number for batch in peers]).drop(_BATCH)
+            staged = self._commits.stage()
+            rows.repartitionByRange(*self._sorted_by).sortWithinPartitions(*self._sorted_by).write.parquet(staged.path)
+            staged.write_text(f"{_MERGES}{peers[-1].first}-{peers[-1].level + 1}", "")
+            self._commits.publish(staged, f"merge up to {peers[0].number}")
+
     def _read(self, batches: Sequence[int]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self._commits.folder.path)
         return reader.parquet(*map(self._commits.path, batches))

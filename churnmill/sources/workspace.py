@@ -37,9 +37,9 @@ class Workspace:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :path", location)
         return Table(self.spark, f"{self.database}.{_checked(name)}", f"{self.root}/tables/{name}")
 
-    def log(self, name: str, schema: StructType | str, keys: Sequence[str] = ()) -> Log:
+    def log(self, name: str, schema: StructType | str, keys: Sequence[str] = (), sorted_by: Sequence[str] = ()) -> Log:
         """The append or upsert table of that name, which need not exist yet."""
-        return Log(self.spark, self.path("logs", name), schema, keys)
+        return Log(self.spark, self.path("logs", name), schema, keys, sorted_by=sorted_by)
 
     def path(self, kind: str, name: str) -> str:
         """Where the workspace keeps a thing of that kind and name."""

@@ -22,6 +22,9 @@ EVENT_PREDICTIONS = (
     "probability double, predictions string"
 )
 
+# Merged batches keep the order by which ``first_deliveries`` skips files.
+_STORED_ORDER = ("event_date", "event_id")
+
 
 def _score_events(events: DataFrame, deployment: Deployment) -> DataFrame:
     version = F.lit(deployment.model_version).cast("bigint")
@@ -36,7 +39,7 @@ def score_events(
     interval: str | None = None,
 ) -> RunningStream:
     """Append one prediction per event. Restart the stream to switch to another model."""
-    table = workspace.log(name, f"{EVENT_PREDICTIONS}, event_date date")
+    table = workspace.log(name, f"{EVENT_PREDICTIONS}, event_date date", sorted_by=_STORED_ORDER)
 
     def write(batch: DataFrame, request: str) -> None:
         table.append(_score_events(first_deliveries(batch, table.read()), deployment), request)
@@ -63,7 +66,8 @@ def watch_quality(
 ) -> RunningStream:
     """Keep daily counts of missing values and the mean charge, correcting days that get late events."""
     watched = feed.select(*EVENT_ORDER, CUSTOMER_ID, "tenure", "monthly_charges", "total_charges")
-    events = workspace.log(f"{name}_events", StructType([*watched.schema, StructField("event_date", DateType())]))
+    dated = StructType([*watched.schema, StructField("event_date", DateType())])
+    events = workspace.log(f"{name}_events", dated, sorted_by=_STORED_ORDER)
     days = workspace.log(name, daily_quality(watched).schema, ["event_date"])
 
     def write(batch: DataFrame, request: str) -> None:

@@ -97,6 +97,15 @@ def test_a_keyed_log_upserts_and_folds_its_batches(spark, workspace, frame):
     assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) <= 2
 
 
+def test_a_sorted_log_merges_its_batches_in_tiers_and_survives_stops(spark, workspace, frame):
+    log = Log(spark, workspace.path("logs", "events"), "x int", fold_after=2, sorted_by=["x"])
+    for step in range(7):
+        run_with_stops(lambda: log.append(frame("x int", (step % 5,)), str(step)))
+    assert sorted_rows(log.read()) == [(0,), (0,), (1,), (1,), (2,), (3,), (4,)]
+    assert sorted_rows(log.batch("3")) == [(3,)]
+    assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) == 3
+
+
 def test_a_digest_sees_content_but_not_order(frame):
     base = [("a", "b", 1.0), ("c", None, 2.0)]
     variants = [
