@@ -10,7 +10,7 @@ from churnmill.operators.keyed import lookup
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``root``, the smallest id that it can reach, for each node that is not a root itself.
 
-    ``links`` has two columns of ids. The number of rounds grows with the logarithm of a component's
+    ``links`` has two columns of ids. The number of steps grows with the logarithm of a component's
     size. A node's neighbours are only ever aggregated or joined, never gathered, so hubs do no harm.
     """
     ends = links.columns

@@ -33,7 +33,7 @@ MAX_BUCKET = 5_000
 
 _SEGMENT_WINDOWS = 1 << 15
 _SORTED_AT_ONCE = 10_000
-_CUTS_PER_ROUND = 8
+_CUTS_PER_LEVEL = 8
 # A row is known by its id and a hash of its text, so null and repeated ids need no special care.
 _ROW = ["doc_id", "text_hash"]
 _PIECE = ["bucket", "digest"]
@@ -113,7 +113,7 @@ def _repeated_parts(pieces: DataFrame, length: int, core: int, max_bucket: int,
         sort = partial(_sort_buckets, length=length, core=core)
         parts = parts.union(buckets.mapInArrow(sort, "bucket long, digest long, low int, high int"))
         if not hot.isEmpty():
-            windows = -(-(length - core + 1) // _CUTS_PER_ROUND)
+            windows = -(-(length - core + 1) // _CUTS_PER_LEVEL)
             cuts = scratch.table(_cut_pieces(pieces.join(hot, "bucket", "left_semi"), length, windows))
             example = [F.first(name).alias(name) for name in ("anchor", "text")]
             kinds = scratch.table(cuts.groupBy(*_PIECE).agg(F.count("*").alias("copies"), *example))

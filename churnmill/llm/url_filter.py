@@ -111,7 +111,7 @@ def judge_hosts(hosts: DataFrame, edges: DataFrame, propagation: Propagation, sc
 def personalised_pagerank(seeds: DataFrame, edges: DataFrame, propagation: Propagation, scratch: Scratch) -> DataFrame:
     """``host`` and ``score``, where a score is 1 for a seed plus the damped shares of those who link to it.
 
-    Each round passes on only what arrived in the last, so it touches only hosts that were reached.
+    Each step passes on only what arrived in the last, so it touches only hosts that were reached.
     """
     if not 0 <= propagation.damping < 1 or propagation.tolerance <= 0:
         raise ValueError("The damping must be below 1 and the tolerance positive.")
