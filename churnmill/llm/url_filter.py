@@ -34,6 +34,9 @@ _MOST_LABELS = 127
 class Propagation:
     """The seeds, and how their scores spread. Each seed starts with 1, whatever the size of the graph.
 
+    The words and domains here are for short lists. Long ones belong in the table of rules, where every
+    rule for a whole host makes a seed and takes precedence.
+
     A host is blocked if it is a blocked seed, or if it is no trusted seed and its distrust is at least
     ``min_distrust`` and above its trust. Spreading ends when no host passes on ``tolerance`` any more.
     """
@@ -62,6 +65,7 @@ def judge_urls(
 
     A rule (``RULE_SCHEMA``) fits its host and all subdomains where the path starts with its own. The
     longest wins; of equally long ones the longer host, and then a block. Rules with a null are ignored.
+    A rule with the path ``/`` or none covers whole hosts, which thereby become blocked or trusted seeds.
     Without a rule the verdict is the host's. Null html has no links, and each row is returned, whatever
     its id.
     """
@@ -77,10 +81,11 @@ def judge_urls(
         links = links.withColumn("target", _lower(F.col("target")))
         edges = scratch.table(links.where((F.col("source") != "") & (F.col("source") != F.col("target"))).distinct())
         hosts = scratch.table(located.select("host").union(edges.select("target")).distinct())
-        judged = judge_hosts(hosts, edges, propagation, scratch).join(_rules_by_host(hosts, rules), "host", "left")
-        judged = materialize(scratch.table(judged))
-    winner = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
-    return lookup(located.drop("targets"), judged, ["host"]).withColumn("winner", winner).select(
+        ruled = hosts.join(_rules_by_host(hosts, rules), "host", "left")
+        seed = F.coalesce(_winner(F.lit("/"))["verdict"], _seed_by_name(F.col("host"), propagation))
+        seeded = scratch.table(ruled.withColumn("seed", seed))
+        judged = materialize(scratch.table(judge_hosts(seeded, edges, propagation, scratch)))
+    return lookup(located.drop("targets"), judged, ["host"]).withColumn("winner", _winner(F.col("path"))).select(
         "page_id",
         "host",
         "path",
@@ -93,11 +98,11 @@ def judge_urls(
 
 
 def judge_hosts(hosts: DataFrame, edges: DataFrame, propagation: Propagation, scratch: Scratch) -> DataFrame:
-    """Per ``host``: ``trust``, ``distrust`` and ``host_verdict``, given links from ``source`` to ``target``."""
-    host = F.col("host")
-    blocked = F.arrays_overlap(F.split(host, "[^a-z0-9]+"), _strings(propagation.blocked_words))
-    blocked |= F.arrays_overlap(_domains(host), _strings(propagation.blocked_domains))
-    trusted = ~blocked & F.arrays_overlap(_domains(host), _strings(propagation.trusted_domains))
+    """Add ``trust``, ``distrust`` and ``host_verdict`` to each ``host``, whose ``seed`` is allow, block or null.
+
+    ``edges`` are the distinct links from ``source`` to ``target``.
+    """
+    blocked, trusted = F.col("seed").eqNullSafe("block"), F.col("seed").eqNullSafe("allow")
     reverse = edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
     trust = personalised_pagerank(hosts.where(trusted), edges, propagation, scratch)
     distrust = personalised_pagerank(hosts.where(blocked), reverse, propagation, scratch)
@@ -135,6 +140,18 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     return fitting.groupBy("host").agg(F.collect_set("rule").alias("rules"))
 
 
+def _winner(path: Column) -> Column:
+    """Of a host's ``rules``, the one that decides on ``path``, or null."""
+    return F.array_max(F.filter("rules", lambda rule: path.startswith(rule["path"])))
+
+
+def _seed_by_name(host: Column, propagation: Propagation) -> Column:
+    blocked = F.arrays_overlap(F.split(host, "[^a-z0-9]+"), _strings(propagation.blocked_words))
+    blocked |= F.arrays_overlap(_domains(host), _strings(propagation.blocked_domains))
+    trusted = F.arrays_overlap(_domains(host), _strings(propagation.trusted_domains))
+    return F.when(blocked, "block").when(trusted, "allow")
+
+
 def _domains(host: Column) -> Column:
     """The host and all domains above it."""
     labels = F.least(F.size(F.split(host, r"\.")), F.lit(_MOST_LABELS))

@@ -15,7 +15,8 @@ def test_hosts_paths_and_the_longest_rule(frame):
         ("http://A.Example.NET/en/1?x=/y#z", "a.example.net", "/en/1", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://notexample.net/en/", "notexample.net", "/en/", "net/", "block"),
-        ("http://example.net?/en/", "example.net", "", None, "allow"),
+        ("http://example.net?/en/", "example.net", "", None, "block"),
+        ("http://example.com?/de/", "example.com", "", None, "allow"),
         ("x://example.com/de/#http://org/fr/", "example.com", "/de/", "example.com/de/", "block"),
         ("https://casino-win.org/fr/\n1", "casino-win.org", "/fr/\n1", "org/fr/", "allow"),
         ("https://casino-win.org/en/", "casino-win.org", "/en/", None, "block"),
@@ -25,9 +26,8 @@ def test_hosts_paths_and_the_longest_rule(frame):
     ]
     rows = [(n, case[0], None) for n, case in enumerate(cases)]
     rules = frame(RULE_SCHEMA, *URL_RULES, URL_RULES[0], (None, "/", "block"))
-    found = judge_urls(
-        frame(PAGES, *rows, rows[-1]).withColumn("host", F.lit("clash")), rules
-    ).orderBy("page_id").collect()
+    pages = frame(PAGES, *rows, rows[-1]).withColumn("host", F.lit("clash"))
+    found = judge_urls(pages, rules).orderBy("page_id").collect()
     assert [tuple(row[1:5]) for row in found] == [case[1:] for case in [*cases, cases[-1]]]
 
 
@@ -45,6 +45,19 @@ def test_distrust_flows_back_along_links_unless_trust_outweighs_it(frame):
     assert {row.host for row in found if row.verdict == "block"} == {"spam.test", "feeder.test", "doorway.test"}
 
 
+def test_rules_for_whole_hosts_are_seeds_and_those_for_paths_are_not(frame):
+    # The hosts are made up for the test.
+    links = {"feeder.test": "www.listed.test", "reader.test": "mixed.test", "poker.listed.test": "www.listed.test"}
+    pages = [(None, f"http://{host}", f'<a href="https://{target}/">') for host, target in links.items()]
+    rules = [("listed.test", "/", "block"), ("poker.listed.test", "", "allow"), ("mixed.test", "/ads/", "block")]
+    found = judge_urls(frame(PAGES, *pages), frame(RULE_SCHEMA, *rules)).collect()
+    assert {row.host: (row.host_verdict, row.distrust) for row in found} == {
+        "feeder.test": ("block", 0.425),
+        "reader.test": ("allow", 0.0),
+        "poker.listed.test": ("allow", 0.425),
+    }
+
+
 def test_pagerank_solves_its_linear_system(spark, frame):
     edges = [(0, 1), (0, 2), (1, 2), (2, 0), (2, 3), (4, 0)]
     walk = np.zeros((5, 5))
