@@ -39,8 +39,9 @@ class ContainmentSearch:
     words must occur whole. Null and wordless texts match nothing, on either side. Ids may be null or
     repeated.
 
-    Items are indexed in blocks of about ``block_bytes`` of text, which bounds what is collected and
-    broadcast at a time. The documents are read once per block.
+    Items with one text are indexed and matched once, however many there are. The texts are indexed in
+    blocks of about ``block_bytes``, which bounds what is collected and broadcast at a time. The documents
+    are read once per block.
     """
 
     items: DataFrame
@@ -49,53 +50,64 @@ class ContainmentSearch:
     block_bytes: int = 16 << 20
 
     def report(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """Per row: ``doc_id``, ``contaminated``, and the ``containment`` of the best match, or 0."""
+        """Per row: ``doc_id``, ``contaminated``, the best match's ``containment``, ``n_items`` and ``item_id``.
+
+        ``n_items`` counts the distinct items that match, and ``item_id`` is the smallest among the best of
+        them. Without a match they are 0 and null, and the containment is 0.
+        """
         rows = _keyed(docs, id_column, text_column)
-        best = self._matches(rows).groupBy(*_ROW).agg(F.max("containment").alias("best"), F.count("*").alias("n"))
-        return lookup(rows.select(*_ROW), best, _ROW).select(
+        best = F.min(F.struct((-F.col("containment")).alias("rank"), "containment", "first_id")).alias("best")
+        found = self._matches(rows).groupBy(*_ROW).agg(best, F.sum("copies").alias("n"))
+        return lookup(rows.select(*_ROW), found, _ROW).select(
             "doc_id",
             F.col("best").isNotNull().alias("contaminated"),
-            F.coalesce("best", F.lit(0.0)).alias("containment"),
+            F.coalesce("best.containment", F.lit(0.0)).alias("containment"),
             F.coalesce("n", F.lit(0)).alias("n_items"),
+            F.col("best.first_id").alias("item_id"),
         )
 
     def matches(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """``doc_id``, ``item_id`` and the exact ``containment`` of every match."""
-        return self._matches(_keyed(docs, id_column, text_column)).drop("text_hash")
+        found = self._matches(_keyed(docs, id_column, text_column)).join(self._items().drop("text"), "item_hash")
+        return found.groupBy(*_ROW, "item_id").agg(F.max("containment").alias("containment")).drop("text_hash")
 
     def clean(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """The rows of ``docs`` without a match, unchanged."""
         rows = _keyed(docs, id_column, text_column)
         return lookup(rows, self._matches(rows).select(*_ROW), _ROW, "left_anti").select("row.*")
 
+    def _items(self) -> DataFrame:
+        text = utf8("text")
+        return self.items.select(F.col("item_id").cast("long"), F.xxhash64(text).alias("item_hash"), text.alias("text"))
+
     def _matches(self, rows: DataFrame) -> DataFrame:
+        """Per row and item text that match: the ``containment``, and the text's ``copies`` and ``first_id``."""
         if self.width < 1 or not 0 < self.percent <= 100:
             raise ValueError("The width must be positive and the percentage between 1 and 100.")
         spark = rows.sparkSession
-        schema = "doc_id long, text_hash long, item_id long, containment double"
+        schema = "doc_id long, text_hash long, item_hash long, containment double"
         with Scratch(spark) as scratch:
-            items = self.items.select(F.col("item_id").cast("long"), utf8("text").alias("text"))
-            items = scratch.table(items.distinct())
+            copies = self._items().distinct().groupBy("item_hash", "text")
+            items = scratch.table(copies.agg(F.count("*").alias("copies"), F.min("item_id").alias("first_id")))
             blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // self.block_bytes + 1
             found = None
             for block in range(blocks):
-                part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+                part = items.where(F.pmod("item_hash", F.lit(blocks)) == block).select("item_hash", "text").toArrow()
                 # A plain pickle would name the index's class, which executors need not be able to import.
                 index = spark.sparkContext.broadcast(cloudpickle.dumps(self._index(part)))
                 hits = scratch.table(rows.select(*_ROW, "text").mapInArrow(partial(_search, index=index), schema))
                 index.destroy()
                 found = hits if found is None else found.union(hits)
-            best = found.groupBy(*_ROW, "item_id").agg(F.max("containment").alias("containment"))
-            return materialize(scratch.table(best))
+            return materialize(scratch.table(found.distinct().join(items.drop("text"), "item_hash")))
 
     def _index(self, items: pa.Table) -> list["_Sketches"]:
         """One set of sketches per shingle width; there are several only if some items are very short."""
         by_width = defaultdict(list)
         for rows, texts in slices(items.to_batches()):
             words = Words.of(texts, AT_PUNCTUATION)
-            for item_id, hashes in zip(rows["item_id"].to_pylist(), np.split(words.hashes(), words.bounds[1:-1])):
+            for item, hashes in zip(rows["item_hash"].to_pylist(), np.split(words.hashes(), words.bounds[1:-1])):
                 if width := min(self.width, len(hashes)):
-                    by_width[width].append((item_id, distinct(window_hashes(hashes, width))))
+                    by_width[width].append((item, distinct(window_hashes(hashes, width))))
         return [_Sketches(found, width, self.percent) for width, found in by_width.items()]
 
 
@@ -114,9 +126,9 @@ def sketch_length(size: int, percent: int) -> int:
 class _Sketches:
     """An inverted index of bottom-k MinHash sketches, with the whole sets for verification."""
 
-    def __init__(self, items: list[tuple[int | None, np.ndarray]], width: int, percent: int):
+    def __init__(self, items: list[tuple[int, np.ndarray]], width: int, percent: int):
         self.width, self._percent = width, percent
-        self._ids, sets = zip(*items)
+        self._keys, sets = zip(*items)
         sizes = np.array([len(shingles) for shingles in sets])
         self._shingles, self._bounds = np.concatenate(sets), np.concatenate(([0], np.cumsum(sizes)))
         sketches = [shingles[: sketch_length(len(shingles), percent)] for shingles in sets]
@@ -128,8 +140,8 @@ class _Sketches:
         self._filter = np.zeros(_FILTER_SIZE, bool)
         self._filter[_slots(hashes)] = True
 
-    def search(self, word_hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int | None, float]]:
-        """Text number, item id and containment of each match among the texts between ``bounds``."""
+    def search(self, word_hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Text number, item key and containment of each match among the texts between ``bounds``."""
         shingles = window_hashes(word_hashes, self.width)
         places = np.flatnonzero(self._filter[_slots(shingles)])
         texts = np.searchsorted(bounds, places, "right") - 1
@@ -143,7 +155,7 @@ class _Sketches:
                     wanted = self._shingles[self._bounds[item] : self._bounds[item + 1]]
                     present = np.count_nonzero(own[np.minimum(np.searchsorted(own, wanted), len(own) - 1)] == wanted)
                     if 100 * present >= self._percent * len(wanted):
-                        yield text, self._ids[item], present / len(wanted)
+                        yield text, self._keys[item], present / len(wanted)
 
     def _candidates(self, probes: np.ndarray) -> list[int]:
         firsts = np.searchsorted(self._hashes, probes)
@@ -165,6 +177,6 @@ def _search(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.
         hashes = words.hashes()
         found = [match for sketches in by_width for match in sketches.search(hashes, words.bounds)]
         if found:
-            numbers, item_ids, shares = zip(*found)
-            columns = [*rows.select(_ROW).take(list(numbers)).columns, pa.array(item_ids, pa.int64()), pa.array(shares)]
-            yield pa.record_batch(columns, [*_ROW, "item_id", "containment"])
+            numbers, items, shares = zip(*found)
+            columns = [*rows.select(_ROW).take(list(numbers)).columns, pa.array(items, pa.int64()), pa.array(shares)]
+            yield pa.record_batch(columns, [*_ROW, "item_hash", "containment"])
