@@ -1,12 +1,27 @@
 """Fitting small linear models on a bounded number of examples."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
+class SparseRows:
+    """A matrix of zeros and ones, given by the columns in which each row has a one."""
+
+    def __init__(self, rows: Sequence[Sequence[int]], width: int):
+        self.height, self.width = len(rows), width
+        self._row = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
+        self._column = np.array([column for row in rows for column in row], int)
+
+    def times(self, dense: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.bincount(self._row, part[self._column], self.height) for part in dense.T])
+
+    def transposed_times(self, dense: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.bincount(self._column, part[self._row], self.width) for part in dense.T])
+
+
 def minimize(objective: Objective, start: np.ndarray, steps: int = 100, memory: int = 10) -> np.ndarray:
     """The minimum of a smooth convex function, given with its gradient, by L-BFGS."""
     point, history = start.astype(float), []

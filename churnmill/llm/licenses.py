@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.llm.fitting import minimize, softmax_loss
+from churnmill.llm.fitting import SparseRows, minimize, softmax_loss
 from churnmill.llm.license_notices import COMMON_WORDS, LOOK_ALIKES, NOTICES
 from churnmill.llm.scratch import Scratch
 from churnmill.operators.keyed import lookup
@@ -123,19 +123,40 @@ def _is_cue(word: str) -> bool:
 
 
 def train_licenses(
+    labelled: DataFrame,
+    templates: Mapping[str, Sequence[str]] = NOTICES,
+    *,
+    text_column: str = "text",
+    family_column: str = "family",
+    max_examples: int = 20_000,
+    max_features: int = 5000,
+) -> LicenseModel:
+    """A model from labelled paragraphs, fitted on at most ``max_examples`` different ones, chosen by hash.
+
+    A family that ``templates`` lacks counts as ``UNKNOWN``. Rows with a null are left out, and repeated
+    ones count once. Fewer than five examples raise ``ValueError``.
+    """
+    pairs = labelled.select(F.col(text_column).alias("text"), F.col(family_column).alias("family")).dropna()
+    family = F.when(F.col("family").isin(list(templates)), F.col("family")).otherwise(UNKNOWN)
+    examples = pairs.withColumn("family", family).distinct().orderBy(F.xxhash64("text"), "family").limit(max_examples)
+    return train_on_paragraphs(examples.collect(), templates, max_features=max_features)
+
+
+def train_on_paragraphs(
     examples: Sequence[tuple[str, str]],
     templates: Mapping[str, Sequence[str]] = NOTICES,
     *,
-    max_examples: int = 5000,
     max_features: int = 5000,
     penalty: float = 0.1,
 ) -> LicenseModel:
-    """Fit on at most ``max_examples`` pairs of a paragraph and its family, or ``UNKNOWN``.
+    """A model from pairs of a paragraph and its family, or ``UNKNOWN``.
 
     A fifth is held back. On it, the temperature of all logits and the offset of the unknown class are
     calibrated.
     """
-    examples = random.Random(0).sample(examples, min(len(examples), max_examples))
+    if len(examples) < 5:
+        raise ValueError("At least five labelled paragraphs are needed.")
+    examples = random.Random(0).sample(examples, len(examples))
     classes, present = [UNKNOWN, *templates], [features_of(paragraph) for paragraph, _ in examples]
     known = [(family, features_of(text)) for family, texts in templates.items() for text in texts]
     counts = Counter(name for found in (*present, *(found for _, found in known)) for name in found)
@@ -143,17 +164,17 @@ def train_licenses(
     ranked = sorted(counts.items(), key=lambda entry: (entry[0] not in in_templates, -entry[1], entry[0]))
     features = sorted(name for name, count in ranked[:max_features] if count >= 8 or name in in_templates)
     number = {name: at for at, name in enumerate(features)}
-    matrix = np.zeros((len(examples), len(features) + 1), np.float32)
-    for row, found in zip(matrix, present):
-        row[[-1, *(number[name] for name in found if name in number)]] = 1
+    # The last column is the intercept's.
+    rows = [[*sorted(number[name] for name in found if name in number), len(features)] for found in present]
     labels, held = np.array([classes.index(family) for _, family in examples]), len(examples) // 5
+    held_back, fitted = (SparseRows(part, len(features) + 1) for part in (rows[:held], rows[held:]))
 
     def fit(flat: np.ndarray) -> tuple[float, np.ndarray]:
-        value, slopes = softmax_loss(matrix[held:] @ flat.reshape(-1, len(classes)).astype(np.float32), labels[held:])
-        return value + penalty * (flat @ flat) / 2, (matrix[held:].T @ slopes).ravel() + penalty * flat
+        value, slopes = softmax_loss(fitted.times(flat.reshape(-1, len(classes))), labels[held:])
+        return value + penalty * (flat @ flat) / 2, fitted.transposed_times(slopes).ravel() + penalty * flat
 
-    weights = minimize(fit, np.zeros(matrix.shape[1] * len(classes)), steps=60).reshape(-1, len(classes))
-    logits, unknown = matrix[:held] @ weights, np.arange(len(classes)) == 0
+    weights = minimize(fit, np.zeros(fitted.width * len(classes)), steps=60).reshape(-1, len(classes))
+    logits, unknown = held_back.times(weights), np.arange(len(classes)) == 0
 
     def calibrate(change: np.ndarray) -> tuple[float, np.ndarray]:
         value, slopes = softmax_loss((1 + change[0]) * logits + change[1] * unknown, labels[:held])
@@ -197,4 +218,4 @@ def notice_variants(per_text: int = 30, seed: int = 0) -> Iterable[tuple[str, st
 @functools.cache
 def default_model() -> LicenseModel:
     """The model of the notices that come with the library. Fitting it takes about a second."""
-    return train_licenses(list(notice_variants()))
+    return train_on_paragraphs(list(notice_variants()))

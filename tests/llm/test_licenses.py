@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from churnmill.llm.licenses import UNKNOWN, default_model, features_of, notice_variants, scan_licenses
+from churnmill.llm.fitting import SparseRows
+from churnmill.llm.licenses import UNKNOWN, default_model, features_of, notice_variants, scan_licenses, train_licenses
 from churnmill.llm.queries import license_findings
 from tests.llm.corpora import DOCS, ODD_TEXTS, prose
 
@@ -34,9 +36,8 @@ def test_notices_are_found_anywhere_and_look_alikes_are_not(frame):
         *((text, UNKNOWN) for text in ODD_TEXTS),
     ]
     rows = [*enumerate(text for text, _ in cases), (2, cases[2][0]), (None, cases[4][0])]
-    found = scan_licenses(
-        frame(DOCS, *rows).withColumn("words", F.lit("clash"))
-    ).orderBy(F.asc_nulls_last("doc_id")).collect()
+    docs = frame(DOCS, *rows).withColumn("words", F.lit("clash"))
+    found = scan_licenses(docs).orderBy(F.asc_nulls_last("doc_id")).collect()
     assert [row.license for row in found] == [family for _, family in [*cases[:3], *cases[2:], cases[4]]]
     assert found[0].notices[0].paragraph == 1 and found[-2].notices == []
     assert abs(found[2].probability - probabilities(cases[2][0])["CC-BY-SA"]) < 1e-6
@@ -45,12 +46,31 @@ def test_notices_are_found_anywhere_and_look_alikes_are_not(frame):
 def test_every_notice_of_the_sample_is_found_and_nothing_else(spark, sample_dir):
     marks = {"MIT License": "MIT", "Apache License": "Apache", "GNU General": "GPL", "CC BY-NC": "CC-BY-NC"}
     marks["All rights reserved."] = "proprietary"
-    found = license_findings(spark, sample_dir).join(
-        spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id"
-    ).collect()
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    found = license_findings(spark, sample_dir).join(docs, "doc_id").collect()
     stated = [{family for mark, family in marks.items() if mark in row.text} for row in found]
     assert any(stated) and [{notice.family for notice in row.notices} for row in found] == stated
 
 
+def test_a_table_of_labels_teaches_a_new_family(frame):
+    # The licence and the labelled paragraphs are made up for the test.
+    notice, rng = "Shared under the Frobnitz Community Terms", random.Random(4)
+    rows = [(f"{notice}, edition {n}", "Frobnitz") for n in range(40)] + [(None, "Frobnitz"), (notice, None)]
+    rows += [(f"The community {prose(rng, 6)}", rng.choice([UNKNOWN, "unlisted"])) for _ in range(40)]
+    model = train_licenses(frame("text string, family string", *rows, *rows), {"Frobnitz": [notice]}, max_examples=70)
+    found = scan_licenses(frame(DOCS, (1, f"Photos. {notice}."), (2, "The community met.")), model)
+    assert {row.doc_id: row.license for row in found.collect()} == {1: "Frobnitz", 2: UNKNOWN}
+    with pytest.raises(ValueError, match="five"):
+        train_licenses(frame("text string, family string"))
+
+
+def test_sparse_products_equal_dense_ones():
+    rng = np.random.default_rng(0)
+    ones = np.vstack([rng.random((6, 9)) < 0.3, np.zeros(9, bool)])
+    sparse, right, left = SparseRows(list(map(np.flatnonzero, ones)), 9), rng.random((9, 3)), rng.random((7, 3))
+    assert np.allclose(sparse.times(right), ones @ right)
+    assert np.allclose(sparse.transposed_times(left), ones.T @ left)
+
+
 def test_an_empty_table_gives_no_rows(frame):
     assert scan_licenses(frame(DOCS)).collect() == []
