@@ -9,6 +9,32 @@ from churnmill.llm.licenses import UNKNOWN, default_model, features_of, notice_v
 from churnmill.llm.queries import license_findings
 from tests.llm.corpora import DOCS, ODD_TEXTS, prose
 
+# These sentences are made up for the test, and none is a wording that the model learns from.
+OTHER_WORDINGS = [
+    ("The source is made available under an MIT license; see the LICENSE file.", "MIT"),
+    ("Our widgets are open source software, licensed as MIT.", "MIT"),
+    ("Use is subject to the Apache License 2.0, a copy of which is enclosed.", "Apache"),
+    ("All examples are provided under the Apache 2.0 license.", "Apache"),
+    ("This program is free software under the GNU General Public License, version 2 or later.", "GPL"),
+    ("Copying is governed by the GNU GPL.", "GPL"),
+    ("The library falls under the GNU Lesser General Public License.", "LGPL"),
+    ("The server is covered by the GNU Affero General Public License.", "AGPL"),
+    ("These files come under the Mozilla Public License 2.0.", "MPL"),
+    ("The package carries a 3-clause BSD license.", "BSD"),
+    ("Provided under the ISC license.", "ISC"),
+    ("Photo by a reader, CC BY-SA 2.0.", "CC-BY-SA"),
+    ("Articles may be reused under a Creative Commons Attribution License.", "CC-BY"),
+    ("Lecture notes are shared under CC BY-NC-SA.", "CC-BY-NC"),
+    ("The author has placed this text in the public domain.", "public-domain"),
+    ("Copyright 2011 The Publisher, all rights reserved worldwide.", "proprietary"),
+    ("He studied at MIT before he got his pilot's license.", UNKNOWN),
+    ("Apache trout live in the streams of Arizona.", UNKNOWN),
+    ("The restaurant is licensed to sell wine.", UNKNOWN),
+    ("Seats in the public gallery are reserved for the press.", UNKNOWN),
+    ("The film was released under a different title.", UNKNOWN),
+    ("The House of Commons met in public.", UNKNOWN),
+]
+
 
 def probabilities(paragraph):
     model = default_model()
@@ -24,6 +50,13 @@ def test_held_out_paragraphs_are_classified_with_fitting_confidence():
     assert abs(np.mean([max(chances.values()) for chances, _ in judged]) - accuracy) < 0.02
 
 
+def test_other_wordings_are_mostly_found_and_never_given_a_wrong_family(frame):
+    found = scan_licenses(frame(DOCS, *enumerate(text for text, _ in OTHER_WORDINGS))).collect()
+    verdicts = [(row.license, OTHER_WORDINGS[row.doc_id][1]) for row in found]
+    assert all(verdict in (family, UNKNOWN) for verdict, family in verdicts)
+    assert sum(verdict == family != UNKNOWN for verdict, family in verdicts) >= 12
+
+
 def test_notices_are_found_anywhere_and_look_alikes_are_not(frame):
     cases = [
         (f"{prose(random.Random(1), 40_000)}.\nThis library is distributed under the MIT license.", "MIT"),
