@@ -60,7 +60,7 @@ def train_on_pages(pages: Iterable[tuple[str, str]]) -> ChainModel:
 
 @functools.cache
 def default_model() -> ChainModel:
-    """The model of the labelled layouts that come with the library. Fitting it takes a second or two."""
+    """The model of the labelled layouts that come with the library. Fitting it takes a few seconds."""
     return train_on_pages(layout_pages())
 
 

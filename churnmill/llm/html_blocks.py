@@ -1,6 +1,7 @@
 """The leaf blocks of a web page, and the features by which they are told apart.
 
 Parsing forgives what browsers forgive: end tags that are missing or stray, and pages that break off.
+An inline element that is hidden or named as an advert is left out of its block.
 """
 
 import html
@@ -11,9 +12,11 @@ from dataclasses import dataclass, field
 
 # Elements by how they take part in the text. All others, unknown ones included, delimit blocks.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt ruby s samp "
+    "small span strike strong sub sup time tt u var".split()
 )
+# Within these, a custom element is part of the running text.
+_RUNNING_TEXT = frozenset("p li dt dd h1 h2 h3 h4 h5 h6 figcaption".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _OPAQUE = "script style title textarea noscript template iframe svg select".split()
 # An open element of the first kind ends where one of the second kind starts.
@@ -26,7 +29,8 @@ _ENDED_BY = {
     "tr": {"tr", "tbody", "tfoot"},
     "head": {"body"},
 }
-_WITHIN_PARAGRAPH = frozenset("button label picture audio video object canvas".split())
+_WITHIN_PARAGRAPH = frozenset("button label audio video object canvas".split())
+_TOP = ("", "html", "body")
 _HEADERS = ("header", "named frame")
 _LANDMARKS = frozenset(
     "article main nav header footer aside form button menu dialog figure blockquote table ul ol head".split()
@@ -34,21 +38,29 @@ _LANDMARKS = frozenset(
 
 # Words of class names, ids and roles, by what they say about an element.
 _HINT_WORDS = {
-    "content": "article articlebody content entry main post story prose text",
+    "content": "article articlebody content entry main post story prose text inhalt contenu contenido",
     "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar tabs skip",
     "frame": "header masthead topbar banner footer contentinfo colophon copyright legal",
     "side": "sidebar side aside complementary widget rail related recommended popular trending teaser",
-    "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion",
+    "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion "
+    "anzeige werbung publicite publicidad",
     "notice": "cookie cookies consent gdpr notice alert popup modal dialog overlay paywall disclaimer",
     "form": "newsletter subscribe signup login search",
-    "comment": "comment comments reply replies respond discussion disqus feedback",
+    "comment": "comment comments reply replies respond discussion disqus feedback "
+    "kommentar kommentare commentaire commentaires comentario comentarios",
     "meta": "share sharing social byline meta tags",
 }
 _HINTS = {word: hint for hint, words in _HINT_WORDS.items() for word in words.split()}
+# In "has-sidebar" or "text-small" the word says what is near the element or how it looks, not what it is.
+_IDLE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-", "text-")
+_MUTING = frozenset({"hidden", "named advert"})
+_SURROUNDINGS = frozenset(
+    {"nav", "header", "footer", "aside", "form", *(f"named {hint}" for hint in _HINT_WORDS if hint != "content")}
+)
 _CUES = re.compile(
     r"(?P<legal>©|copyright|all rights reserved|privacy policy|terms of (?:use|service))|(?P<notice>\bcookies\b)"
     r"|(?P<appeal>subscribe|newsletter|sign up|log in|share this|read more)|(?P<advert>advertisement|sponsored)"
-    r"|(?P<comment>\bcomments?\b|\breply\b|\bsays:|\bwrote:)"
+    r"|(?P<comment>\b(?:comments?|kommentare?|commentaires?|comentarios?|reply)\b|\bsays:|\bwrote:)"
 )
 
 _MARKUP = re.compile(
@@ -60,17 +72,20 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _LENGTH_STEPS = (12, 30, 70, 150, 400)
 _SHARE_STEPS = (0.05, 0.2, 0.5, 0.8)
+_MOST_PROSE = 0.6
 
 
 @dataclass(slots=True)
 class _Element:
-    """An open block element. ``context`` names its ancestors and itself, ``prose`` counts unlinked text."""
+    """A block element. ``marks`` name it, ``context`` also its ancestors; ``prose`` counts unlinked text."""
 
     tag: str
     parent: "_Element | None"
-    context: frozenset[str]
+    marks: set[str]
+    context: frozenset[str] = frozenset()
     prose: int = 0
     has_headline: bool = False
+    has_core: bool = False
 
 
 @dataclass(slots=True)
@@ -87,6 +102,7 @@ def page_blocks(page: str | None) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
     parser = _Parser()
     parser.feed(page or "")
+    _name_ancestors(*parser.elements)
     _describe(parser.blocks)
     return parser.blocks
 
@@ -94,10 +110,12 @@ def page_blocks(page: str | None) -> list[Block]:
 class _Parser:
     def __init__(self):
         self.blocks: list[Block] = []
-        self._element = _Element("", None, frozenset())
+        self._element = _Element("", None, set())
+        self.elements = [self._element]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked, self._in_link = 0, False
+        self._muted: list[str] = []
 
     def feed(self, page: str) -> None:
         at = 0
@@ -109,8 +127,8 @@ class _Parser:
             if tag is None:
                 continue
             tag = tag.lower()
-            if tag in _INLINE:
-                self._in_link = not closing if tag == "a" else self._in_link
+            if tag in _INLINE or "-" in tag and self._element.tag in _RUNNING_TEXT and not self._open[tag]:
+                self._inline(tag, bool(closing), attributes)
             elif tag in _VOID:
                 if tag == "br":
                     self._text(" ")
@@ -127,7 +145,21 @@ class _Parser:
         while self._element.parent:
             self._pop()
 
+    def _inline(self, tag: str, closing: bool, attributes: str) -> None:
+        if tag == "a":
+            self._in_link = not closing
+        if not self._muted:
+            if attributes and not closing and not _MUTING.isdisjoint(_hints(attributes)):
+                self._muted.append(tag)
+        elif tag == self._muted[-1]:
+            if closing:
+                self._muted.pop()
+            else:
+                self._muted.append(tag)
+
     def _text(self, text: str) -> None:
+        if self._muted:
+            return
         if "&" in text:
             text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
         self._parts.append(text)
@@ -140,8 +172,8 @@ class _Parser:
         marks = _hints(attributes) if attributes and tag not in ("html", "body") else set()
         if tag in _LANDMARKS:
             marks.add(f"nested {tag}" if tag == "article" and self._open[tag] else tag)
-        context = self._element.context
-        self._element = _Element(tag, self._element, context | marks if marks else context)
+        self._element = _Element(tag, self._element, marks)
+        self.elements.append(self._element)
         self._open[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -158,6 +190,7 @@ class _Parser:
         return ended.tag
 
     def _end_block(self) -> None:
+        self._muted.clear()
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 linked = min(self._linked, len(text))
@@ -172,8 +205,7 @@ def _hints(attributes: str) -> set[str]:
     for name, *quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(quoted)
         if name in ("class", "id", "role", "itemprop", "aria-label"):
-            # In "has-sidebar" or "no-ads" the word says what is near the element, not what it is.
-            names = [one for one in value.split() if not one.startswith(("has-", "with-", "no-", "tag-", "category-"))]
+            names = [one for one in value.split() if not one.startswith(_IDLE_PREFIXES)]
             words = (word.lower() for one in names for word in _NAME_WORD.findall(one))
             hints.update(f"named {_HINTS[word]}" for word in words if word in _HINTS)
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
@@ -181,6 +213,42 @@ def _hints(attributes: str) -> set[str]:
     return hints
 
 
+def _name_ancestors(page: _Element, *elements: _Element) -> None:
+    """Fill in the ``context`` of ``elements``, which come in page order.
+
+    The page's *core* is its longest article with a headline, or else its ``main``. Whatever stands around
+    the core is a mere wrapper, even if it is called "sidebar-right" or is an advert that was never closed.
+    Without a core, an element that holds most of the prose may be one, so its marks are told apart.
+    """
+    articles = [element for element in elements if "article" in element.marks and element.has_headline]
+    mains = [element for element in elements if element.tag == "main"]
+    core = wrapper = max(articles or mains, key=lambda element: element.prose, default=None)
+    while wrapper:
+        wrapper.has_core, wrapper = True, wrapper.parent
+    story = _story(elements)
+    for element in elements:
+        marks = element.marks
+        if element.has_core:
+            marks = marks - _SURROUNDINGS
+        elif articles and "article" in marks:
+            marks = marks - {"article"} | {"other article"}
+        elif not core and element.prose > _MOST_PROSE * page.prose:
+            most = f"with most prose, headline {element.has_headline}"
+            marks = {f"{mark} {most}" if mark in _SURROUNDINGS else mark for mark in marks}
+        if not marks.isdisjoint(_SURROUNDINGS):
+            marks = marks | {"surroundings"}
+        elif element.parent is story and element.tag != "h1":
+            marks = marks | {"beside headline"}
+        inherited = element.parent.context
+        element.context = inherited | marks if marks else inherited
+
+
+def _story(elements: tuple[_Element, ...]) -> _Element | None:
+    """The element below the body that holds a headline together with the most prose."""
+    holders = [element.parent for element in elements if element.tag == "h1" and element.parent.tag not in _TOP]
+    return max(holders, key=lambda holder: holder.prose, default=None)
+
+
 def _describe(blocks: list[Block]) -> None:
     """Give each block its features: of its ancestors, of its text, and of its place in the page."""
     present = frozenset().union(*{block.element.context for block in blocks})
@@ -190,6 +258,7 @@ def _describe(blocks: list[Block]) -> None:
     in_comments = False
     for at, block in enumerate(blocks):
         text, element = block.text, block.element
+        before_links = at + 1 < len(blocks) and blocks[at + 1].link_share > _SHARE_STEPS[-1]
         holder = element.parent or element
         size = bisect(_LENGTH_STEPS, len(text))
         cues = {f"says {cue.lastgroup}" for cue in _CUES.finditer(text.lower())} if size < 5 else set()
@@ -199,14 +268,18 @@ def _describe(blocks: list[Block]) -> None:
             "bias",
             f"is {element.tag}",
             f"child of {holder.tag}",
+            f"{element.tag} in {holder.tag}",
+            *(["itself surroundings"] if element.marks & _SURROUNDINGS and not element.has_core else []),
+            f"{element.tag} before links {before_links}",
             *element.context,
             *(f"outside {region}" for region in regions if region not in element.context),
             *(f"{element.tag} in inner {part}" for part in _HEADERS if {part, *regions[:1]} <= element.context),
             *(f"{cue} at size {size}" for cue in cues),
+            *(f"{cue} outside a paragraph" for cue in cues if element.tag != "p"),
             f"size {size}",
             f"links {bisect(_SHARE_STEPS, block.link_share)}",
             f"holder's prose {bisect(_SHARE_STEPS, holder.prose / prose)}",
-            f"holder's headline {holder.has_headline and holder.tag not in ('', 'html', 'body')}",
+            f"holder's headline {holder.has_headline and holder.tag not in _TOP}",
             f"sentence {text[-1] in '.!?…。'}",
             f"under comments {in_comments}",
             "no headline" if not headlines else f"before headline {at < headlines[-1]}",

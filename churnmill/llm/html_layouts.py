@@ -10,21 +10,24 @@ import random
 _PARTS = {
     "menu": ("nav", "nav navbar menu main-menu breadcrumbs site-navigation pagination", ()),
     "header": ("header", "header masthead site-header topbar main-header", ("Log in", "Sign up")),
-    "footer": ("footer", "footer site-footer colophon legal", ("© 2020", "All rights reserved.", "Privacy policy")),
+    "footer": ("footer", "footer site-footer entry-footer legal", ("© 2020", "All rights reserved.", "Privacy policy")),
     "sidebar": ("aside", "sidebar widget related popular-posts right-rail related-content", ("Read more",)),
     "advert": ("div", "ad ads advert ad-slot sponsored promo banner ad-content", ("Advertisement", "Sponsored")),
     "notice": ("div", "cookie-notice consent alert modal notice popup-content", ("We use cookies.",)),
     "form": ("form", "newsletter subscribe search login", ("Subscribe to our newsletter", "Sign up")),
     "share": ("div", "share social byline post-meta tags", ("Share this",)),
     "comments": ("section", "comments comment-list discussion replies post-comments", ()),
+    "teasers": ("section", "more latest related recommended", ()),
 }
 _CONTENT_NAMES = "content post entry-content article-body story main-content".split()
+# Names of elements around the whole article, which sound like its surroundings.
+_WRAPPER_NAMES = "sidebar-right content-sidebar-wrap nav-closed header-fixed ads-enabled widget".split()
 _OTHER_BLOCKS = "h2 h3 ul ol blockquote pre table figure section".split()
 _MISLEADING_ENDS = [" copyright.", " cookies.", " comment.", " subscribe.", " all rights reserved."]
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo an er in ol us".split()
 
 
-def layout_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
+def layout_pages(count: int = 800, seed: int = 0) -> list[tuple[str, str]]:
     """``count`` pages, each as its html and its main text."""
     rng = random.Random(seed)
     pages = (_Page(rng) for _ in range(count))
@@ -36,12 +39,19 @@ class _Page:
         self._rng, self.main = rng, []
         self._semantic, self._named = rng.choice([(1, 1), (1, 1), (1, 0), (0, 1), (0, 1), (0.6, 0.6), (0, 0)])
         before = self._some(0.65, "notice", "header", "menu", "advert", "form")
-        middle = self._some(0.2, "menu", "sidebar", "advert") + self._article() + self._some(0.3, "advert", "comments")
+        middle = self._some(0.2, "menu", "sidebar", "advert") + self._misnamed(self._article())
+        middle += self._some(0.3, "advert", "comments") + self._some(0.15, "teasers")
         if rng.random() < 0.4:
             middle = self._wrap("main", ["main", "content", "container"], middle)
         after = self._some(0.4, "sidebar", "form") + self._some(0.9, "footer") + self._some(0.15, "notice")
-        body = before + middle + after
+        if rng.random() < 0.08:
+            body = f"<table>{''.join(f'<tr><td>{cell}' for cell in (before, middle, after))}</table>"
+        else:
+            body = self._misnamed(before + middle + after)
         self.html = f"<html><body>{body if rng.random() < 0.6 else f'<div>{body}</div>'}</body></html>"
+        if rng.random() < 0.05:
+            self.main = []
+            self.html = self._article(wrapped=False)
 
     def _words(self, low: int, high: int) -> str:
         count = round(low * (high / low) ** self._rng.random())
@@ -55,6 +65,10 @@ class _Page:
         named = always_named or self._rng.random() < self._named
         return f'<{tag} class="{self._rng.choice(names) if named else "box"}">{inner}</{tag}>'
 
+    def _misnamed(self, inner: str) -> str:
+        wrappers = [f"<form>{inner}</form>", *(f'<div class="{name}">{inner}</div>' for name in _WRAPPER_NAMES)]
+        return self._rng.choice(wrappers) if self._rng.random() < 0.1 else inner
+
     def _links(self) -> str:
         links = [f'<a href="/">{self._words(1, 6)}</a>' for _ in range(self._rng.randint(2, 6))]
         return self._rng.choice([f"<ul><li>{'<li>'.join(links)}</ul>", " | ".join(links)])
@@ -79,6 +93,15 @@ class _Page:
                 author = rng.choice(["", f"<div>{self._words(1, 2)} says:</div>", f"<b>{self._words(1, 2)}</b>"])
                 remark = f"{author}<p>{self._sentences(4, 150)}</p>"
                 inner += self._wrap(rng.choice(["article", "div"]), ["comment"], remark)
+        elif part == "teasers":
+            inner = f"<h2>{self._words(1, 3)}</h2>"
+            for _ in range(rng.randint(1, 4)):
+                teaser = f'<h3><a href="/">{self._words(2, 8)}</a></h3><p>{self._sentences(5, 40)}</p>'
+                inner += self._wrap("article", ["card", "teaser"], teaser)
+            if rng.random() < 0.4:
+                return inner
+        elif part == "footer" and rng.random() < 0.3:
+            inner = f"{rng.choice(sayings)} {self._sentences(1, 8)}"
         elif part in ("sidebar", "footer", "share"):
             heading = rng.choice(["", f"<h3>{self._words(1, 3)}</h3>"])
             inner = heading + rng.choice([prose, self._links(), prose + self._links()])
@@ -86,6 +109,8 @@ class _Page:
             inner = prose
         if part == "notice" and rng.random() < 0.3:
             return rng.choice([f"<div hidden>{inner}</div>", f"<dialog>{inner}</dialog>"])
+        if part in ("advert", "notice") and rng.random() < 0.25:
+            return f'<p class="{rng.choice(names.split())}">{self._sentences(2, 40)}</p>'
         # Within an article nothing but its markup could tell such a part from the text.
         return self._wrap(tag, names.split(), inner, inside and (tag in ("div", "section") or self._semantic < 1))
 
@@ -95,7 +120,7 @@ class _Page:
         marked = f'<a href="/">{first}</a>{space}{rest}' if self._rng.random() < 0.15 else text
         return f"<{tag}>{marked}</{tag}>"
 
-    def _article(self) -> str:
+    def _article(self, wrapped: bool = True) -> str:
         rng = self._rng
         head = self._kept(rng.choice(["h1"] * 5 + ["h2"]), self._sentences(2, 14)) if rng.random() < 0.9 else ""
         if head and rng.random() < 0.15:
@@ -113,7 +138,10 @@ class _Page:
                 cue = rng.choice([""] * 20 + _MISLEADING_ENDS)
                 body += self._kept(kind, self._sentences(1, 250) + cue)
             body += self._some(0.03, "advert", "sidebar", "form", "share", "notice", "menu", inside=True)
+            body += self._some(0.05, "advert", inside=True)
         if rng.random() < 0.25:
             body = self._wrap("div", _CONTENT_NAMES, body)
-        tail = self._some(0.12, "share", "footer", "comments", inside=True)
-        return self._wrap(rng.choice(["article"] * 5 + ["main"]), _CONTENT_NAMES, head + body + tail)
+        tail = f"<button>{self._words(1, 3)}</button>" if rng.random() < 0.08 else ""
+        tail += self._some(0.12, "share", "footer", "comments", inside=True)
+        inner = head + body + tail
+        return self._wrap(rng.choice(["article"] * 5 + ["main"]), _CONTENT_NAMES, inner) if wrapped else inner

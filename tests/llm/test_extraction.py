@@ -27,9 +27,12 @@ REMARK = "<p>I have crossed this bridge every day for thirty years and never tho
         ("<div title='a>b'>1 < 2<p>in</div>out</i></li>side<a href='", ["1 < 2", "in", "out", "side"]),
         ("&#" + "9" * 5000 + ";<script>never closed", ["�"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
+        ("<p>on <x-date>Monday</x-date> at <picture><img></picture>noon", ["on Monday at noon"]),
+        ("<x-page><p>in</x-page>out<x-foot>below</x-foot>", ["in", "out", "below"]),
+        ("<p>a <span hidden>b <span>c</span> d</span>e<ins class=ad>f<p>g", ["a e", "g"]),
         (None, []),
     ],
-    ids=range(6),
+    ids=range(9),
 )
 def test_blocks_of_untidy_markup(page, blocks):
     assert [block.text for block in page_blocks(page)] == blocks
@@ -66,8 +69,15 @@ def test_viterbi_and_the_likelihood_agree_with_enumeration():
         f"<div id=cookieBar>{REMARK}</div><div class='post has-sidebar'>{BODY}</div><div class=sidebar>{REMARK}</div>",
         f"<article>{BODY}<form>{REMARK}</form><div class=comment>{REMARK}</div></article>",
         f"<div><a href=/>Home</a> <a href=/n>News</a></div><div>{BODY}</div><div><h3>2 comments</h3>{REMARK}</div>",
+        BODY,
+        f"<div class='nav-closed header-fixed ads-enabled'><article>{BODY}</article><footer>{REMARK}</footer></div>",
+        f"<div class=ad>Buy shoes<article>{BODY}</article><footer>{REMARK}",
+        f"<div class=widget><div class=post>{BODY}</div></div><div class=sidebar><div class=widget>Hello</div></div>",
+        f"<main><article>{BODY}</article><h2>More</h2><article><h3><a href=/>Ferry sold</a></h3>{REMARK}</article>",
+        f"<article>{BODY}<p class=advert>Cheap flights to the sun, this week only.</p><button>Load more</button>",
+        f"<div id=inhalt>{BODY}</div><div id=kommentare><h2>Kommentare</h2>{REMARK}</div>",
     ],
-    ids=["semantic", "named", "nested", "bare"],
+    ids="semantic named nested bare plain wrapped unclosed widgets teasers controls german".split(),
 )
 def test_the_article_is_found_in_different_layouts(page):
     assert main_text(page, default_model()).split("\n") == STORY
