@@ -6,11 +6,12 @@ bare ones, so that the model learns to use each kind of evidence and to do witho
 
 import random
 
+_LEGAL_LINES = ("© 2020", "All rights reserved.", "Privacy policy")
 # Per part of a page: its semantic element, usual class names, and things that it typically says.
 _PARTS = {
     "menu": ("nav", "nav navbar menu main-menu breadcrumbs site-navigation pagination", ()),
     "header": ("header", "header masthead site-header topbar main-header", ("Log in", "Sign up")),
-    "footer": ("footer", "footer site-footer entry-footer legal", ("© 2020", "All rights reserved.", "Privacy policy")),
+    "footer": ("footer", "footer site-footer entry-footer legal", _LEGAL_LINES),
     "sidebar": ("aside", "sidebar widget related popular-posts right-rail related-content", ("Read more",)),
     "advert": ("div", "ad ads advert ad-slot sponsored promo banner ad-content", ("Advertisement", "Sponsored")),
     "notice": ("div", "cookie-notice consent alert modal notice popup-content", ("We use cookies.",)),
