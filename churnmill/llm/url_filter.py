@@ -76,20 +76,24 @@ def judge_urls(
         F.regexp_extract(url, _URL, 2).alias("path"),
         F.array_distinct(F.regexp_extract_all(html_column, F.lit(_LINKED_HOST), 1)).alias("targets"),
     )
+    urls = located.drop("targets")
     with Scratch(pages.sparkSession) as scratch:
+        ranked = scratch.table(_ranked(rules))
+        lengths = scratch.table(ranked.select("domain", F.length("prefix").alias("length")).distinct())
         links = located.select(F.col("host").alias("source"), F.explode("targets").alias("target"))
         links = links.withColumn("target", _lower(F.col("target")))
         edges = scratch.table(links.where((F.col("source") != "") & (F.col("source") != F.col("target"))).distinct())
         hosts = scratch.table(located.select("host").union(edges.select("target")).distinct())
-        ruled = hosts.join(_rules_by_host(hosts, rules), "host", "left")
-        seed = F.coalesce(_winner(F.lit("/"))["verdict"], _seed_by_name(F.col("host"), propagation))
-        seeded = scratch.table(ruled.withColumn("seed", seed))
+        ruled = hosts.join(_winners(hosts.withColumn("path", F.lit("/")), ranked, lengths), "host", "left")
+        seed = F.coalesce("winner.verdict", _seed_by_name(F.col("host"), propagation))
+        seeded = scratch.table(ruled.select("host", seed.alias("seed")))
         judged = materialize(scratch.table(judge_hosts(seeded, edges, propagation, scratch)))
-    return lookup(located.drop("targets"), judged, ["host"]).withColumn("winner", _winner(F.col("path"))).select(
+        winners = materialize(scratch.table(_winners(urls, ranked, lengths)))
+    return lookup(lookup(urls, judged, ["host"]), winners, ["host", "path"]).select(
         "page_id",
         "host",
         "path",
-        F.col("winner.rule").alias("rule"),
+        F.col("winner.name").alias("rule"),
         F.coalesce("winner.verdict", "host_verdict").alias("verdict"),
         "host_verdict",
         "trust",
@@ -130,19 +134,24 @@ def personalised_pagerank(seeds: DataFrame, edges: DataFrame, propagation: Propa
     return total.groupBy("host").agg(F.sum("score").alias("score"))
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """The rules for each host's domains, as structs that sort by precedence."""
-    name = F.concat(_lower(F.col("host")), F.col("path"))
-    precedence = F.length(name).alias("length"), F.length("host").alias("depth"), F.col("verdict")
-    rule = F.struct(*precedence, "path", name.alias("rule")).alias("rule")
-    listed = rules.dropna(subset=["host", "path", "verdict"]).select(_lower(F.col("host")).alias("domain"), rule)
-    fitting = hosts.select("host", F.explode(_domains(F.col("host"))).alias("domain")).join(listed, "domain")
-    return fitting.groupBy("host").agg(F.collect_set("rule").alias("rules"))
+def _ranked(rules: DataFrame) -> DataFrame:
+    """Per ``domain`` and path ``prefix``, the ``rule`` as a struct that sorts by precedence."""
+    domain = _lower(F.col("host"))
+    name = F.concat(domain, F.col("path"))
+    rule = F.struct(F.length(name).alias("length"), F.length("host").alias("depth"), "verdict", name.alias("name"))
+    complete = rules.dropna(subset=["host", "path", "verdict"])
+    return complete.groupBy(domain.alias("domain"), F.col("path").alias("prefix")).agg(F.max(rule).alias("rule"))
 
 
-def _winner(path: Column) -> Column:
-    """Of a host's ``rules``, the one that decides on ``path``, or null."""
-    return F.array_max(F.filter("rules", lambda rule: path.startswith(rule["path"])))
+def _winners(urls: DataFrame, rules: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Per ``host`` and ``path`` that any rule fits, the ``winner``.
+
+    A path is cut to each of the ``lengths`` that its domains' prefixes have, and the cuts are joined by
+    equality. So a url costs no more for a domain with millions of rules, and those are never gathered.
+    """
+    domains = urls.select("host", "path", F.explode(_domains(F.col("host"))).alias("domain"))
+    cuts = lookup(domains, lengths, ["domain"], "inner").withColumn("prefix", F.left("path", "length"))
+    return lookup(cuts, rules, ["domain", "prefix"], "inner").groupBy("host", "path").agg(F.max("rule").alias("winner"))
 
 
 def _seed_by_name(host: Column, propagation: Propagation) -> Column:

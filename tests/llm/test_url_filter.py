@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +33,26 @@ def test_hosts_paths_and_the_longest_rule(frame):
     assert [tuple(row[1:5]) for row in found] == [case[1:] for case in [*cases, cases[-1]]]
 
 
+def test_thousands_of_rules_for_one_domain_decide_as_a_search_through_all_would(frame):
+    rng = random.Random(0)
+    hosts = ["test", "big.test", "a.big.test", "b.big.test"]
+
+    def path() -> str:
+        return "/" + "".join(rng.choices("ab𝄞/", k=rng.randint(3, 9)))
+
+    rules = [(rng.choices(hosts, [1, 20, 1, 0])[0], path(), rng.choice(["allow", "block"])) for _ in range(3000)]
+    urls = [(rng.choice(hosts), path()) for _ in range(300)]
+
+    def winner(host: str, path: str) -> tuple:
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2]), default=None)
+        return (best[0] + best[1], best[2]) if best else (None, "allow")
+
+    pages = frame(PAGES, *((n, f"http://{host}{path}", None) for n, (host, path) in enumerate(urls)))
+    found = judge_urls(pages, frame(RULE_SCHEMA, *rules)).orderBy("page_id").collect()
+    assert [(row.rule, row.verdict) for row in found] == [winner(*url) for url in urls]
+
+
 def test_distrust_flows_back_along_links_unless_trust_outweighs_it(frame):
     links = {
         "spam.test": ["victim.test"],
