@@ -89,7 +89,8 @@ def judge_urls(
         seeded = scratch.table(ruled.select("host", seed.alias("seed")))
         judged = materialize(scratch.table(judge_hosts(seeded, edges, propagation, scratch)))
         winners = materialize(scratch.table(_winners(urls, ranked, lengths)))
-    return lookup(lookup(urls, judged, ["host"]), winners, ["host", "path"]).select(
+    # There can be a winner for every url, so they are never broadcast.
+    return lookup(lookup(urls, judged, ["host"]), winners.hint("merge"), ["host", "path"]).select(
         "page_id",
         "host",
         "path",
