@@ -33,6 +33,10 @@ class Target:
         """The class that the score leads to."""
         return F.when(is_flagged(self.score), self.positive).when(~is_flagged(self.score), self.negative)
 
+    def as_probability(self, scores: DataFrame) -> DataFrame:
+        """Scored rows, which need have no label, with their score as ``probability``."""
+        return scores if self.score == CHURN.score else scores.withColumn(CHURN.score, F.col(self.score))
+
     def as_churn(self, scores: DataFrame) -> DataFrame:
         """Scored rows as the metrics and the score log take them: with Yes or No and a probability."""
         if self == CHURN:

@@ -143,13 +143,13 @@ def summarize(sweep: DataFrame, keys: Sequence[str] = RUN_AND_SET) -> DataFrame:
     return summary.withColumns({"example_count": metrics.example_count(), **metrics.decision_scores()})
 
 
-def best_thresholds(scores: DataFrame, costs: Costs = Costs()) -> DataFrame:
+def best_thresholds(scores: DataFrame, costs: Costs = Costs(), target: Target = CHURN) -> DataFrame:
     """Per run, the threshold with the highest net value on its val rows, and its test value.
 
     Flagging nobody competes as a null threshold, and ties go to whichever flags fewest. Test rows
     join the sweep without a vote, so that their counts at the winner come out of the same pass.
     """
-    usable = judged(scores, "val", "test")
+    usable = judged(target.as_churn(scores), "val", "test")
     weights = {
         f"{eval_set}_{name}": (F.col("eval_set") == eval_set) & in_class
         for eval_set in ("val", "test")
@@ -195,14 +195,14 @@ def best_thresholds(scores: DataFrame, costs: Costs = Costs()) -> DataFrame:
 
 
 def approx_roc_auc(
-    scores: DataFrame, keys: Sequence[str] = RUN_AND_SET, tolerance: float = AUC_TOLERANCE
+    scores: DataFrame, keys: Sequence[str] = RUN_AND_SET, tolerance: float = AUC_TOLERANCE, target: Target = CHURN
 ) -> DataFrame:
     """The area under the ROC curve within ``tolerance``, from a fixed-size histogram per group.
 
     Pairs that share a bin count as ties, which is off by at most half their share. Groups whose
     scores crowd so much that this bound exceeds the tolerance are computed exactly instead.
     """
-    usable = judged(scores)
+    usable = judged(target.as_churn(scores))
     bins = usable.groupBy(*keys, F.floor(F.col("probability") * _AUC_BINS).alias("bin")).agg(
         *_class_counts(), (F.min("probability") < F.max("probability")).alias("is_mixed")
     )
@@ -222,7 +222,7 @@ def approx_roc_auc(
 
 
 def approx_roc_curve(
-    scores: DataFrame, keys: Sequence[str] = RUN_AND_SET, steps: int = COMPACT_CURVE_STEPS
+    scores: DataFrame, keys: Sequence[str] = RUN_AND_SET, steps: int = COMPACT_CURVE_STEPS, target: Target = CHURN
 ) -> DataFrame:
     """The true positive rate at evenly spaced false positive rates, both within 0.01.
 
@@ -235,7 +235,7 @@ def approx_roc_curve(
         return F.percentile_approx(probability, shares, _CURVE_SKETCH_ACCURACY)
 
     midpoints = [(index + 0.5) / _CHURNER_QUANTILES for index in range(_CHURNER_QUANTILES)]
-    sketches = judged(scores).groupBy(*keys).agg(
+    sketches = judged(target.as_churn(scores)).groupBy(*keys).agg(
         sketch(~is_churner(), [(steps - step) / steps for step in range(steps + 1)]).alias("bars"),
         sketch(is_churner(), midpoints).alias("churners"),
     )

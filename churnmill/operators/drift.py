@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.functions.labels import is_flagged
+from churnmill.functions.labels import CHURN, Target, is_flagged
 from churnmill.functions.metrics import has_probability, probability_bin
 from churnmill.operators.distributions import cut_points
 from churnmill.operators.feed import distinct_events
@@ -69,14 +69,15 @@ def _comparisons(counts: DataFrame) -> DataFrame:
     return paired.withColumn("side", F.explode(F.array(TABLE_VERSION, "old_version")))
 
 
-def score_drift(scores: DataFrame) -> DataFrame:
+def score_drift(scores: DataFrame, target: Target = CHURN) -> DataFrame:
     """Per run with both, how far its live scores have moved from its val scores.
 
     This needs no outcomes, so it warns long before anyone knows who really left.
     """
     is_live = F.col("eval_set") == "live"
     buckets = (
-        scores.where(F.col("eval_set").isin("val", "live") & has_probability())
+        target.as_probability(scores)
+        .where(F.col("eval_set").isin("val", "live") & has_probability())
         .groupBy("run_id", probability_bin(DRIFT_BUCKETS))
         .agg(
             F.count_if(~is_live).alias("old"),

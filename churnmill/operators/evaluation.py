@@ -95,7 +95,7 @@ def metric_records(summary: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def metrics_by_segment(
-    scores: DataFrame, customers: DataFrame, segment: str, keys: Sequence[str] = ("run_id",)
+    scores: DataFrame, customers: DataFrame, segment: str, keys: Sequence[str] = ("run_id",), target: Target = CHURN
 ) -> DataFrame:
     """The four counts and F1 by a column of the customer's last record; unknown ones are null.
 
@@ -103,7 +103,7 @@ def metrics_by_segment(
     """
     known = customers.where(F.col(CUSTOMER_ID).isNotNull()).select(CUSTOMER_ID, ROW_ID, segment)
     segments = latest_per_key(known, [CUSTOMER_ID], [ROW_ID]).drop(ROW_ID)
-    per_customer = confusion_counts(scores, [*keys, CUSTOMER_ID])
+    per_customer = confusion_counts(target.as_churn(scores), [*keys, CUSTOMER_ID])
     return (
         lookup(per_customer, segments, [CUSTOMER_ID])
         .groupBy(*keys, segment)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions import metrics
-from churnmill.functions.labels import is_flagged
+from churnmill.functions.labels import CHURN, Target, is_flagged
 from churnmill.functions.numbers import finite
 from churnmill.operators.keyed import broadcast_if_small, latest_per_key, lookup, top_per_key
 from churnmill.operators.ordered import scan_groups, so_far
@@ -16,9 +16,10 @@ from churnmill.session import materialize
 TARGET_COUNT = 100
 
 
-def _customer_scores(scores: DataFrame, eval_set: str) -> DataFrame:
+def _customer_scores(scores: DataFrame, eval_set: str, target: Target) -> DataFrame:
     """The usable scores of identified customers, whatever the outcome."""
-    return scores.where((F.col("eval_set") == eval_set) & F.col(CUSTOMER_ID).isNotNull() & metrics.has_probability())
+    usable = (F.col("eval_set") == eval_set) & F.col(CUSTOMER_ID).isNotNull() & metrics.has_probability()
+    return target.as_probability(scores).where(usable)
 
 
 def _spare_other_runs(scores: DataFrame, runs: DataFrame) -> DataFrame:
@@ -26,10 +27,12 @@ def _spare_other_runs(scores: DataFrame, runs: DataFrame) -> DataFrame:
     return scores.join(broadcast_if_small(runs.select("run_id").distinct()), "run_id", "left_semi")
 
 
-def retention_targets(champions: DataFrame, scores: DataFrame, count: int = TARGET_COUNT) -> DataFrame:
+def retention_targets(
+    champions: DataFrame, scores: DataFrame, count: int = TARGET_COUNT, target: Target = CHURN
+) -> DataFrame:
     """Per model, the flagged customers whom its Champion's latest live score rates highest."""
     champions = materialize(champions)
-    live = _customer_scores(scores, "live").select("run_id", CUSTOMER_ID, "probability", "scored_at")
+    live = _customer_scores(scores, "live", target).select("run_id", CUSTOMER_ID, "probability", "scored_at")
     live = _spare_other_runs(live, champions)
     current = latest_per_key(live, ["run_id", CUSTOMER_ID], ["scored_at", "probability"])
     order = [F.desc("probability"), F.asc(CUSTOMER_ID)]
@@ -52,7 +55,7 @@ def _by_size(pairs: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def challenger_disagreement(contests: DataFrame, scores: DataFrame) -> DataFrame:
+def challenger_disagreement(contests: DataFrame, scores: DataFrame, target: Target = CHURN) -> DataFrame:
     """Per model, how its Challenger's and Champion's decisions differ on shared test customers.
 
     Each distinct pair of runs is compared once, however many models have it. The smaller run's
@@ -61,7 +64,7 @@ def challenger_disagreement(contests: DataFrame, scores: DataFrame) -> DataFrame
     run_ids = ["challenger_run_id", "champion_run_id"]
     contests = materialize(contests.select("model_name", *run_ids).dropna())
     involved = contests.select(F.explode(F.array(*run_ids)).alias("run_id"))
-    tested = _spare_other_runs(_customer_scores(scores, "test"), involved)
+    tested = _spare_other_runs(_customer_scores(scores, "test", target), involved)
     highest = materialize(tested.groupBy("run_id", CUSTOMER_ID).max("probability"))
 
     pairs = broadcast_if_small(_by_size(contests.select(*run_ids).distinct(), highest))
@@ -119,12 +122,13 @@ def live_score_audit(reigns: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def weekly_live_metrics(scores: DataFrame) -> DataFrame:
+def weekly_live_metrics(scores: DataFrame, target: Target = CHURN) -> DataFrame:
     """Per run and week from Monday, the four counts and F1 of its live scores. Works on a stream."""
     week_start = F.trunc(F.col("scored_at").cast("date"), "week").alias("week_start")
     unjudged = F.count("*") - F.count_if(metrics.is_judged())
     return (
-        scores.where(F.col("eval_set") == "live")
+        target.as_churn(scores)
+        .where(F.col("eval_set") == "live")
         .groupBy("run_id", week_start)
         .agg(*metrics.confusion_counts(), unjudged.alias("unjudged_count"))
         .withColumn("f1_score", metrics.f1_score())
