@@ -3,25 +3,31 @@
 The feature vector has three blocks. *binary* holds indicators of two-valued columns without each
 column's first category, *numeric* holds mean-imputed, standardized numbers, and *categorical* holds
 one indicator per category. A value that the fit rows lacked gives zeros.
+
+The vector is a dense array, or a sparse MLlib vector whose size per row doesn't depend on the categories.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from churnmill.functions.values import one_hot, position_in
+from churnmill.functions.values import one_hot, position_in, recode
 from churnmill.operators.cleaning import as_number
-from churnmill.operators.keyed import lookup
+from churnmill.operators.keyed import lookup, top_per_key
 from churnmill.operators.ordered import position, scan_groups
 from churnmill.operators.profile import typed_cells
 from churnmill.schema import ADD_ON_COUNT, MEASURES
+from churnmill.session import materialize, stored
 from churnmill.sources.datasets import local_frame
 
 # Up to so many categories of a column are searched one by one; more are looked up by a join.
@@ -31,7 +37,6 @@ STATE_SCHEMA = (
     "feature_no int, block string, column_name string, category string, mean double, scale double"
 )
 _COUNTED_SCHEMA = f"{STATE_SCHEMA}, row_count bigint"
-_MOMENTS = ("average", "variance", "lowest", "highest")
 
 
 @dataclass(frozen=True)
@@ -75,37 +80,37 @@ class Feature(NamedTuple):
     scale: float | None = None
 
 
+class EncodedColumn(NamedTuple):
+    """A column's positions in the vector: where they start, how many they are, and their features if few."""
+
+    block: str
+    name: str
+    first: int
+    size: int
+    features: tuple[Feature, ...] | None
+
+    @property
+    def categories(self) -> list[str | None]:
+        return [feature.category for feature in self.features]
+
+
 class FeatureEncoder(Estimator):
-    """Learns categories, means and scales in one pass, however many there are. Fits into an MLlib ``Pipeline``."""
+    """Learns categories, means and scales in one pass, however many there are. Fits into an MLlib ``Pipeline``.
+
+    With ``sparse``, the model's ``features`` are sparse vectors that any MLlib learner takes.
+    """
 
-    def __init__(self, roles: ColumnRoles = CHURN_ROLES):
+    def __init__(self, roles: ColumnRoles = CHURN_ROLES, sparse: bool = False):
         super().__init__()
-        self.roles = roles
+        self.roles, self.sparse = roles, sparse
 
     def _fit(self, dataset: DataFrame) -> "FeatureEncoderModel":
-        roles, spark = self.roles, dataset.sparkSession
-        statistics = _statistics(dataset, roles)
-        ranked = scan_groups(statistics, ["column_name"], [F.isnull("category"), F.col("category")], rank=position())
-        moments = (F.max(name).alias(name) for name in _MOMENTS)
-        summaries = ranked.groupBy("column_name").agg(F.count("*").alias("size"), *moments)
-        found = {row.column_name: row for row in summaries.collect()}
-        numbers, texts, width = [], [], 0
-        for block in ("binary", "numeric", "categorical"):
-            for name in getattr(roles, block):
-                if block == "numeric":
-                    numbers.append((width, *_numeric_feature(name, found.get(name)), None))
-                    width += 1
-                elif name in found:
-                    skipped = int(block == "binary")
-                    texts.append((name, block, skipped, width - skipped - 1))
-                    width += found[name].size - skipped
-        # One row per text column.
-        blocks = F.broadcast(local_frame(spark, texts, "column_name string, block string, skipped int, base int"))
-        feature_no = (F.col("base") + F.col("rank")).cast("int").alias("feature_no")
-        indicators = ranked.join(blocks, "column_name").where(F.col("rank") > F.col("skipped")).select(
-            feature_no, "block", "column_name", "category", "row_count"
-        )
-        return FeatureEncoderModel(local_frame(spark, numbers, _COUNTED_SCHEMA).unionByName(indicators, True))
+        roles = self.roles
+        statistics = materialize(_statistics(dataset, roles))
+        blocks = {name: block for block in ("binary", "numeric", "categorical") for name in getattr(roles, block)}
+        heads = _heads(statistics)
+        numbers = {name: _numeric_feature(name, *heads[name]) for name in roles.numeric}
+        return _numbered(blocks, numbers, statistics, heads, roles.binary, self.sparse)
 
 
 def _statistics(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
@@ -124,7 +129,7 @@ def _statistics(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     )
 
 
-def _numeric_feature(name: str, row: Row | None) -> Feature:
+def _numeric_feature(name: str, row: Row | None = None) -> Feature:
     if row is None or row.average is None:
         return Feature("numeric", name, mean=0.0, scale=1.0)
     if row.lowest == row.highest:
@@ -132,14 +137,55 @@ def _numeric_feature(name: str, row: Row | None) -> Feature:
     return Feature("numeric", name, mean=row.average, scale=math.sqrt(row.variance) or 1.0)
 
 
-class _TextColumn(NamedTuple):
-    """A column's indicators: where they start, how many they are, and their categories if those are few."""
-
-    block: str
-    name: str
-    first: int
-    size: int
-    categories: list[str | None] | None
+def _category_order() -> list[Column]:
+    return [F.isnull("category"), F.col("category")]
+
+
+def _heads(cells: DataFrame) -> dict[str, list[Row]]:
+    """By column, its first rows in order: all of a short vocabulary, and one too many of a long one."""
+    heads = defaultdict(list)
+    firsts = top_per_key(cells, ["column_name"], _category_order(), LITERAL_CATEGORIES + 1, "rank")
+    for row in sorted(firsts.collect(), key=lambda row: row.rank):
+        heads[row.column_name].append(row)
+    return heads
+
+
+def _long_sizes(cells: DataFrame, heads: dict[str, list[Row]]) -> dict[str, int]:
+    """How many categories the columns have that are too long to be listed."""
+    long = [name for name, rows in heads.items() if len(rows) > LITERAL_CATEGORIES]
+    return dict(cells.where(F.col("column_name").isin(long)).groupBy("column_name").count().collect()) if long else {}
+
+
+def _numbered(
+    blocks: dict[str, str],
+    numbers: dict[str, Feature],
+    cells: DataFrame,
+    heads: dict[str, list[Row]],
+    without_first: Collection[str],
+    sparse: bool,
+) -> "FeatureEncoderModel":
+    """The model of the ``numbers`` and the categories in ``cells``, in the order of the columns in ``blocks``."""
+    sizes, columns, listed, bases, width = _long_sizes(cells, heads), [], [], {}, 0
+    for name, block in blocks.items():
+        skipped = int(name in without_first)
+        if name in sizes:
+            column, bases[name] = EncodedColumn(block, name, width, sizes[name] - skipped, None), width - skipped - 1
+        else:
+            counts = {Feature(block, name, row.category): row.row_count for row in heads[name][skipped:]}
+            counts = {numbers[name]: None} if name in numbers else counts
+            column = EncodedColumn(block, name, width, len(counts), tuple(counts))
+            listed += [(width + at, *feature, count) for at, (feature, count) in enumerate(counts.items())]
+        columns += [column] if column.size else []
+        width += column.size
+    state = local_frame(cells.sparkSession, listed, _COUNTED_SCHEMA)
+    if sizes:
+        name, rank = F.col("column_name"), F.col("rank")
+        long = cells.where(name.isin(list(sizes))).select(name, "category", "row_count")
+        ranked = scan_groups(long, ["column_name"], _category_order(), rank=position())
+        ranked = ranked.where((rank > 1) | ~name.isin(list(without_first)))
+        places = {"feature_no": (recode(name, bases) + rank).cast("int"), "block": recode(name, blocks)}
+        state = stored(state.unionByName(ranked.withColumns(places).drop("rank"), allowMissingColumns=True))
+    return FeatureEncoderModel(state, sparse, columns)
 
 
 class FeatureEncoderModel(Model, MLReadable, MLWritable):
@@ -149,67 +195,98 @@ class FeatureEncoderModel(Model, MLReadable, MLWritable):
     vocabulary goes into the plan as a literal, and a long one is joined.
     """
 
-    def __init__(self, state: DataFrame):
+    def __init__(self, state: DataFrame, sparse: bool = False, columns: list[EncodedColumn] | None = None):
         super().__init__()
-        self.state = state
+        self.state, self.sparse, self._known_columns = state, sparse, columns
+
+    @cached_property
+    def columns(self) -> list[EncodedColumn]:
+        """The columns that have a position in the vector, in order."""
+        if self._known_columns is not None:
+            return self._known_columns
+        heads, columns = _heads(self.state), []
+        sizes = _long_sizes(self.state, heads)
+        for name, rows in heads.items():
+            features = None if name in sizes else tuple(map(_feature, rows))
+            columns.append(EncodedColumn(rows[0].block, name, rows[0].feature_no, sizes.get(name, len(rows)), features))
+        return sorted(columns, key=lambda column: column.first)
+
+    @property
+    def width(self) -> int:
+        """The length of the vector."""
+        return sum(column.size for column in self.columns)
 
     @property
     def features(self) -> list[Feature]:
-        """The whole state, collected in order. See ``splittable`` for a way to shorten it first."""
-        return _listed(self.state)
+        """The whole state, collected in order. ``features_at`` fetches a part of it."""
+        return [_feature(row) for row in sorted(self.state.collect(), key=lambda row: row.feature_no)]
+
+    def features_at(self, positions: Iterable[int]) -> dict[int, Feature]:
+        """The features at these positions of the vector."""
+        known = {c.first + at: feature for c in self.columns for at, feature in enumerate(c.features or ())}
+        positions = set(positions)
+        if unlisted := positions - known.keys():
+            wanted = local_frame(self.state.sparkSession, zip(unlisted), "feature_no int")
+            known |= {row.feature_no: _feature(row) for row in self.state.join(wanted, "feature_no").collect()}
+        return {place: known[place] for place in positions}
 
     def numeric_features(self) -> list[Feature]:
-        numbers = (row for row in self._columns if row.block == "numeric")
-        return [Feature("numeric", row.column_name, None, row.mean, row.scale) for row in numbers]
+        return [column.features[0] for column in self.columns if column.block == "numeric"]
 
     def splittable(self, min_rows: int) -> "FeatureEncoderModel":
         """Only the numbers, and the categories other than null that at least ``min_rows`` fit rows had."""
-        is_frequent = F.col("category").isNotNull() & (F.col("row_count") >= min_rows)
-        kept = _listed(self.state.where((F.col("block") == "numeric") | is_frequent))
-        numbered = [(feature_no, *feature) for feature_no, feature in enumerate(kept)]
-        return FeatureEncoderModel(local_frame(self.state.sparkSession, numbered, STATE_SCHEMA))
+        frequent = self.state.where(F.col("category").isNotNull() & (F.col("row_count") >= min_rows))
+        blocks = {column.name: column.block for column in self.columns}
+        numbers = {feature.column_name: feature for feature in self.numeric_features()}
+        return _numbered(blocks, numbers, frequent, _heads(frequent), (), self.sparse)
+
+    def locate(self, rows: DataFrame, column: EncodedColumn, helper: str) -> tuple[DataFrame, Column]:
+        """A text's one-based position among its column's categories, or 0, and the rows to evaluate that on.
+
+        For a long vocabulary the rows gain the column ``helper``.
+        """
+        text = F.col(column.name).cast("string")
+        if column.features:
+            return rows, position_in(column.categories, text).cast("int")
+        vocabulary = self.state.where(F.col("column_name") == column.name)
+        places = vocabulary.select("category", F.col("feature_no") - column.first + 1).toDF("_text", helper)
+        return lookup(rows.withColumn("_text", text), places, ["_text"]).drop("_text"), F.coalesce(helper, F.lit(0))
 
     def with_indicators(self, rows: DataFrame, block: str, name: str, dtype: str = "int") -> DataFrame:
         """Add the block's zeros and ones as the array ``name``."""
         parts, helpers = [F.array().cast(f"array<{dtype}>")], []
-        for column in (column for column in self._text_columns if column.block == block):
-            text = F.col(column.name).cast("string")
-            if column.categories is None:
-                helpers.append(f"_position_{len(helpers)}")
-                vocabulary = self.state.where(F.col("column_name") == column.name)
-                places = vocabulary.select("category", F.col("feature_no") - column.first + 1)
-                places = places.toDF("_text", helpers[-1])
-                rows = lookup(rows.withColumn("_text", text), places, ["_text"]).drop("_text")
-                place = F.coalesce(helpers[-1], F.lit(0))
-            else:
-                place = position_in(column.categories, text)
+        for column in (column for column in self.columns if column.block == block):
+            helpers.append(f"_position_{len(helpers)}")
+            rows, place = self.locate(rows, column, helpers[-1])
             parts.append(one_hot(place, column.size, dtype))
         return rows.withColumn(name, F.concat(*parts)).drop(*helpers)
 
+    def with_sparse_vector(self, rows: DataFrame, name: str = "features") -> DataFrame:
+        """Add all three blocks as the sparse MLlib vector ``name``, which has at most one entry per column."""
+        entries, helpers = [], []
+        for column in self.columns:
+            if column.block == "numeric":
+                index, value = F.lit(column.first), standardized(rows, column.features[0])
+            else:
+                helpers.append(f"_position_{len(helpers)}")
+                rows, place = self.locate(rows, column, helpers[-1])
+                index, value = place + column.first - 1, F.least(place, F.lit(1)).cast("double")
+            entries.append(F.struct(index.alias("index"), value.alias("value")))
+        listed = F.array(*entries).cast("array<struct<index: int, value: double>>")
+        rows = rows.withColumn("_entries", F.filter(listed, lambda entry: entry["value"] != 0))
+        vector = _sparse_vector(self.width, F.col("_entries.index"), F.col("_entries.value"))
+        vector = vector.alias(name, metadata={"ml_attr": {"num_attrs": self.width}})
+        return rows.drop(name).select("*", vector).drop("_entries", *helpers)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if self.sparse:
+            return self.with_sparse_vector(dataset)
         numbers = F.array(*(standardized(dataset, feature) for feature in self.numeric_features()))
         for block in ("binary", "categorical"):
             dataset = self.with_indicators(dataset, block, f"_{block}", "double")
         features = F.concat("_binary", numbers, "_categorical")
         return dataset.withColumn("features", features).drop("_binary", "_categorical")
 
-    @cached_property
-    def _columns(self) -> list[Row]:
-        """One row per encoded column, in order."""
-        figures = [F.min("feature_no").alias("first"), F.count("*").alias("size")]
-        figures += [F.max(name).alias(name) for name in ("mean", "scale")]
-        return sorted(self.state.groupBy("block", "column_name").agg(*figures).collect(), key=lambda row: row.first)
-
-    @cached_property
-    def _text_columns(self) -> list[_TextColumn]:
-        texts = [row for row in self._columns if row.block != "numeric"]
-        short = {row.column_name: [] for row in texts if row.size <= LITERAL_CATEGORIES}
-        for feature in _listed(self.state.where(F.col("column_name").isin(list(short)))):
-            short[feature.column_name].append(feature.category)
-        return [
-            _TextColumn(row.block, row.column_name, row.first, row.size, short.get(row.column_name)) for row in texts
-        ]
-
     def to_frame(self) -> DataFrame:
         """The state as a table with one row per position. The constructor takes it back."""
         return self.state.select("feature_no", *Feature._fields)
@@ -222,19 +299,27 @@ class FeatureEncoderModel(Model, MLReadable, MLWritable):
         return _Reader()
 
 
-def _listed(state: DataFrame) -> list[Feature]:
-    return [Feature(*row[1:]) for row in sorted(state.select("feature_no", *Feature._fields).collect())]
+def _feature(row: Row) -> Feature:
+    return Feature(*(row[name] for name in Feature._fields))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes a sparse vector, but its JSON reader does, and keeps doubles exact."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
 
 
 class _Writer(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
+        self.saveMetadata(self.instance, path, self.sparkSession, {"sparse": self.instance.sparse})
         self.instance.state.write.parquet(f"{path}/state")
 
 
 class _Reader(MLReader):
     def load(self, path: str) -> FeatureEncoderModel:
-        return FeatureEncoderModel(self.sparkSession.read.parquet(f"{path}/state"))
+        sparse = DefaultParamsReader.loadMetadata(path, self.sparkSession).get("sparse", False)
+        return FeatureEncoderModel(self.sparkSession.read.parquet(f"{path}/state"), sparse)
 
 
 def filled(rows: DataFrame, feature: Feature) -> Column:

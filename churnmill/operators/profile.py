@@ -28,13 +28,10 @@ def typed_cells(
     rows: DataFrame, columns: Sequence[str], numeric: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per input row and ``column_name``, with text as ``category`` and numbers as ``amount``."""
-    cells = [
-        F.struct(
-            (F.lit(None) if name in numeric else F.col(name)).cast("string").alias("category"),
-            (F.col(name) if name in numeric else F.lit(None)).cast("double").alias("amount"),
-        ).alias(name)
-        for name in columns
-    ]
+    # The cast also makes both fields nullable. Unpivoting would go by the first column, which may have no nulls.
+    cell, nothing = "struct<category: string, amount: double>", F.lit(None)
+    fields = {name: [nothing, name] if name in numeric else [name, nothing] for name in columns}
+    cells = [F.struct(pair).cast(cell).alias(name) for name, pair in fields.items()]
     long = coerce_numeric(rows, numeric).unpivot(list(keep), cells, "column_name", "_cell")
     return long.select(*keep, "column_name", "_cell.*")
 

@@ -68,8 +68,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a table, whose measured size tells Spark whether it may be broadcast."""
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], limit: int = 4) -> list[T]:
-    """Run independent Spark jobs side by side and return their results in order."""
+    """Run independent Spark jobs side by side, each as soon as ``jobs`` yields it. Returns their results in order."""
     with ThreadPoolExecutor(limit) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

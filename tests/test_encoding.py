@@ -4,6 +4,8 @@ import math
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from churnmill.models.settings import BoostingSettings
@@ -12,6 +14,7 @@ from churnmill.operators import encoding
 from churnmill.operators.encoding import ColumnRoles, FeatureEncoder, FeatureEncoderModel
 from churnmill.queries.common import current_version, train_side
 from tests.comparing import sorted_rows
+from tests.plans import plan_of
 
 
 @pytest.fixture
@@ -70,6 +73,7 @@ def test_a_joined_vocabulary_encodes_like_a_literal_one(spark, awkward_dir, monk
     literal = sorted_rows(FeatureEncoderModel(state).transform(rows), "row_id", "features")
     monkeypatch.setattr(encoding, "LITERAL_CATEGORIES", 6)
     assert sorted_rows(FeatureEncoderModel(state).transform(rows), "row_id", "features") == literal
+    assert sorted_rows(FeatureEncoder().fit(train_side(rows)).state) == sorted_rows(state)
 
 
 def test_the_state_survives_a_table_and_a_saved_pipeline(spark, awkward_dir, tmp_path):
@@ -81,3 +85,27 @@ def test_the_state_survives_a_table_and_a_saved_pipeline(spark, awkward_dir, tmp
     pipeline.save(str(tmp_path / "pipeline"))
     reloaded = PipelineModel.load(str(tmp_path / "pipeline")).transform(rows)
     assert sorted_rows(reloaded, "row_id", "features") == sorted_rows(encoder.transform(rows), "row_id", "features")
+
+
+@pytest.mark.parametrize("literal_categories", [200, 2])
+def test_the_sparse_vector_equals_the_dense_one(spark, awkward_dir, monkeypatch, literal_categories):
+    rows = current_version(spark, awkward_dir)
+    roles = ColumnRoles(["gender", "partner"], ["tenure", "total_charges"], ["contract", "payment_method"])
+    dense = dict(FeatureEncoder(roles).fit(train_side(rows)).transform(rows).select("row_id", "features").collect())
+    monkeypatch.setattr(encoding, "LITERAL_CATEGORIES", literal_categories)
+    encoded = FeatureEncoder(roles, sparse=True).fit(train_side(rows)).transform(rows)
+    vectors = dict(encoded.select("row_id", "features").collect())
+    assert {row_id: vector.toArray().tolist() for row_id, vector in vectors.items()} == dense
+    assert all(isinstance(vector, SparseVector) and len(vector.values) <= 6 for vector in vectors.values())
+    assert encoded.columns == [*rows.columns, "features"] and "Python" not in plan_of(encoded)
+
+
+def test_mllib_trains_on_a_hundred_thousand_categories(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr(
+        "id", "string(id div 2) AS shop", "id % 7 AS noise", "int(id div 2 % 3 = 0) AS label"
+    )
+    encoder = FeatureEncoder(ColumnRoles(numeric=["noise"], categorical=["shop"]), sparse=True)
+    Pipeline(stages=[encoder, LogisticRegression(maxIter=5)]).fit(rows).save(str(tmp_path / "pipeline"))
+    scored = PipelineModel.load(str(tmp_path / "pipeline")).transform(rows.where("id % 1000 = 1")).collect()
+    assert all(row.prediction == row.label for row in scored)
+    assert (scored[0].features.size, len(scored[0].features.values)) == (100_001, 2)
