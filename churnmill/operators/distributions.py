@@ -1,7 +1,7 @@
 """Quantiles, box plots and densities of numeric columns.
 
-Exact figures work on (amount, weight) pairs, one per distinct value, and rank them with
-``scan_groups``. Spark's own ``percentile`` would hold all of a group's values in one task's memory.
+Exact quartiles come from ``exact_quantiles``, which moves only the amounts near them. Spark's own
+``percentile`` would hold all of a group's values in one task's memory.
 """
 
 import math
@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 
 from churnmill.operators.cleaning import coerce_numeric
 from churnmill.operators.keyed import broadcast_if_small, lookup
-from churnmill.operators.ordered import Scan, overall, scan_groups, so_far
+from churnmill.operators.ordered import overall, scan_groups, so_far
 from churnmill.operators.profile import aggregate_columns
-from churnmill.session import materialize
+from churnmill.operators.selection import SKETCH_ACCURACY, exact_quantiles
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 FENCE_DISTANCE = 1.5
 
-# The sketch's rank error is one over this.
-SKETCH_ACCURACY = 10_000
-
 GRID_POINTS = 200
 _GRID_MARGIN = 3
 _NEGLIGIBLE_DENSITY = 1e-12
@@ -36,39 +33,17 @@ def amounts(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -
 
 
 def weigh(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Collapse equal amounts into one row with a ``weight``, computed once for repeated use."""
-    return materialize(values.groupBy(*keys, "amount").agg(F.count("*").alias("weight")))
-
-
-def _rank(weighted: DataFrame, keys: Sequence[str], **scans: Scan) -> DataFrame:
-    return scan_groups(
-        weighted,
-        keys,
-        [F.col("amount")],
-        last_rank=so_far(F.sum, "weight"),
-        value_count=overall(F.sum, "weight"),
-        **scans,
-    )
-
-
-def _quartiles() -> list[Column]:
-    """Aggregates over ranked amounts that interpolate linearly at position (n − 1)·q."""
-    first_index = F.col("last_rank") - F.col("weight")
-    quartiles = []
-    for name, q in QUARTILES.items():
-        index = (F.col("value_count") - 1) * q
-        low = F.max(F.when(first_index <= F.floor(index), F.col("amount")))
-        high = F.max(F.when(first_index <= F.ceil(index), F.col("amount")))
-        quartiles.append((low + F.max(index - F.floor(index)) * (high - low)).alias(name))
-    return quartiles
+    """Collapse equal amounts into one row with a ``weight``."""
+    return values.groupBy(*keys, "amount").agg(F.count("*").alias("weight"))
 
 
 def cut_points(weighted: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     """Per group, the sorted array of ``cuts`` whose k-th is the ⌈k·n/buckets⌉-th smallest amount."""
     first = F.expr(f"((last_rank - weight) * {buckets}) div value_count + 1")
     last = F.least(F.expr(f"(last_rank * {buckets}) div value_count"), F.lit(buckets - 1))
+    ranks = {"last_rank": so_far(F.sum, "weight"), "value_count": overall(F.sum, "weight")}
     return (
-        _rank(weighted, keys)
+        scan_groups(weighted, keys, [F.col("amount")], **ranks)
         .where(first <= last)
         .select(*keys, "amount", F.explode(F.sequence(first, last)))
         .groupBy(*keys)
@@ -78,18 +53,10 @@ def cut_points(weighted: DataFrame, keys: Sequence[str], buckets: int) -> DataFr
 
 def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, extremes and exact quartiles."""
-    weight, amount = F.col("weight"), F.col("amount")
-    weighted = weigh(amounts(rows, columns), ["measure"])
-    ranked = _rank(weighted, ["measure"], amount_sum=overall(F.sum, weight * amount))
-    mean = F.col("amount_sum") / F.col("value_count")
-    squares = F.sum(weight * F.pow(amount - mean, 2))
-    summary = ranked.groupBy(F.col("measure").alias("column_name")).agg(
-        F.sum(weight).alias("value_count"),
-        F.max(mean).alias("mean"),
-        F.sqrt(F.try_divide(squares, F.sum(weight) - 1)).alias("std"),
-        F.min(amount).alias("min_value"),
-        *_quartiles(),
-        F.max(amount).alias("max_value"),
+    figures = {"mean": F.avg, "std": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+    extras = (aggregate("amount").alias(name) for name, aggregate in figures.items())
+    summary = exact_quantiles(amounts(rows, columns), ["measure"], QUARTILES, *extras).select(
+        F.col("measure").alias("column_name"), "value_count", "mean", "std", "min_value", *QUARTILES, "max_value"
     )
     listed = rows.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(columns))).alias("column_name")
@@ -129,31 +96,26 @@ def _outlier_side() -> Column:
     return F.when(amount < F.col("p25") - reach, "low").when(amount > F.col("p75") + reach, "high")
 
 
-def _whiskers(weighted: DataFrame, quartiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _whiskers(values: DataFrame, quartiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     inside = F.when(_outlier_side().isNull(), F.col("amount"))
     return (
-        lookup(weighted, broadcast_if_small(quartiles), keys)
+        lookup(values, broadcast_if_small(quartiles), keys)
         .groupBy(*keys)
         .agg(
-            F.sum("weight").alias("value_count"),
+            F.count("*").alias("value_count"),
             *(F.max(name).alias(name) for name in QUARTILES),
             F.least(F.min(inside), F.max("p25")).alias("lower_whisker"),
             F.greatest(F.max(inside), F.max("p75")).alias("upper_whisker"),
-            F.sum(F.when(inside.isNull(), F.col("weight")).otherwise(0)).alias("outlier_count"),
+            F.count_if(inside.isNull()).alias("outlier_count"),
         )
     )
 
 
-def class_quartiles(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exact ``p25``, ``p50`` and ``p75`` per group of weighted amounts."""
-    return _rank(weighted, keys).groupBy(*keys).agg(*_quartiles())
-
-
 def box_stats(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Per measure and class: exact quartiles, whiskers and the number of outliers."""
     keys = ["measure", label]
-    weighted = weigh(_class_amounts(rows, columns, label), keys)
-    return _whiskers(weighted, class_quartiles(weighted, keys), keys)
+    values = _class_amounts(rows, columns, label)
+    return _whiskers(values, exact_quantiles(values, keys, QUARTILES), keys)
 
 
 def approx_box_stats(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
@@ -162,7 +124,7 @@ def approx_box_stats(rows: DataFrame, columns: Sequence[str], label: str) -> Dat
     values = _class_amounts(rows, columns, label)
     sketch = F.percentile_approx("amount", list(QUARTILES.values()), SKETCH_ACCURACY)
     quartiles = values.groupBy(*keys).agg(*(sketch[i].alias(name) for i, name in enumerate(QUARTILES)))
-    return _whiskers(values.withColumn("weight", F.lit(1)), quartiles, keys)
+    return _whiskers(values, quartiles, keys)
 
 
 def box_outliers(
@@ -179,7 +141,7 @@ def box_outliers(
     keys = ["measure", label]
     values = _class_amounts(rows, columns, label, keep)
     if boxes is None:
-        boxes = class_quartiles(weigh(values, keys), keys)
+        boxes = exact_quantiles(values, keys, QUARTILES)
     fenced = lookup(values, broadcast_if_small(boxes.select(*keys, "p25", "p75")), keys)
     sides = fenced.select(*values.columns, _outlier_side().alias("side"))
     return sides.where(F.col("side").isNotNull())
