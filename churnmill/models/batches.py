@@ -1,4 +1,4 @@
-"""The NumPy that runs inside tasks, on one batch of rows at a time.
+"""Walking trees inside tasks, on one batch of rows at a time.
 
 A batch is a matrix with one row per input column. A tree is a list of splits
 ``(node, test, yes, no)`` with children before their parents, and an array of values by node. A test
@@ -8,18 +8,25 @@ This module imports nothing from the package and travels with the tasks, so exec
 the package installed.
 """
 
+import itertools
 import sys
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BLOCK_ROWS = 100_000
+# So many trees are walked together: enough to make each NumPy call worthwhile, and few enough for the cache.
+_GROVE_SIZE = 8
+# A path has a bit per level. Deeper trees are walked split by split.
+_MOST_LEVELS = 16
 
-# Gradients are rounded to this grid. Their sums are then exact in double precision up to billions
-# of rows, so the order in which rows and partitions are added up doesn't change the model.
-_GRADIENT_GRID = 2.0**16
+
+def passes(matrix, test):
+    """Which records pass a test."""
+    column, is_threshold, bound = test
+    return matrix[column] <= bound if is_threshold else matrix[column] == bound
 
 
 def route(matrix, splits, outcomes):
@@ -31,21 +38,104 @@ def route(matrix, splits, outcomes):
     reached = {}
     for node, test, yes, no in splits:
         if test not in outcomes:
-            column, is_threshold, bound = test
-            compare = np.less_equal if is_threshold else np.equal
-            outcomes[test] = compare(matrix[column], bound).astype(np.int16)
+            outcomes[test] = passes(matrix, test).astype(np.int16)
         if_yes, if_no = reached.pop(yes, dtype(yes)), reached.pop(no, dtype(no))
         reached[node] = if_no + outcomes[test] * (if_yes - if_no)
-    return reached[0] if splits else np.zeros(matrix.shape[1], dtype)
+    return reached[0] if splits else np.zeros(len(matrix[0]), dtype)
+
 
+class Forest:
+    """A model's trees, laid out to be walked level by level on bit vectors with one bit per record.
 
-def staged_margins(matrix, base_margin, trees):
-    """Yield the margins before any tree and after each one, in one array that is updated in place."""
-    margins, outcomes = np.full(matrix.shape[1], base_margin), {}
-    yield margins
-    for splits, values in trees:
-        margins += values.take(route(matrix, splits, outcomes))
+    Each distinct test is made once per batch. A split then costs a few operations per 64 records: those that
+    reach it and pass its test go to one child, and the others that reach it to the other. Over a level, the
+    records that passed give one bit of every record's path, and the path is the index of its leaf's value.
+    """
+
+    def __init__(self, base_margin, trees):
+        self._base_margin, self._tests, self._groves = base_margin, {}, []
+        laid_out = ((_levels(splits), splits, values) for splits, values in trees)
+        for is_deep, run in itertools.groupby(laid_out, lambda tree: len(tree[0]) > _MOST_LEVELS):
+            if is_deep:
+                self._groves += [_DeepTree(splits, values) for _, splits, values in run]
+            else:
+                self._groves += [_Grove(grove, self._tests) for grove in itertools.batched(run, _GROVE_SIZE)]
+
+    def margins(self, matrix):
+        """The margins of a batch."""
+        *_, margins = self.staged_margins(matrix)
+        return margins
+
+    def staged_margins(self, matrix):
+        """Yield the margins before any tree and after each one, in one array that is updated in place."""
+        size = matrix.shape[1]
+        outcomes = np.zeros((len(self._tests), -(-size // 64)), np.uint64)
+        for packed, test in zip(outcomes.view(np.uint8)[:, : -(-size // 8)], self._tests):
+            packed[:] = np.packbits(passes(matrix, test))
+        margins = np.full(size, self._base_margin)
         yield margins
+        for grove in self._groves:
+            for values in grove.leaf_values(matrix, outcomes):
+                margins += values
+                yield margins
+
+
+def _levels(splits):
+    """A tree's splits by depth."""
+    below, levels, nodes = {split[0]: split for split in splits}, [], [0]
+    while level := [below[node] for node in nodes if node in below]:
+        levels.append(level)
+        nodes = [child for _, _, yes, no in level for child in (yes, no)]
+    return levels
+
+
+class _Grove:
+    """A few trees, padded to the same number of splits on each level. Tests are numbered in ``tests``."""
+
+    def __init__(self, trees, tests):
+        depth = max(len(levels) for levels, _, _ in trees)
+        # A level leaves bit vectors for nobody, then for those who failed each split, then for those who passed.
+        vectors, paths = [{0: 1} for _ in trees], [{0: 0} for _ in trees]
+        self._levels = []
+        for level in range(depth):
+            own = [levels[level] if level < len(levels) else [] for levels, _, _ in trees]
+            sources, asked = np.zeros((2, max(map(len, own)), len(trees)), np.int32)
+            for tree, splits in enumerate(own):
+                for at, (node, test, yes, no) in enumerate(splits):
+                    sources[at, tree], asked[at, tree] = vectors[tree][node], tests.setdefault(test, len(tests))
+                    failed, path = 1 + at * len(trees) + tree, paths[tree].pop(node)
+                    vectors[tree] |= {no: failed, yes: failed + sources.size}
+                    paths[tree] |= {no: path, yes: path | 1 << depth - 1 - level}
+            self._levels.append((sources, asked))
+        self._leaves = [(np.array([*ends.values()]), values[[*ends]]) for ends, (_, _, values) in zip(paths, trees)]
+
+    def leaf_values(self, matrix, outcomes):
+        """Yield, for each tree, the value of every record's leaf."""
+        size, words, path_count = matrix.shape[1], outcomes.shape[1], 1 << len(self._levels)
+        vectors = np.zeros((2, words), np.uint64)
+        vectors[1] = ~vectors[0]
+        paths = np.zeros((len(self._leaves), 64 * words), np.min_scalar_type(path_count - 1))
+        for sources, asked in self._levels:
+            reaching = vectors.take(sources, axis=0)
+            vectors = np.empty((1 + 2 * sources.size, words), np.uint64)
+            vectors[0] = 0
+            failed, passed = vectors[1:].reshape(2, *reaching.shape)
+            np.bitwise_and(reaching, outcomes.take(asked, axis=0), out=passed)
+            np.bitwise_xor(reaching, passed, out=failed)
+            paths += paths
+            paths += np.unpackbits(np.bitwise_or.reduce(passed).view(np.uint8), axis=1)
+        table = np.empty(path_count)
+        for path, (ends, values) in zip(paths, self._leaves):
+            table[ends] = values
+            yield table.take(path[:size])
+
+
+class _DeepTree:
+    def __init__(self, splits, values):
+        self._splits, self._values = splits, values
+
+    def leaf_values(self, matrix, _):
+        yield self._values.take(route(matrix, self._splits, {}))
 
 
 def logistic(margins):
@@ -54,61 +144,12 @@ def logistic(margins):
         return 1 / (1 + np.exp(-margins))
 
 
-def fill_missing(columns, fills):
-    """Arrow columns as one matrix, with nulls replaced by each column's fill value."""
-    return np.stack([column.fill_null(fill).to_numpy() for column, fill in zip(columns, fills)])
-
-
-def make_blocks(arrow_batches, cuts, dtype):
-    """Yield (bins, labels) from batches of a label, numbers to cut, and category codes."""
-    for group in _groups_of_rows(arrow_batches):
-        labels, *columns = (
-            np.concatenate([part.to_numpy(zero_copy_only=False) for part in parts])
-            for parts in zip(*(batch.columns for batch in group))
-        )
-        columns[: len(cuts)] = map(np.searchsorted, cuts, columns)
-        yield np.array(columns, dtype), labels
-
-
-def _groups_of_rows(arrow_batches):
-    group = []
-    for batch in arrow_batches:
-        group.append(batch)
-        if sum(map(len, group)) >= _BLOCK_ROWS:
-            yield group
-            group = []
-    if group:
-        yield group
-
-
-def gradient_histograms(block, splits, slots, columns, bin_counts):
-    """Sums of gradient, curvature and rows of the log loss, as [statistic, slot, bin].
+def as_matrix(columns, fills, vocabularies):
+    """Arrow columns as one matrix, with nulls replaced by each column's fill value.
 
-    ``slots`` maps each node of the partly grown tree to a histogram, or to -1 if it needs none.
-    The bins of the given ``columns`` lie one after the other.
+    A column that has one of the ``vocabularies`` holds text, and becomes its one-based position there.
     """
-    (bins, labels), margins = block
-    slot = slots.take(route(bins, splits, {}))
-    rows = np.flatnonzero(slot >= 0)
-    slot, probability = slot[rows], logistic(margins[rows])
-    gradient = np.rint((probability - labels[rows]) * _GRADIENT_GRID) / _GRADIENT_GRID
-    curvature = np.rint(probability * (1 - probability) * _GRADIENT_GRID) / _GRADIENT_GRID
-    slot_count, parts = slots.max() + 1, []
-    for column in columns:
-        width = bin_counts[column]
-        cells = slot * width + bins[column].take(rows)
-        sums = [np.bincount(cells, weights, slot_count * width) for weights in (gradient, curvature, None)]
-        parts.append(np.reshape(sums, (3, slot_count, width)))
-    return np.concatenate(parts, axis=2)
-
-
-def first_margins(block, base_margin):
-    """The margins of a block's rows before any tree."""
-    return np.full(len(block[1]), base_margin)
-
-
-def add_tree(block, tree):
-    """The margins of a block, which is paired with its earlier ones, after one more tree."""
-    (bins, _), margins = block
-    splits, values = tree
-    return margins + values.take(route(bins, splits, {}))
+    numbers = list(columns)
+    for at, vocabulary in vocabularies.items():
+        numbers[at] = pc.add(pc.index_in(columns[at], vocabulary.cast(columns[at].type)), 1)
+    return np.stack([column.fill_null(fill).to_numpy() for column, fill in zip(numbers, fills)])

@@ -5,7 +5,8 @@ Python, on Arrow batches. As nested CASE expressions, a few hundred trees exceed
 that Spark can generate, and take longer to compile than to run. Scoring never shuffles.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +17,20 @@ from churnmill.functions import metrics
 from churnmill.functions.labels import is_churner, is_labelled
 from churnmill.functions.values import position_in
 from churnmill.models import shapley
-from churnmill.models.batches import fill_missing, logistic, route, staged_margins
+from churnmill.models.batches import Forest, as_matrix, logistic, route
 from churnmill.models.ensemble import Node, TreeModel
 from churnmill.operators.cleaning import as_number
+from churnmill.operators.encoding import LITERAL_CATEGORIES
 
 # An effect smaller than this is rounding noise.
 _NEGLIGIBLE_EFFECT = 1e-9
 
 
 class _Inputs:
-    """The columns that some models test, as doubles: numbers as they are and text as positions."""
+    """The columns that some models test, as doubles: numbers as they are and text as positions.
+
+    Text of which many categories are tested is looked up in a hash table by the tasks, not searched for.
+    """
 
     def __init__(self, models: Sequence[TreeModel]):
         tests = [node for model in models for node in model.nodes if node.leaf_value is None]
@@ -37,19 +42,28 @@ class _Inputs:
                 if node.category is not None:
                     positions.setdefault(node.category, len(positions) + 1)
         self.text = {name: len(self.numeric) + index for index, name in enumerate(self.categories)}
+        self._hashed = {name for name, known in self.categories.items() if len(known) > LITERAL_CATEGORIES}
 
     def columns(self, rows: DataFrame) -> list[Column]:
         numbers = [as_number(rows, name) for name in self.numeric]
-        codes = [position_in(list(known), F.col(name)) for name, known in self.categories.items()]
+        codes = [
+            F.col(name).cast("string") if name in self._hashed else position_in(list(known), F.col(name))
+            for name, known in self.categories.items()
+        ]
         # A model without any test still needs one column, to know how many rows a batch has.
         columns = [*numbers, *codes] or [F.lit(0)]
         return [column.alias(f"input_{index}") for index, column in enumerate(columns)]
 
-    def compile(self, model: TreeModel) -> tuple[list, float, list]:
-        """The model as the batch functions take it: fill values, base margin and trees."""
+    def reader(self, model: TreeModel) -> Callable[[Sequence[pa.Array]], np.ndarray]:
+        """What turns a batch of the ``columns`` into the model's matrix."""
         fill_values = model.fill_values()
         fills = [fill_values.get(name, 0.0) for name in self.numeric] + [0] * (len(self.text) + 1)
-        return fills, model.base_margin, [self._tree(nodes) for nodes in model.trees()]
+        vocabularies = {self.text[name]: pa.array(list(self.categories[name])) for name in self._hashed}
+        return partial(as_matrix, fills=fills, vocabularies=vocabularies)
+
+    def trees(self, model: TreeModel) -> list[tuple[list, np.ndarray]]:
+        """The model's trees as the batch functions take them."""
+        return [self._tree(nodes) for nodes in model.trees()]
 
     def _tree(self, nodes: dict[int, Node]) -> tuple[list, np.ndarray]:
         visited, splits = [nodes[0]], []
@@ -69,15 +83,12 @@ class _Inputs:
 def probabilities(rows: DataFrame, models: Sequence[TreeModel]) -> Column:
     """A struct with each model's probability of churn, from a single trip to Python."""
     inputs = _Inputs(models)
-    compiled = [inputs.compile(model) for model in models]
+    compiled = [(inputs.reader(model), Forest(model.base_margin, inputs.trees(model))) for model in models]
     names = [f"model_{index}" for index in range(len(models))]
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def walk_trees(*columns: pa.Array) -> pa.Array:
-        results = []
-        for fills, base_margin, trees in compiled:
-            *_, margins = staged_margins(fill_missing(columns, fills), base_margin, trees)
-            results.append(logistic(margins))
+        results = [logistic(forest.margins(read(columns))) for read, forest in compiled]
         return pa.StructArray.from_arrays(results, names)
 
     # Marked so only to stop the optimizer from copying the call into every filter on its result.
@@ -109,7 +120,7 @@ def loss_by_tree_count(rows: DataFrame, model: TreeModel, group: str) -> DataFra
     Every batch reports its sums per stage, so the rows are never multiplied by the trees.
     """
     inputs = _Inputs([model])
-    fills, base_margin, trees = inputs.compile(model)
+    read, forest = inputs.reader(model), Forest(model.base_margin, inputs.trees(model))
     floor = metrics.MIN_LIKELIHOOD
 
     def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +129,7 @@ def loss_by_tree_count(rows: DataFrame, model: TreeModel, group: str) -> DataFra
             member = groups.indices.to_numpy().astype(np.intp)
             churner = batch.column(1).to_numpy(zero_copy_only=False)
             losses = []
-            for margins in staged_margins(fill_missing(batch.columns[2:], fills), base_margin, trees):
+            for margins in forest.staged_margins(read(batch.columns[2:])):
                 probability = logistic(margins)
                 likelihood = np.where(churner, probability, 1 - probability)
                 losses.append(np.bincount(member, -np.log(np.maximum(likelihood, floor))))
@@ -145,7 +156,8 @@ def explain(
     ``background`` rows. The base value and the effects of all inputs add up to the log-odds.
     """
     inputs = _Inputs([model])
-    fills, base_margin, trees = inputs.compile(model)
+    read, base_margin, trees = inputs.reader(model), model.base_margin, inputs.trees(model)
+    forest = Forest(base_margin, trees)
     shares = list(map(shapley.branch_shares, (splits for splits, _ in trees), _leaf_counts(background, inputs, model)))
     base_value = base_margin + sum(shapley.expected_value(*tree, share) for tree, share in zip(trees, shares))
     tested, add_effects = np.array([*inputs.numeric, *inputs.text], object), shapley.add_effects
@@ -153,14 +165,13 @@ def explain(
 
     @F.arrow_udf(", ".join(f"`{field}` double" for field in fields))
     def attribute(*columns: pa.Array) -> pa.Array:
-        matrix = fill_missing(columns, fills)
+        matrix = read(columns)
         effects = np.zeros((len(tested), matrix.shape[1]))
         for tree, share in zip(trees, shares):
             add_effects(effects, matrix, *tree, share)
-        *_, margins = staged_margins(matrix, base_margin, trees)
         effects[np.abs(effects) < _NEGLIGIBLE_EFFECT] = 0
         by_name = (effects[tested == name].sum(axis=0) for name in names)
-        return pa.StructArray.from_arrays([logistic(margins), *by_name], fields)
+        return pa.StructArray.from_arrays([logistic(forest.margins(matrix)), *by_name], fields)
 
     explained = rows.select(*keep, attribute.asNondeterministic()(*inputs.columns(rows)).alias("_parts"))
     probability, *effects = (F.col("_parts")[field].alias(field) for field in fields)
@@ -169,12 +180,12 @@ def explain(
 
 def _leaf_counts(rows: DataFrame, inputs: _Inputs, model: TreeModel) -> list[np.ndarray]:
     """Per tree, how many of the rows end in each node. Every task reports its sums, not its rows."""
-    fills, _, trees = inputs.compile(model)
+    read, trees = inputs.reader(model), inputs.trees(model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros(len(values), np.int64) for _, values in trees]
         for batch in batches:
-            matrix, outcomes = fill_missing(batch.columns, fills), {}
+            matrix, outcomes = read(batch.columns), {}
             for total, (splits, _) in zip(totals, trees):
                 total += np.bincount(route(matrix, splits, outcomes), minlength=len(total))
         for tree, total in enumerate(totals):

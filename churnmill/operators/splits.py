@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from churnmill.functions.labels import is_churner, is_labelled
 from churnmill.functions.values import random_bits, random_share
 from churnmill.operators.keyed import lookup
-from churnmill.schema import CUSTOMER_ID, ROW_ID, SEED, SPLIT, TABLE_VERSION
+from churnmill.schema import CUSTOMER_ID, FOLD, ROW_ID, SEED, SPLIT, TABLE_VERSION
 from churnmill.session import concurrently
 
 TRAIN_SHARE = 0.8
@@ -47,7 +47,7 @@ def deal_folds(rows: DataFrame, folds: int, key: Sequence[str] = (ROW_ID,), seed
     ends = [fold * (count // folds) + min(fold, count % folds) for fold in range(1, folds)]
     searches = [partial(_quantile_draw, rows, draw, Fraction(end, count or 1)) for end in ends]
     limits = concurrently(rows.sparkSession, searches)
-    return rows.withColumn("fold_no", sum(((draw > limit).cast("int") for limit in limits), F.lit(1)))
+    return rows.withColumn(FOLD, sum(((draw > limit).cast("int") for limit in limits), F.lit(1)))
 
 
 def _quantile_draw(rows: DataFrame, draw: Column, share: Fraction) -> int:

@@ -6,6 +6,7 @@ ROW_ID = "row_id"
 CUSTOMER_ID = "customer_id"
 LABEL = "churn"
 SPLIT = "split"
+FOLD = "fold_no"
 TABLE_VERSION = "table_version"
 ADD_ON_COUNT = "num_optional_services"
 

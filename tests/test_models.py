@@ -6,12 +6,17 @@ import random
 import weakref
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import settings as trial_settings
+from hypothesis import strategies as st
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from churnmill.models import leafwise
+from churnmill.models import binning, leafwise
+from churnmill.models.batches import Forest
 from churnmill.models.ensemble import Input, Node, SignatureMismatch, TreeModel
 from churnmill.models.loading import model_batches
 from churnmill.models.scoring import explain, score
@@ -118,15 +123,15 @@ def test_the_model_depends_on_neither_partitions_nor_lost_caches(spark, frame, c
     settings = replace(PENALIZED, colsample_bytree=0.5, max_bin=8)
     in_one_task = fit(rows, settings)
 
-    def grow_after_losing_all_caches(grower, grow=leafwise._TreeGrower.grow):
+    def draw_after_losing_all_caches(booster, draw=leafwise.Booster.draw_features):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return grow(grower)
+        return draw(booster)
 
-    monkeypatch.setattr(leafwise, "_MAX_ROWS_PER_TASK", 40)
+    monkeypatch.setattr(binning, "_MAX_ROWS_PER_TASK", 40)
     monkeypatch.setattr(leafwise, "_REDUCE_FAN_IN", 4)
     monkeypatch.setattr(leafwise, "_CHECKPOINT_INTERVAL", 2)
-    monkeypatch.setattr(leafwise._TreeGrower, "grow", grow_after_losing_all_caches)
+    monkeypatch.setattr(leafwise.Booster, "draw_features", draw_after_losing_all_caches)
     assert fit(rows.repartition(7), settings).nodes == in_one_task.nodes
 
 
@@ -243,6 +248,46 @@ def test_the_rules_of_a_walk(frame):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+@given(st.lists(st.sampled_from([0, 1, 2, 7, 12, 30, 150]), max_size=20), st.integers(1, 200), st.integers(0))
+@trial_settings(deadline=None)
+def test_a_walk_on_bit_vectors_gives_exactly_the_margins_of_walking_row_by_row(sizes, row_count, seed):
+    draw, trees = random.Random(seed), []
+    for size in sizes:
+        leaves, splits, is_lopsided = [0], {}, draw.random() < 0.3
+        for yes in range(1, 2 * size, 2):
+            node = leaves.pop(draw.randrange(-min(2, len(leaves)) if is_lopsided else -len(leaves), 0))
+            splits[node] = (draw.randrange(3), draw.random() < 0.5, draw.randrange(5)), yes, yes + 1
+            leaves += [yes, yes + 1]
+        trees.append((splits, np.array([draw.gauss() for _ in range(2 * size + 1)])))
+    rows = [draw.choices(range(5), k=3) for _ in range(row_count)]
+
+    def leaf_value(row, splits, values):
+        node = 0
+        while node in splits:
+            (column, is_threshold, bound), yes, no = splits[node]
+            node = yes if (row[column] <= bound if is_threshold else row[column] == bound) else no
+        return values[node]
+
+    forest = Forest(0.25, [([(node, *rest) for node, rest in reversed(s.items())], values) for s, values in trees])
+    stages = [margins.copy() for margins in forest.staged_margins(np.array(rows, float).T)]
+    assert np.transpose(stages).tolist() == [
+        list(itertools.accumulate((leaf_value(row, *tree) for tree in trees), initial=0.25)) for row in rows
+    ]
+
+
+def test_thousands_of_tested_categories_are_looked_up_rather_than_searched_for(spark):
+    count = 3000
+    stumps = [
+        node
+        for n in range(count)
+        for node in (Node(n, 0, "x", None, f"é{n}", 1, 2), Node(n, 1, leaf_value=n / count), Node(n, 2, leaf_value=0.0))
+    ]
+    rows = spark.range(-1, count + 9, 8, 1).selectExpr("id", "if(id < 0, NULL, concat('é', id)) AS x")
+    scored = score(rows, TreeModel(0.0, [Input("x", "string")], stumps))
+    assert "array_position" not in plan_of(scored)
+    assert all(p == pytest.approx(1 / (1 + math.exp(-n * (0 <= n < count) / count))) for n, _, p, _ in scored.collect())
+
+
 def test_a_very_deep_tree_scores(spark):
     depth = 9000
     tests = [Node(0, n, "id", threshold=float(n), yes_node=depth + 1 + n, no_node=n + 1) for n in range(depth)]
