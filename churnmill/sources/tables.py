@@ -5,7 +5,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from churnmill.operators.versions import UnknownVersion
 from churnmill.schema import TABLE_VERSION
@@ -61,14 +61,26 @@ class Table:
         return self._read(version)
 
     def history(self, last: int | None = None) -> DataFrame:
-        """All versions, or the ``last`` few, with their ``table_version``. Absent columns are null."""
-        snapshots = [
-            self._read(version).withColumn(TABLE_VERSION, F.lit(version).cast("bigint"))
-            for version in self.versions()[-last if last else 0 :]
-        ]
-        if not snapshots:
+        """All versions, or the ``last`` few, with their ``table_version``. Absent columns are null.
+
+        They are the partitions of one scan, so a filter on the version opens no other version's files. Only
+        versions that disagree about a column's type or spelling need scans of their own.
+        """
+        families: list[tuple[dict[str, StructField], list[int]]] = []
+        for version in self.versions()[-last if last else 0 :]:
+            own = {field.name.lower(): StructField(field.name, field.dataType) for field in self._schema(version)}
+            own.pop(TABLE_VERSION, None)
+            for fields, members in families:
+                if fields | own == own | fields:
+                    fields.update(own)
+                    members.append(version)
+                    break
+            else:
+                families.append((own, [version]))
+        if not families:
             raise UnknownVersion(f"{self.name} has no versions.")
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), snapshots)
+        scans = (self._scan(list(fields.values()), members) for fields, members in families)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
 
     def overwrite(
         self,
@@ -143,8 +155,14 @@ class Table:
         return location
 
     def _read(self, version: int) -> DataFrame:
-        schema = StructType.fromJson(self._details(version)["schema"])
-        return self.spark.read.schema(schema).parquet(self._commits.path(version))
+        return self.spark.read.schema(self._schema(version)).parquet(self._commits.path(version))
+
+    def _scan(self, fields: list[StructField], versions: list[int]) -> DataFrame:
+        reader = self.spark.read.schema(StructType(fields).add(TABLE_VERSION, "long"))
+        return reader.option("basePath", self._commits.folder.path).parquet(*map(self._commits.path, versions))
+
+    def _schema(self, version: int) -> StructType:
+        return StructType.fromJson(self._details(version)["schema"]).toNullable()
 
     def _details(self, version: int) -> dict:
         return json.loads(self._commits.folder.read_text(f"{self._commits.name(version)}/{_DETAILS}"))

@@ -1,12 +1,14 @@
 """Versioned tables, logs, fingerprints, and the jobs that only write tables."""
 
 import math
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from churnmill.operators.feed import with_merge_actions
-from churnmill.operators.versions import UnknownVersion, fingerprint_versions
+from churnmill.operators.versions import UnknownVersion, at_version, fingerprint_versions, latest_version
 from churnmill.plans import preparation
 from churnmill.plans.evaluation import evaluate_scores
 from churnmill.plans.exploration import explore
@@ -19,6 +21,7 @@ from churnmill.sources.logs import Log
 from churnmill.sources.tables import SchemaChange
 from churnmill.sources.workspace import Workspace
 from tests.comparing import assert_matches_sql, sorted_rows
+from tests.plans import plan_of, rows_put_out
 from tests.stopping import run_with_stops
 
 
@@ -50,6 +53,28 @@ def test_a_schema_changes_only_on_request(spark, workspace, frame):
     assert spark.catalog.getTable(table.name).description == "Kept."
 
 
+def test_five_hundred_versions_are_one_scan_that_a_filter_prunes(spark, workspace, frame, configured):
+    table = workspace.table("things")
+    table.overwrite(frame("x int", (1,), (2,)).coalesce(1), "first")
+    folder = Path(workspace.root.removeprefix("file:"), "tables", "things")
+    for version in range(1, 499):
+        shutil.copytree(folder / "table_version=0", folder / f"table_version={version}")
+    table.overwrite(frame("y string, x int", ("b", 3)), "wider", replace_schema=True)
+    history = table.history()
+    assert plan_of(history).count("FileScan") == 1 and (history.count(), latest_version(history)) == (999, 499)
+    assert sorted_rows(history.where("table_version > 497"), "x", "y") == [(1, None), (2, None), (3, "b")]
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        assert rows_put_out(at_version(history, 7), "Scan") == [2]
+
+
+def test_versions_that_disagree_about_a_type_are_scanned_apart(workspace, frame):
+    table = workspace.table("things")
+    for number, schema in enumerate(["x int", "x double", "x int", "x double"]):
+        table.overwrite(frame(schema, (number,)), str(number), replace_schema=True)
+    assert sorted_rows(table.history(), "table_version", "x") == [(n, n) for n in range(4)]
+    assert plan_of(table.history()).count("FileScan") == 2
+
+
 def test_a_failed_write_is_never_seen(spark, workspace):
     table = workspace.table("things")
     table.overwrite(spark.range(3), "first")
