@@ -57,5 +57,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     side of the join before finding out. Measuring first saves that shuffle.
     """
     stored = materialize(table)
-    head = stored.limit(BROADCAST_ROWS + 1).toArrow()
-    return stored if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES else F.broadcast(stored)
+    widths = stored.limit(BROADCAST_ROWS + 1).select(F.octet_length(F.struct("*").cast("string"))).toArrow()[0]
+    is_small = len(widths) <= BROADCAST_ROWS and sum(widths.to_pylist()) <= BROADCAST_BYTES
+    return F.broadcast(stored) if is_small else stored

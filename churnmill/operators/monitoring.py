@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions import metrics
-from churnmill.functions.labels import CHURN, Target, is_flagged
+from churnmill.functions.labels import CHURN, Target, is_flagged, is_labelled
 from churnmill.functions.numbers import finite
+from churnmill.operators.asof import with_next_event
 from churnmill.operators.keyed import broadcast_if_small, latest_per_key, lookup, top_per_key
 from churnmill.operators.ordered import scan_groups, so_far
-from churnmill.schema import CUSTOMER_ID
+from churnmill.schema import CUSTOMER_ID, LABEL, NEGATIVE, POSITIVE
 from churnmill.session import materialize
 
 TARGET_COUNT = 100
@@ -122,6 +123,36 @@ def live_score_audit(reigns: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def live_outcomes(scores: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every live score with the feed's next report of whether its customer left, and whether it came true.
+
+    A report is an event that says Yes or No; of those at one time the highest id counts. The ``outcome`` is
+    the score's own label if it has one, else the report's. The ``verdict`` is tn, fp, fn or tp, and null
+    without an outcome or a probability from 0 to 1.
+    """
+    live = scores.where(F.col("eval_set") == "live").select(
+        "run_id",
+        CUSTOMER_ID,
+        "scored_at",
+        F.when(metrics.has_probability(), F.col("probability")).alias("probability"),
+        F.when(is_labelled(), F.col(LABEL)).alias(LABEL),
+    )
+    reports = feed.where(is_labelled()).select("event_id", "event_time", CUSTOMER_ID, LABEL)
+    # Unlike negation, flipping the bits reverses the order of all ids without overflow.
+    matched = with_next_event(live, reports, [CUSTOMER_ID], "scored_at", "event_time", F.bitwise_not("event_id"))
+    outcome, flagged = F.coalesce(LABEL, f"next_event.{LABEL}"), is_flagged()
+    left, stayed = outcome == POSITIVE, outcome == NEGATIVE
+    verdict = F.when(stayed & ~flagged, "tn").when(stayed & flagged, "fp").when(left & ~flagged, "fn")
+    return matched.select(
+        *live.drop(LABEL).columns,
+        "next_event.event_id",
+        F.col("next_event.event_time").alias("reported_at"),
+        F.col(f"next_event.{LABEL}").alias("reported_churn"),
+        outcome.alias("outcome"),
+        verdict.when(left & flagged, "tp").alias("verdict"),
+    )
+
+
 def weekly_live_metrics(scores: DataFrame, target: Target = CHURN) -> DataFrame:
     """Per run and week from Monday, the four counts and F1 of its live scores. Works on a stream."""
     week_start = F.trunc(F.col("scored_at").cast("date"), "week").alias("week_start")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from churnmill.operators import aliases, gates, monitoring, runs
-from churnmill.plans import promotion, registration
+from churnmill.plans import feedback, promotion, registration
 from churnmill.queries.common import REQUEST, inherited_registry
 from churnmill.sources.datasets import read_table, read_tables
+from churnmill.sources.workspace import Workspace
 
 LEADERBOARD_SIZE = 3
 
@@ -98,3 +99,10 @@ def live_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many live scores each run made while it was not behind any Champion."""
     reigns = aliases.champion_reigns(*read_tables(spark, data_dir, *_ALIASES))
     return monitoring.live_score_audit(reigns, read_table(spark, data_dir, "score_log"))
+
+
+def label_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live score with the outcome that the feed reported next for its customer, and whether it came true."""
+    with Workspace.scratch(spark) as workspace:
+        scores, feed = read_tables(spark, data_dir, "score_log", "subscriber_feed")
+        return feedback.label_live_scores(workspace, scores, feed, REQUEST).read()

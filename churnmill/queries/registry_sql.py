@@ -169,3 +169,17 @@ SELECT run_id, count(*) AS live_rows, {tally("approved")} AS approved_rows,
     {tally("NOT approved")} AS unapproved_rows, min(scored_at) FILTER (NOT approved) AS first_unapproved,
     max(scored_at) FILTER (NOT approved) AS last_unapproved
 FROM audited GROUP BY run_id"""
+
+LABEL_LIVE_SCORES = """
+WITH live AS MATERIALIZED (
+    SELECT row_number() OVER () AS score_no,
+        * REPLACE (if(probability BETWEEN 0 AND 1, probability, NULL) AS probability)
+    FROM score_log WHERE eval_set = 'live'
+), reports AS (
+    FROM subscriber_feed WHERE churn IN ('Yes', 'No')
+)
+SELECT run_id, live.customer_id, scored_at, probability, event_id, event_time AS reported_at,
+    reports.churn AS reported_churn, if(live.churn IN ('Yes', 'No'), live.churn, reports.churn) AS outcome,
+    ['tn', 'fp', 'fn', 'tp'][1 + 2 * (outcome = 'Yes')::INTEGER + (probability > 0.5)::INTEGER] AS verdict
+FROM live LEFT JOIN reports ON reports.customer_id = live.customer_id AND event_time > scored_at
+QUALIFY row_number() OVER (PARTITION BY score_no ORDER BY event_time, event_id DESC) = 1"""

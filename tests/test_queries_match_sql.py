@@ -85,6 +85,7 @@ STATEMENTS = {
     registry.challenger_disagreement: registry_sql.CHALLENGER_DISAGREEMENT,
     registry.retention_targets: registry_sql.RETENTION_TARGETS,
     registry.live_score_audit: registry_sql.LIVE_SCORE_AUDIT,
+    registry.label_live_scores: registry_sql.LABEL_LIVE_SCORES,
     scoring.score_with_champion: scoring_sql.SCORE_WITH_CHAMPION,
     scoring.refresh_predictions: scoring_sql.REFRESH_PREDICTIONS,
     scoring.churn_dashboard: scoring_sql.CHURN_DASHBOARD,
@@ -116,6 +117,7 @@ ORDERING = [
     registry.champion_lineage,
     registry.replay_promotions,
     registry.live_score_audit,
+    registry.label_live_scores,
 ]
 
 BROADCASTING = [
