@@ -1,4 +1,4 @@
-"""The command line: ``python -m churnmill lifecycle …`` and ``python -m churnmill query …``."""
+"""The command line: ``python -m churnmill`` with ``lifecycle``, ``reproduce`` or ``query``."""
 
 import argparse
 import importlib
@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 
 from churnmill.models.settings import BASELINE_SETTINGS
 from churnmill.plans.lifecycle import STAGES, Lifecycle
-from churnmill.schema import PRODUCTION_MODEL
+from churnmill.plans.preparation import TRAINING_TABLE
+from churnmill.plans.reproduction import reproduce_run
+from churnmill.schema import CUSTOMER_SCHEMA, PRODUCTION_MODEL
 from churnmill.session import build_session
 from churnmill.sources.registry import Registry
 from churnmill.sources.workspace import Workspace
@@ -23,17 +25,24 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--master", help="Spark master; by default whatever spark-submit provides")
     commands = parser.add_subparsers(required=True)
 
-    lifecycle = commands.add_parser("lifecycle", help="prepare, train, register, validate and score")
-    lifecycle.add_argument("--workspace", required=True, help="shared folder for all tables and logs")
-    lifecycle.add_argument("--request", required=True, help="name of this run; repeat it to resume")
+    place = argparse.ArgumentParser(add_help=False)
+    place.add_argument("--workspace", required=True, help="shared folder for all tables and logs")
+    place.add_argument("--request", required=True, help="name of this run; repeat it to resume")
+    place.add_argument("--database", default="churn", help="catalog database that names the tables")
+
+    lifecycle = commands.add_parser("lifecycle", parents=[place], help="prepare, train, register, validate and score")
     lifecycle.add_argument("--extracts", help="folder of CSV files, or a .parquet table of their lines")
+    lifecycle.add_argument("--by-header", action="store_true", help="match fields by header name, not by position")
     lifecycle.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    lifecycle.add_argument("--database", default="churn", help="catalog database that names the tables")
     lifecycle.add_argument("--model", default=PRODUCTION_MODEL)
     lifecycle.add_argument("--settings", type=json.loads, default={}, help="JSON changes to the baseline")
     lifecycle.add_argument("--strict", action="store_true", help="fail if the Challenger is refused")
     lifecycle.set_defaults(run=_run_lifecycle)
 
+    reproduce = commands.add_parser("reproduce", parents=[place], help="rebuild a run's model and compare the two")
+    reproduce.add_argument("run_id", type=int)
+    reproduce.set_defaults(run=_run_reproduction)
+
     query = commands.add_parser("query", help="run one of churnmill.queries over a folder of tables")
     query.add_argument("name", help="module and function, such as evaluation.roc_auc")
     query.add_argument("data_dir", help="folder with one <table>.parquet per input table")
@@ -50,9 +59,17 @@ def _run_lifecycle(spark: SparkSession, arguments: argparse.Namespace) -> None:
         replace(BASELINE_SETTINGS, **arguments.settings),
         model_name=arguments.model,
         strict=arguments.strict,
+        declared_schema=CUSTOMER_SCHEMA if arguments.by_header else None,
     ).run(arguments.stages)
 
 
+def _run_reproduction(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    workspace = Workspace(spark, arguments.workspace, arguments.database)
+    repeat = reproduce_run(Registry(workspace), workspace.table(TRAINING_TABLE), arguments.run_id, arguments.request)
+    if not repeat.agrees:
+        raise SystemExit(f"The repeat {repeat.run_id} scores differently from run {arguments.run_id}.")
+
+
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     module, _, function = arguments.name.partition(".")
     query = getattr(importlib.import_module(f"churnmill.queries.{module}"), function)

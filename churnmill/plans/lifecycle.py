@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from churnmill.functions.metrics import Costs
 from churnmill.models.settings import BASELINE_SETTINGS, BoostingSettings
@@ -25,7 +26,8 @@ class Lifecycle:
     """The stages of one request. They share nothing but tables, so each can also run alone.
 
     With ``strict``, a Challenger that fails a gate stops the pipeline. Otherwise the reigning
-    Champion goes on to score.
+    Champion goes on to score. Fields are taken by position, unless there is a ``declared_schema``:
+    then they are matched by header name and conformed to it.
     """
 
     registry: Registry
@@ -40,6 +42,7 @@ class Lifecycle:
     predictions_table: str = scoring.PREDICTIONS_TABLE
     costs: Costs = Costs()
     strict: bool = False
+    declared_schema: StructType | None = None
 
     def run(self, stages: Sequence[str] = STAGES) -> list[str]:
         """Run the given stages in order, but none that this request has finished. Returns those run."""
@@ -59,9 +62,11 @@ class Lifecycle:
         """Land the extracts and publish a version of the training table."""
         if self.extracts is None:
             raise ValueError("The prepare stage needs the location of the extracts.")
-        preparation.prepare_training_table(
-            self.registry.workspace, self.extracts, self.request, self.raw_table, self.training_table
-        )
+        arguments = self.registry.workspace, self.extracts, self.request, self.raw_table, self.training_table
+        if self.declared_schema:
+            preparation.prepare_by_header(*arguments, self.declared_schema)
+        else:
+            preparation.prepare_training_table(*arguments)
 
     def train(self) -> None:
         """Train and record a run on the latest version."""

@@ -6,15 +6,16 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnmill.operators.cleaning import engineer_features
 from churnmill.operators.feed import EXTRACT_ORDER, current_records, latest_events
 from churnmill.operators.splits import label_split
-from churnmill.schema import CUSTOMER_COLUMNS, CUSTOMER_ID, FEED_SCHEMA, ROW_ID, SPLIT
+from churnmill.schema import CUSTOMER_COLUMNS, CUSTOMER_ID, CUSTOMER_SCHEMA, FEED_SCHEMA, ROW_ID, SPLIT
 from churnmill.session import materialize
 from churnmill.sources.datasets import local_frame
 from churnmill.sources.extracts import check_records, parse_records, read_lines
-from churnmill.sources.headers import file_headers, header_mismatches, records_by_header
+from churnmill.sources.headers import conform, file_headers, header_mismatches, records_by_header
 from churnmill.sources.logs import Log
 from churnmill.sources.tables import Table
 from churnmill.sources.workspace import Workspace
@@ -71,35 +72,70 @@ def land_valid_extracts(
 
 
 def land_by_header(
-    workspace: Workspace, location: str, request: str, raw_table: str = RAW_TABLE, mismatch_table: str = MISMATCH_TABLE
+    workspace: Workspace,
+    location: str,
+    request: str,
+    raw_table: str = RAW_TABLE,
+    mismatch_table: str = MISMATCH_TABLE,
+    declared: StructType | None = None,
 ) -> tuple[Table, Table]:
     """Replace the raw table's rows with those of CSV files that have any columns, in any order.
 
-    Fields are matched by header name and types are inferred; ``SchemaChange`` is raised if the table has
-    other columns or types. The second table lists the files whose header is absent or unusual.
+    Fields are matched by header name and types are inferred. Every row gets a ``row_id`` that reruns keep.
+    The second table lists the files whose header is absent, or differs from the ``declared`` or usual one.
+
+    ``SchemaChange`` is raised if the table has other columns or types, unless a schema is declared: then
+    readers get that one from ``conform``, whatever was delivered.
     """
     table, report = workspace.table(raw_table), workspace.table(mismatch_table)
     if not (report.resume(request) and table.resume(request)):
         lines = read_lines(workspace.spark, location)
         headers = file_headers(lines)
-        report.overwrite(header_mismatches(headers), request)
-        table.overwrite(records_by_header(lines, headers), request)
+        report.overwrite(header_mismatches(headers, declared.names if declared else None), request)
+        table.overwrite(records_by_header(lines, headers, declared), request, replace_schema=bool(declared))
     return table, report
 
 
+def prepare_by_header(
+    workspace: Workspace,
+    location: str,
+    request: str,
+    raw_table: str = RAW_TABLE,
+    training_table: str = TRAINING_TABLE,
+    declared: StructType = CUSTOMER_SCHEMA,
+) -> Table:
+    """``prepare_training_table`` for CSV files whose columns may be in any order, missing or extra.
+
+    They are landed with inferred types as ``<raw_table>_as_delivered``, from which the raw table is conformed
+    to the ``declared`` schema. That must have the customer's columns; any others are published too.
+    """
+    delivered, report = land_by_header(workspace, location, request, f"{raw_table}_as_delivered", declared=declared)
+    has_header = F.col("has_header")
+    problems = [~has_header, has_header & (F.size("missing") > 0), F.size("extra") > 0]
+    counts = report.read(report.version_for(request)).agg(*map(F.count_if, problems)).first()
+    if any(counts):
+        logger.warning("%d files were skipped, %d lack columns and %d have extra ones; see %s.", *counts, report.name)
+    _store(workspace, raw_table, conform(delivered.read(delivered.version_for(request)), declared), request)
+    raw = workspace.table(raw_table)
+    records = raw.read(raw.version_for(request))
+    description = workspace.table(training_table).description() or TRAINING_DESCRIPTION
+    return publish_training_table(workspace, records, request, training_table, description, declared.names)
+
+
 def publish_training_table(
     workspace: Workspace,
     raw: DataFrame,
     request: str,
     training_table: str = TRAINING_TABLE,
     description: str | None = None,
+    columns: Sequence[str] = CUSTOMER_COLUMNS,
 ) -> Table:
-    """Clean and split raw records and publish them as the training table's next version.
+    """Clean and split raw records and publish their ``columns`` as the training table's next version.
 
     The table keeps its description unless a new one is given.
     """
     table = workspace.table(training_table)
-    prepared = label_split(engineer_features(raw.select(ROW_ID, *CUSTOMER_COLUMNS)))
+    prepared = label_split(engineer_features(raw.select(ROW_ID, *columns)))
     version = table.overwrite(prepared, request, replace_schema=True, description=description)
     logger.info("Version %d of %s has the shares %s.", version, table.name, split_shares(table.read(version)))
     return table

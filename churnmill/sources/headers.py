@@ -1,16 +1,20 @@
-"""CSV files without a declared schema: fields are matched by header name, and types are inferred."""
+"""CSV files of any layout: fields are matched by header name, types inferred, and the result conformed."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnmill.functions.numbers import is_blank, parse_decimal, parse_integer
 from churnmill.operators.keyed import broadcast_if_small, lookup
+from churnmill.schema import ROW_ID
 from churnmill.session import materialize
 from churnmill.sources.datasets import local_frame
 from churnmill.sources.extracts import INFERRED_TYPES, narrowest_type, split_fields
 
-# A table needs a column even if no header names one. No header can, since names are lower-cased.
-_PLACEHOLDER = "Unnamed"
+# For a declared type, the inferred types from which it gets the same values as from the text.
+_LOSSLESS_SOURCES = {"int": ("int", "bigint"), "bigint": ("int", "bigint"), "double": ("int", "bigint", "double")}
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -25,13 +29,16 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return materialize(headers.withColumn("names", names))
 
 
-def header_mismatches(headers: DataFrame) -> DataFrame:
-    """The files whose header is absent or not the commonest, with the columns that set them apart.
+def header_mismatches(headers: DataFrame, expected: Sequence[str] | None = None) -> DataFrame:
+    """The files whose header is absent or not the ``expected`` one, with the columns that set them apart.
 
-    A column has ``moved`` if its place differs among the columns that both headers have.
+    By default the commonest header is expected. A column has ``moved`` if its place differs among the
+    columns that both headers have.
     """
-    commonest = headers.dropna().groupBy("names").count().orderBy(F.desc("count"), "names").first()
-    usual = F.lit(commonest.names if commonest else []).cast("array<string>")
+    if expected is None:
+        commonest = headers.dropna().groupBy("names").count().orderBy(F.desc("count"), "names").first()
+        expected = commonest.names if commonest else []
+    usual = F.lit([name and name.lower() for name in expected]).cast("array<string>")
     names = F.array_compact(F.coalesce("names", F.array().cast("array<string>")))
     here, there = F.array_intersect(names, usual), F.array_intersect(usual, names)
     return headers.where(~F.col("names").eqNullSafe(usual)).select(
@@ -44,8 +51,12 @@ def header_mismatches(headers: DataFrame) -> DataFrame:
     )
 
 
-def records_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """All records, with a column per name in alphabetical order, in the narrowest type that fits it.
+def records_by_header(lines: DataFrame, headers: DataFrame, declared: StructType | None = None) -> DataFrame:
+    """All records: a key, then a column per name in alphabetical order, in the narrowest type that fits it.
+
+    The key is the line's id. It is called ``row_id``, with underscores before it if a header has that name.
+    A column stays text where a number would lose what its ``declared`` type needs: the zeros of the code
+    007, or whether 12 was written 12.0.
 
     Blank lines, copies of the header and files without one give no record. Where a header repeats a
     name, the first field counts. The lines are read twice, to infer and to convert, and stay in place.
@@ -57,18 +68,43 @@ def records_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     records = lines.where(~is_blank(F.col("line_text"))).join(layouts, "file_name")
     records = records.where(_without_mark(F.col("line_text")) != F.col("header"))
     # As a generator's output, the split is computed once and not again for every column.
-    split = records.select("places", F.explode(F.array(split_fields(F.col("line_text")))).alias("fields"))
-    rows = split.select(F.explode(F.array(F.transform("places", lambda place: F.get("fields", place)))).alias("texts"))
+    split = records.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+    rows = split.withColumn("texts", F.explode(F.array(F.transform("places", lambda place: F.get("fields", place)))))
     cells = rows.select(F.posexplode("texts").alias("index", "text"))
     widths = dict(cells.groupBy("index").agg(F.max(narrowest_type(F.col("text"))).alias("width")).dropna().collect())
-    types = [INFERRED_TYPES[widths.get(at, -1)] for at in range(len(names))]
-    columns = [_converted(F.col("texts")[at], types[at]).alias(name) for at, name in enumerate(names)]
-    return rows.select(columns or [F.lit(None).cast("string").alias(_PLACEHOLDER)])
+    wanted = {field.name.lower(): field.dataType.simpleString() for field in declared or ()}
+    key, columns = ROW_ID, []
+    for at, name in enumerate(names):
+        inferred = INFERRED_TYPES[widths.get(at, -1)]
+        is_lossless = name not in wanted or inferred in _LOSSLESS_SOURCES.get(wanted[name], ())
+        columns.append(_converted(F.col("texts")[at], inferred if is_lossless else "string").alias(name))
+    while key in names:
+        key = f"_{key}"
+    return rows.select(F.col("line_id").alias(key), *columns)
+
+
+def conform(landed: DataFrame, declared: StructType) -> DataFrame:
+    """A table of ``records_by_header`` as ``row_id`` and the ``declared`` columns, in their order and types.
+
+    Missing columns are null and extra ones are dropped. A value that its type can't hold becomes null, so
+    no row is lost.
+    """
+    (key, _), *found = landed.dtypes
+    types, columns = dict(found), []
+    for field in declared:
+        name, wanted = field.name.lower(), field.dataType.simpleString()
+        value = _quoted(name) if name in types else F.lit(None).cast(wanted)
+        if types.get(name) == "string":
+            value = _converted(value, wanted)
+        elif types.get(name) == "double" and wanted in ("int", "bigint"):
+            value = F.when(value % 1 == 0, value)
+        columns.append(value.try_cast(wanted).alias(field.name))
+    return landed.select(F.col(key).alias(ROW_ID), *columns)
 
 
 def describe_columns(table: DataFrame, headers: DataFrame) -> DataFrame:
     """Per column of a landed table: its type, the headers that name it, and counts of rows and values."""
-    values = [F.col("`{}`".format(name.replace("`", "``"))) for name in table.columns]
+    values = [_quoted(name) for name in table.columns]
     # Adding zero makes -0.0 the same value as 0.0.
     texts = [
         (value + 0.0 if dtype == "double" else value).cast("string") for value, (_, dtype) in zip(values, table.dtypes)
@@ -94,7 +130,11 @@ def _without_mark(line: Column) -> Column:
     return F.regexp_replace(line, "^\ufeff", "")
 
 
+def _quoted(name: str) -> Column:
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def _converted(text: Column, dtype: str) -> Column:
-    if dtype == "string":
-        return text
-    return parse_decimal(text) if dtype == "double" else parse_integer(text, dtype)
+    if dtype in ("int", "bigint"):
+        return parse_integer(text, dtype)
+    return parse_decimal(text) if dtype == "double" else text

@@ -33,6 +33,13 @@ SCHEMAS = {
     "pr_points": f"{_CURVE_POINT}, precision_score double, recall_score double",
     "lift_points": f"{_CURVE_POINT}, flagged_share double, lift double",
     "calibration_bins": f"{_RUN_AND_SET}, bin_no int, row_count bigint, mean_probability double, churn_rate double",
+    "reproduced_scores": (
+        "run_id bigint, repeat_run_id bigint, row_id bigint, table_version bigint, churn string, "
+        "eval_set string, probability double, rebuilt_eval_set string, rebuilt_probability double"
+    ),
+    "reproductions": (
+        "run_id bigint, repeat_run_id bigint, row_count bigint, moved_rows bigint, largest_gap double, agrees boolean"
+    ),
     "saved_models": SAVED_MODEL_SCHEMA,
     "registered_models": "model_name string, experiment_prefix string, description string",
     "model_versions": f"{_VERSION}, run_id bigint, description string, created_at timestamp_ntz",

@@ -9,12 +9,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
-from churnmill.plans.preparation import land_by_header, land_extracts, land_valid_extracts, prepare_training_table
+from churnmill.__main__ import main
+from churnmill.plans.preparation import (
+    land_by_header,
+    land_extracts,
+    land_valid_extracts,
+    prepare_by_header,
+    prepare_training_table,
+)
 from churnmill.queries import ingestion_sql, streams_sql
 from churnmill.schema import EXTRACT_LINES_SCHEMA
 from churnmill.sources.datasets import table_path
 from churnmill.sources.extracts import check_records, parse_records, read_lines, stream_lines
-from churnmill.sources.headers import describe_columns, file_headers, header_mismatches, records_by_header
+from churnmill.sources.headers import conform, describe_columns, file_headers, header_mismatches, records_by_header
 from churnmill.sources.tables import SchemaChange
 from churnmill.streaming.extracts import ingest_extracts, summarize_files
 from tests import awkward
@@ -125,6 +132,56 @@ def test_fields_are_matched_by_header_name(spark, workspace, tmp_path):
         land_by_header(workspace, str(tmp_path), "second")
 
 
+def test_conforming_gives_what_the_text_says_whatever_types_it_suggests(workspace, tmp_path):
+    header = "Row_ID,code,months,count,price,other"
+    (tmp_path / "a.csv").write_text(f"{header}\n7,007,12,5000000000,3,1\n8, 1 ,12.0,+4,,2\n")
+    declared = StructType.fromDDL("Code string, absent int, price double, count int, months int")
+    table, report = land_by_header(workspace, str(tmp_path), "first", declared=declared)
+    assert dict(table.read().dtypes) == {
+        "_row_id": "bigint",
+        "code": "string",
+        "count": "bigint",
+        "months": "string",
+        "other": "int",
+        "price": "int",
+        "row_id": "int",
+    }
+    conformed = conform(table.read(), declared)
+    assert conformed.drop("row_id").schema == declared
+    assert [row[1:] for row in sorted_rows(conformed)] == [("007", None, 3.0, None, 12), (" 1 ", None, None, 4, None)]
+    assert sorted_rows(report.read(), "missing", "extra") == [(["absent"], ["row_id", "other"])]
+
+
+def test_a_table_landed_without_a_schema_conforms_as_far_as_its_types_allow(frame):
+    landed = frame("row_id long, code int, months double", (1, 7, 12.0), (2, None, 1.5), (3, 8, 1e30))
+    conformed = conform(landed, StructType.fromDDL("months int, code string"))
+    assert sorted_rows(conformed) == [(1, 12, "7"), (2, None, None), (3, None, "8")]
+
+
+def test_files_with_columns_in_any_order_reach_a_champion(spark, workspace, tmp_path):
+    draw, records = random.Random(4), []
+    for name in ("a.csv", "b.csv", "c.csv"):
+        header = draw.sample(["customer_id", "Tenure", " contract", "CHURN", "note"], 5)
+        with (tmp_path / name).open("w", newline="") as file:
+            writer = csv.DictWriter(file, header)
+            writer.writeheader()
+            for _ in range(60):
+                tenure = draw.randrange(40)
+                records.append((f"{len(records):04}", tenure, 'A "long", one', "Yes" if tenure < 15 else "No"))
+                writer.writerow(dict(zip(["customer_id", "Tenure", " contract", "CHURN"], records[-1])))
+    settings = '{"n_estimators": 2, "learning_rate": 1, "min_child_samples": 5, "lambda_l2": 0, "colsample_bytree": 1}'
+    place = ["--workspace", workspace.root, "--database", workspace.database, "--extracts", str(tmp_path)]
+    main(["lifecycle", *place, "--request", "monday", "--by-header", "--settings", settings])
+    scored = spark.table(f"{workspace.database}.predictions")
+    assert sorted_rows(scored, "customer_id", "tenure", "contract", "predictions") == records
+    assert sorted_rows(scored.select("model_alias", "gender").distinct()) == [("Champion", None)]
+
+    (tmp_path / "0 first.csv").write_text("tenure,gender\nlong,Male\n")
+    later = prepare_by_header(workspace, str(tmp_path), "tuesday").read()
+    kept = ("row_id", "customer_id", "tenure", "split")
+    assert sorted_rows(later.where("gender IS NULL"), *kept) == sorted_rows(scored, *kept) and later.count() == 181
+
+
 def test_a_file_without_a_header_is_reported_and_not_landed(lines):
     headerless = lines(["a,b"])
     headers = file_headers(headerless)

@@ -14,6 +14,7 @@ from churnmill.models.loading import load_run_model
 from churnmill.models.settings import BASELINE_SETTINGS, BoostingSettings
 from churnmill.models.trainer import Trainer
 from churnmill.operators import curves
+from churnmill.operators.cleaning import engineer_features
 from churnmill.operators.encoding import ColumnRoles
 from churnmill.operators.versions import UnknownVersion
 from churnmill.plans import lifecycle, training
@@ -21,6 +22,7 @@ from churnmill.queries import training as queries
 from churnmill.queries.common import current_version
 from churnmill.schema import PRODUCTION_MODEL
 from churnmill.sources.datasets import read_table, table_path
+from churnmill.sources.extracts import parse_records
 from churnmill.sources.registry import Registry
 from churnmill.sources.workspace import Workspace
 from tests.cases import each, side_by_side
@@ -43,8 +45,13 @@ def history(spark, awkward_dir):
 @pytest.fixture
 def fits(monkeypatch):
     """The settings of every model that is fitted during the test."""
-    fitted, fit = [], Trainer.fit
-    monkeypatch.setattr(Trainer, "fit", lambda trainer, settings: fitted.append(settings) or fit(trainer, settings))
+    fitted = []
+
+    def record(trainer, fits, fit_all=Trainer.fit_all):
+        fitted.extend(fit.settings for fit in fits)
+        return fit_all(trainer, fits)
+
+    monkeypatch.setattr(Trainer, "fit_all", record)
     return fitted
 
 
@@ -115,6 +122,26 @@ def test_the_life_cycle_ends_with_a_champions_scores(query, trained, spark, samp
     assert quality(scores.where("split = 'test'")).roc_auc >= 0.78
 
 
+@each([queries.csv_by_header_to_champion])
+def test_files_read_by_header_end_with_a_champions_scores(query, trained, spark, sample_dir):
+    scores = trained[query].result()
+    lines = read_table(spark, sample_dir, "extract_lines")
+    by_position = engineer_features(parse_records(lines, ["line_id"])).where("NOT gender <=> 'gender'")
+    assert sorted_rows(scores, *by_position.columns) == sorted_rows(by_position)
+    assert scores.dtypes[:-3] == by_position.dtypes and quality(scores.where("split = 'test'")).roc_auc >= 0.78
+
+
+@each([queries.reproduce_run])
+def test_an_earlier_run_is_rebuilt_exactly(query, trained, spark, sample_dir):
+    rows = trained[query].result()
+    pinned = training.train_rows(read_table(spark, sample_dir, "training_versions").where("table_version = 9"))
+    kept = ("row_id", "table_version", "churn")
+    assert sorted_rows(rows, *kept) == sorted_rows(pinned, *kept)
+    assert rows.where("eval_set = rebuilt_eval_set AND probability = rebuilt_probability").count() == pinned.count()
+    held_out = quality(rows.where("eval_set = 'val'"))
+    assert held_out.example_count == math.ceil(pinned.count() / 5) and held_out.roc_auc >= 0.78
+
+
 def test_a_stopped_run_is_not_finished_and_resumes_without_refitting(registry, history, fits):
     statuses = []
 
