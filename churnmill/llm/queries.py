@@ -47,13 +47,15 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document goes when all repeated 400-byte strings do, and a digest of the rest."""
+    """Each document without any repeated 400-byte string: how much went, a digest of the rest, and the text."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents"), min_length=400).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "text",
+        "spans",
     )
 
 

@@ -57,11 +57,12 @@ def remove_repeats(
     and the row's other columns in the struct ``rest``.
 
     A null text is empty, and stays null in ``text``. Every row is a document, whatever its id, so a
-    repeated row is a repeat. A task sorts at most ``max_bucket`` pieces together.
+    repeated row is a repeat. Ids must be integers. A text of any length is searched whole, and no rows
+    give no rows. A task sorts at most ``max_bucket`` pieces together.
     """
     if min_length < 1 or max_bucket < 2:
         raise ValueError("The length must be positive, and a bucket must hold two pieces.")
-    others = [docs[f"`{name}`"] for name in docs.columns if name != text_column]
+    others = [docs["`{}`".format(name.replace("`", "``"))] for name in docs.columns if name != text_column]
     rows = docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.xxhash64(utf8(text_column)).alias("text_hash"),
