@@ -1,6 +1,7 @@
 """Intermediate tables in the shared folder, which outlive any executor."""
 
 import itertools
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from churnmill.session import scratch_path
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session with writes under way: their number, and the setting from before the first.
+_WRITING: dict[SparkSession, tuple[int, str]] = {}
+_WRITING_LOCK = threading.Lock()
 
 
 class Scratch:
@@ -49,9 +53,16 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Free a query's shuffle files as soon as it ends, not at some later garbage collection."""
-    earlier = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    with _WRITING_LOCK:
+        writes, earlier = _WRITING.get(spark, (0, spark.conf.get(_DROP_SHUFFLE_FILES)))
+        _WRITING[spark] = writes + 1, earlier
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, earlier)
+        with _WRITING_LOCK:
+            writes, earlier = _WRITING.pop(spark)
+            if writes > 1:
+                _WRITING[spark] = writes - 1, earlier
+            else:
+                spark.conf.set(_DROP_SHUFFLE_FILES, earlier)
