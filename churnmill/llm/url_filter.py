@@ -1,8 +1,9 @@
 """Allowing or blocking urls by rules, and by trust and distrust spread over the links between hosts.
 
 Trust is a personalised PageRank from the trusted seeds, as in TrustRank (Gyöngyi et al., 2004).
-Distrust is the same from the blocked seeds over reversed links: whoever links to spam is suspect, but
-not whoever spam links to. All of it is Spark SQL.
+Distrust runs the same walk backwards from the blocked seeds: it is how much of a host's own personalised
+PageRank lands on them (Andersen et al., 2007). Whoever links to spam is suspect, however many others do
+too, but not whoever spam links to. All of it is Spark SQL.
 """
 
 import string
@@ -26,8 +27,6 @@ TRUSTED_DOMAINS = ("edu", "gov", "int", "mil", "ac.uk", "gov.uk", "europa.eu", "
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
-# DNS allows no more labels, so no rule or seed has more.
-_MOST_LABELS = 127
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,8 @@ class Propagation:
     rule for a whole host makes a seed and takes precedence.
 
     A host is blocked if it is a blocked seed, or if it is no trusted seed and its distrust is at least
-    ``min_distrust`` and above its trust. Spreading ends when no host passes on ``tolerance`` any more.
+    ``min_distrust`` and above its trust. By default that takes a good third of its links leading to blocked
+    seeds. Spreading ends when no score can still grow by ``tolerance``.
     """
 
     blocked_words: tuple[str, ...] = BLOCKED_WORDS
@@ -46,7 +46,7 @@ class Propagation:
     trusted_domains: tuple[str, ...] = TRUSTED_DOMAINS
     damping: float = 0.85
     tolerance: float = 0.005
-    min_distrust: float = 0.05
+    min_distrust: float = 0.3
 
 
 def judge_urls(
@@ -66,8 +66,8 @@ def judge_urls(
     A rule (``RULE_SCHEMA``) fits its host and all subdomains where the path starts with its own. The
     longest wins; of equally long ones the longer host, and then a block. Rules with a null are ignored.
     A rule with the path ``/`` or none covers whole hosts, which thereby become blocked or trusted seeds.
-    Without a rule the verdict is the host's. Null html has no links, and each row is returned, whatever
-    its id.
+    Without a rule the verdict is the host's. Null html has no links, and urls and html of any length are
+    read whole. Each row is returned, whatever its id, and no rows give no rows.
     """
     url = F.coalesce(url_column, F.lit(""))
     located = pages.select(
@@ -108,9 +108,9 @@ def judge_hosts(hosts: DataFrame, edges: DataFrame, propagation: Propagation, sc
     ``edges`` are the distinct links from ``source`` to ``target``.
     """
     blocked, trusted = F.col("seed").eqNullSafe("block"), F.col("seed").eqNullSafe("allow")
-    reverse = edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    trust = personalised_pagerank(hosts.where(trusted), edges, propagation, scratch)
-    distrust = personalised_pagerank(hosts.where(blocked), reverse, propagation, scratch)
+    shares = link_shares(edges, propagation, scratch)
+    trust = personalised_pagerank(hosts.where(trusted), shares, propagation, scratch)
+    distrust = personalised_pagerank(hosts.where(blocked), shares, propagation, scratch, backwards=True)
     scored = hosts.join(trust.toDF("host", "trust"), "host", "left")
     scored = scored.join(distrust.toDF("host", "distrust"), "host", "left")
     suspect = ~trusted & (F.col("distrust") >= propagation.min_distrust) & (F.col("distrust") > F.col("trust"))
@@ -118,18 +118,28 @@ def judge_hosts(hosts: DataFrame, edges: DataFrame, propagation: Propagation, sc
     return scored.fillna(0.0, ["trust", "distrust"]).withColumn("host_verdict", verdict)
 
 
-def personalised_pagerank(seeds: DataFrame, edges: DataFrame, propagation: Propagation, scratch: Scratch) -> DataFrame:
-    """``host`` and ``score``, where a score is 1 for a seed plus the damped shares of those who link to it.
-
-    Each step passes on only what arrived in the last, so it touches only hosts that were reached.
-    """
+def link_shares(edges: DataFrame, propagation: Propagation, scratch: Scratch) -> DataFrame:
+    """Each link with the damped ``share`` of its source's walkers that take it."""
     if not 0 <= propagation.damping < 1 or propagation.tolerance <= 0:
         raise ValueError("The damping must be below 1 and the tolerance positive.")
     degrees = edges.groupBy("source").agg((propagation.damping / F.count("*")).alias("share"))
-    shares = scratch.table(lookup(edges, degrees, ["source"], "inner"))
+    return scratch.table(lookup(edges, degrees, ["source"], "inner"))
+
+
+def personalised_pagerank(
+    seeds: DataFrame, shares: DataFrame, propagation: Propagation, scratch: Scratch, backwards: bool = False
+) -> DataFrame:
+    """``host`` and ``score``: 1 for a seed, plus the shares of the scores of those who link to it.
+
+    ``backwards``, they are those whom it links to. Each step passes on only what arrived in the last, so it
+    touches only hosts that were reached. Going forwards a step damps the sum of what arrives, and going
+    backwards its maximum; either bounds what all later steps can add to any host.
+    """
+    giver, taker, size = ("target", "source", F.max) if backwards else ("source", "target", F.sum)
+    still_to_come = propagation.damping / (1 - propagation.damping)
     arrived = total = scratch.table(seeds.select("host", F.lit(1.0).alias("score")))
-    while not arrived.where(F.col("score") >= propagation.tolerance).isEmpty():
-        passed = shares.join(arrived, F.col("source") == F.col("host")).groupBy(F.col("target").alias("host"))
+    while (arrived.agg(size("score")).first()[0] or 0) * still_to_come >= propagation.tolerance:
+        passed = shares.join(arrived, F.col(giver) == F.col("host")).groupBy(F.col(taker).alias("host"))
         arrived = scratch.table(passed.agg(F.sum(F.col("score") * F.col("share")).alias("score")))
         total = total.union(arrived)
     return total.groupBy("host").agg(F.sum("score").alias("score"))
@@ -150,22 +160,31 @@ def _winners(urls: DataFrame, rules: DataFrame, lengths: DataFrame) -> DataFrame
     A path is cut to each of the ``lengths`` that its domains' prefixes have, and the cuts are joined by
     equality. So a url costs no more for a domain with millions of rules, and those are never gathered.
     """
-    domains = urls.select("host", "path", F.explode(_domains(F.col("host"))).alias("domain"))
+    (depth,) = lengths.agg(F.max(_labels(F.col("domain")))).first()
+    domains = urls.select("host", "path", F.explode(_domains(F.col("host"), depth or 1)).alias("domain"))
     cuts = lookup(domains, lengths, ["domain"], "inner").withColumn("prefix", F.left("path", "length"))
     return lookup(cuts, rules, ["domain", "prefix"], "inner").groupBy("host", "path").agg(F.max("rule").alias("winner"))
 
 
 def _seed_by_name(host: Column, propagation: Propagation) -> Column:
     blocked = F.arrays_overlap(F.split(host, "[^a-z0-9]+"), _strings(propagation.blocked_words))
-    blocked |= F.arrays_overlap(_domains(host), _strings(propagation.blocked_domains))
-    trusted = F.arrays_overlap(_domains(host), _strings(propagation.trusted_domains))
-    return F.when(blocked, "block").when(trusted, "allow")
+    blocked |= _is_within(host, propagation.blocked_domains)
+    return F.when(blocked, "block").when(_is_within(host, propagation.trusted_domains), "allow")
+
+
+def _is_within(host: Column, domains: tuple[str, ...]) -> Column:
+    depth = max((domain.count(".") + 1 for domain in domains), default=1)
+    return F.arrays_overlap(_domains(host, depth), _strings(domains))
+
+
+def _labels(host: Column) -> Column:
+    return F.size(F.split(host, r"\."))
 
 
-def _domains(host: Column) -> Column:
-    """The host and all domains above it."""
-    labels = F.least(F.size(F.split(host, r"\.")), F.lit(_MOST_LABELS))
-    return F.transform(F.sequence(F.lit(1), labels), lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+def _domains(host: Column, depth: int) -> Column:
+    """Of the host and the domains above it, those with at most ``depth`` labels."""
+    counts = F.sequence(F.lit(1), F.least(_labels(host), F.lit(depth)))
+    return F.transform(counts, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
 
 
 def _lower(text: Column) -> Column:

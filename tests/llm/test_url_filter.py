@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from churnmill.llm.queries import URL_RULES
 from churnmill.llm.scratch import Scratch
-from churnmill.llm.url_filter import RULE_SCHEMA, Propagation, judge_urls, personalised_pagerank
+from churnmill.llm.url_filter import RULE_SCHEMA, Propagation, judge_hosts, judge_urls
 
 PAGES = "page_id long, url string, html string"
 
@@ -74,25 +74,46 @@ def test_rules_for_whole_hosts_are_seeds_and_those_for_paths_are_not(frame):
     rules = [("listed.test", "/", "block"), ("poker.listed.test", "", "allow"), ("mixed.test", "/ads/", "block")]
     found = judge_urls(frame(PAGES, *pages), frame(RULE_SCHEMA, *rules)).collect()
     assert {row.host: (row.host_verdict, row.distrust) for row in found} == {
-        "feeder.test": ("block", 0.425),
+        "feeder.test": ("block", 0.85),
         "reader.test": ("allow", 0.0),
-        "poker.listed.test": ("allow", 0.425),
+        "poker.listed.test": ("allow", 0.85),
     }
 
 
-def test_pagerank_solves_its_linear_system(spark, frame):
-    edges = [(0, 1), (0, 2), (1, 2), (2, 0), (2, 3), (4, 0)]
-    walk = np.zeros((5, 5))
+def test_scores_and_verdicts_are_those_of_solving_the_linear_systems(spark, frame):
+    rng, size, propagation = random.Random(2), 60, Propagation(damping=0.5, min_distrust=0.1, tolerance=0.001)
+    edges = {tuple(rng.sample(range(size), 2)) for _ in range(150)}
+    seeds = ["allow"] * 4 + ["block"] * 6 + [None] * (size - 10)
+    walk = np.zeros((size, size))
     for source, target in edges:
         walk[target, source] = 0.5 / sum(source == other for other, _ in edges)
+    trust = np.linalg.solve(np.eye(size) - walk, [seed == "allow" for seed in seeds])
+    distrust = np.linalg.solve(np.eye(size) - walk.T, [seed == "block" for seed in seeds])
     with Scratch(spark) as scratch:
-        graph = frame("source int, target int", *edges)
-        scores = dict(
-            personalised_pagerank(frame("host int", (0,)), graph, Propagation(damping=0.5), scratch).collect()
-        )
-    assert [scores.get(host, 0) for host in range(5)] == pytest.approx(
-        np.linalg.solve(np.eye(5) - walk, np.eye(5)[0]), abs=0.005
-    )
+        hosts, graph = frame("host int, seed string", *enumerate(seeds)), frame("source int, target int", *edges)
+        found = sorted(judge_hosts(hosts, graph, propagation, scratch).collect())
+    assert [row.trust for row in found] == pytest.approx(trust, abs=0.001)
+    assert [row.distrust for row in found] == pytest.approx(distrust, abs=0.001)
+    suspects = np.where((distrust >= 0.1) & (distrust > trust), "block", "allow")
+    assert [row.host_verdict for row in found] == [seed or verdict for seed, verdict in zip(seeds, suspects)]
+    assert {"allow", "block"} == set(suspects[10:])
+
+
+def test_link_farms_of_every_size_are_judged_alike(spark, frame):
+    farms = frame("size int", (16,), (18,), (200,), (10_000,)).selectExpr("size", "explode(sequence(1, size)) AS n")
+    farm, seed, hub = "concat('farm', n, '.of', size)", "concat('spam.of', size)", "concat('hub.of', size)"
+    links = farms.selectExpr(f"inline(array(({farm}, {seed}), ({hub}, {farm}))) AS (source, target)")
+    pages = links.selectExpr("0L AS page_id", "concat('x://', source) AS url", "concat('<a href=//', target) AS html")
+    judged = judge_urls(pages, frame(RULE_SCHEMA)).select(F.substring("host", 1, 3), "verdict", F.round("distrust", 6))
+    assert sorted(judged.distinct().collect()) == [("far", "block", 0.85), ("hub", "block", 0.7225)]
+
+
+def test_very_long_urls_rules_and_pages(frame):
+    deep = "a." * 300 + "test"
+    pages = [(1, f"http://{'b.' * 50_000}{deep}/x/{'y' * 10**6}", None), (2, "http://late.test/", "z" * 10**6)]
+    pages = frame(PAGES, *pages).withColumn("html", F.concat("html", F.lit('<a href="//spam.test">')))
+    found = judge_urls(pages, frame(RULE_SCHEMA, (deep, "/x/", "block"))).orderBy("page_id").collect()
+    assert [(row.rule, row.verdict) for row in found] == [(f"{deep}/x/", "block"), (None, "block")]
 
 
 def test_an_empty_table_gives_no_rows(frame):
