@@ -6,14 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.llm.scratch import Scratch
-from churnmill.operators.keyed import lookup
-from churnmill.session import materialize
+from churnmill.session import materialize, stored
 
 _WHITESPACE = r"\x20\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
 _WINDOW = 8
-# The prior weighs between so many documents, however alike or unlike the hosts are.
-_PRIOR_WEIGHT = (2.0, 200.0)
 
 
 @dataclass(frozen=True)
@@ -45,12 +42,21 @@ def judge_documents(
     - ``base_failed``: too short or too repetitive. ``failed``: that, or mostly symbols, duplicate lines
       or capitals.
     - ``host_failure_rate`` and ``host_rejected``: see ``judge_hosts``.
-    - ``kept``: neither the document nor its host fails.
+    - ``kept``: the base rules pass and the host is not rejected. The further rules only weigh on the host.
 
-    A null text has no words and fails. A row without a host is judged by itself. Ids may be null or
-    repeated; each row is returned and counts towards its host.
+    A null text has no words and fails, and one of any length is measured whole. A row without a host is
+    judged by itself. Ids may be null or repeated; each row is returned and counts towards its host. No
+    rows give no rows.
     """
-    return _judged(docs, id_column, text_column, host_column, rules).drop("row_hash")
+    measured = _apply_rules(docs, F.col(id_column).alias("doc_id"), text_column, host_column, rules)
+    with Scratch(docs.sparkSession) as scratch:
+        measured = scratch.table(measured)
+        hosts = scratch.table(judge_hosts(measured, rules.max_host_failure_rate))
+        judged = measured.join(hosts, "host", "left").fillna({"host_rejected": False})
+        counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+        kept = (~F.col("base_failed") & ~F.col("host_rejected")).alias("kept")
+        verdicts = ["failed", "host", "host_failure_rate", "host_rejected"]
+        return materialize(judged.select("doc_id", *counts, "base_failed", kept, *verdicts))
 
 
 def keep_good_documents(
@@ -61,11 +67,14 @@ def keep_good_documents(
     host_column: str = "source",
     rules: QualityRules = QualityRules(),
 ) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged."""
-    rejected = _judged(docs, id_column, text_column, host_column, rules).where(~F.col("kept"))
-    key = F.col(id_column).alias("doc_id"), _row_hash(text_column, host_column)
-    rows = docs.select(*key, F.struct("*").alias("row"))
-    return lookup(rows, rejected.select("doc_id", "row_hash"), ["doc_id", "row_hash"], "left_anti").select("row.*")
+    """The rows of ``docs`` that fail no rule and whose host is not rejected, unchanged. See ``judge_documents``.
+
+    Rules are applied once, in the scan, and the rows that pass are joined with the rejected hosts alone.
+    """
+    measured = _apply_rules(docs, F.struct("*").alias("row"), text_column, host_column, rules)
+    measured = materialize(measured.select("host", "failed", F.when(~F.col("failed"), F.col("row")).alias("row")))
+    rejected = judge_hosts(measured, rules.max_host_failure_rate).where("host_rejected").select("host")
+    return measured.where(~F.col("failed")).join(stored(rejected), "host", "left_anti").select("row.*")
 
 
 def judge_hosts(judged: DataFrame, max_rate: float) -> DataFrame:
@@ -73,35 +82,26 @@ def judge_hosts(judged: DataFrame, max_rate: float) -> DataFrame:
 
     The prior is fitted by moments. Every host counts once in it, so that a huge host does not set the
     standard for the others. A few bad pages then don't condemn a small host, while a large one is
-    judged by its own record.
+    judged by its own record. Where the hosts' rates vary no more than chance explains, their true variance
+    is taken to be its standard error, since so much can't be ruled out. If every host has a single row,
+    nothing tells them apart and all get the mean.
     """
     hosts = judged.where(F.col("host").isNotNull()).groupBy("host")
     hosts = hosts.agg(F.count("*").alias("n"), F.count_if("failed").alias("failures"))
-    rate = F.col("failures") / F.col("n")
-    mean, variance, noise = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n"))).first()
-    weight = _prior_weight(mean or 0.0, variance or 0.0, noise or 1.0)
-    shrunk = (F.col("failures") + weight * (mean or 0.0)) / (F.col("n") + weight)
+    n, failures = F.col("n"), F.col("failures")
+    error = F.sqrt(2 * F.sum((1 - 1 / n) / n / n)) / F.count("*")
+    mean, variance, noise, error = hosts.agg(F.avg(failures / n), F.var_pop(failures / n), F.avg(1 / n), error).first()
+    # With spread = 1 / (alpha + beta + 1), the variance is mean (1 - mean) (noise + (1 - noise) spread).
+    spread = 0.0
+    if variance and noise < 1:
+        spread = min(max(variance / (mean * (1 - mean)) - noise, error) / (1 - noise), 1.0)
+    shrunk = (spread * failures + (1 - spread) * (mean or 0.0)) / (spread * n + 1 - spread)
     return hosts.select("host", shrunk.alias("host_failure_rate"), (shrunk > max_rate).alias("host_rejected"))
 
 
-def _prior_weight(mean: float, variance: float, noise: float) -> float:
-    """alpha + beta, from ``variance = mean (1 - mean) (noise + (1 - noise) / (alpha + beta + 1))``."""
-    least, most = _PRIOR_WEIGHT
-    excess = variance / (mean * (1 - mean)) - noise if 0 < mean < 1 else 0.0
-    return min(max((1 - noise) / excess - 1, least), most) if excess > 0 else most
-
-
-def _row_hash(text_column: str, host_column: str) -> Column:
-    return F.xxhash64(text_column, F.col(host_column).isNull(), host_column).alias("row_hash")
-
-
-def _judged(docs: DataFrame, id_column: str, text_column: str, host_column: str, rules: QualityRules) -> DataFrame:
-    rows = docs.select(
-        F.col(id_column).alias("doc_id"),
-        F.col(host_column).alias("host"),
-        _row_hash(text_column, host_column),
-        F.coalesce(text_column, F.lit("")).alias("text"),
-    )
+def _apply_rules(docs: DataFrame, key: Column, text_column: str, host_column: str, rules: QualityRules) -> DataFrame:
+    """Per row: the ``key``, the ``host``, the measures, ``base_failed`` and ``failed``."""
+    rows = docs.select(key, F.col(host_column).alias("host"), F.coalesce(text_column, F.lit("")).alias("text"))
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     failed = (
@@ -110,14 +110,7 @@ def _judged(docs: DataFrame, id_column: str, text_column: str, host_column: str,
         | (F.col("n_dup_lines") > rules.max_duplicate_line_share * F.col("n_lines"))
         | (F.col("n_capitals") > rules.max_capital_share * F.col("word_chars"))
     )
-    with Scratch(docs.sparkSession) as scratch:
-        measured = scratch.table(_measure(rows)).withColumns({"base_failed": base_failed, "failed": failed})
-        hosts = scratch.table(judge_hosts(measured, rules.max_host_failure_rate))
-        judged = measured.join(hosts, "host", "left").fillna({"host_rejected": False})
-        counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-        kept = (~F.col("failed") & ~F.col("host_rejected")).alias("kept")
-        verdicts = ["failed", "host", "host_failure_rate", "host_rejected"]
-        return materialize(judged.select("doc_id", *counts, "base_failed", kept, *verdicts, "row_hash"))
+    return _measure(rows).withColumns({"base_failed": base_failed, "failed": failed})
 
 
 def _measure(rows: DataFrame) -> DataFrame:

@@ -94,16 +94,17 @@ WITH texts AS (
 ), hosts AS (
     SELECT host, count(*) AS n, sum(failed::INT) AS failures FROM measured WHERE host IS NOT NULL GROUP BY host
 ), prior AS (
-    SELECT avg(failures / n) AS mean, avg(1 / n) AS noise,
-           if(mean > 0 AND mean < 1, var_pop(failures / n) / (mean * (1 - mean)) - noise, 0) AS excess,
-           if(excess > 0, least(greatest((1 - noise) / excess - 1, 2), 200), 200) AS weight
+    SELECT avg(failures / n) AS mean, avg(1 / n) AS noise, var_pop(failures / n) AS variance,
+           greatest(variance / (mean * (1 - mean)) - noise, sqrt(2 * sum((1 - 1 / n) / n / n)) / count(*)) AS excess,
+           if(variance > 0 AND noise < 1, least(excess / (1 - noise), 1), 0) AS spread
     FROM hosts
 ), rates AS (
-    SELECT host, (failures + weight * mean) / (n + weight) AS host_failure_rate FROM hosts, prior
+    SELECT host, (spread * failures + (1 - spread) * mean) / (spread * n + 1 - spread) AS host_failure_rate
+    FROM hosts, prior
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-       NOT failed AND NOT coalesce(host_failure_rate > 0.6, false) AS kept, failed, measured.host, host_failure_rate,
-       coalesce(host_failure_rate > 0.6, false) AS host_rejected
+       NOT base_failed AND NOT coalesce(host_failure_rate > 0.6, false) AS kept, failed, measured.host,
+       host_failure_rate, coalesce(host_failure_rate > 0.6, false) AS host_rejected
 FROM measured LEFT JOIN rates USING (host)
 """
 

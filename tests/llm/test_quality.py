@@ -1,11 +1,14 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from churnmill.llm.quality import judge_documents, keep_good_documents
+from churnmill.llm.quality import judge_documents, judge_hosts, keep_good_documents
 from churnmill.llm.queries import quality_verdicts
 from tests.llm.corpora import DOCS, ODD_TEXTS, prose, words_of
+from tests.plans import plan_of
 
 SOURCED = f"{DOCS}, source string"
 
@@ -39,19 +42,49 @@ def test_a_large_bad_host_is_rejected_and_a_tiny_one_gets_the_benefit_of_the_dou
         (prose(rng, 40 if n < good else 3), host) for host, (good, bad) in records.items() for n in range(good + bad)
     ]
     docs = frame(SOURCED, *((doc_id, *row) for doc_id, row in enumerate(texts)))
-    assert {row.host for row in judge_documents(docs).where("host_rejected").collect()} == {"farm"}
+    docs = docs.union(frame(SOURCED, (None, " ".join(f"LOUD{n}" for n in range(30)), "site0")))
+    judged = judge_documents(docs).collect()
+    assert {row.host for row in judged if row.host_rejected} == {"farm"}
+    assert all(row.kept == (row.n_words >= 20 and row.host != "farm") for row in judged)
+    assert [row.doc_id for row in judged if row.kept and row.failed] == [None]
     kept = keep_good_documents(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and "Exchange hashpartitioning" not in plan_of(kept)
     assert Counter(row.source for row in kept.collect()) == {
         host: good for host, (good, _) in records.items() if host != "farm"
     }
 
 
+@pytest.fixture
+def shrunk_rates(frame):
+    def judge(sizes, failures):
+        hosts = frame("host int, n int, failures int", *zip(range(len(sizes)), sizes, map(int, failures)))
+        rows = hosts.select("*", F.explode(F.sequence(F.lit(1), "n"))).withColumn("failed", F.expr("col <= failures"))
+        return [row.host_failure_rate for row in sorted(judge_hosts(rows, 0.6).collect())]
+
+    return judge
+
+
+@pytest.mark.parametrize("weight", [5, 1000])
+def test_rates_are_close_to_the_posterior_means_under_the_true_prior(shrunk_rates, weight):
+    draw = np.random.default_rng(1)
+    sizes = draw.integers(weight // 2, 2 * weight, 3000)
+    failures = draw.binomial(sizes, draw.beta(0.2 * weight, 0.8 * weight, len(sizes)))
+    ideal = (failures + 0.2 * weight) / (sizes + weight)
+    errors = np.abs(shrunk_rates(sizes.tolist(), failures) - ideal)
+    assert errors.mean() < 0.1 * np.abs(failures / sizes - ideal).mean()
+
+
+def test_hosts_that_vary_no_more_than_chance(shrunk_rates):
+    assert shrunk_rates([1] * 4, [1, 0, 0, 0]) == [0.25] * 4 and shrunk_rates([5, 9], [0, 0]) == [0, 0]
+    *small, huge = shrunk_rates([4] * 500 + [50_000], [1] * 500 + [45_000])
+    assert small == pytest.approx([0.25] * 500, abs=0.01) and huge == pytest.approx(0.9, abs=0.01)
+
+
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
     verdicts = quality_verdicts(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
     rows = verdicts.where("NOT base_failed").collect()
-    assert all(row.kept for row in rows if row.quality)
-    assert sum(row.kept for row in rows if not row.quality) <= 0.1 * sum(not row.quality for row in rows)
+    assert all(row.kept and not row.failed for row in rows if row.quality)
+    assert sum(not row.failed for row in rows if not row.quality) <= 0.1 * sum(not row.quality for row in rows)
 
 
 def test_an_empty_table_gives_no_rows(frame):
