@@ -9,6 +9,7 @@ import itertools
 import re
 import uuid
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
@@ -30,7 +31,12 @@ RECORD_SCHEMA = (
     "payload_digest string, archive string, offset long, problem string"
 )
 
+MAX_RECORD_BYTES = 256 << 20
+
 _READ_BYTES = 1 << 16
+_MAX_HEAD_BYTES = 16 << 20
+# After a member that zlib refuses, so many of the last reads are searched for the start of the next.
+_READS_KEPT = 1024
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = zlib.MAX_WBITS | 16
 _GZIP_START = b"\x1f\x8b\x08"
@@ -68,7 +74,8 @@ def write_archives(
     The payload is the html in UTF-8, empty for null. Of equal payloads with at least
     ``min_revisit_bytes``, the one with the smallest id is a response and the others revisit it. Repeats
     of that very row are responses too, and a row without an id is never referred to. White space and
-    control characters in a url are percent-encoded, and a null url is written as ``about:blank``.
+    control characters in a url are percent-encoded, and a null url is written as ``about:blank``. Ids must
+    be integers. Html of any length is written whole, and no rows give no files.
 
     Each task attempt writes files of its own. Those of the attempts that succeeded are listed in the
     table ``_manifest``, so what a lost executor left behind is never read.
@@ -93,18 +100,20 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("path").alias("archive"))
 
 
-def read_archives(archives: DataFrame, *, strict: bool = True) -> DataFrame:
+def read_archives(archives: DataFrame, *, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """The records of the files named in the column ``archive``, as ``RECORD_SCHEMA``.
 
     A task streams one file at a time and holds one record. ``payload_bytes`` and ``payload_digest``
     (base32 SHA-1) describe the full payload, also for a revisit, whose own ``payload`` is null. A broken
-    record raises ``BrokenRecord``; without ``strict`` it becomes a row with its ``problem`` instead.
+    record raises ``BrokenRecord``; without ``strict`` it becomes a row with its ``problem`` instead. So does
+    one that states more than ``max_record_bytes``. Null paths are skipped, and no files give no rows.
     """
     spark = archives.sparkSession
     paths = archives.select("archive").dropna()
     tasks = max(spark.sparkContext.defaultParallelism, paths.count())
     schema = StructType.fromDDL(RECORD_SCHEMA)
-    return paths.repartition(tasks).mapInArrow(partial(_read, schema=to_arrow_schema(schema), strict=strict), schema)
+    read = partial(_read, schema=to_arrow_schema(schema), strict=strict, limit=max_record_bytes)
+    return paths.repartition(tasks).mapInArrow(read, schema)
 
 
 def base32_digest(content: bytes, algorithm: str = "sha1") -> str:
@@ -131,32 +140,54 @@ def encode_record(page_id: int | None, url: str | None, payload: bytes, original
     return zlib.compress(head + _BLANK_LINE + block + _BLANK_LINE, 3, _GZIP)
 
 
-def read_records(read: Callable[[int], bytes]) -> Iterator[Record]:
+def read_records(read: Callable[[int], bytes], limit: int = MAX_RECORD_BYTES) -> Iterator[Record]:
     """Decompress a stream member by member, and check each record's framing and digests.
 
-    After a member that zlib refuses, reading goes on at the next gzip signature.
+    No more of a member is held than its Content-Length states, which may be up to ``limit``. After a
+    member that zlib refuses, reading goes on at the next gzip signature.
     """
     offset, pending, lost = 0, b"", False
     while pending := pending or read(_READ_BYTES):
-        member, fed, parts = zlib.decompressobj(_GZIP), [], []
+        member = _Member(pending, read)
         try:
-            while pending and not member.eof:
-                fed.append(pending)
-                parts.append(member.decompress(pending))
-                pending = member.unused_data if member.eof else read(_READ_BYTES)
-            if not member.eof:
-                raise zlib.error("the archive ends inside a record")
+            try:
+                record = Record(offset, *_parse(member.read, limit))
+            except BrokenRecord as error:
+                record = Record(offset, {}, b"", str(error))
+            while member.read(_READ_BYTES):
+                pass
         except zlib.error as error:
             if not lost:
                 yield Record(offset, {}, b"", str(error))
-            skipped, pending = _skip_to_member(b"".join(fed), read)
-            offset, lost = offset + skipped, True
+            recent = b"".join(member.recent)
+            skipped, pending = _skip_to_member(recent, read)
+            offset, lost = offset + member.fed - len(recent) + skipped, True
             continue
-        try:
-            yield Record(offset, *_parse(b"".join(parts)))
-        except BrokenRecord as error:
-            yield Record(offset, {}, b"", str(error))
-        offset, lost = offset + sum(map(len, fed)) - len(pending), False
+        yield record
+        pending = member.inflater.unused_data
+        offset, lost = offset + member.fed - len(pending), False
+
+
+class _Member:
+    """A gzip member that begins with ``start`` and is inflated only as far as it is read."""
+
+    def __init__(self, start: bytes, read: Callable[[int], bytes]):
+        self.inflater, self.recent, self.fed = zlib.decompressobj(_GZIP), deque([start], _READS_KEPT), len(start)
+        self._pending, self._read = start, read
+
+    def read(self, size: int) -> bytes:
+        """The next ``size`` bytes, or fewer at the member's end."""
+        parts = []
+        while size > 0 and not self.inflater.eof:
+            parts.append(self.inflater.decompress(self._pending, size))
+            self._pending, size = self.inflater.unconsumed_tail, size - len(parts[-1])
+            if not (parts[-1] or self._pending or self.inflater.eof):
+                self._pending = self._read(_READ_BYTES)
+                if not self._pending:
+                    raise zlib.error("the archive ends inside a record")
+                self.recent.append(self._pending)
+                self.fed += len(self._pending)
+        return b"".join(parts)
 
 
 def _skip_to_member(data: bytes, read: Callable[[int], bytes]) -> tuple[int, bytes]:
@@ -177,12 +208,21 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
-def _parse(member: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, rest = member.partition(_BLANK_LINE)
-    if not head.startswith(b"WARC/"):
+def _parse(read: Callable[[int], bytes], limit: int) -> tuple[dict[str, str], bytes]:
+    start = read(_READ_BYTES)
+    if not start.startswith(b"WARC/"):
         raise BrokenRecord("no WARC version line")
+    while _BLANK_LINE not in start:
+        if len(start) > _MAX_HEAD_BYTES or not (more := read(len(start))):
+            raise BrokenRecord("the header does not end")
+        start += more
+    head, _, rest = start.partition(_BLANK_LINE)
     headers = _fields(head)
     length = _number(headers.get("content-length"))
+    if length is not None and length > limit:
+        raise BrokenRecord(f"Content-Length exceeds the limit of {limit} bytes")
+    # One byte more than there should be shows whether the member ends with the record.
+    rest += read((length or 0) + len(_BLANK_LINE) + 1 - len(rest))
     if length is None or rest[length:] != _BLANK_LINE:
         raise BrokenRecord("Content-Length does not frame the block")
     block = rest[:length]
@@ -239,12 +279,18 @@ def _row(record: Record, archive: str) -> dict:
     }
 
 
-def _read(batches: Iterator[pa.RecordBatch], schema: pa.Schema, strict: bool) -> Iterator[pa.RecordBatch]:
+def _locate(archive: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Spark leaves the path after a scheme as it is, while PyArrow expects it percent-encoded."""
+    place = re.fullmatch(r"(\w+:(?://[^/]*)?)(/.*)", archive, re.S)
+    return pyarrow.fs.FileSystem.from_uri(place[1] + quote(place[2]) if place else archive)
+
+
+def _read(batches: Iterator[pa.RecordBatch], schema: pa.Schema, strict: bool, limit: int) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for archive in itertools.chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
-        system, path = pyarrow.fs.FileSystem.from_uri(archive)
+        system, path = _locate(archive)
         with system.open_input_stream(path, compression=None) as stream:
-            for record in read_records(stream.read):
+            for record in read_records(stream.read, limit):
                 if strict and record.problem:
                     raise BrokenRecord(f"{archive} at byte {record.offset}: {record.problem}")
                 rows.append(_row(record, archive))
@@ -269,7 +315,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str, archive_by
 
 def _write_archive(archive: str, members: Iterable[bytes], limit: int) -> tuple[int, int]:
     """Take members until the file has ``limit`` bytes. It gets its name only when it is complete."""
-    system, path = pyarrow.fs.FileSystem.from_uri(archive)
+    system, path = _locate(archive)
     system.create_dir(path.rpartition("/")[0])
     records = size = 0
     with system.open_output_stream(f"{path}.open", compression=None, buffer_size=1 << 20) as stream:

@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -64,6 +65,24 @@ def test_a_broken_record_is_reported_and_reading_goes_on(damage, problem, step):
     assert third.block.endswith(b"third") and problem in broken.problem and "ends inside" in cut.problem
 
 
+@pytest.mark.parametrize(("stated", "problem"), [(5, "does not frame"), (10**12, "exceeds the limit")])
+def test_a_member_that_inflates_enormously_is_reported_in_little_memory(stated, problem):
+    # The oversized member is made up for the test.
+    bomb = gzip.compress(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % stated + bytes(60 << 20), 1)
+    stream = io.BytesIO(bomb + encode_record(1, "u", b"fine", None, DATE))
+    tracemalloc.start()
+    broken, fine = read_records(stream.read)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert problem in broken.problem and (fine.problem, fine.offset) == (None, len(bomb)) and peak < 2 << 20
+
+
+def test_a_folder_may_have_spaces_and_percent_signs(spark, frame, tmp_path):
+    folder = f"file:{tmp_path}/my crawl %20é"
+    written = write_archives(frame(PAGES, (1, "u", "text")), folder)
+    assert [read_archives(archives).first().page_id for archives in (written, list_archives(spark, folder))] == [1, 1]
+
+
 def test_strict_reading_fails_on_a_cut_archive(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(encode_record(1, "u", b"text", None, DATE)[:-3])
     archives = list_archives(spark, str(tmp_path))
