@@ -2,7 +2,7 @@
 
 A lexicon gives each word a kind. The transducers then mark what is negated, what is only reported and
 what is aimed at someone, and match insults and threats. "You are an idiot" so scores far above both
-"you are not an idiot" and "she said that he was an idiot".
+"you are not an idiot" and "she said that he was an idiot", and "could you take out the trash" not at all.
 """
 
 import re
@@ -19,13 +19,19 @@ from churnmill.llm.transducers import Transducer
 
 # The English words of each kind. Further insults, in any language, are learned from labels.
 WORDS = {
-    "insult": "asshole bastard bitch clown coward creep cretin disgusting dumb dumbass filth fool freak garbage "
-    "idiot idiotic imbecile jerk loser moron moronic pathetic scum scumbag stupid trash ugly useless vermin worthless",
+    "insult": "asshole bastard bitch coward cretin dumbass idiot idiotic imbecile loser moron moronic scum scumbag",
+    "ambiguous": "clown creep disgusting dumb filth fool freak garbage jerk pathetic stupid trash ugly useless vermin "
+    "worthless",
     "violence": "beat bury choke destroy hang hurt kill murder punch rape shoot stab strangle",
     "intent": "will shall gonna going should must i'll we'll go",
-    "addressee": "you your you're yours yourself yourselves u ur",
+    "addressee": "you you're yourself yourselves u",
+    "possessive": "your ur",
     "other": "him her them",
-    "negator": "not never nobody neither nor hardly don't doesn't didn't isn't aren't wasn't weren't won't wouldn't",
+    "victim": "children dad daughter face family father head husband kids mom mother neck parents son wife",
+    "link": "a absolute all an are complete just little look looks really so sound such total truly utter very were",
+    "determiner": "the this that these those my our their his its some any",
+    "negator": "no not never nobody neither nor hardly cannot ain't aren't can't couldn't didn't doesn't don't isn't "
+    "shouldn't wasn't weren't won't wouldn't",
     "reporter": "said says wrote writes called calls told claimed shouted quoted reported according",
 }
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -35,15 +41,18 @@ THREAT_WEIGHT = 6.0
 _NEGATED, _REPORTED, _TARGETED = 0.1, 0.25, 2.5
 _NEGATION_REACH = 4
 
-_KINDS = (*WORDS, "word", "quote", "stop", "line")
+_KINDS = (*WORDS, "word", "quote", "pause", "stop", "line")
 _KIND_OF = {word: kind for kind, words in WORDS.items() for word in words.split()}
 _ENDS = ("stop", "line")
+_INSULTS = ("insult", "ambiguous")
+_ABUSE = (*_INSULTS, "violence")
+SEED_INSULTS = [word for word, kind in _KIND_OF.items() if kind in _INSULTS]
 # Words keep inner apostrophes; all other ASCII punctuation lies in the gaps between them.
 _GAPS = (string.whitespace + string.punctuation.replace("'", "")).encode()
 _WORD_BYTES = bytes.maketrans(_GAPS, b" " * len(_GAPS))
 _PLAIN_MARKS = [(mark.encode(), plain.encode()) for mark, plain in zip("“”„«»’…—", '"""""\'. ')]
-_GAP_MARK = re.compile(rb'\n|"|[.!?;]+')
-_GAP_KINDS = {b"\n": "line", b'"': "quote"}
+_GAP_MARK = re.compile(rb'\n|"|,|[.!?;]+')
+_GAP_KINDS = {b"\n": "line", b'"': "quote", b",": "pause"}
 
 
 class Token(NamedTuple):
@@ -61,52 +70,71 @@ class Clause(NamedTuple):
     terms: list[str]
     weight: float
 
+    @property
+    def is_asserted(self) -> bool:
+        return not self.pattern.startswith(("reported", "negated"))
+
 
 def _negation(reach: int, token: Token):
-    """A negator covers the next few words of its clause."""
-    if token.kind == "negator" or token.kind in _ENDS:
+    """A negator covers the next few words, up to a comma at most."""
+    if token.kind in ("negator", "pause", *_ENDS):
         return _NEGATION_REACH * (token.kind == "negator"), token, 1.0
-    negated = reach > 0 and token.kind in ("insult", "violence")
+    negated = reach > 0 and token.kind in _ABUSE
     return max(reach - 1, 0), token._replace(negated=negated), _NEGATED if negated else 1.0
 
 
 def _reported_speech(state: tuple[bool, bool], token: Token):
     """What stands in quotes, or follows a verb of saying in its clause, is someone else's."""
     quoted, attributed = state
-    reported = (quoted or attributed) and token.kind in ("insult", "violence")
+    reported = (quoted or attributed) and token.kind in _ABUSE
     quoted = token.kind != "line" and quoted != (token.kind == "quote")
     attributed = token.kind not in _ENDS and (attributed or token.kind == "reporter")
     return (quoted, attributed), token._replace(reported=reported), _REPORTED if reported else 1.0
 
 
-def _target(addressed: bool, token: Token):
-    """The end of a clause that addresses someone, before or after the abuse, raises its weight."""
+def _target(state: tuple[str, bool], token: Token):
+    """Abuse is aimed at someone in "you (are such an) idiot", "idiots, (all of) you" and "kill you".
+
+    The state is where the clause stands in those patterns, and whether one is complete. The clause's end
+    then raises its weight.
+    """
+    place, is_aimed = state
     if token.kind in _ENDS:
-        return False, token._replace(targeted=addressed), _TARGETED if addressed else 1.0
-    return addressed or token.kind == "addressee", token, 1.0
+        return ("start", False), token._replace(targeted=is_aimed), _TARGETED if is_aimed else 1.0
+    if token.kind in ("addressee", "possessive"):
+        completes = place == "violence" or place == "called out" and token.kind == "addressee"
+        return ("addressed" if token.kind == "addressee" else "start", is_aimed or completes), token, 1.0
+    if place == "addressed" and token.kind in ("link", "negator", "pause", *_INSULTS):
+        hits = token.kind in _INSULTS
+        return (place, is_aimed or hits), token._replace(targeted=hits), 1.0
+    if place == "called out" or place == "insult" and token.kind == "pause":
+        return ("called out", is_aimed), token, 1.0
+    return (token.kind if token.kind in ("insult", "violence") else "start", is_aimed), token, 1.0
 
 
-def _insult(state: None, token: Token):
-    """An insulting term matches wherever it stands; its context only weighs it."""
-    return state, token._replace(match="insult") if token.kind == "insult" else token, 1.0
+def _insult(is_definite: bool, token: Token):
+    """An insulting term matches. An ambiguous one keeps its ordinary meaning in "the trash" or "your trash"."""
+    matches = token.kind == "insult" or token.kind == "ambiguous" and not is_definite
+    return token.kind in ("determiner", "possessive"), token._replace(match="insult") if matches else token, 1.0
 
 
 def _threat(state: Token | str, token: Token):
-    """Intent, then violence, then a victim. The victim's arc takes over the marks of the violence."""
+    """Intent, then violence, then a person as its object. That arc takes over the marks of the violence."""
     if token.kind in _ENDS:
         return "start", token, 1.0
-    if isinstance(state, Token) and token.kind in ("addressee", "other"):
+    if isinstance(state, Token) and token.kind in ("addressee", "other", "victim"):
         weight = (_NEGATED if state.negated else 1.0) * (_REPORTED if state.reported else 1.0)
         return "start", state._replace(match="threat"), weight
     if token.kind == "violence" and state != "start":
         return token, token, 1.0
-    return "intent" if token.kind == "intent" or isinstance(state, Token) else state, token, 1.0
+    is_dropped = isinstance(state, Token) and token.kind != "possessive"
+    return "intent" if token.kind == "intent" or is_dropped else state, token, 1.0
 
 
 def clause_grammar() -> Transducer:
     """The five transducers composed into one, which reads the kinds of words."""
     grammar = Transducer.of(None, lambda state, kind: (state, Token(kind), 1.0), _KINDS)
-    starts = {_negation: 0, _reported_speech: (False, False), _target: False, _insult: None, _threat: "start"}
+    starts = {_negation: 0, _reported_speech: (False, False), _target: ("start", False), _insult: False, _threat: "start"}
     for step, start in starts.items():
         grammar = grammar.compose(Transducer.of(start, step, grammar.outputs))
     return grammar
@@ -142,7 +170,10 @@ class Tokens(NamedTuple):
 
 @dataclass(frozen=True)
 class Matcher:
-    """Finds the abusive clauses of texts. ``insults`` maps learned words and stems to their weights."""
+    """Finds the abusive clauses of texts. ``insults`` maps learned words and stems to their weights.
+
+    A word of the grammar's own that has the weight 0 there counts only where it is said of the addressee.
+    """
 
     insults: dict[str, float]
     grammar: Transducer = field(default_factory=clause_grammar)
@@ -164,13 +195,13 @@ class Matcher:
         if part[0] in _GAPS:
             return tuple(_GAP_KINDS.get(mark, "stop") for mark in _GAP_MARK.findall(part)), "", 0.0
         word = normal_form(part)
-        kind = _KIND_OF.get(word) or ("insult" if _KIND_OF.get(word.removesuffix("s")) == "insult" else "word")
-        if kind not in ("word", "insult"):
+        singular = _KIND_OF.get(word.removesuffix("s"))
+        kind = _KIND_OF.get(word) or (singular if singular in _INSULTS else "word")
+        if kind not in ("word", *_INSULTS):
             return (kind,), word, THREAT_WEIGHT * (kind == "violence")
-        weight = self.insults.get(word)
-        if weight is None:
-            stems = (self.insults.get(stem, 0.0) for stem in entries_of(word)[1:])
-            weight = max(SEED_WEIGHT * (kind == "insult"), *stems, 0.0)
+        weight = self.insults.get(word) or max((self.insults.get(stem, 0.0) for stem in entries_of(word)), default=0)
+        if kind in _INSULTS:
+            return (kind,), word, max(weight, SEED_WEIGHT)
         return ("insult" if weight else "word",), word, weight
 
     def _match(self, line: list[tuple[str, str, float]]) -> Iterator[Clause]:
@@ -180,7 +211,7 @@ class Matcher:
                 violence = word
             elif token.match == "threat":
                 matches.append((weight * THREAT_WEIGHT, token, violence))
-            elif token.match:
+            elif token.match and (token.targeted or self.insults.get(word) != 0):
                 matches.append((weight * term_weight, token, word))
             elif token.kind in _ENDS and matches:
                 _, lead, _ = max(matches, key=lambda match: match[0])

@@ -1,7 +1,7 @@
 """Toxicity scores from the clauses that a weighted pattern grammar matches.
 
-Labels teach two things: which further words and stems are insults, and how the weights of a text's
-clauses turn into a probability.
+Labels teach two things: which words and stems are insults and which are not, and how the weights of a
+text's clauses turn into a probability.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from churnmill.llm.fitting import minimize
 from churnmill.llm.scratch import Scratch
 from churnmill.llm.texts import distinct, ramps, slices, utf8
-from churnmill.llm.toxic_grammar import Clause, Matcher, Tokens, entries_of, normal_form
+from churnmill.llm.toxic_grammar import SEED_INSULTS, Clause, Matcher, Tokens, entries_of, normal_form
 from churnmill.operators.keyed import latest_per_key
 
 _FOLDS = 4
@@ -25,7 +25,7 @@ _FOLDS = 4
 _MIN_EVIDENCE = 7.0
 _MIN_ODDS_RATIO = 12.0
 # Without labels: one insult aimed at someone, or one threat, makes a text toxic. See ``_summary``.
-_PRIOR = (-4.0, 2.2, 0.0, 0.0, 0.0)
+_PRIOR = (-4.0, 2.2, 0.0, 0.0, 0.0, 1.0)
 _CLAUSES = pa.list_(pa.struct([("pattern", pa.string()), ("terms", pa.list_(pa.string())), ("weight", pa.float64())]))
 
 
@@ -42,8 +42,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on) and the matched ``clauses``.
 
-    Only the text enters a score. A null text is empty and scores like any text without a match. Ids are
-    passed on as they are, null or repeated. Nothing is shuffled.
+    Only the text enters a score, and all of it, however long. A null text is empty and scores like any text
+    without a match. Ids must be integers and are passed on, null or repeated. No rows give no rows, and
+    nothing is shuffled.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), utf8(text_column).alias("text"))
     schema = "doc_id long, score double, clauses array<struct<pattern: string, terms: array<string>, weight: double>>"
@@ -59,9 +60,8 @@ def train_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     max_examples: int = 30_000,
-    max_entries: int = 50_000,
 ) -> ToxicityModel:
-    """Fit a model on at most ``max_examples`` labelled ids, chosen by hash, with at most ``max_entries`` insults.
+    """Fit a model on at most ``max_examples`` labelled ids, chosen by hash. Every insult that they show is learned.
 
     Labels other than 0 and 1 are ignored. An id or a text that occurs several times counts once, as toxic
     if any of its labels says so. Without both classes the grammar's own defaults are returned.
@@ -83,7 +83,7 @@ def train_toxicity(
             sizes[fold, label] = count
         if not sizes.sum(axis=0).all():
             return ToxicityModel()
-        entries, counts = _candidates(examples, sizes.sum(axis=0), max_entries)
+        entries, counts = _candidates(examples, sizes.sum(axis=0))
         lexicons = [
             _lexicon(entries, counts.sum(axis=1) - counts[:, fold], sizes.sum(axis=0) - sizes[fold])
             for fold in range(_FOLDS)
@@ -93,8 +93,8 @@ def train_toxicity(
     return ToxicityModel(_lexicon(entries, counts.sum(axis=1), sizes.sum(axis=0)), _fit(summaries))
 
 
-def _candidates(examples: DataFrame, sizes: np.ndarray, limit: int) -> tuple[list[str], np.ndarray]:
-    """The entries that lean towards toxic texts, with the texts that have them by fold and label."""
+def _candidates(examples: DataFrame, sizes: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The seeds and the entries that lean towards toxic texts, with the texts that have them by fold and label."""
 
     def holders(label: int, fold: int | None = None) -> Column:
         chosen = (F.col("label") == label) & (F.lit(True) if fold is None else F.col("fold") == fold)
@@ -105,13 +105,15 @@ def _candidates(examples: DataFrame, sizes: np.ndarray, limit: int) -> tuple[lis
     counted = sightings.groupBy("entry").agg(holders(0).alias("clean"), holders(1).alias("toxic"), cells.alias("cells"))
     # An entry may be weaker overall than in some folds, so this limit is looser than the lexicon's.
     is_leaning = F.col("toxic") / sizes[1] > _MIN_ODDS_RATIO / 3 * F.col("clean") / sizes[0]
-    leaning = counted.where((F.col("toxic") > 2) & is_leaning)
-    rows = leaning.orderBy(F.desc("toxic"), "entry").limit(limit).collect()
+    rows = sorted(counted.where((F.col("toxic") > 2) & is_leaning | F.col("entry").isin(SEED_INSULTS)).collect())
     return [row.entry for row in rows], np.array([row.cells for row in rows], float).reshape(-1, _FOLDS, 2)
 
 
 def _lexicon(entries: list[str], counts: np.ndarray, sizes: np.ndarray) -> dict[str, float]:
-    """The entries that are clearly more frequent in toxic texts, weighted by the log of their odds ratio."""
+    """The entries that are clearly more frequent in toxic texts, weighted by the log of their odds ratio.
+
+    A seed gets 0 if clean texts have it so often that an insult would clearly be in more toxic ones.
+    """
     if not sizes.all():
         return {}
     shares = sizes / sizes.sum()
@@ -120,13 +122,20 @@ def _lexicon(entries: list[str], counts: np.ndarray, sizes: np.ndarray) -> dict[
     clean, toxic = ((counts + shares) / sizes).T
     ratios = toxic / clean
     chosen = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (ratios >= _MIN_ODDS_RATIO))
-    return {entries[at]: math.log(ratios[at]) for at in chosen}
+    if_insult = _MIN_ODDS_RATIO * counts[:, 0] * sizes[1] / sizes[0]
+    innocent = np.flatnonzero((if_insult >= _MIN_EVIDENCE) & (counts[:, 1] < if_insult / 4))
+    cleared = {entries[at]: 0.0 for at in innocent if entries[at] in SEED_INSULTS}
+    return cleared | {entries[at]: math.log(ratios[at]) for at in chosen}
 
 
 def _summary(clauses: list[Clause], words: int) -> list[float]:
-    """An intercept, the clauses' total and greatest weight, their number, and the text's length if it has any."""
-    weights = [clause.weight for clause in clauses]
-    return [1.0, *map(math.log1p, (sum(weights), max(weights, default=0), len(weights), words * bool(weights)))]
+    """An intercept, four figures of the asserted clauses, and the total weight of the negated and reported ones.
+
+    The four are their total and greatest weight, their number, and the text's length if it has any.
+    """
+    weights = [clause.weight for clause in clauses if clause.is_asserted]
+    hedged = sum(clause.weight for clause in clauses if not clause.is_asserted)
+    return [1.0, *map(math.log1p, (sum(weights), max(weights, default=0), len(weights), words * bool(weights), hedged))]
 
 
 def _fit(summaries: list) -> tuple[float, ...]:

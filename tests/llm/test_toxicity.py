@@ -1,8 +1,12 @@
+import itertools
+import math
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from churnmill.llm import toxic_grammar
 from churnmill.llm.queries import toxicity_scores
 from churnmill.llm.toxic_grammar import Matcher, Tokens
 from churnmill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -18,10 +22,17 @@ SENTENCES = [
     ("It’s not raining. You’re a moron", ["targeted insult"], 1),
     ("She said that you are an idiot.", ["reported targeted insult"], 0),
     ("The note read “Stop. You loser.”", ["reported targeted insult"], 0),
-    ("Take out the trash", ["insult"], 0),
+    ("Bags of trash", ["insult"], 0),
     ("I will find you and kill you", ["targeted threat"], 1),
     ("I will never hurt you", ["negated targeted threat"], 0),
     ("This will kill the process for you", [], 0),
+    ("Could you take out the trash?", [], 0),
+    ("You are such useless trash", ["targeted insult"], 1),
+    ("You are no idiot.", ["negated targeted insult"], 0),
+    ("No, you are an idiot.", ["targeted insult"], 1),
+    ("You can't be a moron", ["negated insult"], 0),
+    ("You should go hang your coat", [], 0),
+    ("We will hurt your family", ["targeted threat"], 1),
 ]
 
 
@@ -36,6 +47,25 @@ def test_composition_equals_running_one_transducer_after_the_other():
     assert list(parity.compose(delay).run(bits)) == apart
 
 
+def test_the_composed_grammar_equals_its_five_rules_applied_one_after_the_other():
+    grammar, rng = toxic_grammar.clause_grammar(), random.Random(1)
+    rules = [
+        (toxic_grammar._negation, 0),
+        (toxic_grammar._reported_speech, (False, False)),
+        (toxic_grammar._target, ("start", False)),
+        (toxic_grammar._insult, False),
+        (toxic_grammar._threat, "start"),
+    ]
+    kinds = list(grammar.arcs[0])
+    for line in [*itertools.product(kinds, repeat=3), *(rng.choices(kinds, k=30) for _ in range(500))]:
+        tokens, factors = list(map(toxic_grammar.Token, line)), [[] for _ in line]
+        for rule, state in rules:
+            for at, token in enumerate(tokens):
+                state, tokens[at], factor = rule(state, token)
+                factors[at].append(factor)
+        assert list(grammar.run(line)) == list(zip(tokens, map(math.prod, factors)))
+
+
 def test_clauses_are_matched_with_their_context():
     found = Matcher({}).clauses(Tokens.of([b"", *(text.encode() for text, _, _ in SENTENCES), b"", b'"']))
     assert [
@@ -50,6 +80,33 @@ def test_context_decides_without_any_labels_and_odd_rows_score(frame):
     assert all(0 < row.score < 1 for row in found) and found[7].clauses[0].terms == ["kill"]
 
 
+def test_a_trained_model_heeds_the_context_too_also_at_the_end_of_a_very_long_text(spark, frame, sample_dir):
+    larger = Path(sample_dir).with_name("sf0.1")
+    model = train_toxicity(*(spark.read.parquet(f"{larger}/{name}.parquet") for name in ("documents", "labels")))
+    texts = [*(text for text, _, _ in SENTENCES), f"{prose(random.Random(3), 200_000)}. You stupid idiot!"]
+    found = score_toxicity(frame(DOCS, *enumerate(texts)), model).collect()
+    # These labels have "trash" in toxic texts only, so there it counts even without a target.
+    expected = [int(toxic or patterns == ["insult"]) for _, patterns, toxic in SENTENCES]
+    assert [row.predicted for row in found] == [*expected, 1]
+
+
+def test_labels_clear_a_seed_word_except_where_it_is_said_of_someone(frame):
+    texts = [f"Note {n}: {'what a moron' if n % 4 == 0 else 'garbage collection is slow'}" for n in range(80)]
+    labels = frame(LABELS, *((n, int(n % 4 == 0)) for n in range(80)))
+    model = train_toxicity(frame(DOCS, *enumerate(texts)), labels)
+    found = score_toxicity(frame(DOCS, (1, "Garbage in, garbage out"), (2, "You are garbage")), model).collect()
+    assert [(len(row.clauses), row.predicted) for row in found] == [(0, 0), (1, 1)]
+
+
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(Path(sample_dir, "documents.parquet"))
+    flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet").withColumn("toxic", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    with_flips, without = (sorted(toxicity_scores(spark, folder).collect()) for folder in (str(tmp_path), sample_dir))
+    assert with_flips == without
+
+
 def test_unseen_insults_are_recognized_by_a_learned_stem(frame):
     rng = random.Random(2)
     texts = [f"{prose(rng, 30)}{f' Zörgl{n} and zörgl{n}x' * (n % 5 == 0)}. {prose(rng, 30)}" for n in range(300)]
