@@ -26,7 +26,9 @@ from churnmill.sources.datasets import local_frame
 UNKNOWN = "unknown"
 
 # A line break ends a paragraph after a sentence or before a blank line; otherwise it only wraps the text.
-_PARAGRAPH_BREAK = r"[.!?][ \t\r]*\n|\n[ \t\r]*\n"
+# In "the MIT License or the Apache License", each licence is judged as a paragraph of its own.
+_PARAGRAPH_BREAK = r"[.!?][ \t\r]*\n|\n[ \t\r]*\n| (?:or|and) (?<=icen[sc]e,? (?:or|and) )(?=(?:under )?the )"
+_MIN_EXAMPLES = 8
 _NOT_WORD = r"[^\p{L}\p{N}]+"
 # A row is known by its id and a hash of its text, so null and repeated ids need no special care.
 _ROW = ["doc_id", "text_hash"]
@@ -57,8 +59,8 @@ def scan_licenses(
     A paragraph is a notice if the classifier gives a family at least ``min_probability``, and it has at
     least ``min_similarity`` of one of that family's templates, whose n-grams count for more the fewer
     families use them. A document without one, or with a null text, is ``unknown`` with a null
-    probability. Of equally probable notices the first wins. Ids may be null or repeated; each row is
-    returned.
+    probability. Of equally probable notices the first wins. A text of any length is read whole. Ids may be
+    null or repeated; each row is returned, and no rows give no rows.
     """
     text = F.col(text_column)
     rows = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
@@ -96,7 +98,7 @@ def _classify_paragraphs(rows: DataFrame, model: LicenseModel) -> DataFrame:
     shares = [[template.get(feature, 0.0) for _, template in model.templates] for feature in model.features]
     table = zip(model.features, model.weights.tolist(), shares)
     known = local_frame(rows.sparkSession, table, "feature string, weights array<double>, shares array<double>")
-    # The model has at most ``max_features`` rows. Repeated rows must not count their features twice.
+    # The model is bounded by the examples that it was fitted on. Repeated rows must not count features twice.
     hits = seen.join(F.broadcast(known.select("feature")), "feature").distinct().join(F.broadcast(known), "feature")
     logits = F.array(*(F.sum(F.col("weights")[k]) + intercept for k, intercept in enumerate(model.intercepts.tolist())))
     similarities = F.array(*(F.sum(F.col("shares")[t]) for t in range(len(model.templates))))
@@ -129,7 +131,6 @@ def train_licenses(
     text_column: str = "text",
     family_column: str = "family",
     max_examples: int = 20_000,
-    max_features: int = 5000,
 ) -> LicenseModel:
     """A model from labelled paragraphs, fitted on at most ``max_examples`` different ones, chosen by hash.
 
@@ -139,20 +140,19 @@ def train_licenses(
     pairs = labelled.select(F.col(text_column).alias("text"), F.col(family_column).alias("family")).dropna()
     family = F.when(F.col("family").isin(list(templates)), F.col("family")).otherwise(UNKNOWN)
     examples = pairs.withColumn("family", family).distinct().orderBy(F.xxhash64("text"), "family").limit(max_examples)
-    return train_on_paragraphs(examples.collect(), templates, max_features=max_features)
+    return train_on_paragraphs(examples.collect(), templates)
 
 
 def train_on_paragraphs(
     examples: Sequence[tuple[str, str]],
     templates: Mapping[str, Sequence[str]] = NOTICES,
     *,
-    max_features: int = 5000,
     penalty: float = 0.1,
 ) -> LicenseModel:
     """A model from pairs of a paragraph and its family, or ``UNKNOWN``.
 
     A fifth is held back. On it, the temperature of all logits and the offset of the unknown class are
-    calibrated.
+    calibrated. The features are all n-grams of the templates, and all that at least eight examples have.
     """
     if len(examples) < 5:
         raise ValueError("At least five labelled paragraphs are needed.")
@@ -161,8 +161,7 @@ def train_on_paragraphs(
     known = [(family, features_of(text)) for family, texts in templates.items() for text in texts]
     counts = Counter(name for found in (*present, *(found for _, found in known)) for name in found)
     in_templates = frozenset().union(*(found for _, found in known))
-    ranked = sorted(counts.items(), key=lambda entry: (entry[0] not in in_templates, -entry[1], entry[0]))
-    features = sorted(name for name, count in ranked[:max_features] if count >= 8 or name in in_templates)
+    features = sorted(name for name, count in counts.items() if count >= _MIN_EXAMPLES or name in in_templates)
     number = {name: at for at, name in enumerate(features)}
     # The last column is the intercept's.
     rows = [[*sorted(number[name] for name in found if name in number), len(features)] for found in present]
@@ -196,7 +195,7 @@ def _weighted(templates: list[tuple[str, frozenset[str]]]) -> list[tuple[str, di
 
 
 def notice_variants(per_text: int = 30, seed: int = 0) -> Iterable[tuple[str, str]]:
-    """Labelled paragraphs: the notices reworded and set among other sentences, and texts that are none."""
+    """Labelled paragraphs: the notices reworded and set among other sentences, denials, and look-alikes."""
     rng = random.Random(seed)
     words = sorted({word for texts in NOTICES.values() for text in texts for word in re.findall(r"\w+", text.lower())})
     openings = ("", "", "This work is ", "This software is ", "Copyright 2020 Example. ", "Content is ", "Code is ")
@@ -211,6 +210,11 @@ def notice_variants(per_text: int = 30, seed: int = 0) -> Iterable[tuple[str, st
         # Open licences often follow the stock phrase of closed ones, and overrule it.
         leads = ("",) if family == "proprietary" else ("", "", "", "All rights reserved. ")
         yield from ((rng.choice(leads) + reworded(text), family) for text in texts for _ in range(per_text))
+        for text in (text for text in texts if text.startswith(verbs)):
+            for denial in rng.choices(("not", "not", "never", "no longer"), k=per_text // 2):
+                yield reworded(f"{denial} {text}"), UNKNOWN
+                # The second of two licences comes without its verb.
+                yield reworded(text.partition(" under ")[2].partition(",")[0]), family
     yield from ((reworded(text), UNKNOWN) for text in LOOK_ALIKES for _ in range(per_text))
     yield from ((" ".join(rng.sample(words, rng.randrange(7))), UNKNOWN) for _ in range(25 * per_text))
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnmill.llm.fitting import SparseRows
+from churnmill.llm.license_notices import NOTICES
 from churnmill.llm.licenses import UNKNOWN, default_model, features_of, notice_variants, scan_licenses, train_licenses
 from churnmill.llm.queries import license_findings
 from tests.llm.corpora import DOCS, ODD_TEXTS, prose
@@ -76,6 +77,34 @@ def test_notices_are_found_anywhere_and_look_alikes_are_not(frame):
     assert abs(found[2].probability - probabilities(cases[2][0])["CC-BY-SA"]) < 1e-6
 
 
+def test_the_scan_finds_what_judging_each_paragraph_in_plain_python_does(frame):
+    templates = {family: list(map(features_of, texts)) for family, texts in NOTICES.items()}
+
+    def weight(features) -> float:
+        return sum(1 / sum(any(name in one for one in own) for own in templates.values()) for name in features)
+
+    texts, expected = [text for text, _ in (*notice_variants(2, seed=2), *OTHER_WORDINGS)], {}
+    for number, text in enumerate(texts):
+        family, chance = max(probabilities(text).items(), key=lambda entry: entry[1])
+        shares = [weight(template & features_of(text)) / weight(template) for template in templates.get(family, ())]
+        if chance >= 0.5 and max(shares, default=0) >= 0.6:
+            expected[number] = [(0, family, pytest.approx(chance), pytest.approx(max(shares)))]
+    found = scan_licenses(frame(DOCS, *enumerate(texts))).collect()
+    assert {row.doc_id: row.notices for row in found if row.notices} == expected and len(expected) > 100
+
+
+def test_denied_dual_and_tied_notices(frame):
+    texts = [
+        "This code is not licensed under the MIT License",
+        "The tool is no longer distributed under the GNU General Public License.",
+        "Licensed under the MIT License or the Apache License",
+        "Released under the ISC License.\nReleased under the ISC License",
+    ]
+    found = sorted(scan_licenses(frame(DOCS, *enumerate(texts))).collect())
+    assert [[notice.family for notice in row.notices] for row in found] == [[], [], ["MIT", "Apache"], ["ISC", "ISC"]]
+    assert found[3].probability == found[3].notices[0].probability == found[3].notices[1].probability
+
+
 def test_every_notice_of_the_sample_is_found_and_nothing_else(spark, sample_dir):
     marks = {"MIT License": "MIT", "Apache License": "Apache", "GNU General": "GPL", "CC BY-NC": "CC-BY-NC"}
     marks["All rights reserved."] = "proprietary"
