@@ -7,9 +7,11 @@ partition's sketches are just so long that a document which contains the require
 must hit its sketch several times. No match is lost, and candidates are verified on all shingles.
 """
 
+import re
+import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -19,13 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.llm.scratch import Scratch
-from churnmill.llm.texts import AT_PUNCTUATION, Words, distinct, ramps, slices, utf8, window_hashes
+from churnmill.llm.texts import AT_PUNCTUATION, Words, distinct, mix, ramps, slices, utf8, window_hashes
 from churnmill.operators.keyed import lookup
-from churnmill.session import materialize
+from churnmill.session import materialize, stored
 
 # A sketch is this much longer than the guarantee needs, so that a chance hit makes no candidate.
 _SPARE_HASHES = 2
 _FILTER_SIZE = 1 << 22
+# The sieve is a Bloom filter of 32 MB. Ten million sketch hashes let one shingle in 15,000 through by chance.
+_SIEVE_BITS, _SIEVE_PROBES = 28, 6
+# Of an item that a document held before it was cut, this share is still a leak.
+_REMNANT_PERCENT = 10
+# The spaces and punctuation of Latin-1, and the general and CJK punctuation blocks.
+_WIDE_PUNCTUATION = re.compile(r"[\xa0-\xbf\N{EN QUAD}-\N{NOMINAL DIGIT SHAPES}\N{IDEOGRAPHIC SPACE}-\N{WAVY DASH}]")
 # A row is known by its id and a hash of its text, so null and repeated ids need no special care.
 _ROW = ["doc_id", "text_hash"]
 
@@ -35,13 +43,13 @@ class ContainmentSearch:
     """Searches documents for the texts of ``items``, a table with ``item_id`` and ``text``.
 
     A document matches an item if it has at least ``percent`` of the item's distinct runs of ``width``
-    words, anywhere in its text. Case of A-Z and ASCII punctuation are ignored, and an item with fewer
-    words must occur whole. Null and wordless texts match nothing, on either side. Ids may be null or
-    repeated.
+    words, anywhere in a text of any length. Case, punctuation and the composition of accents are ignored,
+    and an item with fewer words must occur whole. Null and wordless texts match nothing, on either side,
+    and neither do empty tables. Ids are integers, and may be null or repeated.
 
     Items with one text are indexed and matched once, however many there are. The texts are indexed in
-    blocks of about ``block_bytes``, which bounds what is collected and broadcast at a time. The documents
-    are read once per block.
+    blocks of about ``block_bytes``, which bounds what is collected and broadcast at a time. The search
+    reads the documents once: with several blocks, a sieve of all their sketches picks those worth a look.
     """
 
     items: DataFrame
@@ -71,10 +79,22 @@ class ContainmentSearch:
         found = self._matches(_keyed(docs, id_column, text_column)).join(self._items().drop("text"), "item_hash")
         return found.groupBy(*_ROW, "item_id").agg(F.max("containment").alias("containment")).drop("text_hash")
 
-    def clean(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """The rows of ``docs`` without a match, unchanged."""
+    def clean(
+        self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", uncut: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of ``docs`` without a match, unchanged.
+
+        ``uncut`` may hold the documents from before passages were cut out of them. A row that matched an item
+        then goes too, if it still has a tenth of that item.
+        """
         rows = _keyed(docs, id_column, text_column)
-        return lookup(rows, self._matches(rows).select(*_ROW), _ROW, "left_anti").select("row.*")
+        leaks = self._matches(rows).select(*_ROW)
+        if uncut is not None:
+            earlier = stored(self._matches(_keyed(uncut, id_column, text_column)).select("doc_id", "item_hash"))
+            lenient = replace(self, percent=min(self.percent, _REMNANT_PERCENT))
+            remnants = lenient._matches(rows.join(earlier, "doc_id", "left_semi"))
+            leaks = stored(leaks.union(remnants.join(earlier, earlier.columns, "left_semi").select(*_ROW)))
+        return lookup(rows, leaks, _ROW, "left_anti").select("row.*")
 
     def _items(self) -> DataFrame:
         text = utf8("text")
@@ -90,12 +110,18 @@ class ContainmentSearch:
             copies = self._items().distinct().groupBy("item_hash", "text")
             items = scratch.table(copies.agg(F.count("*").alias("copies"), F.min("item_id").alias("first_id")))
             blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // self.block_bytes + 1
-            found = None
+
+            def index_of(block: int) -> list[_Sketches]:
+                part = items.where(F.pmod("item_hash", F.lit(blocks)) == block)
+                return self._index(part.select("item_hash", "text").toArrow())
+
+            texts, found = rows.select(*_ROW, "text"), None
+            if blocks > 1:
+                texts = _sifted(texts, (sketches for block in range(blocks) for sketches in index_of(block)), scratch)
             for block in range(blocks):
-                part = items.where(F.pmod("item_hash", F.lit(blocks)) == block).select("item_hash", "text").toArrow()
                 # A plain pickle would name the index's class, which executors need not be able to import.
-                index = spark.sparkContext.broadcast(cloudpickle.dumps(self._index(part)))
-                hits = scratch.table(rows.select(*_ROW, "text").mapInArrow(partial(_search, index=index), schema))
+                index = spark.sparkContext.broadcast(cloudpickle.dumps(index_of(block)))
+                hits = scratch.table(texts.mapInArrow(partial(_search, index=index), schema))
                 index.destroy()
                 found = hits if found is None else found.union(hits)
             return materialize(scratch.table(found.distinct().join(items.drop("text"), "item_hash")))
@@ -104,7 +130,7 @@ class ContainmentSearch:
         """One set of sketches per shingle width; there are several only if some items are very short."""
         by_width = defaultdict(list)
         for rows, texts in slices(items.to_batches()):
-            words = Words.of(texts, AT_PUNCTUATION)
+            words = _folded_words(texts)
             for item, hashes in zip(rows["item_hash"].to_pylist(), np.split(words.hashes(), words.bounds[1:-1])):
                 if width := min(self.width, len(hashes)):
                     by_width[width].append((item, distinct(window_hashes(hashes, width))))
@@ -117,6 +143,13 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(*key, text.alias("text"), F.struct("*").alias("row"))
 
 
+def _folded_words(texts: list[bytes]) -> Words:
+    def folded(text: bytes) -> bytes:
+        return _WIDE_PUNCTUATION.sub(" ", unicodedata.normalize("NFC", text.decode(errors="replace")).lower()).encode()
+
+    return Words.of([text if text.isascii() else folded(text) for text in texts], AT_PUNCTUATION)
+
+
 def sketch_length(size: int, percent: int) -> int:
     """The number of least hashes kept for the partition of items with ``size`` shingles."""
     partition_limit = 1 << (size - 1).bit_length()
@@ -136,7 +169,7 @@ class _Sketches:
         self._hits_needed = lengths - (100 - percent) * sizes // 100
         hashes = np.concatenate(sketches)
         order = np.argsort(hashes)
-        self._hashes, self._items = hashes[order], np.repeat(np.arange(len(sets)), lengths)[order]
+        self.hashes, self._items = hashes[order], np.repeat(np.arange(len(sets)), lengths)[order]
         self._filter = np.zeros(_FILTER_SIZE, bool)
         self._filter[_slots(hashes)] = True
 
@@ -158,8 +191,8 @@ class _Sketches:
                         yield text, self._keys[item], present / len(wanted)
 
     def _candidates(self, probes: np.ndarray) -> list[int]:
-        firsts = np.searchsorted(self._hashes, probes)
-        counts = np.searchsorted(self._hashes, probes, "right") - firsts
+        firsts = np.searchsorted(self.hashes, probes)
+        counts = np.searchsorted(self.hashes, probes, "right") - firsts
         if not counts.any():
             return []
         items, hits = np.unique(self._items[np.repeat(firsts, counts) + ramps(counts)], return_counts=True)
@@ -170,10 +203,43 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(_FILTER_SIZE - 1)).view(np.int64)
 
 
+def _sifted(texts: DataFrame, all_sketches: Iterable[_Sketches], scratch: Scratch) -> DataFrame:
+    """The rows with a shingle that may be in one of the sketches, as every match has."""
+    bits, widths = np.zeros(1 << _SIEVE_BITS - 3, np.uint8), set()
+    for sketches in all_sketches:
+        widths.add(sketches.width)
+        for probe in range(_SIEVE_PROBES):
+            np.bitwise_or.at(bits, *_sieve_places(sketches.hashes, probe))
+    sieve = texts.sparkSession.sparkContext.broadcast(bits)
+    sifted = scratch.table(texts.mapInArrow(partial(_sift, sieve=sieve, widths=widths), texts.schema))
+    sieve.destroy()
+    return sifted
+
+
+def _sieve_places(hashes: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each hash, a byte of the sieve and a mask of one bit."""
+    bit = mix(hashes + np.uint64(probe)) >> np.uint64(64 - _SIEVE_BITS)
+    return (bit >> np.uint64(3)).view(np.int64), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8)
+
+
+def _sift(batches: Iterator[pa.RecordBatch], sieve: Broadcast, widths: set[int]) -> Iterator[pa.RecordBatch]:
+    for rows, texts in slices(batches):
+        words, is_suspect = _folded_words(texts), np.zeros(len(texts), bool)
+        hashes = words.hashes()
+        for width in widths:
+            shingles = window_hashes(hashes, width)
+            places = np.arange(len(shingles))
+            for probe in range(_SIEVE_PROBES):
+                at, masks = _sieve_places(shingles[places], probe)
+                places = places[sieve.value[at] & masks > 0]
+            is_suspect[np.searchsorted(words.bounds, places, "right") - 1] = True
+        yield rows.filter(is_suspect)
+
+
 def _search(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
     by_width = cloudpickle.loads(index.value)
     for rows, texts in slices(batches):
-        words = Words.of(texts, AT_PUNCTUATION)
+        words = _folded_words(texts)
         hashes = words.hashes()
         found = [match for sketches in by_width for match in sketches.search(hashes, words.bounds)]
         if found:

@@ -27,7 +27,9 @@ FROM payloads
 _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _FOLDED_TEXT = _LOWER.format("coalesce(text, '')")
 _WORD = r"'[^\x20\x09-\x0D]+'"
-_BARE_WORD = r"'[^\x20\x09-\x0D[:punct:]]+'"
+_BARE_WORDS = r"""regexp_extract_all(
+    lower(nfc_normalize(coalesce(text, ''))), '[^\x20\x09-\x0D[:punct:]\xA0-\xBF\x{2000}-\x{206F}\x{3000}-\x{3030}]+'
+)"""
 
 
 def _runs(table: str, key: str, width: str) -> str:
@@ -46,7 +48,7 @@ def _runs(table: str, key: str, width: str) -> str:
 
 BENCHMARK_LEAKS = f"""
 WITH items AS MATERIALIZED (
-    SELECT row_number() OVER () AS item, item_id, regexp_extract_all({_FOLDED_TEXT}, {_BARE_WORD}) AS words
+    SELECT row_number() OVER () AS item, item_id, {_BARE_WORDS} AS words
     FROM (SELECT DISTINCT item_id, text FROM benchmark)
 ), wanted AS (
     SELECT *, count(*) OVER (PARTITION BY item) AS size
@@ -55,7 +57,7 @@ WITH items AS MATERIALIZED (
         WHERE start <= greatest(n_words - 4, 1)
     )
 ), texts AS (
-    SELECT doc_id, width, regexp_extract_all({_FOLDED_TEXT}, {_BARE_WORD}) AS words
+    SELECT doc_id, width, {_BARE_WORDS} AS words
     FROM documents, (SELECT DISTINCT least(len(words), 5) AS width FROM items WHERE len(words) > 0)
 ), present AS (
     SELECT DISTINCT doc_id, run FROM ({_runs("texts", "doc_id, width", "width")})
