@@ -24,8 +24,8 @@ def extract_main_text(
     """Per row: ``page_id``, ``url``, the main ``text`` and its code points, ``n_chars``.
 
     The text is the blocks that ``model`` labels as the article, in page order and one per line. Null
-    html, and a page without an article, give an empty text. Ids and urls are passed on as they are, null
-    or repeated. Nothing is shuffled.
+    html, and a page without an article, give an empty text. Html of any length is read whole. Ids and urls
+    are passed on as they are, null or repeated. No rows give no rows, and nothing is shuffled.
     """
     rows = pages.select(
         F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), utf8(html_column).alias("text")
@@ -50,11 +50,20 @@ def train_extractor(
 
 
 def train_on_pages(pages: Iterable[tuple[str, str]]) -> ChainModel:
-    """A model from pairs of html and main text. A block is main text if it is one of its lines."""
+    """A model from pairs of html and main text.
+
+    A block is main text if it is one of its lines, with all its insets, with one of them, or with none.
+    """
     examples = []
     for page, text in pages:
-        blocks, lines = page_blocks(page), set(text.split("\n"))
-        examples.append(([block.features for block in blocks], [block.text in lines for block in blocks]))
+        blocks, lines, labels = page_blocks(page), set(text.split("\n")) - {""}, []
+        while len(labels) < len(blocks):
+            block = blocks[len(labels)]
+            places = range(len(block.insets))
+            choices = ([at in chosen for at in places] for chosen in ((), places, *zip(places)))
+            kept = next((choice for choice in choices if block.line(choice) in lines), None)
+            labels += [False] * (1 + len(places)) if kept is None else [True, *kept]
+        examples.append(([block.features for block in blocks], labels))
     return train_chain(examples)
 
 
@@ -68,7 +77,13 @@ def main_text(page: str | None, model: ChainModel) -> str:
     """The main text of one page."""
     blocks = page_blocks(page)
     labels = model.decode([block.features for block in blocks])
-    return "\n".join(block.text for block, is_main in zip(blocks, labels) if is_main)
+    lines, at = [], 0
+    while at < len(blocks):
+        end = at + 1 + len(blocks[at].insets)
+        if labels[at] and (line := blocks[at].line(labels[at + 1 : end])):
+            lines.append(line)
+        at = end
+    return "\n".join(lines)
 
 
 def _extract(batches: Iterator[pa.RecordBatch], model: ChainModel) -> Iterator[pa.RecordBatch]:

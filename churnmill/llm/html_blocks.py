@@ -1,13 +1,15 @@
 """The leaf blocks of a web page, and the features by which they are told apart.
 
 Parsing forgives what browsers forgive: end tags that are missing or stray, and pages that break off.
-An inline element that is hidden or named as an advert is left out of its block.
+An inline element that is hidden or named like an advert, a notice or a comment is an *inset*: a block of its
+own after the one around it, so that the model decides whether it belongs in that one's line.
 """
 
 import html
 import re
 from bisect import bisect
 from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 # Elements by how they take part in the text. All others, unknown ones included, delimit blocks.
@@ -53,7 +55,12 @@ _HINT_WORDS = {
 _HINTS = {word: hint for hint, words in _HINT_WORDS.items() for word in words.split()}
 # In "has-sidebar" or "text-small" the word says what is near the element or how it looks, not what it is.
 _IDLE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-", "text-")
-_MUTING = frozenset({"hidden", "named advert"})
+# An id or label is often made of a heading, like "social-impact". It is a hint only if its other words are these.
+_PLAIN_WORDS = frozenset(
+    "area bar block bottom box buttons column container form global inner left links list our outer page panel "
+    "primary right secondary section site slot the thread top unit wrap wrapper".split()
+)
+_SETTING_APART = frozenset({"hidden", "named advert", "named notice", "named comment"})
 _SURROUNDINGS = frozenset(
     {"nav", "header", "footer", "aside", "form", *(f"named {hint}" for hint in _HINT_WORDS if hint != "content")}
 )
@@ -62,6 +69,10 @@ _CUES = re.compile(
     r"|(?P<appeal>subscribe|newsletter|sign up|log in|share this|read more)|(?P<advert>advertisement|sponsored)"
     r"|(?P<comment>\b(?:comments?|kommentare?|commentaires?|comentarios?|reply)\b|\bsays:|\bwrote:)"
 )
+_COMMENTS_HEADING = re.compile(
+    r"(?:[0-9]+ |no |one |all |your |(?:reader|user)s?'? |(?:leave|add|post|write) an? )?"
+    r"(?:comments?|kommentare?|commentaires?|comentarios?|reply|replies)[^a-z]*"
+)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?""", re.S
@@ -90,21 +101,36 @@ class _Element:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text that no block element interrupts."""
+    """A run of text that no block element interrupts, without its insets, or one of those.
+
+    A block with insets has all its ``pieces`` as they stand in the page, with an inset at every odd place.
+    """
 
     text: str
     element: _Element
     link_share: float
     features: list[str] = field(default_factory=list)
+    pieces: list[str] = field(default_factory=list)
+    insets: list["Block"] = field(default_factory=list)
+
+    def line(self, kept: Sequence[bool]) -> str:
+        """The text with those of the insets that are ``kept``."""
+        if not self.insets:
+            return self.text
+        return _collapsed(piece for at, piece in enumerate(self.pieces) if at % 2 == 0 or kept[at // 2])
+
+
+def _collapsed(parts: Iterable[str]) -> str:
+    return " ".join("".join(parts).split())
 
 
 def page_blocks(page: str | None) -> list[Block]:
-    """The non-empty blocks in page order, with references decoded and white space collapsed."""
+    """The non-empty blocks in page order, each before its insets, decoded and with white space collapsed."""
     parser = _Parser()
     parser.feed(page or "")
     _name_ancestors(*parser.elements)
     _describe(parser.blocks)
-    return parser.blocks
+    return [part for block in parser.blocks for part in (block, *block.insets)]
 
 
 class _Parser:
@@ -115,7 +141,10 @@ class _Parser:
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked, self._in_link = 0, False
-        self._muted: list[str] = []
+        # The finished pieces and insets of the current block, and the open tags that an inset ends with.
+        self._pieces: list[str] = []
+        self._insets: list[Block] = []
+        self._inset_tags: list[str] = []
 
     def feed(self, page: str) -> None:
         at = 0
@@ -148,22 +177,29 @@ class _Parser:
     def _inline(self, tag: str, closing: bool, attributes: str) -> None:
         if tag == "a":
             self._in_link = not closing
-        if not self._muted:
-            if attributes and not closing and not _MUTING.isdisjoint(_hints(attributes)):
-                self._muted.append(tag)
-        elif tag == self._muted[-1]:
-            if closing:
-                self._muted.pop()
-            else:
-                self._muted.append(tag)
+        if not self._inset_tags:
+            if attributes and not closing and (marks := _SETTING_APART & _hints(attributes, inline=True)):
+                place = "code" if self._open["pre"] else "text"
+                features = ["inset", *(f"inset {mark} in {place}" for mark in sorted(marks))]
+                self._insets.append(Block("", self._element, 0.0, features))
+                self._inset_tags.append(tag)
+                self._end_piece()
+        elif tag == self._inset_tags[-1] and not closing:
+            self._inset_tags.append(tag)
+        elif tag == self._inset_tags[-1]:
+            self._inset_tags.pop()
+            if not self._inset_tags:
+                self._end_piece()
+
+    def _end_piece(self) -> None:
+        self._pieces.append("".join(self._parts))
+        self._parts = []
 
     def _text(self, text: str) -> None:
-        if self._muted:
-            return
         if "&" in text:
             text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
         self._parts.append(text)
-        self._linked += len(text.strip()) * self._in_link
+        self._linked += len(text.strip()) * (self._in_link and not self._inset_tags)
 
     def _start(self, tag: str, attributes: str) -> None:
         self._end_block()
@@ -190,24 +226,31 @@ class _Parser:
         return ended.tag
 
     def _end_block(self) -> None:
-        self._muted.clear()
-        if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                linked = min(self._linked, len(text))
-                self.blocks.append(Block(text, self._element, linked / len(text)))
-                self._element.prose += len(text) - linked
-                self._element.has_headline |= self._element.tag == "h1"
-            self._parts, self._linked = [], 0
+        if not (self._parts or self._pieces):
+            return
+        self._end_piece()
+        if text := _collapsed(self._pieces[::2]):
+            linked = min(self._linked, len(text))
+            self.blocks.append(Block(text, self._element, linked / len(text), [], self._pieces, self._insets))
+            self._element.prose += len(text) - linked
+            self._element.has_headline |= self._element.tag == "h1"
+        elif text := _collapsed(self._pieces):
+            self.blocks.append(Block(text, self._element, 0.0, [], self._pieces, self._insets))
+        for inset, piece in zip(self._insets, self._pieces[1::2]):
+            inset.text = _collapsed([piece])
+        self._pieces, self._insets, self._inset_tags, self._linked = [], [], [], 0
 
 
-def _hints(attributes: str) -> set[str]:
+def _hints(attributes: str, inline: bool = False) -> set[str]:
+    """What the attributes say of an element. An inline one's label tells what it leads to, not what it is."""
     hints = set()
     for name, *quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(quoted)
-        if name in ("class", "id", "role", "itemprop", "aria-label"):
+        if name in ("class", "id", "role", "itemprop") or name == "aria-label" and not inline:
             names = [one for one in value.split() if not one.startswith(_IDLE_PREFIXES)]
-            words = (word.lower() for one in names for word in _NAME_WORD.findall(one))
-            hints.update(f"named {_HINTS[word]}" for word in words if word in _HINTS)
+            words = {word.lower() for one in names for word in _NAME_WORD.findall(one)}
+            if name not in ("id", "aria-label") or words - _PLAIN_WORDS <= _HINTS.keys():
+                hints.update(f"named {_HINTS[word]}" for word in words if word in _HINTS)
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
             hints.add("hidden")
     return hints
@@ -263,7 +306,7 @@ def _describe(blocks: list[Block]) -> None:
         size = bisect(_LENGTH_STEPS, len(text))
         cues = {f"says {cue.lastgroup}" for cue in _CUES.finditer(text.lower())} if size < 5 else set()
         if element.tag in ("h1", "h2", "h3", "h4"):
-            in_comments = size < 2 and "says comment" in cues
+            in_comments = size < 2 and bool(_COMMENTS_HEADING.fullmatch(text.lower()))
         block.features = [
             "bias",
             f"is {element.tag}",

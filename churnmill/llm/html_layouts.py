@@ -25,6 +25,7 @@ _CONTENT_NAMES = "content post entry-content article-body story main-content".sp
 _WRAPPER_NAMES = "sidebar-right content-sidebar-wrap nav-closed header-fixed ads-enabled widget".split()
 _OTHER_BLOCKS = "h2 h3 ul ol blockquote pre table figure section".split()
 _MISLEADING_ENDS = [" copyright.", " cookies.", " comment.", " subscribe.", " all rights reserved."]
+_INSETS = ("hidden", "class=ad", "class=sponsored", "class=comment", "class=cookie-notice")
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo an er in ol us".split()
 
 
@@ -119,6 +120,10 @@ class _Page:
         self.main.append(text)
         first, space, rest = text.partition(" ")
         marked = f'<a href="/">{first}</a>{space}{rest}' if self._rng.random() < 0.15 else text
+        if tag == "pre" and self._rng.random() < 0.5:
+            marked = f"{first}{space}<span class=comment>{rest}</span>"
+        elif tag == "p" and self._rng.random() < 0.1:
+            marked = f"{first}<span {self._rng.choice(_INSETS)}>{self._sentences(1, 20)}</span>{space}{rest}"
         return f"<{tag}>{marked}</{tag}>"
 
     def _article(self, wrapped: bool = True) -> str:

@@ -29,7 +29,7 @@ REMARK = "<p>I have crossed this bridge every day for thirty years and never tho
         ("<div>" * 50_000 + "deep", ["deep"]),
         ("<p>on <x-date>Monday</x-date> at <picture><img></picture>noon", ["on Monday at noon"]),
         ("<x-page><p>in</x-page>out<x-foot>below</x-foot>", ["in", "out", "below"]),
-        ("<p>a <span hidden>b <span>c</span> d</span>e<ins class=ad>f<p>g", ["a e", "g"]),
+        ("<p>a <span hidden>b <span>c</span> d</span>e<ins class=ad>f<p>g", ["a e", "b c d", "f", "g"]),
         (None, []),
     ],
     ids=range(9),
@@ -83,6 +83,24 @@ def test_the_article_is_found_in_different_layouts(page):
     assert main_text(page, default_model()).split("\n") == STORY
 
 
+@pytest.mark.parametrize(
+    ("markup", "lines"),
+    [
+        ('<p>She won <a href=/ aria-label="promotion">the post</a> in May.', ["She won the post in May."]),
+        ("<section id=social-impact><p>Shops did well.</section>", ["Shops did well."]),
+        ("<h2>The mayor's reply</h2><p>It was worth it.", ["The mayor's reply", "It was worth it."]),
+        ("<p>It <span class=comment>First!</span>held<span class=cookie-notice>Accept cookies</span>.", ["It held."]),
+        ("<p>It <b hidden>never </b>held.<p><span class=ad>Cheap flights</span>", ["It held."]),
+        ("<pre>load = 40 <span class=comment># tonnes</span></pre>", ["load = 40 # tonnes"]),
+        (REMARK * 20_000, [REMARK[3:-4]] * 20_000),
+    ],
+    ids="label anchor heading insets hidden code long".split(),
+)
+def test_names_and_headings_within_an_article_cost_it_no_text_and_add_none(markup, lines):
+    page = f"<nav><a href=/>Home</a></nav><article>{BODY}{markup}</article><footer>{REMARK}</footer>"
+    assert main_text(page, default_model()).split("\n") == STORY + lines
+
+
 def test_held_out_layouts_are_mostly_extracted_exactly():
     pages = layout_pages(300, seed=99)
     assert sum(main_text(page, default_model()) == text for page, text in pages) >= 0.85 * len(pages)
