@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the last one kept, and the data folder. All but the
 last return the columns of ``documents``. Null and blank texts go in the first stage, and repeated rows
-in the second; further columns are carried along until packing.
+in the second; further columns, whatever their names, are carried along until packing. Every stage reads
+texts of any length whole, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnmill.llm import jaccard, packing, quality, repeats, tokens
 from churnmill.llm.decontamination import ContainmentSearch
-from churnmill.llm.scratch import write_table
+from churnmill.llm.scratch import Scratch, write_table
 from churnmill.session import scratch_path
 from churnmill.sources.datasets import read_table
 
@@ -25,31 +26,42 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of documents with 80% of their five-word shingles in common."""
+    """Keep one row of each class of documents with 80% of their five-word shingles in common.
+
+    That is the row with the smallest id, once. Null and blank texts, and rows without an id, are in no class.
+    """
     return jaccard.drop_near_duplicates(docs, width=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs twice, and drop the documents of which only blanks remain.
+    """Cut out every passage that occurs twice, and drop the documents of which only a stub remains.
 
-    A document without such a passage, even a null or empty one, is unchanged.
+    A document without such a passage, even a null or empty one, is unchanged. A repeated row is a repeat.
     """
     cut = repeats.remove_repeats(docs, min_length=REPEAT_BYTES)
     untouched = F.size("spans") == 0
     columns = {name: F.col("rest")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(untouched, columns["n_chars"]).otherwise(F.length("text"))
-    remaining = cut.where(untouched | F.col("text").rlike(r"\S"))
+    remaining = cut.where(untouched | (F.regexp_count("text", F.lit(r"\S+")) >= quality.QualityRules.min_words))
     return remaining.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold 80% of the five-word shingles of an item of ``benchmark``."""
-    return ContainmentSearch(read_table(spark, sf_dir, "benchmark"), width=5, percent=80).clean(docs)
+    """Drop documents that hold 80% of the five-word shingles of an item of ``benchmark``.
+
+    Those that did so before passages were cut, and still have a part of that item, go too. Null and blank
+    texts stay, and repeated rows share one verdict.
+    """
+    search = ContainmentSearch(read_table(spark, sf_dir, "benchmark"), width=5, percent=80)
+    return search.clean(docs, uncut=read_table(spark, sf_dir, "documents"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is a piece of the end token alone, and a repeated row is packed again.
+    """
     return packing.pack(tokens.token_pieces(docs, capacity=SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
@@ -64,7 +76,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and read back."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_path(spark)
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    docs, (*filters, (_, last)) = read_table(spark, sf_dir, "documents"), STAGES
+    with Scratch(spark) as scratch:
+        for _, stage in filters:
+            docs = scratch.table(stage(spark, docs, sf_dir))
+        return write_table(last(spark, docs, sf_dir), scratch_path(spark))
