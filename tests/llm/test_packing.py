@@ -85,10 +85,18 @@ def test_sequences_hold_every_document_whole_and_without_gaps(frame, tokenizer):
     assert {row.sequence_id: bytes(row.ids) for row in sequences(packed).collect()} == filled
 
 
-def test_the_sample_wastes_under_one_percent(spark, sample_dir):
+def test_the_sample_wastes_under_one_percent_and_every_checksum_is_that_of_its_ids(spark, sample_dir, tokenizer):
     pieces = packed_pieces(spark, sample_dir).collect()
     assert sum(row.length for row in pieces) > 0.99 * 1024 * len({row.sequence_id for row in pieces})
-    assert all(0 <= row.ids_crc32 < 2**32 and row.ids_crc32 != zlib.crc32(b"") for row in pieces)
+    texts = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect()
+    ids = {n: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4") for n, text in texts}
+    assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length]) for row in pieces)
+
+
+def test_a_very_long_text_is_encoded_whole(frame, tokenizer):
+    text = prose(random.Random(3), 100_000)
+    ids = b"".join(row.ids for row in sorted(token_pieces(frame(DOCS, (1, text))).collect()))
+    assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
 
 
 def test_empty_and_unpackable_tables(frame):

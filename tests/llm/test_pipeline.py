@@ -13,7 +13,8 @@ def texts():
     """Made-up documents by id, with one case for each stage to catch."""
     rng = random.Random(11)
     clean = {doc_id: prose(rng, 300) for doc_id in range(20)}
-    passage, item = prose(rng, 55), prose(rng, 20)
+    clean[19] = prose(rng, 100_000)
+    passage, item, quoted, unquoted = prose(rng, 55), prose(rng, 20), prose(rng, 40), prose(rng, 60)
     planted = {
         30: "buy " * 200,
         31: clean[1],
@@ -21,21 +22,24 @@ def texts():
         33: f"{prose(rng, 100)} {passage} {prose(rng, 100)}",
         34: f"{passage}\n{prose(rng, 150)}",
         35: f"{prose(rng, 200)} {item}",
+        36: f"{prose(rng, 50)} {quoted} {unquoted}",
+        37: f"{prose(rng, 5)} {quoted}",
     }
-    return clean | planted | dict(enumerate(ODD_TEXTS, 40)) | {"passage": passage, "item": item}
+    named = {"passage": passage, "items": [item, f"{quoted} {unquoted}"]}
+    return clean | planted | dict(enumerate(ODD_TEXTS, 40)) | named
 
 
 @pytest.fixture
 def folder(frame, texts, tmp_path):
     rows = [(n, text, None, "site", len(text or ""), 1, "x") for n, text in texts.items() if isinstance(n, int)]
     frame(COLUMNS, *rows, rows[5]).write.parquet(str(tmp_path / "documents.parquet"))
-    frame("item_id long, text string", (1, texts["item"])).write.parquet(str(tmp_path / "benchmark.parquet"))
+    frame("item_id long, text string", *enumerate(texts["items"])).write.parquet(str(tmp_path / "benchmark.parquet"))
     return str(tmp_path)
 
 
 def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, texts, folder):
     docs = original = spark.read.parquet(f"{folder}/documents.parquet")
-    remaining = [{31, 32, 33, 34, 35}, {33, 34, 35}, {33, 34, 35}, {33, 34}]
+    remaining = [range(31, 38), range(33, 38), range(33, 37), (33, 34)]
     for (name, stage), planted in zip(corpus_pipeline.STAGES, remaining):
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
