@@ -8,7 +8,8 @@ Nothing here deletes or rewrites anything.
 import hashlib
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -74,6 +75,7 @@ class Commits:
     def __init__(self, spark: SparkSession, path: str, column: str):
         self.folder = Folder(spark, path)
         self.column = column
+        self._listing: list[tuple[int, str]] | None = None
 
     def name(self, number: int) -> str:
         return f"{self.column}={number}"
@@ -86,15 +88,32 @@ class Commits:
         parent, separator, _ = path.rpartition(f"/{self.column}=")
         return bool(separator) and self.folder.is_same(parent)
 
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """For a while, answer all questions from one listing. Only this object may publish meanwhile."""
+        self._listing = self._files("_*")
+        try:
+            yield
+        finally:
+            self._listing = None
+
     def numbers(self, holding: str = "") -> list[int]:
         """The committed numbers in order, optionally only of folders that hold a certain file."""
-        paths = self.folder.glob(f"{self.column}=*/{holding}".rstrip("/"))
-        return sorted(int(path.rpartition(f"/{self.column}=")[2].partition("/")[0]) for path in paths)
+        return sorted({number for number, _ in self._files(holding)})
 
     def notes(self, prefix: str) -> dict[int, str]:
         """For the commits that hold a file named with ``prefix``, the rest of its name."""
-        paths = (path.rpartition(f"/{self.column}=")[2] for path in self.folder.glob(f"{self.column}=*/{prefix}*"))
-        return {int(number): rest for number, _, rest in (path.partition(f"/{prefix}") for path in paths)}
+        return {number: name.removeprefix(prefix) for number, name in self._files(f"{prefix}*")}
+
+    def _files(self, pattern: str) -> list[tuple[int, str]]:
+        """Number and name of the commits' files that have a name, or its start and a star; without, of the commits."""
+        if (listing := self._listing) is not None:
+            return [(number, name) for number, name in listing if name.startswith(pattern.rstrip("*"))]
+        return self._glob(f"{self.column}=*/{pattern}".rstrip("/"))
+
+    def _glob(self, pattern: str) -> list[tuple[int, str]]:
+        paths = (path.rpartition(f"/{self.column}=")[2].partition("/") for path in self.folder.glob(pattern))
+        return [(int(number), name) for number, _, name in paths]
 
     def find(self, request: str) -> int | None:
         """The number under which the request was committed, if it was."""
@@ -120,6 +139,8 @@ class Commits:
             if number is None:
                 number = max(self.numbers(), default=-1) + 1
             self.folder.rename(staged.path.removeprefix(f"{self.folder.path}/"), self.name(number))
+            if self._listing is not None:
+                self._listing += self._glob(f"{self.name(number)}/_*")
         return number
 
 

@@ -1,6 +1,7 @@
 """Parquet tables that grow batch by batch, so that a write costs what it adds and no more."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -52,6 +53,10 @@ class Log:
         self._fold_after, self._sorted_by = fold_after, list(sorted_by)
         self._commits = Commits(spark, path, _BATCH)
 
+    def listed_once(self) -> AbstractContextManager:
+        """A context in which the batches are listed once, for all reads and writes. Nobody else may write in it."""
+        return self._commits.listed_once()
+
     def has(self, request: str) -> bool:
         """Whether the request's batch is committed."""
         return self._commits.find(request) is not None

@@ -37,10 +37,11 @@ def start(
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         request = f"batch {batch_id}"
-        if sink.has(request):
-            # The sink will skip a replayed batch, but state is saved only when the rows are consumed.
-            rows.write.format("noop").mode("overwrite").save()
-        write(rows, request)
+        with sink.listed_once():
+            if sink.has(request):
+                # The sink will skip a replayed batch, but state is saved only when the rows are consumed.
+                rows.write.format("noop").mode("overwrite").save()
+            write(rows, request)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)

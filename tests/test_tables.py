@@ -17,6 +17,7 @@ from churnmill.queries.common import named_view
 from churnmill.schema import CUSTOMER_COLUMNS
 from churnmill.session import shared_folder
 from churnmill.sources.datasets import read_table, table_path
+from churnmill.sources.folders import Folder
 from churnmill.sources.logs import Log
 from churnmill.sources.tables import SchemaChange
 from churnmill.sources.workspace import Workspace
@@ -131,6 +132,18 @@ def test_a_sorted_log_merges_its_batches_in_tiers_and_survives_stops(spark, work
     assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) == 3
 
 
+def test_a_batch_that_reads_appends_and_merges_lists_the_log_once(spark, workspace, frame, monkeypatch):
+    log = Log(spark, workspace.path("logs", "events"), "x int", fold_after=2, sorted_by=["x"])
+    patterns, glob = [], Folder.glob
+    log.append(frame("x int", (1,)), "first")
+    monkeypatch.setattr(Folder, "glob", lambda folder, pattern: patterns.append(pattern) or glob(folder, pattern))
+    with log.listed_once():
+        log.append(log.read().selectExpr("x + 1 AS x"), "second")
+        assert log.has("second") and not log.has("third") and sorted_rows(log.read()) == [(1,), (2,)]
+    assert sum("=*" in pattern for pattern in patterns) == 1
+    assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) == 1
+
+
 def test_a_digest_sees_content_but_not_order(frame):
     base = [("a", "b", 1.0), ("c", None, 2.0)]
     variants = [
