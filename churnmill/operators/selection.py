@@ -31,10 +31,11 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], shares: Mapping[str,
         edges = [min(max(share + side, 0.0), 1.0) for share in shares.values() for side in (-reach, reach)]
         sketch = F.percentile_approx("amount", edges, SKETCH_ACCURACY).alias("edges")
         groups = broadcast_if_small(values.groupBy(*keys).agg(F.count("*").alias("value_count"), *extras, sketch))
-        cells = bracket_cells(lookup(values, groups, keys), keys, len(shares))
+        figures = groups.drop("edges").columns
+        cells = bracket_cells(lookup(values, groups, keys), figures, len(shares))
         ranked = scan_groups(cells, keys, [F.col("lowest")], end=so_far(F.sum, "weight"))
         quantiles = (_quantile(share).alias(name) for name, share in shares.items())
-        found = materialize(lookup(ranked, groups, keys).groupBy(groups.columns[:-1]).agg(*quantiles))
+        found = materialize(ranked.groupBy(figures).agg(*quantiles))
         if found.where(F.size(F.array_compact(F.array(*shares))) < len(shares)).isEmpty():
             return found
         reach *= 10
