@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A training run alone generates more classes than the default keeps, and the next would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording every expression's call site makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
