@@ -81,7 +81,9 @@ def group_variants(
     with Scratch(occurrences.sparkSession) as scratch:
         # Of several words, the one with the lowest rank is the best form.
         words = scratch.table(counts.orderBy(F.desc("n"), "word").withColumn("rank", F.monotonically_increasing_id()))
-        index = rotations(words).repartitionByRange("prefix").sortWithinPartitions("prefix")
+        # A word takes few bytes but has some twenty entries, so Spark would give each task too many.
+        spread = words.repartition(int(scratch.spark.conf.get("spark.sql.shuffle.partitions")), "rank")
+        index = rotations(spread).repartitionByRange("prefix").sortWithinPartitions("prefix")
         seen = index.mapInArrow(_scan_ranges, "rank long, n_near long, best long")
         neighbours = seen.groupBy("rank").agg(F.sum("n_near").alias("n_near"), F.min("best").alias("best"))
         # These tables grow with the vocabulary, so they are never broadcast.
