@@ -131,11 +131,20 @@ def _threat(state: Token | str, token: Token):
     return "intent" if token.kind == "intent" or is_dropped else state, token, 1.0
 
 
+# The step function and start state of each transducer, in the order of composition.
+RULES = (
+    (_negation, 0),
+    (_reported_speech, (False, False)),
+    (_target, ("start", False)),
+    (_insult, False),
+    (_threat, "start"),
+)
+
+
 def clause_grammar() -> Transducer:
     """The five transducers composed into one, which reads the kinds of words."""
     grammar = Transducer.of(None, lambda state, kind: (state, Token(kind), 1.0), _KINDS)
-    starts = {_negation: 0, _reported_speech: (False, False), _target: ("start", False), _insult: False, _threat: "start"}
-    for step, start in starts.items():
+    for step, start in RULES:
         grammar = grammar.compose(Transducer.of(start, step, grammar.outputs))
     return grammar
 

@@ -49,17 +49,10 @@ def test_composition_equals_running_one_transducer_after_the_other():
 
 def test_the_composed_grammar_equals_its_five_rules_applied_one_after_the_other():
     grammar, rng = toxic_grammar.clause_grammar(), random.Random(1)
-    rules = [
-        (toxic_grammar._negation, 0),
-        (toxic_grammar._reported_speech, (False, False)),
-        (toxic_grammar._target, ("start", False)),
-        (toxic_grammar._insult, False),
-        (toxic_grammar._threat, "start"),
-    ]
     kinds = list(grammar.arcs[0])
     for line in [*itertools.product(kinds, repeat=3), *(rng.choices(kinds, k=30) for _ in range(500))]:
         tokens, factors = list(map(toxic_grammar.Token, line)), [[] for _ in line]
-        for rule, state in rules:
+        for rule, state in toxic_grammar.RULES:
             for at, token in enumerate(tokens):
                 state, tokens[at], factor = rule(state, token)
                 factors[at].append(factor)
