@@ -16,8 +16,8 @@ from churnmill.session import materialize
 
 # The sketch's rank error is one over this.
 SKETCH_ACCURACY = 10_000
-# How far a bracket reaches to either side of its quantile, as a share of the ranks.
-_REACH = 2 / SKETCH_ACCURACY
+# For each attempt, how far a bracket reaches to either side of its quantile, as a share of the ranks.
+_REACHES = (2 / SKETCH_ACCURACY, 0.02, 1.0)
 
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], shares: Mapping[str, float], *extras: Column) -> DataFrame:
@@ -26,19 +26,17 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], shares: Mapping[str,
     A quantile interpolates linearly at position (n − 1)·share. The counts of the second scan show whether
     every rank lay in its bracket. If the sketch has missed one, all is done again with wider brackets.
     """
-    reach = _REACH
-    while True:
+    for reach in _REACHES:
         edges = [min(max(share + side, 0.0), 1.0) for share in shares.values() for side in (-reach, reach)]
         sketch = F.percentile_approx("amount", edges, SKETCH_ACCURACY).alias("edges")
         groups = broadcast_if_small(values.groupBy(*keys).agg(F.count("*").alias("value_count"), *extras, sketch))
-        figures = groups.drop("edges").columns
-        cells = bracket_cells(lookup(values, groups, keys), figures, len(shares))
+        cells = bracket_cells(lookup(values, groups, keys), keys, len(shares))
         ranked = scan_groups(cells, keys, [F.col("lowest")], end=so_far(F.sum, "weight"))
         quantiles = (_quantile(share).alias(name) for name, share in shares.items())
-        found = materialize(ranked.groupBy(figures).agg(*quantiles))
+        found = materialize(lookup(ranked, groups, keys).groupBy(groups.drop("edges").columns).agg(*quantiles))
         if found.where(F.size(F.array_compact(F.array(*shares))) < len(shares)).isEmpty():
             return found
-        reach *= 10
+    raise ValueError("Some amounts are null, or they changed between two scans.")
 
 
 def bracket_cells(values: DataFrame, keys: Sequence[str], count: int) -> DataFrame:

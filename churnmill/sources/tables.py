@@ -4,7 +4,6 @@ import json
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from churnmill.operators.versions import UnknownVersion
