@@ -1,18 +1,20 @@
 """The results of ``queries.ingestion`` in DuckDB SQL."""
 
-from churnmill.queries.common_sql import CUSTOMER, decimal, finite, integer, listed, stacked
+from churnmill.queries.common_sql import CUSTOMER, decimal, finite, integer, listed, prepared, stacked
 from churnmill.schema import CUSTOMER_COLUMNS
 
 _PARSERS = {"senior_citizen": integer, "tenure": integer, "monthly_charges": decimal}
 _FIELDS = {name: f"nullif(fields[{number}], '')" for number, name in enumerate(CUSTOMER_COLUMNS, 1)}
 _TYPED = {name: _PARSERS.get(name, str)(field) for name, field in _FIELDS.items()}
 
-SPLIT_LINES = """split_lines AS (
-    SELECT *, [
+_SPLIT_FIELDS = """[
         CASE WHEN regexp_full_match(field, '"([^"]|"")*"')
             THEN replace(field[2:-2], '""', '"') ELSE regexp_replace(field, '^"', '') END
         FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
-    ] AS fields
+    ]"""
+
+SPLIT_LINES = f"""split_lines AS (
+    SELECT *, {_SPLIT_FIELDS} AS fields
     FROM extract_lines WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
 )"""
 
@@ -22,6 +24,49 @@ RECORDS = f"""{SPLIT_LINES}, records AS (
 
 CSV_INGEST = f"WITH {RECORDS} SELECT {CUSTOMER} FROM records"
 
+_UNMARKED = r"regexp_replace(line_text, '^\x{FEFF}', '')"
+
+_HEADED_LINES = f"""first_lines AS (
+    SELECT file_name, arg_min({_UNMARKED}, line_id) AS line_text FROM extract_lines WHERE line_no = 1 GROUP BY file_name
+), headers AS MATERIALIZED (
+    SELECT file_name, line_text AS header, [lower(trim(name, ' ')) FOR name IN {_SPLIT_FIELDS}] AS names
+    FROM first_lines
+), headed_lines AS MATERIALIZED (
+    SELECT line_id, names, {_SPLIT_FIELDS} AS fields
+    FROM extract_lines JOIN headers USING (file_name) WHERE trim(line_text, ' ') <> '' AND {_UNMARKED} <> header
+)"""
+
+
+def _named(name: str) -> str:
+    return f"nullif(fields[list_position(names, {name})], '')"
+
+
+CSV_INGEST_BY_HEADER = f"""
+WITH {_HEADED_LINES}, named AS (
+    SELECT column_name, count(*) AS file_count
+    FROM (SELECT unnest(list_distinct(names)) AS column_name FROM headers) WHERE column_name <> '' GROUP BY column_name
+), cells AS MATERIALIZED (
+    SELECT named.*, line_id, {_named("column_name")} AS field FROM named LEFT JOIN headed_lines ON true
+), counted AS (
+    SELECT column_name, file_count, count(line_id) AS row_count, count(field) AS filled_count,
+        CASE count(field)
+            WHEN 0 THEN ('string', 0)
+            WHEN count({integer("field")}) THEN ('int', count(DISTINCT {integer("field")}))
+            WHEN count({integer("field", "BIGINT")}) THEN ('bigint', count(DISTINCT {integer("field", "BIGINT")}))
+            WHEN count({decimal("field")}) THEN ('double', count(DISTINCT {decimal("field")}))
+            ELSE ('string', count(DISTINCT field)) END AS inferred
+    FROM cells GROUP BY column_name, file_count
+)
+SELECT column_name, inferred[1] AS data_type, file_count, row_count, filled_count, inferred[2] AS distinct_count
+FROM counted"""
+
+# The training table that files read by their headers give, without the random split.
+PREPARED_BY_HEADER = f"""
+WITH {_HEADED_LINES}, records AS (
+    SELECT line_id, {listed(f"{_PARSERS.get(name, str)(_named(repr(name)))} AS {name}" for name in CUSTOMER_COLUMNS)}
+    FROM headed_lines
+) {prepared("records")}"""
+
 CSV_INFER_TYPES = f"""
 WITH {SPLIT_LINES}, file_columns AS (
     SELECT * FROM (SELECT DISTINCT file_name FROM extract_lines),

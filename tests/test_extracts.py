@@ -17,8 +17,8 @@ from churnmill.plans.preparation import (
     prepare_by_header,
     prepare_training_table,
 )
-from churnmill.queries import ingestion_sql, streams_sql
-from churnmill.schema import EXTRACT_LINES_SCHEMA
+from churnmill.queries import ingestion, ingestion_sql, streams_sql
+from churnmill.schema import CUSTOMER_COLUMNS, EXTRACT_LINES_SCHEMA
 from churnmill.sources.datasets import table_path
 from churnmill.sources.extracts import check_records, parse_records, read_lines, stream_lines
 from churnmill.sources.headers import conform, describe_columns, file_headers, header_mismatches, records_by_header
@@ -158,6 +158,20 @@ def test_a_table_landed_without_a_schema_conforms_as_far_as_its_types_allow(fram
     assert sorted_rows(conformed) == [(1, 12, "7"), (2, None, None), (3, None, "8")]
 
 
+def test_scrambled_absent_and_doubled_headers_give_what_the_sql_states(spark, workspace, tmp_path):
+    draw, lines = random.Random(5), awkward.tables()["extract_lines"]
+    for line in (line for line in lines if line["line_no"] == 1):
+        line["line_text"] = ",".join(draw.sample([*CUSTOMER_COLUMNS, " Tenure ", '"a,b"', "", "row_id"], 20))
+    strays = [lines[0] | {"line_no": 500}, lines[3] | {"line_no": 1}, lines[4], lines[5] | {"file_name": "headless"}]
+    lines += [line | {"line_id": 1000 + number} for number, line in enumerate(strays)]
+    folder = awkward.write_tables(tmp_path, {"extract_lines": lines})
+    prepared = prepare_by_header(workspace, table_path(folder, "extract_lines"), "first").read().drop("split")
+    assert_matches_sql(prepared.withColumnRenamed("row_id", "line_id"), ingestion_sql.PREPARED_BY_HEADER, folder)
+    assert_matches_sql(ingestion.csv_ingest_by_header(spark, folder), ingestion_sql.CSV_INGEST_BY_HEADER, folder)
+    skipped = workspace.table("header_mismatches").read().where("NOT has_header")
+    assert sorted_rows(skipped, "file_name") == [("headless",)]
+
+
 def test_files_with_columns_in_any_order_reach_a_champion(spark, workspace, tmp_path):
     draw, records = random.Random(4), []
     for name in ("a.csv", "b.csv", "c.csv"):

@@ -28,6 +28,7 @@ from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
     ingestion.csv_ingest: ingestion_sql.CSV_INGEST,
+    ingestion.csv_ingest_by_header: ingestion_sql.CSV_INGEST_BY_HEADER,
     ingestion.csv_infer_types: ingestion_sql.CSV_INFER_TYPES,
     ingestion.extract_quarantine: ingestion_sql.EXTRACT_QUARANTINE,
     ingestion.merge_subscriber_feed: ingestion_sql.MERGE_SUBSCRIBER_FEED,

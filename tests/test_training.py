@@ -14,19 +14,18 @@ from churnmill.models.loading import load_run_model
 from churnmill.models.settings import BASELINE_SETTINGS, BoostingSettings
 from churnmill.models.trainer import Trainer
 from churnmill.operators import curves
-from churnmill.operators.cleaning import engineer_features
 from churnmill.operators.encoding import ColumnRoles
 from churnmill.operators.versions import UnknownVersion
 from churnmill.plans import lifecycle, training
+from churnmill.queries import ingestion_sql
 from churnmill.queries import training as queries
 from churnmill.queries.common import current_version
 from churnmill.schema import PRODUCTION_MODEL
 from churnmill.sources.datasets import read_table, table_path
-from churnmill.sources.extracts import parse_records
 from churnmill.sources.registry import Registry
 from churnmill.sources.workspace import Workspace
 from tests.cases import each, side_by_side
-from tests.comparing import sorted_rows
+from tests.comparing import assert_matches_sql, sorted_rows
 from tests.stopping import run_with_stops
 
 TINY = BoostingSettings(n_estimators=2, max_depth=2, min_child_samples=5)
@@ -125,10 +124,8 @@ def test_the_life_cycle_ends_with_a_champions_scores(query, trained, spark, samp
 @each([queries.csv_by_header_to_champion])
 def test_files_read_by_header_end_with_a_champions_scores(query, trained, spark, sample_dir):
     scores = trained[query].result()
-    lines = read_table(spark, sample_dir, "extract_lines")
-    by_position = engineer_features(parse_records(lines, ["line_id"])).where("NOT gender <=> 'gender'")
-    assert sorted_rows(scores, *by_position.columns) == sorted_rows(by_position)
-    assert scores.dtypes[:-3] == by_position.dtypes and quality(scores.where("split = 'test'")).roc_auc >= 0.78
+    assert_matches_sql(scores.drop("split", "probability", "predictions"), ingestion_sql.PREPARED_BY_HEADER, sample_dir)
+    assert quality(scores.where("split = 'test'")).roc_auc >= 0.78
 
 
 @each([queries.reproduce_run])
