@@ -45,7 +45,8 @@ class ContainmentSearch:
     A document matches an item if it has at least ``percent`` of the item's distinct runs of ``width``
     words, anywhere in a text of any length. Case, punctuation and the composition of accents are ignored,
     and an item with fewer words must occur whole. Null and wordless texts match nothing, on either side,
-    and neither do empty tables. Ids are integers, and may be null or repeated.
+    and neither do empty tables. Ids are integers, and may be null or repeated. Other columns may have
+    any names.
 
     Items with one text are indexed and matched once, however many there are. The texts are indexed in
     blocks of about ``block_bytes``, which bounds what is collected and broadcast at a time. The search

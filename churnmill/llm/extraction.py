@@ -26,6 +26,7 @@ def extract_main_text(
     The text is the blocks that ``model`` labels as the article, in page order and one per line. Null
     html, and a page without an article, give an empty text. Html of any length is read whole. Ids and urls
     are passed on as they are, null or repeated. No rows give no rows, and nothing is shuffled.
+    Other columns are not read, whatever their names.
     """
     rows = pages.select(
         F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), utf8(html_column).alias("text")

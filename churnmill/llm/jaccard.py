@@ -61,7 +61,7 @@ def near_duplicate_classes(
     A null or blank text has no shingles and links with nothing. Neither does a row without an id,
     whose component is null. Rows that share an id are one document with several texts: each is
     returned, and they have one component. Ids must be integers. A text of any length is shingled whole,
-    and no rows give no rows.
+    and no rows give no rows. Other columns are not read, whatever their names.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("The width must be positive and the percentage between 1 and 100.")

@@ -60,7 +60,8 @@ def scan_licenses(
     least ``min_similarity`` of one of that family's templates, whose n-grams count for more the fewer
     families use them. A document without one, or with a null text, is ``unknown`` with a null
     probability. Of equally probable notices the first wins. A text of any length is read whole. Ids may be
-    null or repeated; each row is returned, and no rows give no rows.
+    null or repeated; each row is returned, and no rows give no rows. Other columns are
+    not read, whatever their names.
     """
     text = F.col(text_column)
     rows = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))

@@ -46,7 +46,7 @@ def judge_documents(
 
     A null text has no words and fails, and one of any length is measured whole. A row without a host is
     judged by itself. Ids may be null or repeated; each row is returned and counts towards its host. No
-    rows give no rows.
+    rows give no rows. Other columns are not read, whatever their names.
     """
     measured = _apply_rules(docs, F.col(id_column).alias("doc_id"), text_column, host_column, rules)
     with Scratch(docs.sparkSession) as scratch:

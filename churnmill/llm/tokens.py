@@ -48,7 +48,7 @@ def token_pieces(
     A document is its ids without special tokens, followed by ``end_id``; a null text is empty. Only a
     document longer than ``capacity`` is cut, with the remainder first. Every row is a document of its
     own, whatever its id, which must be an integer. A text of any length is encoded whole, and no rows give
-    no rows. The tokenizer file is read here and sent to the executors.
+    no rows. Other columns are not read. The tokenizer file is read here and sent to the executors.
     """
     holder = docs.sparkSession.sparkContext.broadcast({"json": Path(tokenizer_file or default_tokenizer()).read_text()})
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), utf8(text_column).alias("text"))

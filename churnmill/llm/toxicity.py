@@ -44,7 +44,7 @@ def score_toxicity(
 
     Only the text enters a score, and all of it, however long. A null text is empty and scores like any text
     without a match. Ids must be integers and are passed on, null or repeated. No rows give no rows, and
-    nothing is shuffled.
+    nothing is shuffled. Other columns are not read, whatever their names.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), utf8(text_column).alias("text"))
     schema = "doc_id long, score double, clauses array<struct<pattern: string, terms: array<string>, weight: double>>"

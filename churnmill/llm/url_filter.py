@@ -67,7 +67,8 @@ def judge_urls(
     longest wins; of equally long ones the longer host, and then a block. Rules with a null are ignored.
     A rule with the path ``/`` or none covers whole hosts, which thereby become blocked or trusted seeds.
     Without a rule the verdict is the host's. Null html has no links, and urls and html of any length are
-    read whole. Each row is returned, whatever its id, and no rows give no rows.
+    read whole. Each row is returned, whatever its id, and no rows give no rows. Other columns are
+    not read, whatever their names.
     """
     url = F.coalesce(url_column, F.lit(""))
     located = pages.select(

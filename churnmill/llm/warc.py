@@ -75,7 +75,8 @@ def write_archives(
     ``min_revisit_bytes``, the one with the smallest id is a response and the others revisit it. Repeats
     of that very row are responses too, and a row without an id is never referred to. White space and
     control characters in a url are percent-encoded, and a null url is written as ``about:blank``. Ids must
-    be integers. Html of any length is written whole, and no rows give no files.
+    be integers. Html of any length is written whole, and no rows give no files. Other columns are
+    not read, whatever their names.
 
     Each task attempt writes files of its own. Those of the attempts that succeeded are listed in the
     table ``_manifest``, so what a lost executor left behind is never read.
