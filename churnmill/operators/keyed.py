@@ -57,6 +57,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     side of the join before finding out. Measuring first saves that shuffle.
     """
     stored = materialize(table)
-    widths = stored.select(F.octet_length(F.struct("*").cast("string"))).limit(BROADCAST_ROWS + 1).toArrow()[0]
-    is_small = len(widths) <= BROADCAST_ROWS and sum(widths.to_pylist()) <= BROADCAST_BYTES
+    widths = stored.select(F.octet_length(F.struct("*").cast("string"))).limit(BROADCAST_ROWS + 1).collect()
+    is_small = len(widths) <= BROADCAST_ROWS and sum(width for (width,) in widths) <= BROADCAST_BYTES
     return F.broadcast(stored) if is_small else stored
