@@ -10,12 +10,14 @@ pair, and a signature tree then joins each group:
    their first few.
 3. The holders of such a part join the group of their smallest id, its *leader*.
 4. Each group is joined in *cells* of bounded weight, which return spanning links, not all pairs.
+   What that leaves open in a group of several cells is settled by ``crowds``.
 5. Connected components turn the links into classes.
 """
 
 import itertools
 from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.llm.components import connected_components
+from churnmill.llm.crowds import LINK_SCHEMA, link_batches, link_crowds
 from churnmill.llm.scratch import Scratch
 from churnmill.llm.signature_tree import SignatureJoin
-from churnmill.llm.texts import Words, distinct, mix, slices, utf8, window_hashes
-from churnmill.operators.keyed import latest_per_key, lookup, top_per_key
+from churnmill.llm.texts import mix, shingle_sets, shingled, slices, utf8
+from churnmill.operators.keyed import lookup, top_per_key
 from churnmill.session import materialize
 
 # How many common shingles are moved to the end of the order. This changes the work, never the result.
@@ -40,7 +43,7 @@ CHUNK_WEIGHT = 400_000
 # Smaller sets, and any under a lower threshold, would have too many empty parts to choose from.
 _MIN_DEALT_SIZE, _MIN_DEALT_PERCENT = 32, 75
 _RARE, _MOST_RARITY = 400, 4095
-_CELL = ["leader", "row", "column"]
+_CELL = ["leader", "cut", "chunk"]
 
 
 def near_duplicate_classes(
@@ -74,7 +77,7 @@ def near_duplicate_classes(
         copies = lookup(linkable.select("doc_id", "digest"), firsts, ["digest"], "inner")
         copies = scratch.table(copies.where(F.col("doc_id") != F.col("first")))
         members = _groups(linkable, copies, scratch)
-        links = _link_groups(members, texts, partial(_join_cells, width=width, percent=percent), chunk_weight, scratch)
+        links = _link_groups(members, texts, width, percent, chunk_weight, scratch)
         roots = connected_components(links.union(copies.select("doc_id", "first")), scratch)
         classes = sets.join(roots, F.col("doc_id") == F.col("node"), "left")
         component = F.coalesce("root", "doc_id").alias("component_id")
@@ -95,19 +98,6 @@ def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", **option
     return single.union(docs.where(F.col(id_column).isNull()))
 
 
-def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
-    """Each text's distinct shingle hashes, ascending."""
-    words = Words.of(texts)
-    hashes = words.hashes()
-    windows = window_hashes(hashes, width)
-    return [
-        distinct(windows[first : end - width + 1])
-        if end - first >= width
-        else window_hashes(hashes[first:end], end - first or 1)
-        for first, end in itertools.pairwise(words.bounds.tolist())
-    ]
-
-
 def set_prefix(tokens: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of which any similar set has at least one too. ``rarity`` may depend on the token alone.
 
@@ -206,69 +196,50 @@ def _groups(sets: DataFrame, copies: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.table(lookup(members, company, ["leader"], "left_semi"))
 
 
-def _link_groups(members: DataFrame, texts: DataFrame, join_cells, chunk_weight: int, scratch: Scratch) -> DataFrame:
+def _link_groups(
+    members: DataFrame, texts: DataFrame, width: int, percent: int, chunk_weight: int, scratch: Scratch
+) -> DataFrame:
     """Links that connect whatever is similar within a group.
 
     A light group is one cell. A heavy one is cut into chunks in two independent ways, which at linear
-    cost connects nearly all of a crowd of near copies. Only the members that remain outside the
-    group's largest component are then compared with every chunk.
+    cost connects nearly all of a crowd of near copies. Only if members remain outside its largest
+    component is it searched further.
     """
     # The members grow with the corpus, so they are never broadcast and the plan is the same at any size.
     texts = scratch.table(texts.join(members.select("doc_id").hint("merge"), "doc_id", "left_semi"))
 
-    def links_in(cells: DataFrame) -> DataFrame:
-        filled = cells.join(texts, "doc_id").repartition(*_CELL).sortWithinPartitions(*_CELL)
-        return scratch.table(filled.mapInArrow(join_cells, "one long, other long"))
-
-    def chunk_of(count: str, cut: int) -> Column:
-        return F.pmod(F.xxhash64("leader", "doc_id", F.lit(cut)), F.col(count))
+    def chunk(cut: int) -> Column:
+        return F.pmod(F.xxhash64("leader", "doc_id", F.lit(cut)), F.col("chunks"))
 
-    def chunks(weight: Column) -> Column:
-        return F.ceil(F.sum(weight) / chunk_weight)
-
-    sizes = scratch.table(members.groupBy("leader").agg(chunks(F.col("weight")).alias("chunks")))
+    sizes = scratch.table(members.groupBy("leader").agg(F.ceil(F.sum("weight") / chunk_weight).alias("chunks")))
     sized = members.join(sizes, "leader")
-    cuts = F.array(*(F.struct(F.lit(cut).alias("row"), chunk_of("chunks", cut).alias("column")) for cut in (0, 1)))
-    first_cells = F.inline(F.slice(cuts, 1, F.least(F.col("chunks"), F.lit(2)).cast("int")))
-    links = links_in(sized.select("leader", "doc_id", F.col("doc_id").alias("label"), first_cells))
+    cuts = F.array(*(F.struct(F.lit(cut).alias("cut"), chunk(cut).alias("chunk")) for cut in (0, 1)))
+    cells = sized.select("leader", "doc_id", F.inline(F.slice(cuts, 1, F.least("chunks", F.lit(2)).cast("int"))))
+    filled = cells.join(texts, "doc_id").repartition(*_CELL).sortWithinPartitions(*_CELL)
+    links = scratch.table(filled.mapInArrow(partial(_join_cells, width=width, percent=percent), LINK_SCHEMA))
     if sizes.where(F.col("chunks") > 1).isEmpty():
         return links
 
     roots = connected_components(links, scratch)
     heavy = sized.where(F.col("chunks") > 1).join(roots, F.col("doc_id") == F.col("node"), "left")
-    heavy = scratch.table(heavy.select("leader", "doc_id", "weight", F.coalesce("root", "doc_id").alias("label")))
+    label = F.coalesce("root", "doc_id").alias("label")
+    heavy = scratch.table(heavy.select("leader", "doc_id", "weight", chunk(0).alias("chunk"), label))
     parts = heavy.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
-    largest = latest_per_key(parts, ["leader"], ["weight", "label"]).select("leader", F.col("label").alias("main"))
-    outside = F.col("label") != F.col("main")
-    plans = parts.join(largest, "leader").groupBy("leader", "main").agg(
-        chunks(F.when(outside, F.col("weight"))).alias("outer"),
-        chunks(F.when(~outside, F.col("weight"))).alias("inner"),
-    )
-    plans = scratch.table(plans.where(F.col("outer").isNotNull()))
-    if plans.isEmpty():
+    main = F.max(F.struct("weight", "label"))["label"].alias("main")
+    divided = scratch.table(parts.groupBy("leader").agg(main, F.count("*").alias("n")).where(F.col("n") > 1))
+    if divided.isEmpty():
         return roots
-    # Chunks from 0 hold the outsiders; those of the largest component come after them.
-    own = F.when(outside, chunk_of("outer", 2)).otherwise(F.col("outer") + chunk_of("inner", 2))
-    partners = F.sequence(F.lit(0), F.col("outer") + F.when(outside, F.col("inner")).otherwise(0) - 1)
-    paired = heavy.join(plans, "leader").withColumns({"own": own, "partner": F.explode(partners)})
-    cell = F.least("own", "partner").alias("row"), F.greatest("own", "partner").alias("column")
-    return roots.union(links_in(paired.select("leader", "doc_id", "label", *cell)))
+    settled = (F.col("label") == F.col("main")).alias("settled")
+    crowds = heavy.join(divided, "leader").join(texts, "doc_id").select("leader", "chunk", "label", settled, "text")
+    return roots.union(link_crowds(scratch.table(crowds), width, percent, chunk_weight, scratch))
 
 
 def _join_cells(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """For rows sorted by cell, a link from each label to the smallest one that it is connected with."""
-
-    def members() -> Iterator[tuple]:
-        for rows, texts in slices(batches):
-            cells = zip(*(rows[name].to_pylist() for name in _CELL))
-            yield from zip(cells, rows["label"].to_pylist(), shingle_sets(texts, width))
+    """For rows sorted by cell, a link from each id to the smallest one that it is connected with."""
 
     def links() -> Iterator[tuple[int, int]]:
-        for _, cell in itertools.groupby(members(), lambda member: member[0]):
-            _, labels, sets = zip(*sorted(cell, key=lambda member: member[1]))
-            join, smallest = SignatureJoin(list(sets), list(labels), percent), {}
-            pairs = {(label, smallest.setdefault(join.root(member), label)) for member, label in enumerate(labels)}
-            yield from (pair for pair in pairs if pair[0] != pair[1])
-
-    for some in itertools.batched(links(), 1 << 16):
-        yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*some)], ["one", "other"])
+        for _, cell in itertools.groupby(shingled(batches, width, *_CELL, "doc_id"), itemgetter(0, 1, 2)):
+            *_, ids, sets = zip(*cell)
+            yield from SignatureJoin(sets, ids, percent).links()
+
+    return link_batches(links())

@@ -1,46 +1,79 @@
-"""A Jaccard self-join of a bounded number of sets, by dual traversal of a signature tree."""
+"""A Jaccard self-join of a bounded number of sets, by dual traversal of a signature tree.
 
+Two sets are ``percent`` similar just if ``(100 + percent) * differences <= (100 - percent) * sum of sizes``,
+where a difference is a token that only one of them has. So each set brings an *allowance*, and a pair links
+if its two allowances pay for its differences.
+
+Flipping a token in all sets changes no pair's differences. Tokens that most sets have are therefore flipped,
+so that a bit tells who *lacks* them. Bitmaps then stay sparse even where all sets follow one template, and
+OR-ing them loses little.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 
+def allowance(size, private, percent: int):
+    """What a set has left once its ``private`` differences, which it has with every partner, are paid for.
+
+    The arguments may be numbers or columns. Two sets whose allowances add up to less than 0 can't link.
+    """
+    return (100 - percent) * size - (100 + percent) * private
+
+
 @dataclass(slots=True)
 class _Node:
-    """What is known of all sets below a node. ``united`` says that they are already connected."""
+    """What is known of all sets below a node. ``united`` says that they are already connected.
+
+    ``allowance`` is the highest of theirs, and ``balance`` the highest once a set has paid for all its bits too.
+    """
 
     bitmap: int
     smallest: int
     largest: int
     most_bits: int
+    allowance: int
+    balance: int
     member: int
     united: bool = True
     children: tuple["_Node", ...] = ()
 
 
 class SignatureJoin:
-    """Connects sets whose intersection is at least ``percent`` of their union.
+    """Connects sets whose intersection is at least ``percent`` of their union. Empty sets link with nothing.
 
     Each token that two sets share has a bit of its own, and a node holds the OR of its sets' bitmaps
     and the range of their sizes. The bits common to two nodes bound the overlap of any two sets below
     them; between leaves they are the overlap. Nodes that are connected already are not compared, so a
     thousand near copies take about a thousand comparisons.
 
-    Sets with equal ``labels`` count as connected from the start.
+    Sets with equal ``labels`` count as connected from the start. With ``sides``, only sets on different sides
+    are compared. The sets may be given as their differences from any one template, along with their true
+    ``sizes`` and the number of ``private`` differences that were left out of each.
     """
 
-    def __init__(self, sets: list[np.ndarray], labels: list[int], percent: int):
-        self._percent = percent
+    def __init__(
+        self,
+        sets: Sequence[np.ndarray],
+        labels: Sequence[int],
+        percent: int,
+        *,
+        sizes: Sequence[int] | None = None,
+        private: Sequence[int] | None = None,
+        sides: Sequence[bool] | None = None,
+    ):
+        self._percent, self._price = percent, 100 + percent
         first_with = {}
         self._parent = [first_with.setdefault(label, member) for member, label in enumerate(labels)]
-        self.comparisons = 0
-        leaves = [
-            _Node(bitmap, len(tokens), len(tokens), bitmap.bit_count(), member)
-            for member, (tokens, bitmap) in enumerate(zip(sets, _bitmaps(sets)))
-            if bitmap
-        ]
-        if leaves:
-            self._build(sorted(leaves, key=lambda leaf: leaf.smallest))
+        self._labels, self.comparisons = labels, 0
+        leaves = self._leaves(sets, sizes or list(map(len, sets)), private or [0] * len(sets))
+        if sides is None:
+            if leaves:
+                self._build(leaves, self_join=True)
+        elif all(halves := [[leaf for leaf in leaves if sides[leaf.member] == side] for side in (False, True)]):
+            self._traverse(*(self._build(half, self_join=False) for half in halves))
 
     def root(self, member: int) -> int:
         """One member that stands for all which are connected to ``member``."""
@@ -49,47 +82,91 @@ class SignatureJoin:
             member = self._parent[member]
         return member
 
-    def _build(self, leaves: list[_Node]) -> _Node:
-        """The tree over ``leaves``, with all links among them made."""
+    def links(self) -> list[tuple[int, int]]:
+        """Each label that is connected with a smaller one, and the smallest of those."""
+        smallest = {}
+        roots = sorted({(label, self.root(member)) for member, label in enumerate(self._labels)})
+        return [(label, smallest[root]) for label, root in roots if smallest.setdefault(root, label) != label]
+
+    def _leaves(self, sets: Sequence[np.ndarray], sizes: Sequence[int], private: Sequence[int]) -> list[_Node]:
+        """A leaf per set. Neighbours need about as much overlap and, beyond that, share their commonest bits."""
+        leaves = []
+        for member, (size, left_out, (bitmap, unshared)) in enumerate(zip(sizes, private, _bitmaps(sets))):
+            bits, spare = bitmap.bit_count(), allowance(size, left_out + unshared, self._percent)
+            if size:
+                leaves.append(_Node(bitmap, size, size, bits, spare, spare - self._price * bits, member))
+
+        def place(leaf: _Node) -> tuple:
+            if leaf.allowance < 0:
+                return True, -leaf.allowance, leaf.bitmap
+            return False, (max(-leaf.balance, 0) ** 2).bit_length(), leaf.bitmap
+
+        return sorted(leaves, key=place)
+
+    def _build(self, leaves: list[_Node], self_join: bool) -> _Node:
+        """The tree over ``leaves``; for a ``self_join``, with all links among them made."""
         if len(leaves) == 1:
             return leaves[0]
-        left, right = self._build(leaves[: len(leaves) // 2]), self._build(leaves[len(leaves) // 2 :])
-        self._traverse(left, right)
-        bitmap, most_bits = left.bitmap | right.bitmap, max(left.most_bits, right.most_bits)
-        united = self._connected(left, right)
-        return _Node(bitmap, left.smallest, right.largest, most_bits, left.member, united, (left, right))
-
-    def _traverse(self, small: _Node, large: _Node) -> None:
-        """Link the sets below one node with those, none of them smaller, below another."""
-        if self._connected(small, large) or not self._may_link(small, large):
+        middle = len(leaves) // 2
+        left, right = self._build(leaves[:middle], self_join), self._build(leaves[middle:], self_join)
+        if self_join:
+            self._traverse(left, right)
+        return _Node(
+            bitmap=left.bitmap | right.bitmap,
+            smallest=min(left.smallest, right.smallest),
+            largest=max(left.largest, right.largest),
+            most_bits=max(left.most_bits, right.most_bits),
+            allowance=max(left.allowance, right.allowance),
+            balance=max(left.balance, right.balance),
+            member=left.member,
+            united=self._connected(left, right),
+            children=(left, right),
+        )
+
+    def _traverse(self, one: _Node, other: _Node) -> None:
+        """Link the sets below one node with those below another."""
+        if self._connected(one, other) or not self._may_link(one, other):
             return
-        if not small.children and not large.children:
-            self._parent[self.root(large.member)] = self.root(small.member)
+        if not one.children and not other.children:
+            self._parent[self.root(other.member)] = self.root(one.member)
             return
-        for one in small.children or (small,):
-            for other in large.children or (large,):
-                self._traverse(one, other)
+        for child in one.children or (one,):
+            for counterpart in other.children or (other,):
+                self._traverse(child, counterpart)
 
     def _connected(self, one: _Node, other: _Node) -> bool:
         return one.united and other.united and self.root(one.member) == self.root(other.member)
 
-    def _may_link(self, small: _Node, large: _Node) -> bool:
+    def _may_link(self, one: _Node, other: _Node) -> bool:
         self.comparisons += 1
-        if 100 * small.largest < self._percent * large.smallest:
-            return False
-        overlap = min((small.bitmap & large.bitmap).bit_count(), small.most_bits, large.most_bits)
-        return 100 * overlap >= self._percent * (small.smallest + large.smallest - overlap)
+        # A bit that both sets have is no difference, so both get its price back.
+        overlap = min((one.bitmap & other.bitmap).bit_count(), one.most_bits, other.most_bits)
+        return (
+            one.balance + other.balance + 2 * self._price * overlap >= 0
+            and one.allowance + other.allowance >= 0
+            and 100 * min(one.largest, other.largest) >= self._percent * max(one.smallest, other.smallest)
+        )
 
 
-def _bitmaps(sets: list[np.ndarray]) -> list[int]:
-    """Each set's bits among the tokens that occur in more than one set."""
+def _bitmaps(sets: Sequence[np.ndarray]) -> list[tuple[int, int]]:
+    """How each set differs from the majority: bits for what others do too, and the count of the rest.
+
+    The commoner a difference, the higher its bit.
+    """
     _, token, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = holders > 1
-    bit = np.cumsum(shared) - 1
-    bitmaps = []
+    usual = 2 * holders > len(sets)
+    deviants = np.where(usual, len(sets) - holders, holders)
+    shared = np.flatnonzero(deviants > 1)
+    shared = shared[np.argsort(deviants[shared], kind="stable")]
+    # Tokens without a bit all flip a spare flag at the end.
+    bit = np.full(len(holders), len(shared))
+    bit[shared] = np.arange(len(shared))
+    of_empty_set, usual_count = np.append(usual[shared], False), int(usual.sum())
+    described = []
     for own in np.split(token, np.cumsum([len(tokens) for tokens in sets])[:-1]):
-        bits = bit[own[shared[own]]]
-        flags = np.zeros(bits.max(initial=-1) + 1, bool)
-        flags[bits] = True
-        bitmaps.append(int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little"))
-    return bitmaps
+        flags = of_empty_set.copy()
+        flags[bit[own]] ^= True
+        bitmap = int.from_bytes(np.packbits(flags[:-1], bitorder="little").tobytes(), "little")
+        differences = usual_count + len(own) - 2 * int(np.count_nonzero(usual[own]))
+        described.append((bitmap, differences - bitmap.bit_count()))
+    return described

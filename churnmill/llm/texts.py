@@ -1,5 +1,6 @@
 """Words and shingles of many texts at once, for use inside tasks."""
 
+import itertools
 import string
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -101,3 +102,22 @@ def window_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     for shift in range(1, width):
         hashes = hashes * _ODD + word_hashes[shift : shift + count]
     return mix(hashes)
+
+
+def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
+    """Each text's distinct shingle hashes, ascending."""
+    words = Words.of(texts)
+    hashes = words.hashes()
+    windows = window_hashes(hashes, width)
+    return [
+        distinct(windows[first : end - width + 1])
+        if end - first >= width
+        else window_hashes(hashes[first:end], end - first or 1)
+        for first, end in itertools.pairwise(words.bounds.tolist())
+    ]
+
+
+def shingled(batches: Iterator[pa.RecordBatch], width: int, *names: str) -> Iterator[tuple]:
+    """Per row, the named columns and then the shingle set of its ``text``."""
+    for rows, texts in slices(batches):
+        yield from zip(*(rows[name].to_pylist() for name in names), shingle_sets(texts, width))
