@@ -32,7 +32,7 @@ from churnmill.llm.scratch import Scratch
 from churnmill.llm.signature_tree import SignatureJoin
 from churnmill.llm.texts import mix, shingle_sets, shingled, slices, utf8
 from churnmill.operators.keyed import lookup, top_per_key
-from churnmill.session import materialize
+from churnmill.session import materialize, stored
 
 # How many common shingles are moved to the end of the order. This changes the work, never the result.
 COMMON_SHINGLES = 500_000
@@ -87,15 +87,19 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` with one row per class: the smallest id, and of its rows the first by text.
 
-    Rows without an id all stay. ``options`` are those of ``near_duplicate_classes``.
+    Rows without an id all stay. ``options`` are those of ``near_duplicate_classes``. Which rows go is worked
+    out on the ids alone, and only the texts of a repeated id are ever ranked.
     """
-    classes = near_duplicate_classes(docs, id_column=id_column, **options)
-    followers = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    classes = near_duplicate_classes(docs, id_column=id_column, **options).where(F.col("doc_id").isNotNull())
+    ids = classes.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("leads")).count()
+    affected = stored(ids.where(~F.col("leads") | (F.col("count") > 1)).drop("count"))
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    named = rows.where(F.col("doc_id").isNotNull()).join(followers, "doc_id", "left_anti")
-    order = [F.col("row")[options.get("text_column", "text")].asc_nulls_last()]
-    single = top_per_key(named, ["doc_id"], order, 1, "rank").select("row.*")
-    return single.union(docs.where(F.col(id_column).isNull()))
+    kept = rows.where(F.col("doc_id").isNotNull()).join(affected, "doc_id", "left_anti").select("row.*")
+    if not affected.where("leads").isEmpty():
+        repeated = rows.join(affected.where("leads"), "doc_id", "left_semi")
+        order = [F.col("row")[options.get("text_column", "text")].asc_nulls_last()]
+        kept = kept.union(top_per_key(repeated, ["doc_id"], order, 1, "rank").select("row.*"))
+    return kept.union(docs.where(F.col(id_column).isNull()))
 
 
 def set_prefix(tokens: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:

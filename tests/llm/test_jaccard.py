@@ -12,6 +12,7 @@ from churnmill.llm.queries import near_duplicates
 from churnmill.llm.scratch import Scratch
 from churnmill.llm.signature_tree import SignatureJoin
 from tests.llm.corpora import DOCS, ODD_TEXTS, edited, prose, words_of
+from tests.plans import plan_of
 
 
 def shingles(text, width):
@@ -84,6 +85,11 @@ def test_one_row_of_each_class_stays(frame):
     assert sorted(kept.collect(), key=lambda row: row[2]) == rows[2:]
 
 
+def test_texts_are_not_ranked_where_no_id_is_repeated(frame):
+    kept = drop_near_duplicates(frame(DOCS, (1, "a b c"), (2, "a b c"), (3, "d")))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3] and "Window" not in plan_of(kept)
+
+
 def test_an_empty_table_gives_no_rows(frame):
     assert near_duplicate_classes(frame(DOCS)).collect() == []
 
